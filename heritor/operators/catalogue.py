@@ -1,0 +1,147 @@
+"""Audits of the variants and rsIDs across studies, the variant index and the panel."""
+
+from collections.abc import Mapping
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heritor.functions.variants import lacks_variant_key, variant_key
+from heritor.scratch import stage
+
+# Sketches of 2**14 registers count distinct values to within about 0.8%.
+SKETCH_PRECISION = 14
+
+
+def variant_catalogue(gwas: DataFrame) -> DataFrame:
+    """Per variant key: its rows, the studies that test it and the ways they write its alleles."""
+    return (
+        gwas.where(~lacks_variant_key())
+        .groupBy(variant_key().alias("snpid"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("study_id").alias("n_studies"),
+            F.count_distinct("ref", "alt").alias("n_spellings"),
+        )
+    )
+
+
+def approx_distinct_variants(gwas: DataFrame) -> DataFrame:
+    """Estimate the distinct variants of each study, each chromosome and the whole catalogue.
+
+    Each row goes into one sketch, that of its study and chromosome; the three ``grain`` levels
+    merge those.
+    """
+    sketches = (
+        gwas.where(~lacks_variant_key())
+        .select("study_id", "chrom", F.xxhash64(variant_key()).alias("variant"))
+        .groupBy("study_id", "chrom")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg("variant", SKETCH_PRECISION).alias("sketch"),
+        )
+    )
+    levels = "stack(3, 'study', study_id, 'chrom', chrom, 'all', 'all') AS (grain, label)"
+    return (
+        sketches.selectExpr(levels, "n_rows", "sketch")
+        .groupBy("grain", "label")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_variants"),
+        )
+    )
+
+
+def index_conflicts(lookup: DataFrame) -> DataFrame:
+    """The variants with several rsIDs, and the rsIDs with several variants, of an rsID lookup."""
+    both_ways = (
+        "stack(2, 'many_rsids', snpid, rs_id, 'many_variants', rs_id, snpid)"
+        " AS (kind, ambiguous_id, partner)"
+    )
+    return (
+        lookup.selectExpr(both_ways)
+        .groupBy("kind", "ambiguous_id")
+        .agg(
+            F.count("*").alias("n_partners"),
+            F.min("partner").alias("first_partner"),
+            F.max("partner").alias("last_partner"),
+        )
+        .where("n_partners > 1")
+    )
+
+
+def rsid_alias_groups(lookup: DataFrame) -> DataFrame:
+    """Give each rsID of a lookup the group that it is linked to through shared variants.
+
+    ``group_id`` is the group's smallest rsID. A variant links each of its rsIDs to its smallest
+    only, so the links grow with the lookup and not with the pairs in it.
+    """
+    pairs = stage(lookup)
+    variants = stage(pairs.groupBy("snpid").agg(F.min("rs_id").alias("hub"), F.count("*").alias("n")))
+    links = pairs.join(variants.where("n > 1"), "snpid").selectExpr("rs_id AS a", "hub AS b")
+    components = connected_components(links).withColumnRenamed("node", "rs_id")
+    # Counting a variant at its smallest rsID counts it once per group.
+    owned = pairs.selectExpr("rs_id", "0 AS owned").union(variants.selectExpr("hub", "1"))
+    members = stage(
+        owned.groupBy("rs_id")
+        .agg(F.sum("owned").alias("owned"))
+        .join(components, "rs_id", "left")
+        .withColumn("component", F.coalesce("component", "rs_id"))
+    )
+    groups = stage(
+        members.groupBy("component").agg(
+            F.min("rs_id").alias("group_id"),
+            F.count("*").alias("n_rsids"),
+            F.sum("owned").alias("n_variants"),
+        )
+    )
+    return members.join(groups, "component").select("rs_id", "group_id", "n_rsids", "n_variants")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every ``node`` of the links ``a, b`` that has a neighbour to one ``component`` member.
+
+    Randomised contraction (Bögeholz, Brand and Todor 2020): each node merges into the one of
+    itself and its neighbours with the lowest hash, and the shrunken graph is treated likewise
+    under a new hash. The passes needed grow with the logarithm of the longest chain.
+    """
+    both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    edges, merges = stage(both_ways.distinct()), []
+    for seed in count():
+        own, neighbour = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in "ab")
+        lowest = F.expr(f"min(least({own}, {neighbour})).id AS component")
+        merged = stage(edges.groupBy(F.col("a").alias("node")).agg(lowest))
+        merges.append(merged)
+        for end in "ab":
+            edges = edges.join(merged.toDF(end, "merged"), end).drop(end)
+            edges = edges.withColumnRenamed("merged", end)
+        edges = stage(edges.where("a != b").distinct())
+        if edges.isEmpty():
+            break
+
+    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        return stage(
+            earlier.join(later.toDF("component", "final"), "component", "left").selectExpr(
+                "node", "coalesce(final, component) AS component"
+            )
+        )
+
+    return reduce(follow, reversed(merges))
+
+
+def id_membership(id_sets: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the distinct ids, as ``n_snps``, by which of several one-column tables hold them."""
+    tagged = [
+        ids.toDF("id").dropna().withColumn("bit", F.lit(1 << index))
+        for index, ids in enumerate(id_sets.values())
+    ]
+    flags = [f"bit_get(holders, {index}) = 1 AS {name}" for index, name in enumerate(id_sets)]
+    return (
+        reduce(DataFrame.union, tagged)
+        .groupBy("id")
+        .agg(F.bit_or("bit").alias("holders"))
+        .groupBy("holders")
+        .count()
+        .selectExpr(*flags, "count AS n_snps")
+    )

@@ -1,0 +1,87 @@
+"""Per-group work that stays spread over the cluster however large one group is."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from heritor.functions.numeric import quoted
+from heritor.scratch import checkpoint
+
+BROADCAST_LIMIT_SETTING = "spark.heritor.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+SALTS = 1024
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed table, with bounds on its size and any further figures asked of it."""
+
+    table: DataFrame
+    n_rows: int
+    n_bytes: int
+    figures: dict[str, Any] = field(default_factory=dict)
+
+    def where(self, condition: Column | str) -> "Measured":
+        """Some of the rows; the size bounds still hold."""
+        return replace(self, table=self.table.where(condition))
+
+    def select(self, *names: str) -> "Measured":
+        """Some of the columns; the size bounds still hold."""
+        return replace(self, table=self.table.select(*names))
+
+
+def measure(table: DataFrame, **figures: Column) -> Measured:
+    """Checkpoint a table, learning its size and the aggregates ``figures`` in the same job."""
+    widths = [
+        f"coalesce(octet_length(CAST({quoted(column.name)} AS STRING)), 0)"
+        for column in table.schema
+        if not isinstance(column.dataType, NumericType)
+    ]
+    row_bytes = " + ".join([f"{8 * (len(table.columns) + 2)}L", *widths])
+    observation = Observation()
+    stored = checkpoint(
+        table.observe(
+            observation,
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+    )
+    seen = observation.get
+    return Measured(stored, seen["n_rows"], seen["n_bytes"], {name: seen[name] for name in figures})
+
+
+def attach(rows: DataFrame, values: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join per-group values onto rows without gathering any group in one task.
+
+    Values within ``spark.heritor.broadcastLimitBytes`` are broadcast. Beyond that the rows are
+    salted, and a group's values are copied only to the salts that its rows really have.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    if values.n_bytes <= int(limit):
+        return rows.join(F.broadcast(values.table), list(on), how)
+    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64(*), {SALTS})"))
+    copies = salted.select(*on, "salt").distinct().join(values.table.hint("merge"), list(on))
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep each key's first row in the given order.
+
+    Spark applies the rank limit before the shuffle too, so a hot key sends one row per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
+
+
+def collect_few(table: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a table of metadata, or raise if it turns out to have more than ``limit`` rows."""
+    rows = table.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"Expected at most {limit} {what}")
+    return rows

@@ -1,0 +1,60 @@
+"""Keep a stored table current from a stream."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from heritor.operators import quality
+from heritor.operators.munging import dedup_snps, drop_incomplete, restrict_sumstats
+from heritor.scratch import scratch_scope
+from heritor.sources.keyed_table import KeyedTable
+
+STUDY_KEY = ("study_id",)
+SNP_KEY = ("study_id", "snp")
+RELEASE_KEY = ("study_id", "release_day")
+
+
+def for_each_batch(
+    stream: DataFrame, output: str, apply: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """Hand every batch's new or changed rows to ``apply``, which must be safe to repeat."""
+
+    def in_scope(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .foreachBatch(in_scope)
+    )
+
+
+def current_table(spark: SparkSession, output: str, keys: Sequence[str]) -> KeyedTable:
+    """The table that a job of this module maintains in ``output``."""
+    return KeyedTable(spark, f"{output}/current", keys)
+
+
+def publish(aggregate: DataFrame, output: str, keys: Sequence[str]) -> DataStreamWriter:
+    """After each batch, store the rows of a streaming aggregate that it changed.
+
+    The rows hold totals rather than increments, so a batch that is replayed adds nothing.
+    """
+    table = current_table(aggregate.sparkSession, output, keys)
+    return for_each_batch(aggregate, output, table.upsert)
+
+
+def first_snps(lines: DataFrame, snp_list: DataFrame, output: str) -> DataStreamWriter:
+    """Keep each listed SNP's earliest complete line, even if it arrives last, by ``SNP_KEY``."""
+    return publish(dedup_snps(restrict_sumstats(drop_incomplete(lines), snp_list)), output, SNP_KEY)
+
+
+def chisq_monitor(lines: DataFrame, output: str) -> DataStreamWriter:
+    """Keep each study's mean and largest chi-square so far, by ``STUDY_KEY``."""
+    return publish(quality.running_chisq(lines), output, STUDY_KEY)
+
+
+def release_monitor(gwas: DataFrame, output: str) -> DataStreamWriter:
+    """Keep the volume and defects of raw rows, by ``RELEASE_KEY``."""
+    return publish(quality.daily_releases(gwas), output, RELEASE_KEY)
