@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 DATASET_SUFFIX = ".parquet"
 SUMSTATS_SUFFIX = ".sumstats"
 SUMSTATS_SUFFIX_PATTERN = r"\.sumstats(?:\.gz|\.bz2)?"
+EMPTY_NAME = "%"
 
 
 def dataset_root(path: Column | str) -> Column:
@@ -28,25 +29,28 @@ def sumstats_study(path: Column | str) -> Column:
     That is ``s1`` for ``s1.sumstats.gz`` and for the parts in a folder ``s1.sumstats``. Any
     other file is a study by itself, under its file name.
     """
-    folder, file = (
-        percent_decoded(F.try_element_at(F.split(path, "/"), F.lit(place))) for place in (-2, -1)
-    )
+    folder, file = (F.try_element_at(F.split(path, "/"), F.lit(place)) for place in (-2, -1))
     ending = SUMSTATS_SUFFIX_PATTERN + r"\z"
     owner = F.when(folder.rlike(ending) & ~file.rlike(ending), folder).otherwise(file)
-    return F.regexp_replace(owner, ending, "")
+    return unescape_name(F.regexp_replace(owner, ending, ""))
 
 
-def percent_encoded(name: Column) -> Column:
-    """A name made safe for use as one segment of a path."""
-    return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+def escape_name(name: Column) -> Column:
+    """A name made safe, by percent escapes, for use as one segment of a path."""
+    escaped = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    return F.when(name == "", EMPTY_NAME).otherwise(escaped)
 
 
-def percent_decoded(name: Column) -> Column:
-    """Undo ``percent_encoded``. Text that holds no valid escapes is left as it is."""
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(name.contains("%"), decoded), name)
+def unescape_name(segment: Column) -> Column:
+    """Undo ``escape_name``. Text that holds no valid escapes is left as it is."""
+    return F.when(segment == EMPTY_NAME, "").otherwise(_percent_decoded(segment))
 
 
 def scanned_file() -> Column:
     """The path of the file that a scanned row came from."""
-    return percent_decoded(F.col("_metadata.file_path"))
+    return _percent_decoded(F.col("_metadata.file_path"))
+
+
+def _percent_decoded(text: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)

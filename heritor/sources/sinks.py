@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from heritor.functions.numeric import as_column
-from heritor.functions.paths import SUMSTATS_SUFFIX, percent_encoded
+from heritor.functions.paths import SUMSTATS_SUFFIX, escape_name
 from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS
 from heritor.sources.storage import Folder
 
@@ -101,7 +101,7 @@ def _write_per_key(
     file_format: Format,
     order: Sequence[str] = (),
 ) -> None:
-    name = F.concat(percent_encoded(F.col(key).cast("string")), F.lit(suffix))
+    name = F.concat(escape_name(F.col(key).cast("string")), F.lit(suffix))
     named = table.withColumn(_OUTPUT_NAME, name).drop(key).sortWithinPartitions(_OUTPUT_NAME, *order)
     target = Folder(table.sparkSession, folder)
     with _staging_in(target) as staging:

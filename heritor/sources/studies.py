@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritor.functions.numeric import as_column, without_nans
-from heritor.functions.paths import DATASET_SUFFIX, dataset_study, percent_decoded, scanned_file
+from heritor.functions.paths import DATASET_SUFFIX, dataset_study, scanned_file, unescape_name
 from heritor.operators.groups import attach, collect_few, measure
 from heritor.reporting import log
 from heritor.sources import schemas, sinks
@@ -71,7 +71,7 @@ def read_study_folders(spark: SparkSession, root: str) -> DataFrame:
     """Scan every ``<study>.parquet`` in a folder, undoing the escapes that a name needed there."""
     folder = Folder(spark, root)
     paths = [folder.path_of(name) for name in folder.names() if name.endswith(DATASET_SUFFIX)]
-    return read_studies(spark, paths).withColumn("study_id", percent_decoded(F.col("study_id")))
+    return read_studies(spark, paths).withColumn("study_id", unescape_name(F.col("study_id")))
 
 
 def write_study_folders(gwas: DataFrame, root: str) -> None:

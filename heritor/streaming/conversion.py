@@ -40,7 +40,8 @@ def read_appended_exports(spark: SparkSession, output: str) -> DataFrame:
     kinds = {**schemas.STUDY, "rs_id": "string"}
     columns = ", ".join(f"{name} {kinds[source]}" for name, source in EXPORT_SOURCES.items())
     stored = spark.read.schema(f"{columns}, study_id string").parquet(f"{output}/exports")
-    return stored.select("study_id", *EXPORT_SOURCES)
+    # Spark reads an empty partition value back as null.
+    return stored.fillna({"study_id": ""}).select("study_id", *EXPORT_SOURCES)
 
 
 def revision_table(spark: SparkSession, output: str) -> KeyedTable:
