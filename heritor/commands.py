@@ -8,6 +8,7 @@ from heritor.jobs import conversion, heritability, munging
 from heritor.jobs.heritability import FitOptions, PanelTables
 from heritor.jobs.requests import run_requests
 from heritor.operators.conversion import convert, restrict_lookup, rsid_lookup
+from heritor.operators.groups import measure_staged
 from heritor.operators.munging import restrict_sumstats
 from heritor.scratch import checkpoint, stage
 from heritor.sources import panel_files, schemas
@@ -61,7 +62,7 @@ def convert_studies(
     def load(study_ids: Sequence[str]) -> DataFrame:
         return read_studies(spark, [paths[study_id] for study_id in study_ids])
 
-    conversion.resume_conversion(load, paths, stage(lookup), output)
+    conversion.resume_conversion(load, paths, measure_staged(lookup), output)
 
 
 def munge(

@@ -5,15 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def as_column(column: Column | str) -> Column:
-    """A column given as itself or by its exact name, which may hold dots."""
-    return F.col(quoted(column)) if isinstance(column, str) else column
-
-
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+from heritor.functions.columns import as_column
 
 
 def is_finite(column: Column | str) -> Column:

@@ -1,16 +1,15 @@
 """Identity of genetic variants and their alleles."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from heritor.functions.numeric import as_column
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def allele_key(first: Column | str, second: Column | str) -> Column:
-    """Both alleles in upper case, the smaller first, as in ``C_T``; null if either is null."""
-    first, second = F.upper(first), F.upper(second)
-    pair = F.concat(F.least(first, second), F.lit("_"), F.greatest(first, second))
-    return F.when(first.isNotNull() & second.isNotNull(), pair)
+# The chromosome, position and two alleles, as a raw study and the variant index name them.
+STUDY_VARIANT = ("chrom", "pos", "ref", "alt")
+INDEX_VARIANT = ("chr_id", "position", "ref_allele", "alt_allele")
 
 
 def variant_key(
@@ -24,16 +23,32 @@ def variant_key(
     Any null part makes the key null, since a shortened key could match the wrong variant.
     Chromosome names and strands are taken as written.
     """
-    separator = F.lit("_")
-    site = [as_column(chrom).cast("string"), separator, as_column(pos).cast("string")]
-    return F.concat(*site, separator, allele_key(ref, alt))
+    return F.when(has_variant_key([chrom, pos, ref, alt]), _joined(chrom, pos, ref, alt))
 
 
-def lacks_variant_key() -> Column:
-    """True for a raw study row whose chromosome, position or either allele is null."""
-    return F.expr("chrom IS NULL OR pos IS NULL OR ref IS NULL OR alt IS NULL")
+def has_variant_key(parts: Sequence[Column | str] = STUDY_VARIANT) -> Column:
+    """True if neither the chromosome, the position nor an allele is null."""
+    return reduce(and_, map(F.isnotnull, parts))
+
+
+def with_variant_key(rows: DataFrame, parts: Sequence[str] = STUDY_VARIANT) -> DataFrame:
+    """Keep the rows that have a ``variant_key``, and add it as ``snpid``.
+
+    A filter on the parts reaches the scan, whereas one on the key would build every key twice.
+    """
+    return rows.where(has_variant_key(parts)).withColumn("snpid", _joined(*parts))
 
 
 def complement(allele: Column) -> Column:
     """An upper-case single base as read on the other strand; null for any other allele."""
-    return F.when(allele.isin("A", "C", "G", "T"), F.translate(allele, "ACGT", "TGCA"))
+    return (
+        F.when(allele == "A", "T")
+        .when(allele == "C", "G")
+        .when(allele == "G", "C")
+        .when(allele == "T", "A")
+    )
+
+
+def _joined(chrom: Column | str, pos: Column | str, ref: Column | str, alt: Column | str) -> Column:
+    alleles = F.upper(ref), F.upper(alt)
+    return F.concat_ws("_", chrom, pos, F.least(*alleles), F.greatest(*alleles))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritor.operators.conversion import convert
-from heritor.operators.groups import attach, collect_few, measure
+from heritor.operators.groups import Measured, attach, collect_few, measure
 from heritor.reporting import log, warn_about
 from heritor.sources.keyed_table import KeyedTable
 from heritor.sources.manifest import MAX_STUDIES_PER_JOB
@@ -34,7 +34,7 @@ def report_studies_without_data(gwas: DataFrame, listed: DataFrame, output: str)
 def resume_conversion(
     load: Callable[[Sequence[str]], DataFrame],
     study_ids: Iterable[str],
-    lookup: DataFrame,
+    lookup: Measured,
     output: str,
     studies_per_wave: int = STUDIES_PER_WAVE,
 ) -> list[str]:
@@ -44,7 +44,7 @@ def resume_conversion(
     and entered in a ledger only once its exports are in place. After a stop, whatever is not in
     the ledger is converted again and replaces any half-written export.
     """
-    spark = lookup.sparkSession
+    spark = lookup.table.sparkSession
     pending = sorted(set(study_ids) - completed_studies(spark, output))
     for wave in batched(pending, studies_per_wave):
         write_exports(convert(load(wave), lookup), output)

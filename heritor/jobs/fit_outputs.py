@@ -6,7 +6,7 @@ Each writer makes one TSV ``<output>/<key value>.<kind>`` per fit and returns th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heritor.operators.panel import MIN_SNPS
+from heritor.operators.merging import MIN_SNPS
 from heritor.operators.regression.jackknife import (
     annotation_estimates,
     by_annotation,

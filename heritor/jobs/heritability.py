@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.jobs import fit_outputs
-from heritor.jobs.munging import munge_studies
-from heritor.operators.conversion import attach_rsid, to_export_columns
-from heritor.operators.panel import (
-    Panel,
-    build_panel,
-    cap_report,
-    filter_chisq,
-    merge_with_panel,
-    varying_annotations,
-    with_chisq_cap,
-)
+from heritor.jobs.munging import munge_raw_studies
+from heritor.operators.conversion import Lookup
+from heritor.operators.fit_rows import FIT, STUDY, FitRows
+from heritor.operators.merging import merge_with_panel
+from heritor.operators.outliers import cap_report, filter_chisq, with_chisq_cap
+from heritor.operators.panel import Panel, build_panel, varying_annotations
 from heritor.operators.regression import total
 from heritor.operators.regression.enrichment import annotation_overlap, overlap_enrichment
-from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, summarise
+from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, ESTIMATES, summarise
 from heritor.operators.regression.partitioned import fit_partitioned
 from heritor.operators.regression.weights import NULL_INTERCEPT
 from heritor.scratch import checkpoint
@@ -75,16 +70,21 @@ class Fit:
     """All studies' fits: the ``merged`` rows with their ``chisq_cap``, and the ``solutions``."""
 
     panel: Panel
-    merged: DataFrame
+    merged: FitRows
     solutions: DataFrame
 
     def summary(self) -> DataFrame:
         """One row per study, with its totals and its inflation."""
-        return total.h2_summary(self.solutions, filter_chisq(self.merged))
+        return total.h2_summary(self.solutions, self.merged.transform(filter_chisq))
+
+    def caps(self) -> DataFrame:
+        """One row per study, with its ``chisq_cap`` and the SNPs that it removed and left."""
+        return self.merged.named(cap_report(self.merged.table, FIT))
 
     def enrichment(self, annotations: DataFrame) -> DataFrame:
         """One row per study and annotation, allowing for the overlap in ``annotations``."""
-        return overlap_enrichment(self.solutions, annotation_overlap(annotations, self.panel.annots))
+        overlap = annotation_overlap(annotations, self.panel.annots)
+        return overlap_enrichment(self.solutions, overlap)
 
 
 def estimate_h2(
@@ -104,33 +104,33 @@ def estimate_h2(
 def fit_total(sumstats: DataFrame, panel: Panel, options: FitOptions = DEFAULT_OPTIONS) -> Fit:
     """Fit a one-annotation panel: in two steps, unless the intercept is held. No default cap."""
     cap = F.lit(options.chisq_max).cast("double")
-    merged = merge_with_panel(sumstats, panel).withColumn("chisq_cap", cap)
-    rows, n_blocks = filter_chisq(merged), options.n_blocks
+    merged = merge_with_panel(sumstats, panel).transform(lambda t: t.withColumn("chisq_cap", cap))
+    rows = merged.transform(filter_chisq)
     if options.held_intercept is None:
         cutoff = total.DEFAULT_CUTOFF if options.two_step is None else options.two_step
-        solutions = total.fit_two_step(rows, cutoff=cutoff, n_blocks=n_blocks)
+        solutions = total.fit_two_step(rows, cutoff, options.n_blocks)
     else:
-        held = options.held_intercept
-        solutions = total.fit_fixed_intercept(rows, intercept=held, n_blocks=n_blocks)
+        solutions = total.fit_fixed_intercept(rows, options.held_intercept, options.n_blocks)
     annots, m = F.lit(list(panel.annots)), F.array(panel.total_m())
     return Fit(panel, merged, checkpoint(total.with_coefficient(solutions, annots, m)))
 
 
-def fit_annotations(sumstats: DataFrame, panel: Panel, options: FitOptions = DEFAULT_OPTIONS) -> Fit:
+def fit_annotations(
+    sumstats: DataFrame, panel: Panel, options: FitOptions = DEFAULT_OPTIONS
+) -> Fit:
     """Fit all of a panel's annotations at once, under each study's default cap unless given one."""
     if options.two_step is not None:
         raise ValueError("two_step applies to a single annotation only")
-    merged = with_chisq_cap(merge_with_panel(sumstats, panel), options.chisq_max)
-    solutions = checkpoint(
-        fit_partitioned(filter_chisq(merged), panel, options.held_intercept, options.n_blocks)
-    )
+    merged = merge_with_panel(sumstats, panel).transform(with_chisq_cap, FIT, options.chisq_max)
+    rows = merged.transform(filter_chisq)
+    solutions = checkpoint(fit_partitioned(rows, panel, options.held_intercept, options.n_blocks))
     fit_outputs.warn_if_collinear(solutions)
     return Fit(panel, merged, solutions)
 
 
 def write_annotation_estimates(fit: Fit, output: str) -> DataFrame:
     """Write and return a fit's ``.estimates``, with ``chisq_cap.tsv`` on the SNPs it left out."""
-    write_report(cap_report(fit.merged), output, "chisq_cap")
+    write_report(fit.caps(), output, "chisq_cap")
     return fit_outputs.write_estimates(fit.solutions, output)
 
 
@@ -160,26 +160,22 @@ def write_fit(
         fit_outputs.write_enrichment(enrichment, output, coefficients=print_coefficients)
 
 
-def raw_studies_to_h2(gwas: DataFrame, lookup: DataFrame, panel: Panel, output: str) -> DataFrame:
+def raw_studies_to_h2(gwas: DataFrame, lookup: Lookup, panel: Panel, output: str) -> DataFrame:
     """Convert, munge and fit raw studies, writing the munged files and ``estimates.tsv``.
 
     Every study gets a row, with null estimates if too little of it survives.
     """
-    # Munging keeps one row per SNP anyway, so exact copies need no shuffle of their own.
-    munged = munge_studies(to_export_columns(attach_rsid(gwas, lookup)), output)
+    munged = munge_raw_studies(gwas, lookup, output)
     rows = merge_with_panel(munged, panel)
     figures = [
-        munged.groupBy("study_id").agg(F.count("*").alias("n_munged")),
-        rows.groupBy("study_id").agg(F.avg("chisq").alias("mean_chisq")),
+        munged.groupBy(*STUDY).agg(F.count("*").alias("n_munged")),
+        rows.named(rows.table.groupBy("fit").agg(F.avg("chisq").alias("mean_chisq"))),
         summarise(total.fit_two_step(rows)),
     ]
-    studies = gwas.select("study_id").distinct()
+    studies = gwas.select(*STUDY).distinct()
     for table in figures:
         studies = studies.join(table, "study_id", "left")
-    estimates = checkpoint(
-        studies.fillna({"n_munged": 0, "n_snp": 0}).select(
-            "study_id", "n_munged", "n_snp", "mean_chisq", "h2", "h2_se", "intercept", "intercept_se"
-        )
-    )
+    counted = studies.fillna({"n_munged": 0, "n_snp": 0})
+    estimates = checkpoint(counted.select(*STUDY, "n_munged", "n_snp", "mean_chisq", *ESTIMATES))
     write_report(estimates, output, "estimates")
     return estimates

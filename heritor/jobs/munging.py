@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from heritor.operators.conversion import Lookup, attach_rsid, to_export_columns
 from heritor.operators.munging import munge
 from heritor.operators.quality import MIN_MEAN_CHISQ, munge_report
 from heritor.reporting import warn_about
@@ -16,6 +17,11 @@ def munge_studies(exports: DataFrame, output: str, signed: bool = False) -> Data
     return munged
 
 
+def munge_raw_studies(gwas: DataFrame, lookup: Lookup, output: str) -> DataFrame:
+    """Convert and munge in one go. That keeps one row per SNP, so copies need no shuffle first."""
+    return munge_studies(to_export_columns(attach_rsid(gwas, lookup)), output)
+
+
 def report_munging(exports: DataFrame, munged: DataFrame, output: str) -> DataFrame:
     """Write and return ``munge_qc.tsv``, and warn of studies with too little signal."""
     report = checkpoint(munge_report(exports, munged))

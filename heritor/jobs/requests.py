@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from heritor.jobs import fit_outputs
 from heritor.jobs.heritability import PanelTables
-from heritor.operators.groups import Measured, attach
-from heritor.operators.panel import merge_with_panel, varying_annotations
+from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.merging import merge_with_panel
+from heritor.operators.panel import varying_annotations
 from heritor.operators.regression.enrichment import annotation_overlap, overlap_enrichment
 from heritor.operators.regression.requests import (
     RUN,
     SETTINGS,
     fit_requests,
-    locate_annotations,
     request_rows,
     requested_annotations,
     settle_requests,
@@ -39,18 +39,17 @@ def run_requests(
     known = annotation_names(tables.ld_scores)
     varying = varying_annotations(tables.ld_scores, requested_annotations(requests, known))
     panel = tables.build(varying)
-    requested = sumstats.join(requests.select("study_id"), "study_id", "left_semi")
-    merged = merge_with_panel(requested, panel)
-    runs = locate_annotations(settle_requests(requests, merged, known, varying), panel)
+    merged = merge_with_panel(sumstats, panel, studies=requests.select("study_id").distinct())
+    runs = measure(settle_requests(requests, merged, known, varying))
     warn_about(runs.table.where("status != 'ok'"), "run_id", "Requests were refused")
 
-    rows = request_rows(runs, merged, panel)
-    solutions = checkpoint(fit_requests(runs, rows, panel))
+    rows = request_rows(runs.table, merged, panel)
+    solutions = checkpoint(fit_requests(rows, panel))
     fit_outputs.warn_if_collinear(solutions, "run_id")
     _write_jackknife_files(runs, solutions, output)
     _write_enrichment(runs, solutions, annotations, output)
 
-    estimates = h2_summary(solutions, rows, RUN).drop("n_snp")
+    estimates = h2_summary(solutions, rows).drop("n_snp")
     summary = runs.table.select("run_id", "study_id", "status", *SETTINGS)
     summary = summary.join(estimates, "run_id", "left")
     return fit_outputs.write_summary(summary, output, "run_id", prevalence)

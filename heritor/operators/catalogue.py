@@ -7,7 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heritor.functions.variants import lacks_variant_key, variant_key
+from heritor.functions.variants import STUDY_VARIANT, has_variant_key, with_variant_key
+from heritor.operators.groups import Measured, attach, look_up, measure, measure_staged
 from heritor.scratch import stage
 
 # Sketches of 2**14 registers count distinct values to within about 0.8%.
@@ -15,15 +16,30 @@ SKETCH_PRECISION = 14
 
 
 def variant_catalogue(gwas: DataFrame) -> DataFrame:
-    """Per variant key: its rows, the studies that test it and the ways they write its alleles."""
+    """Per variant key: its rows, the studies that test it and the ways they write its alleles.
+
+    Counting distinct studies directly would shuffle a row for every study of every variant. With
+    one bit per study, a task sends one row for up to 64 of them.
+    """
+    numbered = gwas.select("study_id").distinct().withColumn("id", F.monotonically_increasing_id())
+    studies = measure(
+        numbered.selectExpr("study_id", "id div 64 AS word", "shiftleft(1L, id % 64) AS bit")
+    )
+    spellings = stage(
+        with_variant_key(
+            attach(gwas.where(has_variant_key()), studies, ["study_id"])
+            .groupBy(*STUDY_VARIANT, "word")
+            .agg(F.count("*").alias("n_rows"), F.bit_or("bit").alias("bits"))
+        ).drop("chrom", "pos")
+    )
+    by_word = spellings.groupBy("snpid", "word").agg(
+        F.expr("sum(n_rows) AS n_rows"), F.expr("bit_count(bit_or(bits)) AS n_studies")
+    )
+    distinct = spellings.selectExpr("snpid", "ref", "alt", "1 AS n_spellings").distinct()
     return (
-        gwas.where(~lacks_variant_key())
-        .groupBy(variant_key().alias("snpid"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("study_id").alias("n_studies"),
-            F.count_distinct("ref", "alt").alias("n_spellings"),
-        )
+        by_word.unionByName(distinct, allowMissingColumns=True)
+        .groupBy("snpid")
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_studies", "n_spellings")))
     )
 
 
@@ -34,8 +50,8 @@ def approx_distinct_variants(gwas: DataFrame) -> DataFrame:
     merge those.
     """
     sketches = (
-        gwas.where(~lacks_variant_key())
-        .select("study_id", "chrom", F.xxhash64(variant_key()).alias("variant"))
+        with_variant_key(gwas)
+        .select("study_id", "chrom", F.xxhash64("snpid").alias("variant"))
         .groupBy("study_id", "chrom")
         .agg(
             F.count("*").alias("n_rows"),
@@ -78,28 +94,28 @@ def rsid_alias_groups(lookup: DataFrame) -> DataFrame:
     only, so the links grow with the lookup and not with the pairs in it.
     """
     pairs = stage(lookup)
-    variants = stage(pairs.groupBy("snpid").agg(F.min("rs_id").alias("hub"), F.count("*").alias("n")))
-    links = pairs.join(variants.where("n > 1"), "snpid").selectExpr("rs_id AS a", "hub AS b")
-    components = connected_components(links).withColumnRenamed("node", "rs_id")
+    variants = measure_staged(
+        pairs.groupBy("snpid").agg(F.min("rs_id").alias("hub"), F.count("*").alias("n_names"))
+    )
+    shared = look_up(pairs, variants.where("n_names > 1"), ["snpid"])
+    components = connected_components(shared.selectExpr("rs_id AS a", "hub AS b"))
     # Counting a variant at its smallest rsID counts it once per group.
-    owned = pairs.selectExpr("rs_id", "0 AS owned").union(variants.selectExpr("hub", "1"))
+    owners = variants.table.selectExpr("hub AS node", "1 AS owned")
+    rsids = owners.union(pairs.selectExpr("rs_id", "0")).groupBy("node").sum("owned")
     members = stage(
-        owned.groupBy("rs_id")
-        .agg(F.sum("owned").alias("owned"))
-        .join(components, "rs_id", "left")
-        .withColumn("component", F.coalesce("component", "rs_id"))
-    )
-    groups = stage(
-        members.groupBy("component").agg(
-            F.min("rs_id").alias("group_id"),
-            F.count("*").alias("n_rsids"),
-            F.sum("owned").alias("n_variants"),
+        look_up(rsids.toDF("node", "owned"), components, ["node"], "left").selectExpr(
+            "node AS rs_id", "owned", "coalesce(component, node) AS component"
         )
     )
-    return members.join(groups, "component").select("rs_id", "group_id", "n_rsids", "n_variants")
+    groups = members.groupBy("component").agg(
+        F.min("rs_id").alias("group_id"),
+        F.count("*").alias("n_rsids"),
+        F.sum("owned").alias("n_variants"),
+    )
+    return look_up(members, groups, ["component"]).select("rs_id", *groups.columns[1:])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Measured:
     """Map every ``node`` of the links ``a, b`` that has a neighbour to one ``component`` member.
 
     Randomised contraction (Bögeholz, Brand and Todor 2020): each node merges into the one of
@@ -107,27 +123,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     under a new hash. The passes needed grow with the logarithm of the longest chain.
     """
     both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    edges, merges = stage(both_ways.distinct()), []
+    edges, merges = measure(both_ways.distinct()), []
     for seed in count():
         own, neighbour = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in "ab")
         lowest = F.expr(f"min(least({own}, {neighbour})).id AS component")
-        merged = stage(edges.groupBy(F.col("a").alias("node")).agg(lowest))
-        merges.append(merged)
-        for end in "ab":
-            edges = edges.join(merged.toDF(end, "merged"), end).drop(end)
-            edges = edges.withColumnRenamed("merged", end)
-        edges = stage(edges.where("a != b").distinct())
-        if edges.isEmpty():
+        merges.append(measure(edges.table.groupBy(F.col("a").alias("node")).agg(lowest)))
+        contracted = _relabel(_relabel(edges.table, "a", merges[-1]), "b", merges[-1])
+        edges = measure(contracted.where("a != b").distinct())
+        if edges.n_rows == 0:
             break
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        return stage(
-            earlier.join(later.toDF("component", "final"), "component", "left").selectExpr(
-                "node", "coalesce(final, component) AS component"
-            )
-        )
-
-    return reduce(follow, reversed(merges))
+    components = merges.pop()
+    for earlier in reversed(merges):
+        followed = _relabel(earlier.table.toDF("member", "final"), "final", components)
+        components = measure(followed.toDF("node", "component"))
+    return components
 
 
 def id_membership(id_sets: Mapping[str, DataFrame]) -> DataFrame:
@@ -145,3 +154,9 @@ def id_membership(id_sets: Mapping[str, DataFrame]) -> DataFrame:
         .count()
         .selectExpr(*flags, "count AS n_snps")
     )
+
+
+def _relabel(table: DataFrame, column: str, merges: Measured) -> DataFrame:
+    """Replace each node in a column by the ``component`` that it has merged into, if any."""
+    found = look_up(table.withColumn("node", F.col(column)), merges, ["node"], "left")
+    return found.withColumn(column, F.coalesce("component", "node")).select(*table.columns)

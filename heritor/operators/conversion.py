@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.numeric import without_nans
-from heritor.functions.variants import complement, lacks_variant_key, variant_key
-from heritor.scratch import stage
+from heritor.functions.variants import (
+    INDEX_VARIANT,
+    STUDY_VARIANT,
+    complement,
+    has_variant_key,
+    variant_key,
+    with_variant_key,
+)
+from heritor.operators.groups import Measured, look_up
 
 # The export's columns, in order, and the column of a labelled study that each is taken from.
 EXPORT_SOURCES = {
@@ -21,10 +28,7 @@ EXPORT_SOURCES = {
 }
 BUILD_37_SITE = ("chr_id_b37", "position_b37")
 
-
-def index_key() -> Column:
-    """The variant key of a row of the variant index."""
-    return variant_key("chr_id", "position", "ref_allele", "alt_allele")
+Lookup = DataFrame | Measured
 
 
 def rsid_lookup(index: DataFrame, keep_b37: bool = False) -> DataFrame:
@@ -32,33 +36,33 @@ def rsid_lookup(index: DataFrame, keep_b37: bool = False) -> DataFrame:
 
     A stored lookup can stand in for the index, and then keeps its keys.
     """
-    key = F.col("snpid") if "snpid" in index.columns else index_key()
-    pairs = index.select(key.alias("snpid"), "rs_id", *(BUILD_37_SITE if keep_b37 else ()))
-    return pairs.where("snpid IS NOT NULL AND rs_id IS NOT NULL").distinct()
+    keyed = index if "snpid" in index.columns else with_variant_key(index, INDEX_VARIANT)
+    pairs = keyed.select("snpid", "rs_id", *(BUILD_37_SITE if keep_b37 else ()))
+    return pairs.where("rs_id IS NOT NULL").distinct()
 
 
 def restrict_lookup(index: DataFrame, snp_list: DataFrame) -> DataFrame:
     """The ``rsid_lookup`` of allow-listed rsIDs only; the index is cut before keys are built."""
-    return rsid_lookup(index.join(snp_list.selectExpr("snp AS rs_id"), "rs_id", "left_semi"))
+    return rsid_lookup(look_up(index, _listed_rsids(snp_list), ["rs_id"], "left_semi"))
 
 
-def attach_rsid(gwas: DataFrame, lookup: DataFrame) -> DataFrame:
+def attach_rsid(gwas: DataFrame, lookup: Lookup) -> DataFrame:
     """Give each row the rsIDs of its variant: none drops the row, and two make two rows.
 
-    The key is dropped after the join. Nothing later then relies on the join's partitioning, which
-    leaves Spark free to split a variant that holds a large share of the rows.
+    An allow-list's lookup is usually small enough to broadcast, so that the bulk of a study is
+    discarded as it is scanned.
     """
-    keyed = without_nans(gwas).drop(*lookup.columns).withColumn("snpid", variant_key())
-    return keyed.join(lookup, "snpid").drop("snpid")
+    keyed = with_variant_key(without_nans(gwas).drop("rs_id", *BUILD_37_SITE))
+    return look_up(keyed, lookup, ["snpid"]).drop("snpid")
 
 
 def to_export_columns(labelled: DataFrame, *extra: str) -> DataFrame:
     """Rename to the export's columns. Alleles, signs and frequencies stay the study's own."""
-    renamed = (F.col(source).alias(name) for name, source in EXPORT_SOURCES.items())
-    return labelled.select("study_id", *renamed, *extra)
+    renamed = (f"{source} AS {name}" for name, source in EXPORT_SOURCES.items())
+    return labelled.selectExpr("study_id", *renamed, *extra)
 
 
-def convert(gwas: DataFrame, lookup: DataFrame) -> DataFrame:
+def convert(gwas: DataFrame, lookup: Lookup) -> DataFrame:
     """Turn raw rows, stored or streaming, into export rows.
 
     Only exact copies collapse. Rows that differ in any column, even one that the export leaves
@@ -80,10 +84,10 @@ def summarise_exports(exports: DataFrame) -> DataFrame:
 
 def conversion_accounting(gwas: DataFrame, index: DataFrame, snp_list: DataFrame) -> DataFrame:
     """Count each study's rows by the first hurdle that they fail on the way to an export."""
-    listed = snp_list.selectExpr("snp AS rs_id", "true AS listed").distinct()
-    variants = stage(
-        index.select(index_key().alias("snpid"), "rs_id")
-        .join(stage(listed), "rs_id", "left")
+    entries = with_variant_key(index, INDEX_VARIANT).select("snpid", "rs_id")
+    listed = _listed_rsids(snp_list).withColumn("listed", F.lit(True))
+    variants = (
+        look_up(entries, listed, ["rs_id"], "left")
         .groupBy("snpid")
         .agg(F.expr("count(rs_id) > 0 AS named"), F.expr("count(listed) > 0 AS listed"))
     )
@@ -95,8 +99,7 @@ def conversion_accounting(gwas: DataFrame, index: DataFrame, snp_list: DataFrame
         "n_listed": "listed",
     }
     return (
-        gwas.select("study_id", variant_key().alias("snpid"))
-        .join(variants, "snpid", "left")
+        look_up(gwas.select("study_id", variant_key().alias("snpid")), variants, ["snpid"], "left")
         .groupBy("study_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -111,46 +114,55 @@ def unmatched_variants(gwas: DataFrame, index: DataFrame) -> DataFrame:
 
     All repairs are looked up in one join, and only for the rows that did not match.
     """
-    variant = ["study_id", "chrom", "pos", "ref", "alt"]
-    spellings = {
-        "current": index_key(),
-        "build_37": variant_key(*BUILD_37_SITE, "ref_allele", "alt_allele"),
-        "site": F.concat("chr_id", F.lit("_"), "position"),
-    }
-    entries = [_entry(spelling=F.lit(name), key=key) for name, key in spellings.items()]
-    known = stage(index.select(F.inline(F.array(*entries))).dropna().distinct())
-    unmatched = stage(
-        gwas.select(*variant, variant_key().alias("key"))
-        .join(known.where("spelling = 'current'"), "key", "left_anti")
+    variant = ["study_id", *STUDY_VARIANT]
+    indexed = with_variant_key(index, INDEX_VARIANT).select("snpid").distinct()
+    keyed = gwas.select(*variant, variant_key().alias("snpid"))
+    unmatched = (
+        look_up(keyed, indexed, ["snpid"], "left_anti")
         .groupBy(*variant)
         .agg(F.count("*").alias("n_rows"))
     )
 
-    plain_chrom = F.regexp_replace(F.regexp_replace("chrom", r"\Achr", ""), r"\A23\z", "X")
-    other_strand = variant_key(ref=complement(F.upper("ref")), alt=complement(F.upper("alt")))
-    repairs = [
-        ("chrom_name", "current", variant_key(chrom=plain_chrom)),
-        ("other_strand", "current", other_strand),
-        ("old_build", "build_37", variant_key()),
-        ("other_alleles", "site", F.concat("chrom", F.lit("_"), "pos")),
-    ]
-    attempts = [
-        _entry(attempt=F.lit(attempt), spelling=F.lit(spelling), key=key)
-        for attempt, (_, spelling, key) in enumerate(repairs)
-    ]
+    repairs = _repairs()
+    attempts = unmatched.select("*", F.posexplode(F.array(*repairs.values())).alias("repair", "to"))
     reason = F.coalesce(
-        F.when(lacks_variant_key(), "null_key"),
-        F.get(F.lit([name for name, _, _ in repairs]), "first_success"),
+        F.when(~has_variant_key(), "null_key"),
+        F.get(F.lit(list(repairs)), "first_success"),
         F.lit("unknown_site"),
     )
     return (
-        unmatched.select("*", F.inline(F.array(*attempts)))
-        .join(known.withColumn("found", F.lit(True)), ["spelling", "key"], "left")
+        look_up(attempts.select("*", "to.*"), _spellings(index), ["spelling", "key"], "left")
         .groupBy(*variant, "n_rows")
-        .agg(F.expr("min(attempt) FILTER (WHERE found) AS first_success"))
+        .agg(F.expr("min(repair) FILTER (WHERE found) AS first_success"))
         .select(*variant, reason.alias("reason"), "n_rows")
     )
 
 
-def _entry(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _listed_rsids(snp_list: DataFrame) -> DataFrame:
+    return snp_list.selectExpr("snp AS rs_id").distinct()
+
+
+def _spellings(index: DataFrame) -> DataFrame:
+    """Every ``key`` under which a repaired variant may be found, by kind of ``spelling``."""
+    spellings = F.array(
+        _spelt("current", variant_key(*INDEX_VARIANT)),
+        _spelt("build_37", variant_key(*BUILD_37_SITE, "ref_allele", "alt_allele")),
+        _spelt("site", F.concat("chr_id", F.lit("_"), "position")),
+    )
+    return index.select(F.inline(spellings)).dropna().distinct().withColumn("found", F.lit(True))
+
+
+def _repairs() -> dict[str, Column]:
+    """What to look for among the ``_spellings`` to test each reason, the likeliest first."""
+    plain_chrom = F.regexp_replace(F.regexp_replace("chrom", r"\Achr", ""), r"\A23\z", "X")
+    other_strand = variant_key(ref=complement(F.upper("ref")), alt=complement(F.upper("alt")))
+    return {
+        "chrom_name": _spelt("current", variant_key(chrom=plain_chrom)),
+        "other_strand": _spelt("current", other_strand),
+        "old_build": _spelt("build_37", variant_key()),
+        "other_alleles": _spelt("site", F.concat("chrom", F.lit("_"), "pos")),
+    }
+
+
+def _spelt(spelling: str, key: Column) -> Column:
+    return F.struct(F.lit(spelling).alias("spelling"), key.alias("key"))

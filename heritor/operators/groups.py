@@ -1,82 +1,117 @@
-"""Per-group work that stays spread over the cluster however large one group is."""
+"""Joins and per-key picks that stay spread over the cluster however large one group is.
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+Every broadcast in this package goes through ``attach`` or ``look_up``, and so through a check of
+the table's measured size against ``spark.heritor.broadcastLimitBytes``.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructField
 
-from heritor.functions.numeric import quoted
-from heritor.scratch import checkpoint
+from heritor.functions.columns import quoted
+from heritor.scratch import checkpoint, stage
 
 BROADCAST_LIMIT_SETTING = "spark.heritor.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 SALTS = 1024
 
+BYTES_PER_FIELD = 8
+BYTES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table, with bounds on its size and any further figures asked of it."""
+    """A stored table of known size, with any further ``figures`` that were asked of it.
+
+    ``column_bytes`` holds the total length of each column whose values vary in length.
+    """
 
     table: DataFrame
     n_rows: int
-    n_bytes: int
-    figures: dict[str, Any] = field(default_factory=dict)
+    column_bytes: Mapping[str, int]
+    figures: Mapping[str, Any]
+
+    @property
+    def n_bytes(self) -> int:
+        """The memory that the table's rows take up."""
+        fields = self.table.schema.fields
+        varying = (self.column_bytes[f.name] for f in fields if not _has_fixed_width(f.dataType))
+        return self.n_rows * (BYTES_PER_ROW + BYTES_PER_FIELD * len(fields)) + sum(varying)
+
+    def can_broadcast(self) -> bool:
+        """Whether the table is within the session's limit."""
+        settings = self.table.sparkSession.conf
+        limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.n_bytes <= int(limit)
 
     def where(self, condition: Column | str) -> "Measured":
-        """Some of the rows; the size bounds still hold."""
+        """Some of the rows. The sizes become upper bounds."""
         return replace(self, table=self.table.where(condition))
 
-    def select(self, *names: str) -> "Measured":
-        """Some of the columns; the size bounds still hold."""
-        return replace(self, table=self.table.select(*names))
+    def select(self, *columns: Column | str) -> "Measured":
+        """Some of the columns, or numbers computed from them."""
+        return replace(self, table=self.table.select(*columns))
 
 
 def measure(table: DataFrame, **figures: Column) -> Measured:
     """Checkpoint a table, learning its size and the aggregates ``figures`` in the same job."""
-    widths = [
-        f"coalesce(octet_length(CAST({quoted(column.name)} AS STRING)), 0)"
-        for column in table.schema
-        if not isinstance(column.dataType, NumericType)
-    ]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 2)}L", *widths])
-    observation = Observation()
-    stored = checkpoint(
-        table.observe(
-            observation,
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
-    )
-    seen = observation.get
-    return Measured(stored, seen["n_rows"], seen["n_bytes"], {name: seen[name] for name in figures})
+    return _store_and_measure(table, checkpoint, figures)
+
+
+def measure_staged(table: DataFrame) -> Measured:
+    """Like ``measure``, but as Parquet, which suits a table with a row per variant."""
+    return _store_and_measure(table, stage, {})
 
 
 def attach(rows: DataFrame, values: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join per-group values onto rows without gathering any group in one task.
+    """Join per-group values onto rows, where every group is large, as a study is.
 
-    Values within ``spark.heritor.broadcastLimitBytes`` are broadcast. Beyond that the rows are
-    salted, and a group's values are copied only to the salts that its rows really have.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Values too large to broadcast are joined on a salt as well, and are copied only to the salts
+    that their group's rows have. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if values.n_bytes <= int(limit):
+    if values.can_broadcast():
         return rows.join(F.broadcast(values.table), list(on), how)
     salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64(*), {SALTS})"))
     copies = salted.select(*on, "salt").distinct().join(values.table.hint("merge"), list(on))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def look_up(
+    rows: DataFrame, entries: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, stored or streaming, with a table of many keys, such as variants or rsIDs.
+
+    If the entries can be broadcast, the rows are not shuffled at all. Otherwise the join is led by
+    a hash of the key. Numbers sort faster than text, and as no later step can build on that
+    partitioning, adaptive execution is always free to split a hot key among tasks.
+
+    Entries that serve several joins should be passed through ``measure_staged`` once.
+    """
+    if isinstance(entries, DataFrame):
+        entries = measure_staged(entries)
+    if entries.can_broadcast():
+        return rows.join(F.broadcast(entries.table), list(on), how)
+    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, entries.table))
+    return left.join(right.hint("merge"), ["key_hash", *on], how).drop("key_hash")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep each key's first row in the given order.
 
-    Spark applies the rank limit before the shuffle too, so a hot key sends one row per task.
+    Spark applies the rank limit before the shuffle too, so a hot key sends one row per task. The
+    keys' hash settles most comparisons of the two sorts without a look at the text.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
+    place = F.row_number().over(Window.partitionBy("key_hash", *keys).orderBy(*order))
+    return (
+        rows.withColumn("key_hash", F.xxhash64(*keys))
+        .withColumn("place", place)
+        .where("place = 1")
+        .drop("key_hash", "place")
+    )
 
 
 def collect_few(table: DataFrame, limit: int, what: str) -> list[Row]:
@@ -85,3 +120,33 @@ def collect_few(table: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit} {what}")
     return rows
+
+
+def _store_and_measure(
+    table: DataFrame, store: Callable[[DataFrame], DataFrame], figures: Mapping[str, Column]
+) -> Measured:
+    varying = [field for field in table.schema if not _has_fixed_width(field.dataType)]
+    lengths = {f"length_{index}": field for index, field in enumerate(varying)}
+    observation = Observation()
+    stored = store(
+        table.observe(
+            observation,
+            F.expr("count(*) AS n_rows"),
+            *(F.expr(f"sum({_length_of(field)}) AS {name}") for name, field in lengths.items()),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+    )
+    seen = observation.get
+    column_bytes = {field.name: seen[name] or 0 for name, field in lengths.items()}
+    return Measured(stored, seen["n_rows"], column_bytes, {name: seen[name] for name in figures})
+
+
+def _has_fixed_width(kind: DataType) -> bool:
+    return isinstance(kind, NumericType | BooleanType)
+
+
+def _length_of(field: StructField) -> str:
+    name, kind = quoted(field.name), field.dataType
+    if isinstance(kind, ArrayType) and _has_fixed_width(kind.elementType):
+        return f"{BYTES_PER_FIELD} * (array_size({name}) + 2)"
+    return f"octet_length(CAST({name} AS STRING)) + {BYTES_PER_FIELD}"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from heritor.functions.normal import with_two_sided_z
 from heritor.functions.numeric import is_finite, is_p_value
 from heritor.functions.variants import complement
-from heritor.operators.groups import first_per_key
+from heritor.operators.groups import first_per_key, look_up
 
 ALLELES = ("a1", "a2")
+SNP_KEY = ("study_id", "snp")
 
 
 def p_to_z(rows: DataFrame, p: str = "p") -> DataFrame:
@@ -39,33 +40,41 @@ def drop_incomplete(sumstats: DataFrame, alleles: bool = False) -> DataFrame:
     return complete.where("a1 IS NOT NULL AND a2 IS NOT NULL") if alleles else complete
 
 
-def dedup_snps(sumstats: DataFrame, columns: Sequence[str] = ("z", "n")) -> DataFrame:
-    """Keep ``line_id`` and ``columns`` of each SNP's first line in a study, and count ``n_lines``.
+def dedup_snps(sumstats: DataFrame, keys: Sequence[str] = SNP_KEY) -> DataFrame:
+    """Keep ``line_id, z, n`` of each SNP's first line in a study, and count its ``n_lines``.
 
-    This is an aggregate rather than a window, so copies collapse before the shuffle and it also
+    This is a hash aggregate, so copies collapse before the shuffle, nothing is sorted and it also
     runs on a stream. ``line_id`` must be unique within a study.
     """
-    return sumstats.groupBy("study_id", "snp").agg(
-        F.min("line_id").alias("line_id"),
-        *(F.min_by(name, "line_id").alias(name) for name in columns),
-        F.count("*").alias("n_lines"),
+    return sumstats.groupBy(*keys).agg(
+        F.expr("min(line_id) AS line_id"),
+        F.expr("min_by(z, line_id) AS z"),
+        F.expr("min_by(n, line_id) AS n"),
+        F.expr("count(*) AS n_lines"),
     )
 
 
-def usable_snps(sumstats: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Each SNP's first complete line in a study: ``study_id, snp, z, n, chisq`` and ``extra``.
+def first_lines(sumstats: DataFrame) -> DataFrame:
+    """Keep each SNP's first line in a study whole; a hash aggregate could not carry its text."""
+    return first_per_key(sumstats, SNP_KEY, [F.col("line_id")])
 
-    A table without ``line_id`` is taken to have one row per SNP already, as ``munge`` leaves it.
+
+def usable_snps(sumstats: DataFrame, alleles: bool = False) -> DataFrame:
+    """Each SNP's first complete line in a study: ``study_id, snp, z, n, chisq``.
+
+    With ``alleles``, that line's ``a1`` and ``a2`` come along, null or not. A table without
+    ``line_id`` is taken to have one row per SNP already, as ``munge`` leaves it.
     """
-    columns = ["z", "n", *extra]
-    complete = drop_incomplete(sumstats)
-    first = dedup_snps(complete, columns) if "line_id" in sumstats.columns else complete
-    return with_chisq(first.select("study_id", "snp", *columns))
+    snps = drop_incomplete(sumstats)
+    if "line_id" in sumstats.columns:
+        snps = first_lines(snps) if alleles else dedup_snps(snps)
+    return with_chisq(snps.select(*SNP_KEY, "z", "n", *(ALLELES if alleles else ())))
 
 
 def restrict_sumstats(sumstats: DataFrame, snp_list: DataFrame) -> DataFrame:
     """Keep the rows whose ``snp`` is on the allow-list."""
-    return sumstats.join(snp_list.select("snp"), "snp", "left_semi").select(*sumstats.columns)
+    listed = snp_list.select("snp").distinct()
+    return look_up(sumstats, listed, ["snp"], "left_semi").select(*sumstats.columns)
 
 
 def munge(exports: DataFrame, signed: bool = False) -> DataFrame:
@@ -76,7 +85,7 @@ def munge(exports: DataFrame, signed: bool = False) -> DataFrame:
     that heritability needs, unless ``signed`` asks for the sign of the effect of ``a1``.
     """
     order = ["p", "a1", "a2", "n", *(["b"] if signed else [])]
-    first = first_per_key(exports, ["snp", "study_id"], [F.asc_nulls_last(name) for name in order])
+    first = first_per_key(exports, SNP_KEY, [F.asc_nulls_last(name) for name in order])
     # An export's b is the effect of a2, while munged statistics are signed for a1.
     z = signed_like(F.col("z"), -F.col("b")) if signed else F.col("z")
     return p_to_z(first.where(is_p_value("p"))).select(
@@ -90,32 +99,24 @@ def align_alleles(snps: DataFrame, snp_list: DataFrame) -> DataFrame:
     ``aligned_z`` is signed for the list's first allele. It is null where that cannot be told:
     alleles are missing or different, or the listed pair reads the same on both strands.
     """
-    pair = F.struct(F.upper("a1").alias("first"), F.upper("a2").alias("second"))
-    listed = snp_list.groupBy("snp").agg(
-        F.min(F.when(F.isnotnull("a1") & F.isnotnull("a2"), pair)).alias("listed")
-    )
-    first, second = F.col("listed.first"), F.col("listed.second")
-    a1, a2 = F.upper("a1"), F.upper("a2")
-
-    def reads(one: Column, other: Column) -> Column:
-        return (one == first) & (other == second)
-
-    verdict = (
-        F.when(first.isNull() | a1.isNull() | a2.isNull(), "missing")
-        .when(complement(first) == second, "ambiguous")
-        .when(reads(a1, a2), "same")
-        .when(reads(a2, a1), "swapped")
-        .when(reads(complement(a1), complement(a2)), "strand")
-        .when(reads(complement(a2), complement(a1)), "strand_swapped")
-        .otherwise("mismatch")
-    )
-    aligned_z = F.expr(
-        """CASE WHEN verdict IN ('same', 'strand') THEN z
-                WHEN verdict IN ('swapped', 'strand_swapped') THEN 0D - z END"""
-    )
+    pair = F.struct(F.upper("a1").alias("listed_1"), F.upper("a2").alias("listed_2"))
+    smallest_pair = F.min(F.when(F.isnotnull("a1") & F.isnotnull("a2"), pair)).alias("pair")
+    listed = snp_list.groupBy("snp").agg(smallest_pair).select("snp", "pair.*")
+    listed = listed.withColumns({f"other_{i}": complement(F.col(f"listed_{i}")) for i in (1, 2)})
+    verdict = """
+        CASE WHEN listed_1 IS NULL OR own_1 IS NULL OR own_2 IS NULL THEN 'missing'
+             WHEN other_1 = listed_2 THEN 'ambiguous'
+             WHEN own_1 = listed_1 AND own_2 = listed_2 THEN 'same'
+             WHEN own_2 = listed_1 AND own_1 = listed_2 THEN 'swapped'
+             WHEN own_1 = other_1 AND own_2 = other_2 THEN 'strand'
+             WHEN own_2 = other_1 AND own_1 = other_2 THEN 'strand_swapped'
+             ELSE 'mismatch' END"""
+    aligned_z = """
+        CASE WHEN verdict IN ('same', 'strand') THEN z
+             WHEN verdict IN ('swapped', 'strand_swapped') THEN 0D - z END"""
     return (
-        snps.join(listed, "snp")
-        .withColumn("verdict", verdict)
-        .withColumn("aligned_z", aligned_z)
-        .drop("listed")
+        look_up(snps, listed, ["snp"])
+        .withColumns({"own_1": F.upper("a1"), "own_2": F.upper("a2")})
+        .select(*snps.columns, F.expr(verdict).alias("verdict"))
+        .withColumn("aligned_z", F.expr(aligned_z))
     )

@@ -12,47 +12,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heritor.operators.groups import attach, measure
-from heritor.scratch import stage
+from heritor.operators.groups import Measured, attach, measure, measure_staged
 
 TILE_SIZE = 8192
 BRACKET_ACCURACY = 10000
 
 
-def number_sites(snps: DataFrame, order: Sequence[str]) -> DataFrame:
+def number_sites(snps: DataFrame, order: Sequence[str]) -> Measured:
     """Add ``site``, a unique number that ascends in ``order``, perhaps with gaps.
 
     The result is staged, so every later pass sees the same numbers.
     """
-    return stage(snps.orderBy(*order).withColumn("site", F.monotonically_increasing_id()))
+    return measure_staged(snps.orderBy(*order).withColumn("site", F.monotonically_increasing_id()))
 
 
 def with_tile(rows: DataFrame) -> DataFrame:
     """Add ``tile``, which is shared by at most ``TILE_SIZE`` consecutive sites."""
-    if "tile" in rows.columns:
-        return rows
     return rows.withColumn("tile", F.expr(f"(site - pmod(site, {TILE_SIZE})) div {TILE_SIZE}"))
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's 0-based ``rank`` by ``site`` within its group, and the group's ``n_ranked``."""
-    tiled = with_tile(rows)
-    group = Window.partitionBy(*keys).orderBy("tile")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        tiled.groupBy("tile", *keys)
-        .count()
-        .select(
-            "tile",
-            *keys,
-            (F.sum("count").over(group) - F.col("count")).alias("offset"),
-            F.sum("count").over(whole_group).alias("n_ranked"),
+def count_tiles(n_sites: int) -> int:
+    """The fewest tiles that can hold this many sites."""
+    return max(1, math.ceil(n_sites / TILE_SIZE))
+
+
+def tile_offsets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and ``tile``: its rows (``n_in_tile``), those before (``offset``) and in all."""
+    so_far = Window.partitionBy(*keys).orderBy("tile")
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        with_tile(rows)
+        .groupBy("tile", *keys)
+        .agg(F.count("*").alias("n_in_tile"))
+        .withColumns(
+            {
+                "offset": F.sum("n_in_tile").over(so_far) - F.col("n_in_tile"),
+                "n_ranked": F.sum("n_in_tile").over(whole_group),
+            }
         )
     )
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's 0-based ``rank`` by ``site`` within its group of ``n_ranked`` rows."""
+    offsets = tile_offsets(rows, keys).drop("n_in_tile")
     in_tile = F.row_number().over(Window.partitionBy("tile", *keys).orderBy("site"))
     # The join and the window share one shuffle.
     return (
-        tiled.join(offsets.hint("shuffle_hash"), ["tile", *keys])
+        with_tile(rows)
+        .join(offsets.hint("shuffle_hash"), ["tile", *keys])
         .withColumn("rank", F.col("offset") + in_tile - 1)
         .drop("offset")
     )
@@ -76,11 +84,10 @@ def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """
     value, margin = F.col(column), 3 / BRACKET_ACCURACY
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], BRACKET_ACCURACY)
+    totals = {"count": F.count(value), "mean": F.avg(value), "max": F.max(value)}
     overview = measure(
         rows.groupBy(*keys).agg(
-            F.count(value).alias("count"),
-            F.avg(value).alias("mean"),
-            F.max(value).alias("max"),
+            *(total.alias(name) for name, total in totals.items()),
             bracket[0].alias("low"),
             bracket[1].alias("high"),
         )
@@ -89,11 +96,12 @@ def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     tallies = (
         attach(rows.select(*keys, column), overview, keys)
         .groupBy(*keys, pooled.otherwise(value).alias("value"))
-        .agg(F.count("*").alias("tally"), *(F.first(n).alias(n) for n in ("count", "mean", "max")))
+        .agg(F.count("*").alias("tally"), *(F.first(name).alias(name) for name in totals))
     )
+    ascending = Window.partitionBy(*keys).orderBy("value")
     return (
-        tallies.withColumn("through", F.sum("tally").over(Window.partitionBy(*keys).orderBy("value")))
+        tallies.withColumn("through", F.sum("tally").over(ascending))
         .where("2 * through >= count AND 2 * (through - tally) <= count")
-        .groupBy(*keys, "count", "mean", "max")
-        .agg(F.avg("value").alias("median"))
+        .groupBy(*keys)
+        .agg(*(F.first(name).alias(name) for name in totals), F.avg("value").alias("median"))
     )

@@ -1,4 +1,4 @@
-"""The LD panel, and its merge with each study into the rows on which every fit runs."""
+"""The LD panel: the scores, weights and SNP counts that all studies are regressed on."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -6,23 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heritor.functions.numeric import quoted
-from heritor.operators.groups import attach, measure
-from heritor.operators.munging import is_complete, usable_snps
-from heritor.operators.ordering import equal_run, number_sites, with_rank
+from heritor.functions.columns import constant, quoted
+from heritor.operators.groups import Measured, measure
+from heritor.operators.ordering import number_sites
 from heritor.reporting import log
-from heritor.scratch import stage
 from heritor.sources.schemas import annotation_names, require_columns
 
 GENOME_ORDER = ("chr", "bp", "snp")
 
-# The default cap on chi-square is this share of the largest sample size, but at least the floor.
-CAP_PER_SAMPLE = 0.001
-CAP_FLOOR = 80.0
-
-# Estimates from fewer merged SNPs than this are too noisy to rely on.
-MIN_SNPS = 200_000
-
 
 @dataclass(frozen=True)
 class Panel:
@@ -32,7 +23,7 @@ class Panel:
     ``annots``, and their sum ``ld``. ``m`` is the number of SNPs in each annotation, where known.
     """
 
-    sites: DataFrame
+    sites: Measured
     annots: Sequence[str]
     m: Mapping[str, float]
 
@@ -58,11 +49,9 @@ def build_panel(
 ) -> Panel:
     """Join the scores of ``annots`` with the weights and stage them, once for all studies."""
     require_columns(ld_scores, annots, "The table of LD scores")
-    scores = [f"CAST({quoted(name)} AS DOUBLE)" for name in annots]
-    snps = ld_scores.selectExpr(
-        *GENOME_ORDER,
-        f"CAST(array({', '.join(scores)}) AS ARRAY<DOUBLE>) AS scores",
-        f"{' + '.join(scores) or '0D'} AS ld",
+    total = " + ".join(map(quoted, annots)) or "0"
+    snps = ld_scores.select(
+        *GENOME_ORDER, _as_array(annots).alias("scores"), F.expr(f"double({total}) AS ld")
     ).join(weight_ld.select("snp", "w_ld"), "snp")
     sizes = {} if snp_counts is None else annotation_sizes(snp_counts, annots)
     return Panel(number_sites(snps, order), tuple(annots), sizes)
@@ -80,45 +69,26 @@ def score_ranges(ld_scores: DataFrame, annots: Sequence[str]) -> DataFrame:
     An annotation whose score never varies carries no information and would make a fit singular.
     """
     require_columns(ld_scores, annots, "The table of LD scores")
-    extremes = ", ".join(
-        f"struct(double(min({name})) AS min_score, double(max({name})) AS max_score)"
-        for name in map(quoted, annots)
-    )
-    ranges = F.map_from_arrays(F.lit(list(annots)), F.expr(f"array({extremes})"))
+    # A null score changes no extreme, but gives every annotation a row even if the table is empty.
+    blanks = ld_scores.sparkSession.range(0, len(annots), numPartitions=1)
     return (
-        ld_scores.agg(ranges.alias("ranges"))
-        .select(F.explode("ranges").alias("annot", "range"))
-        .selectExpr("annot", "range.*", "range.min_score <=> range.max_score AS dropped")
-    )
-
-
-def profile_scores(scores: DataFrame) -> DataFrame:
-    """Per chromosome and value column of a panel table: its count, extremes and sum."""
-    names = annotation_names(scores)
-    values = F.expr(f"array({', '.join(map(quoted, names))})")
-    return (
-        scores.select("chr", F.posexplode(values).alias("position", "value"))
-        .groupBy("chr", "position")
-        .agg(
-            F.count("value").alias("n_rows"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.sum("value").alias("sum_value"),
-        )
-        .withColumn("position", F.get(F.lit(names), "position"))
-        .withColumnRenamed("position", "column_name")
+        ld_scores.select(F.posexplode(_as_array(annots)).alias("position", "score"))
+        .union(blanks.selectExpr("int(id)", "NULL"))
+        .groupBy("position")
+        .agg(F.min("score").alias("min_score"), F.max("score").alias("max_score"))
+        .select(_name_at_position(annots).alias("annot"), "min_score", "max_score")
+        .withColumn("dropped", F.expr("min_score <=> max_score"))
     )
 
 
 def varying_annotations(ld_scores: DataFrame, annots: Sequence[str] | None = None) -> list[str]:
     """Those of ``annots``, by default all, whose score varies. The others are logged."""
     annots = annotation_names(ld_scores) if annots is None else list(dict.fromkeys(annots))
-    if not annots:
-        return []
-    constant = [row.annot for row in score_ranges(ld_scores, annots).collect() if row.dropped]
-    if constant:
-        log.warning("Dropped annotations whose LD score never varies: %s", ", ".join(constant))
-    return [name for name in annots if name not in constant]
+    dropped = {row.annot for row in score_ranges(ld_scores, annots).where("dropped").collect()}
+    if dropped:
+        names = ", ".join(sorted(dropped))
+        log.warning("Dropped annotations whose LD score never varies: %s", names)
+    return [name for name in annots if name not in dropped]
 
 
 def drop_constant_annotations(ld_scores: DataFrame, snp_counts: DataFrame) -> DataFrame:
@@ -132,133 +102,26 @@ def drop_constant_annotations(ld_scores: DataFrame, snp_counts: DataFrame) -> Da
     return report.table.withColumn("m_share", F.try_divide(kept_m, total))
 
 
-def regression_input(
-    sumstats: DataFrame, ld_scores: DataFrame, weight_ld: DataFrame, annots: Sequence[str] = ()
-) -> DataFrame:
-    """Each study's usable SNPs with their ``chr``, ``bp``, ``w_ld`` and the scores of ``annots``.
-
-    Repeats are removed before the join, so no rsID brings more than one row per study to it.
-    """
-    scores = ld_scores.selectExpr(*GENOME_ORDER, *map(quoted, annots))
-    return usable_snps(sumstats).join(scores.join(weight_ld.select("snp", "w_ld"), "snp"), "snp")
-
-
-def merge_with_panel(sumstats: DataFrame, panel: Panel, extra: Sequence[str] = ()) -> DataFrame:
-    """Stage the rows that fits pass over: ``study_id, site, chisq, n, ld, w_ld, m`` and ``extra``.
-
-    The rows stay this narrow however wide the panel is; the separate scores are looked up by
-    ``site`` in the one pass that needs them.
-    """
-    merged = usable_snps(sumstats).join(panel.sites, "snp")
-    rows = stage(merged.select("study_id", "site", "chisq", "n", "ld", "w_ld", *extra))
-    return rows.withColumn("m", panel.total_m())
-
-
-def default_chisq_cap(largest_n: Column) -> Column:
-    """The chi-square from which a SNP counts as an outlier; null without a sample size."""
-    return F.when(largest_n.isNotNull(), F.greatest(CAP_PER_SAMPLE * largest_n, F.lit(CAP_FLOOR)))
-
-
-def with_chisq_cap(rows: DataFrame, cap: float | None = None) -> DataFrame:
-    """Add ``chisq_cap`` to staged rows: the given cap, or else each study's default."""
-    if cap is not None:
-        return rows.withColumn("chisq_cap", F.lit(float(cap)))
-    caps = rows.groupBy("study_id").agg(default_chisq_cap(F.max("n")).alias("chisq_cap"))
-    return attach(rows, measure(caps), ["study_id"])
-
-
-def filter_chisq(rows: DataFrame) -> DataFrame:
-    """Keep the rows strictly below their ``chisq_cap``, and all rows that have none."""
-    return rows.where("chisq_cap IS NULL OR chisq < chisq_cap")
-
-
-def cap_report(rows: DataFrame) -> DataFrame:
-    """Per study, its ``chisq_cap`` and how many rows that removes and leaves."""
-    return rows.groupBy("study_id", "chisq_cap").agg(
-        F.expr("count_if(chisq >= chisq_cap) AS n_capped"),
-        F.expr("count_if(chisq < chisq_cap) AS n_left"),
-    )
-
-
-def row_accounting(
-    sumstats: DataFrame, ld_scores: DataFrame, weight_ld: DataFrame, min_snps: int = MIN_SNPS
-) -> DataFrame:
-    """Count each study's SNPs at every stage before a fit, and flag those left with too few."""
-    panel = ld_scores.select("snp").join(weight_ld.select("snp", "w_ld"), "snp", "left")
-    # A study's incomplete lines form one group, under a null id.
-    snps = stage(
-        sumstats.groupBy("study_id", F.when(is_complete(), F.col("snp")).alias("snp"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.expr("min_by(z * z, line_id) AS chisq"),
-            F.expr("min_by(n, line_id) AS n"),
-        )
-        .join(panel.selectExpr("snp", "w_ld IS NOT NULL AS merged"), "snp", "left")
-        .selectExpr("study_id", "snp IS NOT NULL AS complete", "n_lines", "chisq", "n", "merged")
-    )
-    totals = measure(
-        snps.groupBy("study_id").agg(
-            F.expr("sum(n_lines) AS n_read"),
-            F.expr("sum(if(complete, 0, n_lines)) AS n_incomplete"),
-            F.expr("sum(if(complete, n_lines - 1, 0)) AS n_duplicate"),
-            F.expr("count(merged) AS n_with_ld"),
-            F.expr("count_if(merged) AS n_merged"),
-            default_chisq_cap(F.expr("max(n) FILTER (WHERE merged)")).alias("chisq_cap"),
-        )
-    )
-    suspects = snps.where(F.col("merged") & (F.col("chisq") >= CAP_FLOOR))
-    capped = cap_report(attach(suspects, totals, ["study_id"])).select("study_id", "n_capped")
-    return (
-        totals.table.drop("chisq_cap")
-        .join(capped, "study_id", "left")
-        .fillna({"n_capped": 0})
-        .withColumn("n_left", F.col("n_merged") - F.col("n_capped"))
-        .withColumn("few_snps", F.col("n_merged") < min_snps)
-    )
-
-
-def ld_bins(
-    sumstats: DataFrame, ld_scores: DataFrame, weight_ld: DataFrame, annot: str, n_bins: int
-) -> DataFrame:
-    """Mean chi-square in near-equal bins of each study's SNPs, ordered by LD score."""
-    panel = build_panel(ld_scores, weight_ld, [annot], order=["ld", "snp"])
+def profile_scores(scores: DataFrame) -> DataFrame:
+    """Per chromosome and value column of a panel table: its count, extremes and sum."""
+    names = annotation_names(scores)
     return (
-        with_rank(merge_with_panel(sumstats, panel), ["study_id"])
-        .groupBy("study_id", equal_run(n_bins).alias("ld_bin"))
+        scores.select("chr", F.posexplode(_as_array(names)).alias("position", "value"))
+        .groupBy("chr", "position")
         .agg(
-            F.count("*").alias("n_snps"),
-            F.min("ld").alias("min_ld"),
-            F.max("ld").alias("max_ld"),
-            F.avg("ld").alias("mean_ld"),
-            F.avg("n").alias("mean_n"),
-            F.avg("chisq").alias("mean_chisq"),
+            F.count("value").alias("n_rows"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.sum("value").alias("sum_value"),
         )
+        .withColumn("position", _name_at_position(names))
+        .withColumnRenamed("position", "column_name")
     )
 
 
-def flag_top_loci(rows: DataFrame, threshold: float, distance: int) -> DataFrame:
-    """Add ``is_hit``, for a chi-square of at least ``threshold``, and ``near_hit``.
+def _as_array(columns: Sequence[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)")
 
-    The genome is cut into stretches ``distance`` long. A hit reaches all of its own stretch and
-    part of the two beside it, so each stretch needs only how far hits reach into it from either
-    side. Every row then meets one summary, however many hits crowd a locus.
-    """
-    place = ["study_id", "chr", "stretch"]
-    placed = rows.withColumns(
-        {"stretch": F.floor(F.col("bp") / distance), "is_hit": F.col("chisq") >= threshold}
-    )
-    reach = (
-        placed.where("is_hit")
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("stretch", F.col("stretch") + F.col("step"))
-        .groupBy(*place)
-        .agg(
-            (F.expr("max(bp) FILTER (WHERE step >= 0)") + distance).alias("covered_to"),
-            (F.expr("min(bp) FILTER (WHERE step < 0)") - distance).alias("covered_from"),
-        )
-    )
-    return (
-        attach(placed, measure(reach), place, "left")
-        .withColumn("near_hit", F.expr("(bp <= covered_to OR bp >= covered_from) IS TRUE"))
-        .drop("stretch", "covered_to", "covered_from")
-    )
+
+def _name_at_position(names: Sequence[str]) -> Column:
+    return F.get(constant(list(names), "array<string>"), "position")

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heritor.functions.columns import constant
 from heritor.functions.normal import with_two_sided_z
 from heritor.functions.numeric import is_finite, is_p_value, without_nans
-from heritor.functions.variants import lacks_variant_key
-from heritor.operators.groups import collect_few
+from heritor.functions.variants import has_variant_key
+from heritor.operators.fit_rows import FIT, STUDY, FitRows
+from heritor.operators.groups import collect_few, look_up, measure_staged
 from heritor.operators.munging import is_complete, p_to_z, restrict_sumstats, with_chisq
-from heritor.operators.ordering import describe
-from heritor.operators.panel import default_chisq_cap
+from heritor.operators.ordering import describe, equal_run, with_rank
+from heritor.operators.outliers import default_chisq_cap
 
 # The median of chi-square with one degree of freedom, and the mean below which a study is too
 # weak for LD score regression.
@@ -24,7 +26,7 @@ QUANTILE_ACCURACY = 10000
 MAX_CHROMOSOMES = 10000
 
 
-def chisq_qc(rows: DataFrame, keys: Sequence[str] = ("study_id",)) -> DataFrame:
+def chisq_qc(rows: DataFrame, keys: Sequence[str] = STUDY) -> DataFrame:
     """Signal and inflation of the ``chisq`` of each group of staged rows.
 
     ``lambda_gc`` is the exact median over the median expected without any association.
@@ -180,33 +182,41 @@ def duplicate_rsids(sumstats: DataFrame) -> DataFrame:
 
 def snp_list_coverage(sumstats: DataFrame, snp_list: DataFrame, ld_scores: DataFrame) -> DataFrame:
     """Per study and chromosome, the share of listed panel SNPs that have a complete line."""
-    targets = restrict_sumstats(ld_scores.select("snp", "chr"), snp_list)
-    n_targets = dict(collect_few(targets.groupBy("chr").count(), MAX_CHROMOSOMES, "chromosomes"))
-    by_chromosome = F.map_from_arrays(
-        F.lit(list(n_targets)).cast("array<int>"),
-        F.lit(list(n_targets.values())).cast("array<bigint>"),
-    )
-    covered = (
-        sumstats.where(is_complete())
-        .select("study_id", "snp")
-        .distinct()
-        .join(targets, "snp")
-        .groupBy("study_id", "chr")
-        .count()
-    )
+    targets = measure_staged(restrict_sumstats(ld_scores.select("snp", "chr"), snp_list))
+    sizes = targets.table.groupBy("chr").agg(F.count("*").alias("n_target"))
+    chromosomes = [row.asDict() for row in collect_few(sizes, MAX_CHROMOSOMES, "chromosomes")]
+    each_chromosome = F.inline(constant(chromosomes, "array<struct<chr int, n_target bigint>>"))
+    tested = sumstats.where(is_complete()).select("study_id", "snp").distinct()
+    covered = look_up(tested, targets, ["snp"]).groupBy("study_id", "chr").count()
     return (
         sumstats.select("study_id")
         .distinct()
-        .select("study_id", F.explode(by_chromosome).alias("chr", "n_target"))
+        .select("study_id", each_chromosome)
         .join(covered, ["study_id", "chr"], "left")
         .selectExpr("study_id", "chr", "n_target", "zeroifnull(count) AS n_covered")
         .withColumn("coverage", F.col("n_covered") / F.col("n_target"))
     )
 
 
+def ld_bins(rows: FitRows, n_bins: int) -> DataFrame:
+    """Mean chi-square in near-equal bins of each fit's rows, from a panel ordered by LD score."""
+    return rows.named(
+        with_rank(rows.table, FIT)
+        .groupBy("fit", equal_run(n_bins).alias("ld_bin"))
+        .agg(
+            F.count("*").alias("n_snps"),
+            F.min("ld").alias("min_ld"),
+            F.max("ld").alias("max_ld"),
+            F.avg("ld").alias("mean_ld"),
+            F.avg("n").alias("mean_n"),
+            F.avg("chisq").alias("mean_chisq"),
+        )
+    )
+
+
 def _defect_counts() -> list[Column]:
     return [
         F.count("*").alias("n_rows"),
-        F.count_if(lacks_variant_key()).alias("n_null_key"),
+        F.count_if(~has_variant_key()).alias("n_null_key"),
         F.count_if(~is_p_value("pval")).alias("n_bad_p"),
     ]

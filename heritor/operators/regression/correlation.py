@@ -4,39 +4,28 @@ The product of two studies' Z scores is expected to be ``intercept + sqrt(n_a *
 gencov``. Samples that the studies share move only the intercept, so they do not bias the result.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.normal import upper_tail
-from heritor.operators.groups import attach, measure
-from heritor.operators.munging import ALLELES, align_alleles, usable_snps
-from heritor.operators.panel import Panel, filter_chisq, with_chisq_cap
+from heritor.operators.fit_rows import FIT, STUDY, FitRows
+from heritor.operators.groups import look_up
+from heritor.operators.merging import merge_with_panel
+from heritor.operators.munging import align_alleles, drop_incomplete, usable_snps
+from heritor.operators.outliers import filter_chisq, with_chisq_cap
+from heritor.operators.panel import Panel
 from heritor.operators.regression.jackknife import (
     DEFAULT_BLOCKS,
-    STUDY,
     assign_blocks,
     estimate,
     leave_one_out,
     with_errors,
 )
 from heritor.operators.regression.lines import LineSums
-from heritor.operators.regression.weights import regression_weights
-from heritor.operators.study_pairs import PAIR, shared_sums
-from heritor.scratch import stage
-
-# What each study contributes to the sums of a pair; u is the root of its regression weight.
-FACTORS = {
-    "u": "u",
-    "ux": "u * n * ld",
-    "uy": "u * z * z",
-    "uxx": "u * n * ld * n * ld",
-    "uxy": "u * n * ld * z * z",
-    "uz": "u * z",
-    "u_root": "u * sqrt(n)",
-    "u_root_ld": "u * sqrt(n) * ld",
-    "uz_root": "u * z * sqrt(n)",
-    "uz_root_ld": "u * z * sqrt(n) * ld",
-}
+from heritor.operators.regression.weights import with_starting_weight
+from heritor.operators.study_pairs import PAIR, shared_sums, with_both_studies
+
 # The sums of the three regressions, each as a factor of the first study times one of the second.
 SUMS = {
     "w": ("u", "u"),
@@ -63,30 +52,14 @@ def genetic_correlation(
     ``status`` tells why ``rg`` is null: ``unsigned`` (a study's Z scores all have one sign),
     ``undetermined`` (too few SNPs) or ``no_heritability`` (one estimate is not positive).
     """
-    aligned = align_alleles(usable_snps(sumstats, ALLELES), snp_list).where("aligned_z IS NOT NULL")
-    merged = stage(
-        aligned.join(panel.sites, "snp").select(
-            "study_id", "site", "z", "aligned_z", "chisq", "n", "ld", "w_ld"
-        )
-    ).withColumn("m", panel.total_m())
-    studies = measure(merged.groupBy(*STUDY).agg(F.expr("min(z) < 0 AND max(z) > 0 AS signed")))
-    blocks = stage(assign_blocks(panel.sites.select("site"), [], n_blocks))
-    rows = (
-        regression_weights(filter_chisq(with_chisq_cap(merged)))
-        .join(blocks, "site")
-        .selectExpr(
-            "study_id",
-            "block",
-            "tile",
-            "site",
-            "aligned_z AS z",
-            "n",
-            "try_divide(ld, m) AS ld",
-            "sqrt(weight) AS u",
-        )
+    rows = _aligned_rows(sumstats, snp_list, panel)
+    weighted = with_starting_weight(filter_chisq(with_chisq_cap(rows.table, FIT)))
+    blocks = assign_blocks(panel.sites.table.select("site"), [], n_blocks)
+    cells = look_up(weighted, blocks.select("site", "block", "tile"), ["site"]).selectExpr(
+        "fit", "block", "tile", "site", "z", "n", "try_divide(ld, m) AS ld", "weight"
     )
     block_sums = (
-        shared_sums(rows, studies.n_rows, ["block", "tile"], "site", FACTORS, SUMS)
+        shared_sums(cells, rows.fits.n_rows, ["block", "tile"], "site", _factors, SUMS)
         .groupBy(*PAIR, "block")
         .agg(F.sum("n_shared").alias("n_snp"), *(F.sum(name).alias(name) for name in SUMS))
     )
@@ -98,10 +71,33 @@ def genetic_correlation(
             *with_errors("rg", "gencov", "intercept"),
         )
     )
-    for side in PAIR:
-        signs = studies.table.toDF(side, f"{side}_signed")
-        pairs = pairs.join(signs, side)
-    return _report(pairs.withColumn("signed", F.expr("study_a_signed AND study_b_signed")))
+    return _report(with_both_studies(pairs, rows.fits))
+
+
+def _aligned_rows(sumstats: DataFrame, snp_list: DataFrame, panel: Panel) -> FitRows:
+    """The merged rows whose sign is known. Fits ascend by name and say if they are ``signed``."""
+    signed = F.expr("min(z) < 0 AND max(z) > 0 AS signed")
+    studies = drop_incomplete(sumstats).groupBy(*STUDY).agg(signed).orderBy(*STUDY)
+    aligned = align_alleles(usable_snps(sumstats, alleles=True), snp_list)
+    return merge_with_panel(aligned.withColumn("z", F.col("aligned_z")), panel, studies=studies)
+
+
+def _factors(cells: pd.DataFrame) -> dict[str, pd.Series]:
+    """What each study contributes to the ``SUMS``; u is the root of its regression weight."""
+    u, root_n, z, ld = cells["weight"] ** 0.5, cells["n"] ** 0.5, cells["z"], cells["ld"]
+    x, y = cells["n"] * ld, z * z
+    return {
+        "u": u,
+        "ux": u * x,
+        "uy": u * y,
+        "uxx": u * x * x,
+        "uxy": u * x * y,
+        "uz": u * z,
+        "u_root": u * root_n,
+        "u_root_ld": u * root_n * ld,
+        "uz_root": u * z * root_n,
+        "uz_root_ld": u * z * root_n * ld,
+    }
 
 
 def _solve(sums: DataFrame) -> DataFrame:
@@ -119,19 +115,20 @@ def _solve(sums: DataFrame) -> DataFrame:
 
 def _report(pairs: DataFrame) -> DataFrame:
     status = """
-        CASE WHEN NOT signed THEN 'unsigned'
+        CASE WHEN NOT (signed_a AND signed_b) THEN 'unsigned'
              WHEN h2_a + h2_b + gencov IS NULL THEN 'undetermined'
              WHEN rg IS NULL THEN 'no_heritability'
              ELSE 'ok' END"""
     need_signs = ("rg", "rg_se", "gencov", "gencov_se", "intercept", "intercept_se")
     return (
         pairs.selectExpr(
-            *PAIR,
+            "study_a",
+            "study_b",
             f"{status} AS status",
             "n_snp",
             "h2_a",
             "h2_b",
-            *(f"if(signed, {name}, NULL) AS {name}" for name in need_signs),
+            *(f"if(signed_a AND signed_b, {name}, NULL) AS {name}" for name in need_signs),
         )
         .withColumn("z", F.try_divide("rg", "rg_se"))
         .withColumn("p", 2 * upper_tail(F.abs("z")))

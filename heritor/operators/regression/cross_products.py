@@ -5,11 +5,13 @@ A model of k annotations needs the weighted cross products of the columns
 aggregates, but one matrix product in NumPy.
 
 Copying a SNP's k scores onto its row in every study would multiply the data tenfold. The narrow
-rows go to the scores instead: a task gets one tile of the panel and a bounded share of all fits'
-rows in that tile, and returns one matrix per fit, model and *part* (a jackknife block, say).
+rows go to the scores instead: a task gets one tile of the panel and the rows that a bounded number
+of fits have in that tile. It returns one small matrix per fit, model and jackknife block, and only
+these meet for the solve.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,24 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heritor.operators.groups import Measured, attach, measure
-from heritor.operators.ordering import TILE_SIZE, with_tile
+from heritor.operators.fit_rows import FIT, FitRows
+from heritor.operators.ordering import count_tiles, tile_offsets, with_tile
 from heritor.operators.panel import Panel
 
-MAX_ROWS_PER_TASK = 1_000_000
+FITS_PER_TASK = 128
+TASKS_PER_CORE = 4
 
-MODEL_COLUMNS = "model string, annots array<string>, m array<double>, held_intercept double"
-PRODUCT_COLUMNS = "parts array<int>, counts array<bigint>, triangles binary"
+MODEL_COLUMNS = "fit long, model string, annots array<string>, m array<double>, given double"
+PRODUCT_COLUMNS = "blocks array<int>, counts array<bigint>, triangles binary"
 
 
 @dataclass(frozen=True)
 class Products:
-    """One model of one fit: for each of its ``parts``, a row count and a cross-product matrix."""
+    """One model of one fit: for each of its blocks, a row count and a cross-product matrix."""
 
     annots: list[str]
     m: np.ndarray
     held_intercept: float | None
-    parts: np.ndarray
     counts: np.ndarray
     matrices: np.ndarray
 
@@ -60,61 +62,28 @@ def model(
     intercept, slope = weighting or (F.lit(1.0), F.lit(0.0))
     return F.struct(
         F.lit(name).alias("model"),
-        annots.cast("array<string>").alias("annots"),
-        m.cast("array<double>").alias("m"),
-        F.lit(held_intercept).cast("double").alias("held_intercept"),
+        annots.alias("annots"),
+        m.alias("m"),
+        F.lit(held_intercept).cast("double").alias("given"),
         intercept.alias("intercept"),
         slope.alias("slope"),
     )
 
 
-def cross_products(
-    rows: DataFrame,
-    panel: Panel,
-    models: Measured,
-    keys: Sequence[str],
-    with_part: Callable[[DataFrame], DataFrame] | None = None,
+def solve_models(
+    rows: FitRows, panel: Panel, models: DataFrame, solver: Solver, columns: str
 ) -> DataFrame:
-    """Sum staged rows, with ``site, chisq, n``, into partial matrices for ``solve_each``.
+    """Sum the cross products of every fit's models, and hand each model's totals to ``solver``.
 
-    ``models`` gives each fit an array ``models``. ``with_part`` adds the integer column ``part``
-    to the rows; without it a fit is a single part.
+    ``models`` gives each ``fit`` its ``n_blocks`` and an array ``models``. The solver returns the
+    ``columns`` as sequences of one length, with NaN for null. Repeated beside them are the fit's
+    keys, ``model, annots, m`` and the ``given`` intercept.
     """
-    shards = _shards_per_tile(rows)
-    parted = with_part(rows) if with_part else rows.withColumn("part", F.lit(0))
-    # A fit has at most TILE_SIZE rows in a tile, which bounds these lists.
-    bundles = (
-        with_tile(parted)
-        .groupBy("tile", *keys)
-        .agg(F.collect_list(F.struct("site", "part", "chisq", "n")).alias("rows"))
-    )
-    bundles = attach(attach(bundles, models, keys), shards, ["tile"]).withColumn(
-        "shard", F.pmod(F.xxhash64(*keys), "n_shards")
-    )
-    tiles = attach(with_tile(panel.sites), shards, ["tile"]).selectExpr(
-        "tile AS panel_tile", "explode(sequence(0, n_shards - 1)) AS shard", "site", "w_ld", "scores"
-    )
-    schema = _schema(rows, keys, PRODUCT_COLUMNS)
-    arrow_schema, annots = to_arrow_schema(schema), list(panel.annots)
-
-    def multiply(fits: pa.Table, tile: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_multiply(fits, tile, keys, annots)), arrow_schema)
-
-    grouped = bundles.groupBy("tile", "shard").cogroup(tiles.groupBy("panel_tile", "shard"))
-    return grouped.applyInArrow(multiply, schema)
-
-
-def solve_each(products: DataFrame, keys: Sequence[str], solver: Solver, columns: str) -> DataFrame:
-    """Add up each model's partial matrices as they stream in, and hand the totals to ``solver``.
-
-    The solver returns the ``columns`` as arrays of one length, with NaN for null. The keys and
-    ``model, annots, m, held_intercept`` are repeated beside them.
-    """
-    schema = _schema(products, keys, columns)
+    schema = StructType.fromDDL(f"{MODEL_COLUMNS}, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heading, totals = _add_up(batches)
+    def solve(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heading, totals = _add_up(partials)
         solved = solver(totals)
         repeats = np.zeros(len(next(iter(solved.values()))), dtype=np.int64)
         arrays = [
@@ -125,75 +94,100 @@ def solve_each(products: DataFrame, keys: Sequence[str], solver: Solver, columns
         ]
         yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return products.groupBy(*keys, "model").applyInArrow(solve, schema)
+    products = _partial_products(rows, panel, models)
+    return rows.named(products.groupBy("fit", "model").applyInArrow(solve, schema))
 
 
-def _shards_per_tile(rows: DataFrame) -> Measured:
-    """How many tasks share each tile: enough to bound their rows and to keep every core busy."""
-    loads = measure(with_tile(rows).groupBy("tile").count(), total=F.sum("count"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_task = min(MAX_ROWS_PER_TASK, max(TILE_SIZE, (loads.figures["total"] or 0) // (4 * cores)))
-    shards = loads.table.select("tile", F.ceil(F.col("count") / per_task).alias("n_shards"))
-    return Measured(shards, loads.n_rows, loads.n_bytes)
+def _partial_products(rows: FitRows, panel: Panel, models: DataFrame) -> DataFrame:
+    """The cross products within each tile. Its fits are dealt among several tasks."""
+    wanted_tasks = TASKS_PER_CORE * rows.table.sparkSession.sparkContext.defaultParallelism
+    tasks_per_tile = math.ceil(
+        max(rows.fits.n_rows / FITS_PER_TASK, wanted_tasks / count_tiles(panel.sites.n_rows))
+    )
+    tasks_per_tile = max(1, min(tasks_per_tile, rows.fits.n_rows))
+    first_task = f"tile * {tasks_per_tile}"
+    own_task = f"{first_task} + pmod(xxhash64(fit), {tasks_per_tile})"
+    every_task = f"explode(sequence({first_task}, {first_task} + {tasks_per_tile - 1}))"
+
+    snps = with_tile(rows.table).selectExpr(f"{own_task} AS task", "fit", "site", "chisq", "n")
+    sites = with_tile(panel.sites.table).selectExpr(
+        f"{every_task} AS for_task", "site", "w_ld", "scores"
+    )
+    fits = tile_offsets(rows.table, FIT).join(models, "fit").withColumn("for_task", F.expr(own_task))
+    # A cogroup has only two sides, so the tile's sites and its fits travel as one table.
+    context = sites.unionByName(fits.drop("tile"), allowMissingColumns=True)
 
+    schema = StructType.fromDDL(f"{MODEL_COLUMNS}, {PRODUCT_COLUMNS}")
+    arrow_schema, annots = to_arrow_schema(schema), list(panel.annots)
+
+    def multiply(task_snps: pa.Table, task_context: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_multiply(task_snps, task_context, annots)), arrow_schema)
 
-def _schema(table: DataFrame, keys: Sequence[str], columns: str) -> StructType:
-    key_columns = [f"{name} {dict(table.dtypes)[name]}" for name in keys]
-    return StructType.fromDDL(", ".join([*key_columns, MODEL_COLUMNS, columns]))
+    return snps.groupBy("task").cogroup(context.groupBy("for_task")).applyInArrow(multiply, schema)
 
 
-def _multiply(
-    fits: pa.Table, tile: pa.Table, keys: Sequence[str], annots: Sequence[str]
-) -> Iterator[dict]:
-    """The upper triangle of the cross products of every fit, model and part in one tile."""
-    tile = tile.sort_by("site")
-    sites = tile["site"].to_numpy()
-    flat_scores = tile["scores"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    scores = np.ascontiguousarray(flat_scores.reshape(len(sites), len(annots)).T)
-    root_w_ld = np.sqrt(np.maximum(tile["w_ld"].to_numpy(), 1.0))
+def _multiply(snps: pa.Table, context: pa.Table, annots: Sequence[str]) -> Iterator[dict]:
+    """The upper triangles of the cross products of every fit, model and block in one task."""
+    sites = context.filter(context["site"].is_valid()).sort_by("site")
+    scores = sites["scores"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    scores = np.ascontiguousarray(scores.reshape(len(sites), len(annots)).T)
+    root_w_ld = np.sqrt(np.maximum(sites["w_ld"].to_numpy(), 1.0))
     position = {name: index for index, name in enumerate(annots)}
 
-    for fit, bundle in zip(fits.select([*keys, "models"]).to_pylist(), fits["rows"]):
-        site, part, chisq, n = (column.to_numpy() for column in bundle.values.flatten())
-        order = np.lexsort((site, part))
-        at, chisq, n = np.searchsorted(sites, site[order]), chisq[order], n[order]
-        parts, starts, counts = np.unique(part[order], return_index=True, return_counts=True)
-        spans = [slice(start, start + count) for start, count in zip(starts, counts)]
-        for spec in fit.pop("models"):
-            ld = scores[[position[name] for name in spec["annots"]]].take(at, axis=1)
-            slope = math.nan if spec["slope"] is None else spec["slope"]
-            with np.errstate(all="ignore"):
-                expected = spec["intercept"] + slope * n * np.maximum(ld.sum(axis=0), 1.0)
-                design = np.vstack([np.ones_like(n), n * ld, chisq]) / (expected * root_w_ld[at])
-                matrices = np.stack([design[:, span] @ design[:, span].T for span in spans])
-            triangles = matrices[:, *np.triu_indices(len(design))].tobytes()
-            yield {**fit, **spec, "parts": parts, "counts": counts, "triangles": triangles}
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, Products]:
-    """One input row, for the columns that all share, and the totals per part."""
-    counts: dict[int, int] = {}
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
+    snps, start = snps.sort_by([("fit", "ascending"), ("site", "ascending")]), 0
+    for fit in context.filter(context["fit"].is_valid()).sort_by("fit").to_pylist():
+        own = snps.slice(start, fit["n_in_tile"])
+        start += len(own)
+        at = np.searchsorted(sites["site"].to_numpy(), own["site"].to_numpy())
+        own_scores, n, chisq = scores.take(at, axis=1), own["n"].to_numpy(), own["chisq"].to_numpy()
+        blocks, firsts, counts = np.unique(_blocks(fit), return_index=True, return_counts=True)
+        for spec in fit["models"]:
+            ld = own_scores[[position[name] for name in spec["annots"]]]
+            design = _weighted_design(spec, ld, n, chisq, root_w_ld[at])
+            triangles = _triangles(np.split(design, firsts[1:], axis=1))
+            yield {**fit, **spec, "blocks": blocks, "counts": counts, "triangles": triangles}
+
+
+def _blocks(fit: Mapping[str, int]) -> np.ndarray:
+    """The jackknife block of each of a fit's rows in a tile, by the rule of ``equal_run``."""
+    ranks = fit["offset"] + np.arange(fit["n_in_tile"])
+    return ((ranks + 1) * min(fit["n_ranked"], fit["n_blocks"]) - 1) // fit["n_ranked"]
+
+
+def _weighted_design(
+    spec: Mapping, ld: np.ndarray, n: np.ndarray, chisq: np.ndarray, root_w_ld: np.ndarray
+) -> np.ndarray:
+    """One row for the constant, each regressor and the response, times the root of the weights."""
+    slope = math.nan if spec["slope"] is None else spec["slope"]
+    with np.errstate(all="ignore"):
+        expected = spec["intercept"] + slope * n * np.maximum(ld.sum(axis=0), 1.0)
+        root_weight = 1.0 / (expected * root_w_ld)
+        return np.vstack([root_weight, ld * (n * root_weight), chisq * root_weight])
+
+
+def _triangles(designs: Sequence[np.ndarray]) -> bytes:
+    with np.errstate(all="ignore"):
+        matrices = np.array([design @ design.T for design in designs])
+    return matrices[:, *np.triu_indices(matrices.shape[1])].tobytes()
+
+
+def _add_up(partials: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, Products]:
+    """Total a model's partial matrices as they stream in, keeping one row for its description."""
+    counts, sums = Counter(), defaultdict(float)
+    for batch in partials:
         heading = batch.slice(0, 1)
-        for row in batch.select(["parts", "counts", "triangles"]).to_pylist():
-            triangles = np.frombuffer(row["triangles"]).reshape(len(row["parts"]), -1)
-            for part, count, triangle in zip(row["parts"], row["counts"], triangles):
-                counts[part] = counts.get(part, 0) + count
-                sums[part] = sums[part] + triangle if part in sums else triangle
-    (spec,) = heading.select(["annots", "m", "held_intercept"]).to_pylist()
-    parts, size = sorted(sums), len(spec["annots"]) + 2
+        for row in batch.select(["blocks", "counts", "triangles"]).to_pylist():
+            triangles = np.frombuffer(row["triangles"]).reshape(len(row["blocks"]), -1)
+            for block, count, triangle in zip(row["blocks"], row["counts"], triangles):
+                counts[block] += count
+                sums[block] += triangle
+    (spec,) = heading.select(["annots", "m", "given"]).to_pylist()
+    blocks, size = range(len(sums)), len(spec["annots"]) + 2
     upper, lower = np.triu_indices(size)
-    matrices = np.empty((len(parts), size, size))
-    matrices[:, upper, lower] = matrices[:, lower, upper] = [sums[part] for part in parts]
-    return heading, Products(
-        spec["annots"],
-        np.array(spec["m"], dtype=float),
-        spec["held_intercept"],
-        np.array(parts),
-        np.array([counts[part] for part in parts]),
-        matrices,
-    )
+    matrices = np.empty((len(blocks), size, size))
+    matrices[:, upper, lower] = matrices[:, lower, upper] = np.array([sums[b] for b in blocks])
+    sizes = np.array([counts[block] for block in blocks])
+    return heading, Products(spec["annots"], np.array(spec["m"]), spec["given"], sizes, matrices)
 
 
 def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:

@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heritor.functions.columns import constant, quoted
 from heritor.functions.normal import upper_tail
-from heritor.functions.numeric import quoted
+from heritor.operators.fit_rows import STUDY
 from heritor.operators.groups import attach, measure
-from heritor.operators.regression.jackknife import STUDY, by_matrix_entry, with_errors
+from heritor.operators.regression.jackknife import by_matrix_entry, with_errors
 from heritor.scratch import checkpoint, stage
 from heritor.sources.schemas import require_columns
 
@@ -47,7 +48,8 @@ def annotation_overlap(annotations: DataFrame, annots: Sequence[str]) -> DataFra
     columns = [f"double({quoted(name)}) AS member_{index}" for index, name in enumerate(annots)]
     members = annotations.selectExpr(*columns, "1D AS counted")
     # A row of zeros changes no total but makes an empty table give its matrix too.
-    blank = annotations.sparkSession.range(1, numPartitions=1).selectExpr(*["0D"] * len(members.columns))
+    zeros = ["0D"] * len(members.columns)
+    blank = annotations.sparkSession.range(1, numPartitions=1).selectExpr(*zeros)
     schema = "annot_i string, annot_j string, " + ", ".join(f"{name} double" for name in counts)
     return (
         members.union(blank)
@@ -143,7 +145,7 @@ def per_snp_h2(coefficients: DataFrame, annotations: DataFrame, annots: Sequence
             F.expr(f"CAST(array({memberships}) AS ARRAY<DOUBLE>) AS pattern"),
         )
     )
-    by_name = F.map_from_arrays(F.lit(list(annots)).cast("array<string>"), "pattern")
+    by_name = F.map_from_arrays(constant(list(annots), "array<string>"), "pattern")
     terms = snps.groupBy("pattern").count().select("*", F.explode(by_name).alias("annot", "member"))
     fitted = measure(coefficients.select("study_id", "annot", "tau").where("tau IS NOT NULL"))
     scores = checkpoint(

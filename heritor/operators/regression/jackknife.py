@@ -9,13 +9,13 @@ error by being computed on every row and aggregated with ``estimate`` and ``stan
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heritor.operators.fit_rows import STUDY
 from heritor.operators.ordering import equal_run, with_rank
 
 DEFAULT_BLOCKS = 200
-STUDY = ("study_id",)
 ESTIMATES = ("h2", "h2_se", "intercept", "intercept_se")
 
 
@@ -26,35 +26,34 @@ def assign_blocks(
     return with_rank(rows, keys).withColumn("block", equal_run(n_blocks))
 
 
-def leave_one_out(block_sums: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def leave_one_out(
+    block_sums: DataFrame, keys: Sequence[str], sums: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Turn each block's ``n_snp`` and ``sums`` into those of all other blocks, and add the totals.
 
     The blocks before and after are added up, rather than one subtracted from the total, which
-    would leave rounding noise where nothing or a single row remains.
+    would leave rounding noise where nothing or a single row remains. ``carried`` columns are kept.
     """
-    fit = Window.partitionBy(*keys)
-    before, after = (
-        fit.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        for order in (F.asc("block"), F.desc("block"))
-    )
     names = ["n_snp", *sums]
-    sides = {
-        f"{name}_{side}": F.sum(name).over(frame)
-        for side, frame in (("before", before), ("after", after))
+    sides = [
+        f"sum({name}) OVER (PARTITION BY {', '.join(keys)} ORDER BY block {direction}"
+        f" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {name}_{side}"
+        for side, direction in (("before", "ASC"), ("after", "DESC"))
         for name in names
-    }
+    ]
     combined = [
-        f"zeroifnull({name}_before) + zeroifnull({name}_after)"
-        f" + if(is_total, zeroifnull({name}), 0) AS {name}"
+        f"coalesce({name}_before, 0) + coalesce({name}_after, 0)"
+        f" + if(is_total, coalesce({name}, 0), 0) AS {name}"
         for name in names
     ]
     # The first block's row is used twice: once for itself and once for the totals.
     roles = F.expr("if(n_snp_before IS NULL, array(false, true), array(false))")
     return (
-        block_sums.withColumns(sides)
+        block_sums.selectExpr("*", *sides)
         .withColumn("is_total", F.explode(roles))
         .selectExpr(
             *keys,
+            *carried,
             "if(is_total, NULL, block) AS block",
             "if(is_total, 0, n_snp) AS n_omitted",
             *combined,

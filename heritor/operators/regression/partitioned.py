@@ -1,10 +1,9 @@
 """Heritability split among several annotations (Finucane et al. 2015).
 
 Unlike the one-annotation estimators these solve once, under the weights of a moment estimate,
-and rely on a cap on chi-square to keep out outliers. All take rows from ``merge_with_panel``.
+and rely on a cap on chi-square to keep out outliers.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -12,12 +11,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heritor.functions.columns import constant
 from heritor.functions.normal import upper_tail
-from heritor.operators.groups import Measured, measure
+from heritor.operators.fit_rows import FitRows
+from heritor.operators.groups import look_up
 from heritor.operators.panel import Panel
 from heritor.operators.regression import solvers
-from heritor.operators.regression.cross_products import Products, cross_products, model, solve_each
-from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, STUDY, assign_blocks, with_errors
+from heritor.operators.regression.cross_products import Products, model, solve_models
+from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, with_errors
 from heritor.operators.regression.weights import NULL_INTERCEPT, h2_per_snp, moment_h2
 
 # LD scores with a larger condition number are too collinear for stable coefficients.
@@ -26,105 +27,99 @@ MAX_CONDITION_NUMBER = 100_000.0
 ModelSets = Mapping[str, Sequence[str]]
 
 
-def moment_weighted(
-    name: Column | str,
-    annots: Column,
-    m: Column,
-    mean_n_ld: Column,
-    held_intercept: Column | float | None,
-) -> Column:
-    """A ``model`` weighted by its moment estimate, from the fit's column ``mean_chisq``."""
-    intercept = F.coalesce(F.lit(held_intercept), F.lit(NULL_INTERCEPT))
-    total_m = F.aggregate(m, F.lit(0.0), lambda total, size: total + size)
-    slope = h2_per_snp(moment_h2(F.col("mean_chisq"), mean_n_ld, total_m, intercept), total_m)
-    return model(name, annots, m, (intercept, slope), held_intercept)
+def fit_partitioned(
+    rows: FitRows, panel: Panel, intercept: float | None = None, n_blocks: int = DEFAULT_BLOCKS
+) -> DataFrame:
+    """Fit all the panel's annotations at once, holding the intercept if it is given."""
+    return fit_models(rows, panel, starting_models(rows, panel, None, intercept, n_blocks))
+
+
+def fit_models(rows: FitRows, panel: Panel, models: DataFrame) -> DataFrame:
+    """The solutions, as ``jackknife`` describes them, of every ``model`` of every fit.
+
+    They also carry the ``condition_number`` of the fit's weighted regressors.
+    """
+    columns = (
+        "block int, n_snp bigint, n_omitted bigint, intercept double, h2 double,"
+        " tau array<double>, condition_number double"
+    )
+    solutions = solve_models(rows, panel, models, _jackknife, columns)
+    return solutions.withColumn("held", F.isnotnull("given")).drop("given")
 
 
 def starting_models(
-    rows: DataFrame,
+    rows: FitRows,
     panel: Panel,
-    keys: Sequence[str] = STUDY,
     model_sets: ModelSets | None = None,
     held_intercept: float | None = None,
-) -> Measured:
+    n_blocks: int = 1,
+) -> DataFrame:
     """Give every fit the same named sets of annotations, by default the whole panel as one."""
+    table = rows.table
     if model_sets is None:
         model_sets, totals = {"panel": panel.annots}, ["ld"]
     else:
-        totals = [f"total_{index}" for index in range(len(model_sets))]
-        sums = [
-            f"{panel.summed_scores(annots)} AS {total}"
-            for annots, total in zip(model_sets.values(), totals)
-        ]
-        rows = rows.join(panel.sites.selectExpr("site", *sums), "site")
-    means = ", ".join(f"sum(n * {total}) / count(*)" for total in totals)
-    moments = rows.groupBy(*keys).agg(
-        F.avg("chisq").alias("mean_chisq"), F.expr(f"CAST(array({means}) AS ARRAY<DOUBLE>) AS means")
+        totals = [panel.summed_scores(annots) for annots in model_sets.values()]
+        table = look_up(table, panel.sites.select("site", "scores"), ["site"])
+    means = ", ".join(f"sum(n * ({total})) / count(*)" for total in totals)
+    moments = table.groupBy("fit").agg(
+        F.expr("avg(chisq) AS mean_chisq"),
+        F.expr(f"CAST(array({means}) AS ARRAY<DOUBLE>) AS means"),
     )
     models = F.zip_with(
-        _literal_sets(panel, model_sets),
+        _constant_sets(panel, model_sets),
         "means",
         lambda s, mean: moment_weighted(s["name"], s["annots"], s["m"], mean, held_intercept),
     )
-    return measure(moments.select(*keys, models.alias("models")))
+    return moments.select("fit", F.lit(n_blocks).alias("n_blocks"), models.alias("models"))
 
 
-def fit_partitioned(
-    rows: DataFrame, panel: Panel, intercept: float | None = None, n_blocks: int = DEFAULT_BLOCKS
+def plain_models(
+    rows: FitRows, panel: Panel, model_sets: ModelSets, n_blocks: int = 1
 ) -> DataFrame:
-    """Fit all the panel's annotations at once to each study, holding the intercept if given."""
-    models = starting_models(rows, panel, held_intercept=intercept)
-    return fit_models(rows, panel, models, n_blocks=n_blocks)
+    """Like ``starting_models``, but weighted by ``w_ld`` alone, which needs no look at the rows."""
+    sets = _constant_sets(panel, model_sets)
+    models = F.transform(sets, lambda s: model(s["name"], s["annots"], s["m"]))
+    return rows.fits.table.select("fit", F.lit(n_blocks).alias("n_blocks"), models.alias("models"))
 
 
-def fit_models(
-    rows: DataFrame,
-    panel: Panel,
-    models: Measured,
-    keys: Sequence[str] = STUDY,
-    n_blocks: Column | int = DEFAULT_BLOCKS,
-) -> DataFrame:
-    """The solutions, as ``jackknife`` describes them, of every ``model`` of every fit.
-
-    They also carry the ``condition_number`` of the fit's weighted regressors.
-    """
-
-    def with_blocks(unblocked: DataFrame) -> DataFrame:
-        return assign_blocks(unblocked, keys, n_blocks).withColumnRenamed("block", "part")
-
-    columns = (
-        "block int, n_snp bigint, n_omitted bigint, intercept double, h2 double,"
-        " tau array<double>, condition_number double"
-    )
-    products = cross_products(rows, panel, models, keys, with_blocks)
-    solutions = solve_each(products, keys, _jackknife, columns)
-    return solutions.withColumn("held", F.isnotnull("held_intercept")).drop("held_intercept")
+def moment_weighted(
+    name: Column | str,
+    annots: Column,
+    m: Column,
+    mean_n_ld: Column,
+    held_intercept: Column | float | None,
+) -> Column:
+    """A ``model`` weighted by its moment estimate, from the fit's column ``mean_chisq``."""
+    intercept = F.coalesce(F.lit(held_intercept), F.lit(NULL_INTERCEPT))
+    total_m = F.aggregate(m, F.lit(0.0), lambda total, size: total + size)
+    slope = h2_per_snp(moment_h2(F.col("mean_chisq"), mean_n_ld, total_m, intercept), total_m)
+    return model(name, annots, m, (intercept, slope), held_intercept)
 
 
-def fit_nonnegative(rows: DataFrame, panel: Panel) -> DataFrame:
-    """Per study and annotation, ``h2`` and ``h2_share`` of the best fit with no negative ``tau``."""
-    products = cross_products(rows, panel, starting_models(rows, panel), STUDY)
-    fits = solve_each(products, STUDY, _nonnegative, "intercept double, total double, h2 array<double>")
-    return fits.selectExpr(
-        "study_id", "intercept", "total", "inline(arrays_zip(annots, h2))"
-    ).selectExpr("study_id", "annots AS annot", "h2", "try_divide(h2, total) AS h2_share", "intercept")
+def fit_nonnegative(rows: FitRows, panel: Panel) -> DataFrame:
+    """Per fit and annotation, ``h2`` and ``h2_share`` of the best fit with no negative ``tau``."""
+    columns = "annot string, h2 double, total double, intercept double"
+    fits = solve_models(rows, panel, starting_models(rows, panel), _nonnegative, columns)
+    share = "try_divide(h2, total) AS h2_share"
+    return fits.selectExpr(*rows.keys, "annot", "h2", share, "intercept")
 
 
 def annotation_scan(
-    rows: DataFrame, panel: Panel, candidates: Sequence[str], n_blocks: int = DEFAULT_BLOCKS
+    rows: FitRows, panel: Panel, candidates: Sequence[str], n_blocks: int = DEFAULT_BLOCKS
 ) -> DataFrame:
-    """Add each candidate in turn to the panel's other annotations, and rank them per study.
+    """Add each candidate in turn to the panel's other annotations, and rank them per fit.
 
     Gives the candidate's ``tau``, ``tau_se``, ``z``, one-sided ``p`` and ``rank``. All candidates
-    share one pass over the rows.
+    share the passes over the rows.
     """
     core = [name for name in panel.annots if name not in candidates]
-    models = starting_models(rows, panel, model_sets={name: [*core, name] for name in candidates})
-    strongest_first = Window.partitionBy(*STUDY).orderBy(F.desc_nulls_last("z"), "annot")
+    model_sets = {name: [*core, name] for name in candidates}
+    strongest_first = Window.partitionBy(*rows.keys).orderBy(F.desc_nulls_last("z"), "annot")
     return (
-        fit_models(rows, panel, models, n_blocks=n_blocks)
-        .selectExpr("study_id", "model AS annot", "block", "element_at(tau, -1) AS tau")
-        .groupBy("study_id", "annot")
+        fit_models(rows, panel, starting_models(rows, panel, model_sets, n_blocks=n_blocks))
+        .selectExpr(*rows.keys, "model AS annot", "block", "element_at(tau, -1) AS tau")
+        .groupBy(*rows.keys, "annot")
         .agg(*with_errors("tau"))
         .withColumn("z", F.try_divide("tau", "tau_se"))
         .withColumn("p", upper_tail(F.col("z")))
@@ -133,20 +128,25 @@ def annotation_scan(
 
 
 def ld_condition_number(
-    rows: DataFrame, panel: Panel, model_sets: ModelSets, limit: float = MAX_CONDITION_NUMBER
+    rows: FitRows, panel: Panel, model_sets: ModelSets, limit: float = MAX_CONDITION_NUMBER
 ) -> DataFrame:
-    """Per study and ``model``, how collinear the plain LD scores of its rows are.
+    """Per fit and ``model``, how collinear the plain LD scores of its rows are.
 
     Beyond ``limit`` the ``condition_number`` is null and ``ill_conditioned`` is true.
     """
-    sets = _literal_sets(panel, model_sets)
-    models = F.transform(sets, lambda s: model(s["name"], s["annots"], s["m"])).alias("models")
-    studies = measure(rows.select(*STUDY).distinct().select(*STUDY, models))
-    unweighted = replace(panel, sites=panel.sites.withColumn("w_ld", F.lit(1.0)))
-    products = cross_products(rows.withColumn("n", F.lit(1.0)), unweighted, studies, STUDY)
+    # With every sample size and weight at 1, the regressors are the scores themselves.
+    unscaled = rows.transform(lambda table: table.withColumn("n", F.lit(1.0)))
+    sites = panel.sites.select("site", "scores", F.lit(1.0).alias("w_ld"))
+    numbers = solve_models(
+        unscaled,
+        replace(panel, sites=sites),
+        plain_models(rows, panel, model_sets),
+        _conditioning,
+        "n_snp bigint, condition_number double",
+    )
     ill = F.col("condition_number") > limit
-    return solve_each(products, STUDY, _conditioning, "n_snp bigint, condition_number double").select(
-        "study_id",
+    return numbers.select(
+        *rows.keys,
         "model",
         "n_snp",
         F.size("annots").alias("n_annot"),
@@ -155,14 +155,12 @@ def ld_condition_number(
     )
 
 
-def _literal_sets(panel: Panel, model_sets: ModelSets) -> Column:
-    """The sets as one constant array of ``name, annots, m``."""
+def _constant_sets(panel: Panel, model_sets: ModelSets) -> Column:
     sets = [
         {"name": name, "annots": list(annots), "m": panel.sizes(annots)}
         for name, annots in model_sets.items()
     ]
-    layout = "array<struct<name string, annots array<string>, m array<double>>>"
-    return F.from_json(F.lit(json.dumps(sets)), layout)
+    return constant(sets, "array<struct<name string, annots array<string>, m array<double>>>")
 
 
 def _jackknife(products: Products) -> dict[str, Sequence]:
@@ -171,7 +169,7 @@ def _jackknife(products: Products) -> dict[str, Sequence]:
     omitted = np.r_[0, products.counts]
     coefficients = solvers.least_squares(matrices, n_rows - omitted, products.held_intercept)
     return {
-        "block": [None, *products.parts.tolist()],
+        "block": [None, *range(len(products.counts))],
         "n_snp": n_rows - omitted,
         "n_omitted": omitted,
         "intercept": coefficients[:, 0],
@@ -186,7 +184,12 @@ def _nonnegative(products: Products) -> dict[str, Sequence]:
     if np.isfinite(coefficients).all():
         coefficients = solvers.nonnegative_least_squares(products.matrices[0])
     h2 = products.m * coefficients[1:]
-    return {"intercept": coefficients[:1], "total": [h2.sum()], "h2": [h2]}
+    return {
+        "annot": products.annots,
+        "h2": h2,
+        "total": np.full(len(h2), h2.sum()),
+        "intercept": np.full(len(h2), coefficients[0]),
+    }
 
 
 def _conditioning(products: Products) -> dict[str, Sequence]:

@@ -1,7 +1,7 @@
 """Predict chi-square on chromosomes that a model was not fitted on.
 
-Linkage does not cross chromosomes, so the odd and the even ones are two independent folds. Rows
-come from ``merge_with_panel`` with ``chr`` as an extra column.
+Linkage does not cross chromosomes, so the odd and the even ones are two independent folds. The
+rows need the extra column ``chr``.
 """
 
 from collections.abc import Sequence
@@ -11,84 +11,80 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heritor.functions.columns import constant
 from heritor.functions.numeric import finite_or_null
-from heritor.operators.groups import attach, measure
+from heritor.operators.fit_rows import FitRows
+from heritor.operators.groups import look_up
 from heritor.operators.panel import Panel
 from heritor.operators.regression import solvers
-from heritor.operators.regression.cross_products import Products, cross_products, model, solve_each
-from heritor.operators.regression.partitioned import ModelSets, starting_models
+from heritor.operators.regression.cross_products import Products, solve_models
+from heritor.operators.regression.partitioned import ModelSets, plain_models, starting_models
 from heritor.operators.regression.weights import NULL_INTERCEPT
 
-FOLD = ("study_id", "fold")
 COEFFICIENTS = "n_train bigint, intercept double, tau array<double>"
 
 # From the plain line to hardly any shrinkage.
 RIDGE_PENALTIES = (np.inf, 100.0, 30.0, 10.0, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01, 0.001)
-
-
-def compare_models(rows: DataFrame, panel: Panel, model_sets: ModelSets) -> DataFrame:
-    """Per study, model and fold: the weighted mean squared error of a fit to the other fold."""
-    folded = _with_fold(rows)
-    products = cross_products(folded, panel, starting_models(folded, panel, FOLD, model_sets), FOLD)
-    trained = solve_each(products, FOLD, _least_squares, COEFFICIENTS)
-    tests = _with_scores(folded, panel).withColumn("model", F.explode(F.lit(list(model_sets))))
-    weight = "1 / greatest(w_ld, 1D)"
-    return (
-        _predict_other_fold(tests, panel, trained, [*FOLD, "model"])
-        .withColumn("miss", F.col("chisq") - F.col("predicted"))
-        .groupBy("study_id", "model", "fold")
-        .agg(
-            F.expr("zeroifnull(first(n_train)) AS n_train"),
-            F.expr("count(*) AS n_test"),
-            F.expr(f"sum(miss * miss * {weight}) / sum({weight}) AS test_error"),
-        )
+TUNING_BLOCKS = 10
+
+
+def compare_models(rows: FitRows, panel: Panel, model_sets: ModelSets) -> DataFrame:
+    """Per fit, model and fold: the weighted mean squared error of a fit to the other fold."""
+    folds = _by_fold(rows)
+    models = starting_models(folds, panel, model_sets)
+    trained = solve_models(folds, panel, models, _least_squares, COEFFICIENTS)
+    tests = _predict_other_fold(folds, panel, trained, list(model_sets))
+    weight, miss = "1 / greatest(w_ld, 1D)", "(chisq - predicted)"
+    errors = tests.table.groupBy("fit").agg(
+        F.expr("zeroifnull(first(n_train)) AS n_train"),
+        F.expr("count(*) AS n_test"),
+        F.expr(f"sum({miss} * {miss} * {weight}) / sum({weight}) AS test_error"),
     )
+    return tests.named(errors).select(*rows.keys, "model", "fold", *errors.columns[1:])
 
 
-def predict_chisq(rows: DataFrame, panel: Panel, anchor: str) -> DataFrame:
-    """Add ``fold`` and ``predicted``, each SNP's chi-square as learned from the other fold.
+def predict_chisq(rows: FitRows, panel: Panel, anchor: str) -> DataFrame:
+    """Each SNP's ``fold``, ``chisq`` and that chi-square as ``predicted`` from the other fold.
 
     The model is a straight line in the ``anchor`` annotation plus ridge terms for all the others.
-    Their penalty is tuned on the training fold alone, leaving out one chromosome at a time. With
+    Their penalty is tuned on the training fold alone, leaving out one block of it at a time. With
     nothing to learn from, the prediction is 1, as for a SNP without any effect.
     """
-    folded = _with_fold(rows)
-    annots = list(panel.annots)
-    ridge = F.array(model("ridge", F.lit(annots), F.lit(panel.sizes(annots)))).alias("models")
-    models = measure(folded.select(*FOLD).distinct().select(*FOLD, ridge))
-    products = cross_products(
-        folded, panel, models, FOLD, lambda fold: fold.withColumn("part", F.col("chr"))
-    )
-    trained = solve_each(products, FOLD, partial(_tuned_ridge, anchor=anchor), COEFFICIENTS)
+    folds = _by_fold(rows)
+    models = plain_models(folds, panel, {"ridge": panel.annots}, TUNING_BLOCKS)
+    trained = solve_models(folds, panel, models, partial(_tuned_ridge, anchor=anchor), COEFFICIENTS)
     predicted = F.coalesce(finite_or_null(F.col("predicted")), F.lit(NULL_INTERCEPT))
-    return _predict_other_fold(_with_scores(folded, panel), panel, trained, FOLD).select(
-        "study_id", "snp", "fold", "chisq", predicted.alias("predicted")
+    return _predict_other_fold(folds, panel, trained, ["ridge"]).table.select(
+        *rows.keys, "snp", "fold", "chisq", predicted.alias("predicted")
     )
 
 
-def _with_fold(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("fold", F.expr("if(pmod(chr, 2) = 1, 'odd', 'even')"))
-
-
-def _with_scores(rows: DataFrame, panel: Panel) -> DataFrame:
-    return rows.join(panel.sites.select("site", "snp", "scores"), "site")
+def _by_fold(rows: FitRows) -> FitRows:
+    folds = rows.fits.table.selectExpr("*", "stack(2, 0, 'even', 1, 'odd') AS (parity, fold)")
+    with_parity = rows.transform(lambda table: table.selectExpr("*", "pmod(chr, 2) AS parity"))
+    return with_parity.vary(folds, [*rows.keys, "fold"], on=["parity"])
 
 
 def _predict_other_fold(
-    scored: DataFrame, panel: Panel, trained: DataFrame, on: Sequence[str]
-) -> DataFrame:
-    """Add ``n_train`` and ``predicted`` from the coefficients trained on the opposite fold."""
+    folds: FitRows, panel: Panel, trained: DataFrame, models: list[str]
+) -> FitRows:
+    """One fit per fold and model, its rows ``predicted`` by what the opposite fold has trained."""
     by_name = F.map_from_arrays("annots", "tau")
-    in_panel_order = F.transform(
-        F.lit(list(panel.annots)).cast("array<string>"), lambda name: F.zeroifnull(by_name[name])
+    annots = constant(list(panel.annots), "array<string>")
+    swapped = trained.withColumns(
+        {
+            "fold": F.expr("if(fold = 'odd', 'even', 'odd')"),
+            "tau": F.transform(annots, lambda name: F.zeroifnull(by_name[name])),
+        }
     )
-    coefficients = trained.withColumns(
-        {"fold": F.expr("if(fold = 'odd', 'even', 'odd')"), "tau": in_panel_order}
-    ).select(*on, "n_train", "intercept", "tau")
+    keys = [*folds.keys, "model"]
+    tests = folds.fits.table.select("fit", *folds.keys, F.explode(F.lit(models)).alias("model"))
+    tests = tests.join(swapped.select(*keys, "n_train", "intercept", "tau"), keys, "left")
+
     terms = " + ".join(f"tau[{index}] * scores[{index}]" for index in range(len(panel.annots)))
-    return attach(scored, measure(coefficients), on, "left").withColumn(
-        "predicted", F.expr(f"intercept + n * ({terms or '0D'})")
-    )
+    predicted = F.expr(f"intercept + n * ({terms or '0D'})")
+    scored = folds.transform(look_up, panel.sites.select("site", "snp", "scores"), ["site"])
+    return scored.vary(tests, keys).transform(lambda rows: rows.withColumn("predicted", predicted))
 
 
 def _least_squares(products: Products) -> dict[str, Sequence]:
@@ -101,7 +97,7 @@ def _tuned_ridge(products: Products, anchor: str) -> dict[str, Sequence]:
     if not np.isfinite(total).all():
         return _as_columns(products, np.full(len(total) - 1, np.nan))
     line, best = [0, 1 + products.annots.index(anchor)], 0
-    if len(products.parts) > 2:
+    if len(products.counts) > 2:
         trainings = solvers.all_but_each(products.matrices)
         errors = np.array(
             [

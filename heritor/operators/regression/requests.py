@@ -1,7 +1,7 @@
 """Batches of heritability requests, each with its own study, annotations and options.
 
-Requests stay a table throughout: their options become columns of the rows they fit, and all that
-use the same estimator are fitted together under the key ``run_id``.
+Requests stay a table throughout. Each becomes a fit of its own, whose options are columns of its
+rows, so a batch takes as many passes as a single request does.
 """
 
 from collections.abc import Sequence
@@ -9,23 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heritor.functions.columns import constant
 from heritor.functions.numeric import without_nans
-from heritor.operators.groups import Measured, attach, measure
-from heritor.operators.panel import Panel, default_chisq_cap, filter_chisq
-from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, STUDY
+from heritor.operators.fit_rows import FIT, STUDY, FitRows
+from heritor.operators.groups import attach, look_up, measure
+from heritor.operators.outliers import default_chisq_cap, filter_chisq
+from heritor.operators.panel import Panel
+from heritor.operators.regression.jackknife import DEFAULT_BLOCKS
 from heritor.operators.regression.partitioned import fit_models, moment_weighted
-from heritor.operators.regression.total import (
-    DEFAULT_CUTOFF,
-    fit_fixed_intercept,
-    fit_two_step,
-    with_coefficient,
-)
+from heritor.operators.regression.reweighting import FREE, HELD, reweight
+from heritor.operators.regression.total import DEFAULT_CUTOFF, with_coefficient
 from heritor.operators.regression.weights import NULL_INTERCEPT
 from heritor.scratch import stage
 
 RUN = ("run_id",)
 SETTINGS = ("estimator", "n_annot", "held_intercept", "cutoff", "chisq_cap", "n_snp", "blocks")
-IS_FITTED = "status = 'ok' AND n_snp >= 2"
+
+ESTIMATOR = """
+    CASE WHEN size(annots) > 1 THEN 'partitioned'
+         WHEN held_intercept IS NOT NULL THEN 'fixed'
+         ELSE 'two_step' END"""
+STATUS = """
+    CASE WHEN all_known IS NOT TRUE THEN 'bad_annots'
+         WHEN size(annots) = 0 THEN 'no_variance'
+         WHEN n_blocks < 2 THEN 'bad_options'
+         WHEN two_step IS NOT NULL AND estimator != 'two_step' THEN 'bad_options'
+         WHEN default_cap IS NULL THEN 'no_snps'
+         ELSE 'ok' END"""
 
 
 def requested_annotations(requests: DataFrame, available: Sequence[str]) -> list[str]:
@@ -36,30 +46,19 @@ def requested_annotations(requests: DataFrame, available: Sequence[str]) -> list
 
 
 def settle_requests(
-    requests: DataFrame, rows: DataFrame, known: Sequence[str], varying: Sequence[str]
+    requests: DataFrame, rows: FitRows, known: Sequence[str], varying: Sequence[str]
 ) -> DataFrame:
-    """Validate each request against the staged merged rows, and fill in its defaults.
+    """Validate each request against the merged rows of the studies, and fill in its defaults.
 
-    Adds ``status`` and, where that is ``ok``, the ``SETTINGS``. ``annots`` loses its repeats and
-    whatever is not ``varying``. A request is refused as ``bad_annots`` (none, or not all
-    ``known``), ``no_variance``, ``bad_options`` or ``no_snps``.
+    Adds ``status``, the study's ``fit`` and, where the status is ``ok``, the ``SETTINGS``.
+    ``annots`` loses its repeats and whatever is not ``varying``. A request is refused as
+    ``bad_annots`` (none, or not all ``known``), ``no_variance``, ``bad_options`` or ``no_snps``.
     """
-    known_names, varying_names = (F.lit(list(n)).cast("array<string>") for n in (known, varying))
+    known_names, varying_names = (constant(list(n), "array<string>") for n in (known, varying))
     all_known = (F.size("annots") > 0) & (F.size(F.array_except("annots", known_names)) == 0)
-    status = """
-        CASE WHEN all_known IS NOT TRUE THEN 'bad_annots'
-             WHEN size(annots) = 0 THEN 'no_variance'
-             WHEN n_blocks < 2 THEN 'bad_options'
-             WHEN two_step IS NOT NULL AND estimator != 'two_step' THEN 'bad_options'
-             WHEN default_cap IS NULL THEN 'no_snps'
-             ELSE 'ok' END"""
-    estimator = """
-        CASE WHEN size(annots) > 1 THEN 'partitioned'
-             WHEN held_intercept IS NOT NULL THEN 'fixed'
-             ELSE 'two_step' END"""
-    caps = rows.groupBy(*STUDY).agg(default_chisq_cap(F.max("n")).alias("default_cap"))
+    caps = rows.table.groupBy("fit").agg(default_chisq_cap(F.max("n")).alias("default_cap"))
     options = measure(
-        attach(without_nans(requests), measure(caps), STUDY, "left")
+        attach(without_nans(requests), measure(rows.fits.table.join(caps, "fit")), STUDY, "left")
         .withColumns(
             {
                 "all_known": all_known,
@@ -67,18 +66,18 @@ def settle_requests(
                 "held_intercept": F.expr(f"if(no_intercept, {NULL_INTERCEPT}D, intercept_h2)"),
             }
         )
-        .withColumn("estimator", F.expr(estimator))
+        .withColumn("estimator", F.expr(ESTIMATOR))
         .selectExpr(
             "*",
-            f"{status} AS status",
+            f"{STATUS} AS status",
             "size(annots) AS n_annot",
             f"if(estimator = 'two_step', coalesce(two_step, {DEFAULT_CUTOFF}D), NULL) AS cutoff",
             "coalesce(chisq_max, if(estimator = 'partitioned', default_cap, NULL)) AS chisq_cap",
         )
         .drop("all_known", "default_cap")
     )
-    accepted = options.where("status = 'ok'").select("study_id", "run_id", "chisq_cap")
-    sizes = filter_chisq(attach(rows, accepted, STUDY)).groupBy(*RUN).count()
+    accepted = options.where("status = 'ok'").select("fit", "run_id", "chisq_cap")
+    sizes = filter_chisq(attach(rows.table, accepted, FIT)).groupBy(*RUN).count()
     return (
         options.table.join(sizes, "run_id", "left")
         .withColumn("n_snp", F.zeroifnull("count"))
@@ -88,55 +87,55 @@ def settle_requests(
     )
 
 
-def locate_annotations(settled: DataFrame, panel: Panel) -> Measured:
-    """Give each settled request its annotations' ``positions`` in the panel and their ``sizes``."""
-    names = F.lit(list(panel.annots)).cast("array<string>")
-    sizes = F.lit(panel.sizes(panel.annots)).cast("array<double>")
-    positions = F.transform("annots", lambda name: (F.array_position(names, name) - 1).cast("int"))
-    return measure(
-        settled.withColumn("positions", positions).withColumn(
-            "sizes", F.transform("positions", lambda position: sizes[position])
-        )
+def request_rows(settled: DataFrame, rows: FitRows, panel: Panel) -> FitRows:
+    """Stage one fit per settled request that has enough SNPs: its study's rows below its cap.
+
+    ``ld`` and ``m`` are summed over the request's own annotations.
+    """
+    names = constant(list(panel.annots), "array<string>")
+    sizes = constant(panel.sizes(panel.annots), "array<double>")
+    options = ["estimator", "asked_intercept", "cutoff", "blocks"]
+    runs = (
+        settled.where("status = 'ok' AND n_snp >= 2")
+        .withColumnRenamed("held_intercept", "asked_intercept")
+        .select("fit", "run_id", "annots", "chisq_cap", *options)
+        .withColumn("positions", F.transform("annots", lambda a: F.array_position(names, a) - 1))
+        .withColumn("sizes", F.transform("positions", lambda position: sizes[position]))
+        .withColumn("m", F.expr("aggregate(sizes, 0D, (total, size) -> total + size)"))
     )
+    own_ld = "aggregate(positions, 0D, (total, position) -> total + scores[position]) AS ld"
 
+    def narrow(table: DataFrame) -> DataFrame:
+        columns = ["fit", "site", "chisq", "n", "w_ld", own_ld, "m", *options]
+        return stage(filter_chisq(table).selectExpr(*columns), split_by=["estimator"])
 
-def request_rows(runs: Measured, rows: DataFrame, panel: Panel) -> DataFrame:
-    """Stage each fitted request's own rows, with its options and its own ``ld`` and ``m``."""
-    options = ["run_id", "estimator", "held_intercept", "cutoff", "blocks"]
-    fitted = runs.where(IS_FITTED).select("study_id", "chisq_cap", "positions", "sizes", *options)
-    scored = rows.join(panel.sites.select("site", "scores"), "site")
-    return stage(
-        filter_chisq(attach(scored, fitted, STUDY)).selectExpr(
-            *options,
-            "site",
-            "chisq",
-            "n",
-            "w_ld",
-            "aggregate(positions, 0D, (total, position) -> total + scores[position]) AS ld",
-            "aggregate(sizes, 0D, (total, size) -> total + size) AS m",
-        )
-    )
+    scored = rows.transform(look_up, panel.sites.select("site", "scores"), ["site"])
+    return scored.vary(runs, RUN).transform(narrow)
 
 
-def fit_requests(runs: Measured, rows: DataFrame, panel: Panel) -> DataFrame:
-    """The solutions of all fitted requests from their ``request_rows``, all with coefficients."""
-    blocks = F.col("blocks")
-    two_step, fixed, several = (
-        rows.where(F.col("estimator") == name) for name in ("two_step", "fixed", "partitioned")
-    )
-    given = fixed.withColumnRenamed("held_intercept", "given_intercept")
-    single = fit_two_step(two_step.drop("held_intercept"), RUN, F.col("cutoff"), blocks).union(
-        fit_fixed_intercept(given, RUN, F.col("given_intercept"), blocks)
-    )
-    annotated = runs.select("run_id", "annots", "sizes")
-    single = with_coefficient(attach(single, annotated, RUN), F.col("annots"), F.col("sizes"))
+def fit_requests(runs: FitRows, panel: Panel) -> DataFrame:
+    """The solutions of all ``request_rows``, with coefficients whatever the estimator."""
+    single = _fit_single(runs.where("estimator != 'partitioned'"))
+    several = _fit_several(runs.where("estimator = 'partitioned'"), panel)
+    return several.unionByName(single, allowMissingColumns=True)
+
 
-    moments = several.groupBy("run_id", "held_intercept").agg(
+def _fit_single(runs: FitRows) -> DataFrame:
+    """A fit with a held intercept is a two-step fit that ignores its first step."""
+    reweighted = reweight(runs, [FREE, HELD], F.col("cutoff"), F.col("asked_intercept"))
+    annotations = runs.fits.select("run_id", "annots", "sizes")
+    solutions = attach(reweighted.solutions(F.col("blocks")), annotations, RUN)
+    return with_coefficient(solutions, F.col("annots"), F.col("sizes")).drop("sizes")
+
+
+def _fit_several(runs: FitRows, panel: Panel) -> DataFrame:
+    moments = runs.table.groupBy("fit").agg(
         F.expr("avg(chisq) AS mean_chisq"), F.expr("avg(n * ld) AS mean_n_ld")
     )
     own_model = moment_weighted(
-        "request", F.col("annots"), F.col("sizes"), F.col("mean_n_ld"), F.col("held_intercept")
+        "request", F.col("annots"), F.col("sizes"), F.col("mean_n_ld"), F.col("asked_intercept")
+    )
+    models = attach(moments, runs.fits, FIT).select(
+        "fit", F.col("blocks").alias("n_blocks"), F.array(own_model).alias("models")
     )
-    models = attach(moments, annotated, RUN).select("run_id", F.array(own_model).alias("models"))
-    partitioned = fit_models(several, panel, measure(models), RUN, blocks).drop("model")
-    return partitioned.unionByName(single.drop("sizes"), allowMissingColumns=True)
+    return fit_models(runs, panel, models).drop("model")

@@ -1,7 +1,6 @@
-"""How much an estimate of total heritability depends on single regions and on its options.
+"""How an estimate of total heritability depends on parts of the genome and on its options.
 
-Each analysis fans the staged rows out to its variants inside the scan, so all variants of all
-studies share the passes of one fit and no copy of the rows is shuffled or stored.
+Each analysis makes every variant of every study a fit of its own, so all share the same passes.
 """
 
 from collections.abc import Sequence
@@ -9,54 +8,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heritor.operators.groups import attach, measure
+from heritor.operators.fit_rows import FIT, FitRows, fan_out
 from heritor.operators.ordering import equal_run, with_rank
-from heritor.operators.panel import flag_top_loci
-from heritor.operators.regression.jackknife import ESTIMATES, STUDY, summarise
-from heritor.operators.regression.total import fit_free_intercept, reweight_two_step
+from heritor.operators.outliers import flag_top_loci
+from heritor.operators.regression.jackknife import ESTIMATES, summarise
+from heritor.operators.regression.reweighting import FREE, HELD, reweight
+from heritor.operators.regression.total import (
+    DEFAULT_CUTOFF,
+    estimate_intercept,
+    fit_fixed_intercept,
+    fit_free_intercept,
+)
 from heritor.scratch import stage
 
 HIT_CHISQ = 30.0
 LOCUS_RADIUS = 500_000
 
+# More blocks than this would be too short, on one chromosome, to be independent of each other.
+BLOCKS_PER_CHROMOSOME = 20
 
-def leave_chromosome_out(rows: DataFrame) -> DataFrame:
-    """A fresh two-step fit without each ``chr`` of the rows, beside the whole study's ``h2_all``."""
-    # The rollup's null chromosome is the fit that leaves nothing out.
-    fits = measure(
-        rows.select("study_id", "chr")
+
+def leave_chromosome_out(rows: FitRows) -> DataFrame:
+    """A fresh two-step fit without each ``chr`` of the rows, beside the whole fit's ``h2_all``."""
+    # The null chromosome stands for the fit that leaves nothing out.
+    omissions = (
+        _chromosomes(rows)
+        .selectExpr("fit", *rows.keys, "explode(array(chr, NULL)) AS left_out")
         .distinct()
-        .rollup("study_id", F.col("chr").alias("left_out"))
-        .count()
-        .where("study_id IS NOT NULL")
-        .select("study_id", "left_out", F.monotonically_increasing_id().alias("fit"))
     )
-    remaining = attach(rows, fits, STUDY).where("NOT chr <=> left_out")
-    solutions = reweight_two_step(remaining, ["fit"]).solve(remaining.withColumn("block", F.lit(0)))
-    h2_all = F.max(F.expr("if(left_out IS NULL, h2, NULL)")).over(Window.partitionBy(*STUDY))
+    remaining = rows.vary(omissions, [*rows.keys, "left_out"]).where("NOT chr <=> left_out")
+    estimates = reweight(remaining, [FREE, HELD], DEFAULT_CUTOFF).point_estimates()
+    h2_all = F.max(F.expr("if(left_out IS NULL, h2, NULL)")).over(Window.partitionBy(*rows.keys))
     return (
-        fits.table.join(solutions.where("block IS NULL"), "fit", "left")
+        remaining.fits.table.join(estimates, "fit", "left")
+        .fillna({"n_snp": 0})
         .withColumn("h2_all", h2_all)
         .where("left_out IS NOT NULL")
-        .selectExpr(
-            "study_id", "left_out AS chr", "zeroifnull(n_snp) AS n_snp", "h2", "intercept", "h2_all"
-        )
+        .selectExpr(*rows.keys, "left_out AS chr", "n_snp", "h2", "intercept", "h2_all")
+    )
+
+
+def h2_by_chromosome(rows: FitRows, sizes: DataFrame) -> DataFrame:
+    """The heritability of each ``chr`` of the rows, whose number of SNPs is ``m`` in ``sizes``.
+
+    One chromosome says little about confounding, so the intercept is held at the whole genome's.
+    A fit that has no such intercept, or a chromosome without a size, gives no row.
+    """
+    chromosomes = (
+        _chromosomes(rows)
+        .join(estimate_intercept(rows).where("intercept IS NOT NULL"), list(rows.keys))
+        .join(sizes.select("chr", "m"), "chr")
+        .withColumnRenamed("intercept", "genome_intercept")
     )
+    parts = rows.vary(chromosomes, [*rows.keys, "chr", "m"], on=["chr"])
+    solutions = fit_fixed_intercept(parts, F.col("genome_intercept"), BLOCKS_PER_CHROMOSOME)
+    return summarise(solutions, parts.keys).select(*parts.keys, "n_snp", "intercept", "h2", "h2_se")
 
 
-def option_sweep(rows: DataFrame, cutoffs: Sequence[int], block_counts: Sequence[int]) -> DataFrame:
+def option_sweep(rows: FitRows, cutoffs: Sequence[int], block_counts: Sequence[int]) -> DataFrame:
     """Two-step estimates for every ``cutoff`` and ``n_blocks``; the rows are ranked just once."""
-    keys = [*STUDY, "cutoff"]
-    each_cutoff = F.explode(F.lit(list(cutoffs)))
-    by_cutoff = rows.withColumn("cutoff", each_cutoff)
+    keys = [*rows.keys, "cutoff"]
+    swept = rows.vary(rows.fits.table.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))), keys)
+    reweighted = reweight(swept, [FREE, HELD], F.col("cutoff"))
     blocked = (
-        with_rank(rows, STUDY)
+        with_rank(rows.table, FIT)
         .withColumn("n_blocks", F.explode(F.lit(list(block_counts))))
         .withColumn("block", equal_run(F.col("n_blocks")))
-        .withColumn("cutoff", each_cutoff)
     )
-    solutions = reweight_two_step(by_cutoff, keys, F.col("cutoff")).solve(blocked, ["n_blocks"])
-    sizes = by_cutoff.groupBy(*keys).agg(F.expr("count_if(chisq < cutoff) AS n_step_one"))
+    solutions = reweighted.solve_blocked(fan_out(blocked, swept.fits), ["n_blocks"])
+    sizes = swept.named(reweighted.state.table.selectExpr("fit", "n_free AS n_step_one"))
     return (
         summarise(solutions, [*keys, "n_blocks"])
         .join(sizes, keys)
@@ -65,14 +85,23 @@ def option_sweep(rows: DataFrame, cutoffs: Sequence[int], block_counts: Sequence
 
 
 def without_top_loci(
-    rows: DataFrame, threshold: float = HIT_CHISQ, distance: int = LOCUS_RADIUS
+    rows: FitRows, threshold: float = HIT_CHISQ, distance: int = LOCUS_RADIUS
 ) -> DataFrame:
     """A free-intercept fit of the rows, with ``chr`` and ``bp``, that lie near no strong hit."""
-    flagged = stage(flag_top_loci(rows, threshold, distance).drop("chr", "bp"))
-    tallies = flagged.groupBy(*STUDY).agg(
+
+    def flag(table: DataFrame) -> DataFrame:
+        return stage(flag_top_loci(table, FIT, threshold, distance).drop("chr", "bp", "z"))
+
+    flagged = rows.transform(flag)
+    tallies = flagged.table.groupBy("fit").agg(
         F.expr("count_if(is_hit) AS n_hits"),
         F.expr("count_if(near_hit) AS n_removed"),
         F.expr("count_if(NOT near_hit) AS n_snp"),
     )
-    estimates = summarise(fit_free_intercept(flagged.where("NOT near_hit")))
-    return tallies.join(estimates.select(*STUDY, *ESTIMATES), "study_id", "left")
+    estimates = summarise(fit_free_intercept(flagged.where("NOT near_hit")), rows.keys)
+    return rows.named(tallies).join(estimates.drop("n_snp", "held"), list(rows.keys), "left")
+
+
+def _chromosomes(rows: FitRows) -> DataFrame:
+    """One row, with ``fit`` and its keys, for each ``chr`` on which a fit has rows."""
+    return rows.table.select("fit", "chr").distinct().join(rows.fits.table, "fit")

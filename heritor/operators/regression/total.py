@@ -1,195 +1,87 @@
-"""Total heritability from one annotation, by iteratively reweighted least squares.
+"""Total heritability, from the LD scores of one annotation.
 
-The estimators take staged rows with ``site, chisq, n, ld, w_ld, m`` and fit each group of ``keys``
-by itself. An option may be a number or a column of the rows, so that every fit can have its own.
-They return the solutions that ``jackknife`` describes.
-
-One solve of all fits is one scan: the current parameters are attached to the rows, and five sums
-per fit come back. The rows are shuffled only once, to find their blocks for the last solve.
+The estimators return the solutions that ``jackknife`` describes. An option may be a number or a
+column of the rows, so that every fit can have its own.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.fit_rows import FIT, STUDY, FitRows
+from heritor.operators.groups import attach, measure
 from heritor.operators.quality import chisq_qc
-from heritor.operators.regression.jackknife import (
-    DEFAULT_BLOCKS,
-    STUDY,
-    assign_blocks,
-    leave_one_out,
-    summarise,
-)
-from heritor.operators.regression.lines import LineSums
-from heritor.operators.regression.weights import (
-    NULL_INTERCEPT,
-    h2_per_snp,
-    moment_h2,
-    regression_weight,
-)
+from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, ESTIMATES, summarise
+from heritor.operators.regression.reweighting import FREE, HELD, reweight, starting_state, with_sums
+from heritor.operators.regression.weights import NULL_INTERCEPT
 from heritor.scratch import stage
 
-SOLVES_PER_STEP = 3
 DEFAULT_CUTOFF = 30.0
 
 
-@dataclass(frozen=True)
-class Step:
-    """One regression within an estimator, over the rows for which ``uses`` holds.
-
-    The state of a fit keeps the line that weights its next solve in ``<name>_intercept`` and
-    ``<name>_slope``.
-    """
-
-    name: str
-    uses: Column
-
-    @property
-    def sums(self) -> LineSums:
-        """The names of this step's sums."""
-        return LineSums.named(self.name)
-
-    def weight(self) -> Column:
-        """A row's weight in the next solve; null for a row that the step leaves out."""
-        line = F.col(f"{self.name}_intercept"), F.col(f"{self.name}_slope")
-        return F.when(self.uses, regression_weight(*line))
-
-    def weighted_by(self, intercept: Column, h2: Column) -> dict[str, Column]:
-        """The state columns that make the next solve take its weights from these estimates."""
-        slope = h2_per_snp(h2, F.col("fit_m"))
-        return {f"{self.name}_intercept": intercept, f"{self.name}_slope": slope}
-
-
-@dataclass(frozen=True)
-class Reweighted:
-    """Fits that are ready for their last solve.
-
-    The ``free`` step estimates an intercept. The ``held`` step estimates the slope through the free
-    step's intercept or, if there is no free step, through a given one.
-    """
-
-    keys: Sequence[str]
-    state: Measured
-    free: Step | None = None
-    held: Step | None = None
-
-    def solve(self, blocked: DataFrame, variants: Sequence[str] = ()) -> DataFrame:
-        """Solve on all rows and without each ``block``, keeping the weights as they are.
-
-        ``variants`` names further columns of the rows that tell several blockings of a fit apart.
-        A refit's slope goes through that refit's own intercept, so the uncertainty of the first
-        step reaches the error of the second.
-        """
-        steps = [step for step in (self.free, self.held) if step]
-        fit = [*self.keys, *variants, *([] if self.free else ["held_intercept"])]
-        block_sums = (
-            _weigh(blocked, self.keys, self.state, steps)
-            .groupBy(*fit, "block")
-            .agg(F.count("*").alias("n_snp"), *_aggregates(steps))
-        )
-        sums = leave_one_out(block_sums, fit, [name for step in steps for name in step.sums])
-        intercept = self.free.sums.intercept() if self.free else F.col("held_intercept")
-        h2 = self.held.sums.slope_through("intercept") if self.held else self.free.sums.slope()
-        return sums.withColumn("intercept", intercept).select(
-            *self.keys,
-            *variants,
-            "block",
-            "n_snp",
-            "n_omitted",
-            F.lit(self.free is None).alias("held"),
-            "intercept",
-            F.when(F.expr("n_snp + n_omitted > 1"), h2).alias("h2"),
-        )
-
-
-def fit_free_intercept(
-    rows: DataFrame, keys: Sequence[str] = STUDY, n_blocks: Column | int = DEFAULT_BLOCKS
-) -> DataFrame:
+def fit_free_intercept(rows: FitRows, n_blocks: Column | int = DEFAULT_BLOCKS) -> DataFrame:
     """Estimate heritability and the intercept together, from all rows."""
-    free = Step("free", F.lit(True))
-    fits = Reweighted(keys, _reweight_free(rows, keys, free), free=free)
-    return fits.solve(assign_blocks(rows, keys, n_blocks))
+    return reweight(rows, [FREE]).solutions(n_blocks)
 
 
 def fit_fixed_intercept(
-    rows: DataFrame,
-    keys: Sequence[str] = STUDY,
+    rows: FitRows,
     intercept: Column | float = NULL_INTERCEPT,
     n_blocks: Column | int = DEFAULT_BLOCKS,
 ) -> DataFrame:
     """Estimate heritability with the intercept held: more precise, but only if that is right."""
-    held = Step("held", F.lit(True))
-    given = F.first(F.lit(intercept).cast("double")).alias("held_intercept")
-    start = rows.groupBy(*keys).agg(given, *_moments())
-    fits = Reweighted(keys, _reweight_held(rows, keys, held, start), held=held)
-    return fits.solve(assign_blocks(rows, keys, n_blocks))
+    return reweight(rows, [HELD], intercept=intercept).solutions(n_blocks)
 
 
 def fit_two_step(
-    rows: DataFrame,
-    keys: Sequence[str] = STUDY,
-    cutoff: Column | float = DEFAULT_CUTOFF,
-    n_blocks: Column | int = DEFAULT_BLOCKS,
+    rows: FitRows, cutoff: Column | float = DEFAULT_CUTOFF, n_blocks: Column | int = DEFAULT_BLOCKS
 ) -> DataFrame:
     """Take the intercept from rows with chi-square below ``cutoff``, then the slope from all.
 
     Strong associations thus count towards heritability without swaying the intercept.
     """
-    return reweight_two_step(rows, keys, cutoff).solve(assign_blocks(rows, keys, n_blocks))
+    return reweight(rows, [FREE, HELD], cutoff).solutions(n_blocks)
 
 
-def reweight_two_step(
-    rows: DataFrame, keys: Sequence[str] = STUDY, cutoff: Column | float = DEFAULT_CUTOFF
-) -> Reweighted:
-    """Run ``fit_two_step`` up to its last solve, for callers that choose their own blocks."""
-    free, held = Step("free", F.col("chisq") < cutoff), Step("held", F.lit(True))
-    first_step = _sum_per_fit(rows, keys, _reweight_free(rows, keys, free), free)
-    start = first_step.withColumn("held_intercept", free.sums.intercept()).drop(*free.sums)
-    return Reweighted(keys, _reweight_held(rows, keys, held, start), free, held)
+def estimate_intercept(rows: FitRows, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Just the ``intercept`` of ``fit_two_step``, at a third of the cost."""
+    return rows.named(reweight(rows, [FREE], cutoff).point_estimates().select("fit", "intercept"))
 
 
-def fit_until_converged(
-    rows: DataFrame, keys: Sequence[str] = STUDY, tolerance: float = 1e-6, max_solves: int = 25
-) -> DataFrame:
+def fit_until_converged(rows: FitRows, tolerance: float = 1e-6, max_solves: int = 25) -> DataFrame:
     """Reweight each free-intercept fit until a solve moves neither estimate by ``tolerance``.
 
     Gives ``status`` (``converged``, ``singular`` or ``unsettled``) and, where converged, the number
     of solves as ``rounds`` with ``h2`` and ``intercept``. Finished fits drop out, and the rows are
     cut down whenever most of them belong to finished fits.
     """
-    step = Step("free", F.lit(True))
-    next_weights = step.weighted_by(F.col("intercept"), F.col("h2"))
-    solution = {"intercept": step.sums.intercept(), "h2": step.sums.slope()}
-    change = F.greatest(*(F.abs(value - F.col(name)) for name, value in solution.items()))
-    status = F.when(solution["h2"].isNull(), "singular").when(change < tolerance, "converged")
-    rows_in_play = F.expr("zeroifnull(sum(if(status IS NULL, n_snp, 0)))")
-
-    start = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("n_snp"), *_moments())
-        .withColumns({"intercept": F.lit(NULL_INTERCEPT), "status": F.lit(None).cast("string")})
-        .withColumn("h2", _moment_h2(F.col("intercept")))
+    line = {"intercept": FREE.sums.intercept(), "h2": FREE.sums.slope()}
+    next_weights = FREE.weighted_by(F.col("intercept"), F.col("h2"))
+    change = F.greatest(*(F.abs(value - F.col(name)) for name, value in line.items()))
+    status = F.when(line["h2"].isNull(), "singular").when(change < tolerance, "converged")
+    open_rows = F.expr("zeroifnull(sum(if(status IS NULL, n_snp, 0)))")
+
+    table, history = rows.table, []
+    start = starting_state(table).selectExpr(
+        "*", "free_intercept AS intercept", "h_start AS h2", "string(NULL) AS status"
     )
-    state = measure(start.withColumns(next_weights), in_play=rows_in_play)
-    n_staged, finished = state.figures["in_play"], []
+    state = measure(start, open_rows=open_rows)
+    n_staged = state.figures["open_rows"]
     for solve in range(1, max_solves + 1):
-        sums = _sum_per_fit(rows, keys, state.where("status IS NULL"), step)
         verdict = status.otherwise("unsettled") if solve == max_solves else status
-        solved = sums.withColumns({**solution, "status": verdict, "rounds": F.lit(solve)})
-        state = measure(solved.withColumns(next_weights).drop(*step.sums), in_play=rows_in_play)
-        finished.append(state.table)
-        if state.figures["in_play"] == 0:
+        solved = with_sums(table, state.where("status IS NULL"), FREE).withColumns(
+            {**line, "status": verdict}
+        )
+        state = measure(solved.withColumns(next_weights).drop(*FREE.sums), open_rows=open_rows)
+        history.append(state.table.where("status IS NOT NULL").withColumn("rounds", F.lit(solve)))
+        if state.figures["open_rows"] == 0:
             break
-        if state.figures["in_play"] < n_staged / 4:
-            rows = stage(attach(rows, state.where("status IS NULL"), keys, "left_semi"))
-            n_staged = state.figures["in_play"]
+        if state.figures["open_rows"] < n_staged / 10:
+            table = stage(attach(table, state.where("status IS NULL"), FIT, "left_semi"))
+            n_staged = state.figures["open_rows"]
     results = (f"if(status = 'converged', {n}, NULL) AS {n}" for n in ("rounds", "h2", "intercept"))
-    history = reduce(DataFrame.unionByName, finished)
-    return history.where("status IS NOT NULL").selectExpr(*keys, "status", *results)
+    return rows.named(reduce(DataFrame.unionByName, history).selectExpr("fit", "status", *results))
 
 
 def with_coefficient(solutions: DataFrame, annots: Column, m: Column) -> DataFrame:
@@ -199,23 +91,20 @@ def with_coefficient(solutions: DataFrame, annots: Column, m: Column) -> DataFra
     )
 
 
-def h2_summary(solutions: DataFrame, rows: DataFrame, keys: Sequence[str] = STUDY) -> DataFrame:
-    """One row per fit, of any estimator: its estimates and the inflation of its staged rows.
+def h2_summary(solutions: DataFrame, rows: FitRows) -> DataFrame:
+    """One row per fit, of any estimator: its estimates and the inflation of its rows.
 
     ``ratio`` is the share of the inflation that the intercept puts down to confounding.
     """
-    inflation = chisq_qc(rows, keys).select(*keys, "mean_chisq", "lambda_gc")
+    inflation = rows.named(chisq_qc(rows.table, FIT).select("fit", "mean_chisq", "lambda_gc"))
     excess = "if(mean_chisq > 1 AND NOT held, mean_chisq - 1, NULL)"
     return (
-        summarise(solutions, keys)
-        .join(inflation, list(keys))
+        summarise(solutions, rows.keys)
+        .join(inflation, list(rows.keys))
         .selectExpr(
-            *keys,
+            *rows.keys,
             "n_snp",
-            "h2",
-            "h2_se",
-            "intercept",
-            "intercept_se",
+            *ESTIMATES,
             "mean_chisq",
             "lambda_gc",
             f"(intercept - 1) / {excess} AS ratio",
@@ -224,72 +113,14 @@ def h2_summary(solutions: DataFrame, rows: DataFrame, keys: Sequence[str] = STUD
     )
 
 
-def deflate(snps: DataFrame, summary: DataFrame) -> DataFrame:
+def deflate(snps: DataFrame, intercepts: DataFrame) -> DataFrame:
     """Add ``z_corrected``: Z over the root of ``divisor``, the study's intercept but at least 1.
 
     Dividing by the median-based inflation instead would also remove true polygenic signal.
     """
-    intercepts = measure(summary.select(*STUDY, "intercept"))
     return (
-        attach(snps, intercepts, STUDY, "left")
+        attach(snps, measure(intercepts.select(*STUDY, "intercept")), STUDY, "left")
         .withColumn("divisor", F.greatest("intercept", F.lit(NULL_INTERCEPT)))
         .withColumn("z_corrected", F.col("z") / F.sqrt("divisor"))
         .drop("intercept")
     )
-
-
-def _moments() -> list[Column]:
-    return [
-        F.expr("first(m) AS fit_m"),
-        F.expr("avg(chisq) AS mean_chisq"),
-        F.expr("avg(n * ld) AS mean_n_ld"),
-    ]
-
-
-def _moment_h2(intercept: Column) -> Column:
-    return moment_h2(F.col("mean_chisq"), F.col("mean_n_ld"), F.col("fit_m"), intercept)
-
-
-def _reweight_free(rows: DataFrame, keys: Sequence[str], step: Step) -> Measured:
-    """Start from the moments of the step's own rows, and do all its solves but the last."""
-    intercept = F.lit(NULL_INTERCEPT)
-    own_means = (F.avg(F.when(step.uses, F.expr(term))) for term in ("chisq", "n * ld"))
-    h_start = moment_h2(*own_means, F.first("m"), intercept).alias("h_start")
-    start = rows.groupBy(*keys).agg(h_start, *_moments())
-    state = measure(start.withColumns(step.weighted_by(intercept, F.col("h_start"))).drop("h_start"))
-    update = step.weighted_by(step.sums.intercept(), step.sums.slope())
-    return _iterate(rows, keys, state, step, update)
-
-
-def _reweight_held(rows: DataFrame, keys: Sequence[str], step: Step, start: DataFrame) -> Measured:
-    """The same for a step that holds ``held_intercept``, given with the moments in ``start``."""
-    intercept = F.col("held_intercept")
-    state = measure(start.withColumns(step.weighted_by(intercept, _moment_h2(intercept))))
-    update = step.weighted_by(intercept, step.sums.slope_through("held_intercept"))
-    return _iterate(rows, keys, state, step, update)
-
-
-def _iterate(
-    rows: DataFrame, keys: Sequence[str], state: Measured, step: Step, update: dict[str, Column]
-) -> Measured:
-    for _ in range(SOLVES_PER_STEP - 1):
-        state = measure(_sum_per_fit(rows, keys, state, step).withColumns(update).drop(*step.sums))
-    return state
-
-
-def _sum_per_fit(rows: DataFrame, keys: Sequence[str], state: Measured, step: Step) -> DataFrame:
-    """Each fit's state, extended by the step's sums under its current weights."""
-    carried = [F.expr(f"first({n}) AS {n}") for n in state.table.columns if n not in keys]
-    return _weigh(rows, keys, state, [step]).groupBy(*keys).agg(*carried, *_aggregates([step]))
-
-
-def _weigh(
-    rows: DataFrame, keys: Sequence[str], state: Measured, steps: Sequence[Step]
-) -> DataFrame:
-    """Add the regressor ``x``, scaled so that its slope is heritability, and each step's weight."""
-    weights = {f"{step.name}_weight": step.weight() for step in steps}
-    return attach(rows, state, keys).withColumns({"x": F.expr("try_divide(n * ld, m)"), **weights})
-
-
-def _aggregates(steps: Sequence[Step]) -> list[Column]:
-    return [s for step in steps for s in step.sums.aggregates(f"{step.name}_weight", "x", "chisq")]

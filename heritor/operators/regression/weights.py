@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.numeric import clip
+from heritor.operators.fit_rows import FIT
 from heritor.operators.groups import attach, measure
 
 # The intercept of a study without confounding, which is also what "no intercept" means.
@@ -20,16 +21,26 @@ def h2_per_snp(h2: Column, m: Column) -> Column:
     return F.try_divide(clip(h2, 0.0, 1.0), m)
 
 
-def regression_weight(intercept: Column, slope: Column) -> Column:
-    """One over the variance of a row's chi-square under the model, and over its ``w_ld``."""
-    expected = intercept + slope * F.expr("n * greatest(ld, 1D)")
-    return F.try_divide(F.lit(0.5), expected * expected * F.expr("greatest(w_ld, 1D)"))
+def regression_weight(intercept: str, slope: str) -> Column:
+    """One over a row's ``w_ld`` and over the variance of its chi-square, given two named columns.
 
+    A chi-square's variance is twice the square of its expected value.
+    """
+    expected = f"({intercept} + {slope} * n * greatest(ld, 1D))"
+    return F.expr(f"try_divide(0.5D, {expected} * {expected} * greatest(w_ld, 1D))")
 
-def regression_weights(rows: DataFrame) -> DataFrame:
-    """Add each study's moment estimate ``h_start`` and the ``weight`` that a fit starts from."""
+
+def with_starting_weight(rows: DataFrame) -> DataFrame:
+    """Add each ``fit``'s moment estimate ``h_start``, and the ``weight`` that follows from it."""
     intercept = F.lit(NULL_INTERCEPT)
     h_start = moment_h2(F.avg("chisq"), F.expr("avg(n * ld)"), F.first("m"), intercept)
-    starts = measure(rows.groupBy("study_id").agg(h_start.alias("h_start")))
-    weight = regression_weight(intercept, h2_per_snp(F.col("h_start"), F.col("m")))
-    return attach(rows, starts, ["study_id"]).withColumn("weight", weight)
+    starts = rows.groupBy("fit").agg(
+        h_start.alias("h_start"),
+        intercept.alias("intercept"),
+        h2_per_snp(h_start, F.first("m")).alias("slope"),
+    )
+    return (
+        attach(rows, measure(starts), FIT)
+        .withColumn("weight", regression_weight("intercept", "slope"))
+        .drop("intercept", "slope")
+    )

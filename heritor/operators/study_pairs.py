@@ -6,19 +6,19 @@ matrix product gives it the sums of all their pairs at once.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heritor.functions.variants import variant_key
-from heritor.operators.groups import attach, measure
+from heritor.functions.variants import with_variant_key
+from heritor.operators.fit_rows import FIT, STUDY, number_fits
+from heritor.operators.groups import Measured, attach, measure
 from heritor.scratch import stage
 
-PAIR = ("study_a", "study_b")
-SHARD_PAIR = ("low_shard", "high_shard")
+PAIR = ("fit_a", "fit_b")
 
 STUDIES_PER_SHARD = 128
 SNPS_PER_BUCKET = 8192
@@ -27,86 +27,92 @@ SKETCH_SIZE = 8192
 # Below this share of its raw second moment, a variance is only rounding error.
 CONSTANT_SPREAD = 1e-12
 
+# The sums behind a correlation, each as a factor of the first study times one of the second.
+CORRELATION_SUMS = {
+    "a": ("x", "one"),
+    "b": ("one", "x"),
+    "aa": ("xx", "one"),
+    "bb": ("one", "xx"),
+    "ab": ("x", "x"),
+}
+
+Factors = Callable[[pd.DataFrame], Mapping[str, pd.Series]]
+
 
 def shared_sums(
     rows: DataFrame,
     n_studies: int,
     bucket: Sequence[str],
     item: str,
-    factors: Mapping[str, str],
+    factors: Factors,
     sums: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
-    """Per ``bucket`` and pair of studies with an ``item`` in common: ``n_shared`` and ``sums``.
+    """Per ``bucket`` and ``PAIR`` of studies with an ``item`` in common: ``n_shared`` and ``sums``.
 
-    A study has at most one row per item, and a bucket must hold a bounded number of items.
-    ``factors`` are SQL expressions over a row. Each sum multiplies one factor of ``study_a``, the
-    earlier name, with one of ``study_b``; the factor ``one`` is always there.
+    Studies are numbered by ``fit`` and have at most one row per item. The integer columns
+    ``bucket`` must group a bounded number of items. Each sum multiplies one of the ``factors`` of
+    the lower-numbered study with one of the other; the factor ``one`` is always there.
     """
-    factors, sums = {"one": "1D", **factors}, {"n_shared": ("one", "one"), **sums}
-    task = [*bucket, *SHARD_PAIR]
+    sums = {"n_shared": ("one", "one"), **sums}
 
     def multiply(cells: pd.DataFrame) -> pd.DataFrame:
-        column, studies = pd.factorize(cells["study_id"], sort=True)
+        fits, first_cell, column = np.unique(cells["fit"], return_index=True, return_inverse=True)
         row, items = pd.factorize(cells[item])
-
-        def matrix(factor: str) -> np.ndarray:
-            dense = np.zeros((len(items), len(studies)))
-            dense[row, column] = cells[factor].to_numpy()
-            return dense
-
-        matrices = {factor: matrix(factor) for factor in factors}
-        shards = np.zeros(len(studies), dtype=np.int64)
-        shards[column] = cells["shard"].to_numpy()
-        a, b = _pairs_of_task(shards, cells["low_shard"].iat[0], cells["high_shard"].iat[0])
+        matrices = {}
+        for name, values in {"one": 1.0, **factors(cells)}.items():
+            matrices[name] = np.zeros((len(items), len(fits)))
+            matrices[name][row, column] = values
+        a, b = _pairs_of_task(cells["side"].to_numpy()[first_cell])
         totals = {name: (matrices[f].T @ matrices[g])[a, b] for name, (f, g) in sums.items()}
         labels = {name: cells[name].iat[0] for name in bucket}
-        pairs = pd.DataFrame({**labels, "study_a": studies[a], "study_b": studies[b], **totals})
+        pairs = pd.DataFrame({**labels, "fit_a": fits[a], "fit_b": fits[b], **totals})
         return pairs[totals["n_shared"] > 0]
 
-    kinds = dict(rows.dtypes)
-    schema = [f"{name} {kinds[name]}" for name in bucket] + [f"{name} string" for name in PAIR]
+    schema = [f"{name} bigint" for name in (*bucket, *PAIR)] + [f"{name} double" for name in sums]
     return (
-        _with_shard_pairs(rows, n_studies)
-        .repartition(*task)
-        .selectExpr(*task, "shard", "study_id", item, *(f"{e} AS {n}" for n, e in factors.items()))
-        .groupBy(*task)
-        .applyInPandas(multiply, ", ".join(schema + [f"{name} double" for name in sums]))
+        _with_shard_pairs(rows, "fit", n_studies)
+        .groupBy(*bucket, "shard_pair")
+        .applyInPandas(multiply, ", ".join(schema))
         .withColumn("n_shared", F.col("n_shared").cast("bigint"))
     )
 
 
+def with_both_studies(pairs: DataFrame, studies: Measured) -> DataFrame:
+    """Add the names ``study_a`` and ``study_b``, and the studies' other columns likewise."""
+    columns = [name for name in studies.table.columns if name != "fit"]
+    for side in "ab":
+        renamed = {name: f"{name.removesuffix('_id')}_{side}" for name in columns}
+        pairs = attach(pairs.withColumnRenamed(f"fit_{side}", "fit"), studies, FIT)
+        pairs = pairs.drop("fit").withColumnsRenamed(renamed)
+    return pairs
+
+
 def study_pair_overlap(snps: DataFrame) -> DataFrame:
     """Per pair of studies that share SNPs: ``n_shared``, ``jaccard`` and ``chisq_corr``.
 
     A resubmitted study shows as a correlation near 1. ``snps`` has one row per study and SNP.
     """
-    rows = stage(snps.select("study_id", "snp", "chisq"))
-    sizes = measure(rows.groupBy("study_id").count())
-    (n_snps,) = rows.agg(F.approx_count_distinct("snp")).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    bucket = F.pmod(F.xxhash64("snp"), F.lit(max(cores, math.ceil(n_snps / SNPS_PER_BUCKET))))
-    sums = {
-        "a": ("x", "one"),
-        "b": ("one", "x"),
-        "aa": ("xx", "one"),
-        "bb": ("one", "xx"),
-        "ab": ("x", "x"),
-    }
-    factors = {"x": "chisq", "xx": "chisq * chisq"}
+    staged = stage(snps.select("study_id", "snp", "chisq"))
+    studies = number_fits(staged.groupBy(*STUDY).count().orderBy(*STUDY))
+    (n_snps,) = staged.agg(F.approx_count_distinct("snp")).first()
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(cores, math.ceil(n_snps / SNPS_PER_BUCKET))
+    rows = attach(staged, studies, STUDY).selectExpr(
+        "fit", f"pmod(xxhash64(snp), {n_buckets}) AS bucket", "snp", "chisq"
+    )
     pairs = (
-        shared_sums(rows.withColumn("bucket", bucket), sizes.n_rows, ["bucket"], "snp", factors, sums)
+        shared_sums(rows, studies.n_rows, ["bucket"], "snp", _chisq_factors, CORRELATION_SUMS)
         .groupBy(*PAIR)
-        .agg(*(F.sum(name).alias(name) for name in ("n_shared", *sums)))
+        .agg(*(F.sum(name).alias(name) for name in ("n_shared", *CORRELATION_SUMS)))
         .selectExpr("*", "aa - a * a / n_shared AS spread_a", "bb - b * b / n_shared AS spread_b")
     )
-    for side in PAIR:
-        pairs = pairs.join(sizes.table.toDF(side, f"n_{side}"), side)
     both_vary = f"spread_a > {CONSTANT_SPREAD}D * aa AND spread_b > {CONSTANT_SPREAD}D * bb"
     correlation = "(ab - a * b / n_shared) / sqrt(spread_a) / sqrt(spread_b)"
-    return pairs.selectExpr(
-        *PAIR,
+    return with_both_studies(pairs, studies).selectExpr(
+        "study_a",
+        "study_b",
         "n_shared",
-        "n_shared / (n_study_a + n_study_b - n_shared) AS jaccard",
+        "n_shared / (count_a + count_b - n_shared) AS jaccard",
         f"if({both_vary}, greatest(-1, least(1, {correlation})), NULL) AS chisq_corr",
     )
 
@@ -119,67 +125,71 @@ def approx_study_similarity(gwas: DataFrame, sketch_size: int = SKETCH_SIZE) ->
     is a uniform sample of the variants. Smaller studies are compared exactly; for larger ones the
     standard error is at most ``0.5 / sqrt(sketch_size)``.
     """
-    hashed = (
-        gwas.select("study_id", variant_key().alias("snpid"))
-        .dropna()
-        .selectExpr("study_id", "shiftrightunsigned(xxhash64(snpid), 11) / pow(2, 53) AS hash")
-    )
-    limits = measure(
-        hashed.groupBy("study_id").agg(
-            (sketch_size / F.approx_count_distinct("hash")).alias("hash_limit")
-        )
+    hashed = with_variant_key(gwas).selectExpr(
+        "study_id", "shiftrightunsigned(xxhash64(snpid), 11) / pow(2, 53) AS hash"
     )
+    hash_limit = sketch_size / F.approx_count_distinct("hash")
+    limits = measure(hashed.groupBy(*STUDY).agg(hash_limit.alias("hash_limit")))
     sketches = (
-        attach(hashed, limits, ["study_id"])
+        attach(hashed, limits, STUDY)
         .where("hash < hash_limit")
         .groupBy("study_id", "hash_limit")
         .agg(F.collect_set("hash").alias("hashes"))
     )
     return (
-        _with_shard_pairs(sketches, limits.n_rows)
-        .groupBy(*SHARD_PAIR)
+        _with_shard_pairs(sketches, "study_id", limits.n_rows)
+        .groupBy("shard_pair")
         .applyInPandas(_compare_sketches, "study_a string, study_b string, jaccard double")
     )
 
 
-def _with_shard_pairs(rows: DataFrame, n_studies: int) -> DataFrame:
-    """Copy each row to every task that compares its study's ``shard`` with some shard."""
+def _with_shard_pairs(rows: DataFrame, study: str, n_studies: int) -> DataFrame:
+    """Copy each row to every ``shard_pair`` that its study's shard is in.
+
+    ``side`` tells the pair's two shards apart, and is 0 where a shard is paired with itself.
+    """
     n_shards = max(1, math.ceil(n_studies / STUDIES_PER_SHARD))
-    return (
-        rows.selectExpr(
-            "*",
-            f"pmod(xxhash64(study_id), {n_shards}) AS shard",
-            f"explode(sequence(0, {n_shards - 1})) AS other",
-        )
-        .selectExpr("*", "least(shard, other) AS low_shard", "greatest(shard, other) AS high_shard")
-        .drop("other")
+    return rows.selectExpr(
+        "*",
+        f"pmod(xxhash64({study}), {n_shards}) AS shard",
+        f"explode(sequence(0, {n_shards - 1})) AS other",
+    ).selectExpr(
+        *rows.columns,
+        f"least(shard, other) * {n_shards} + greatest(shard, other) AS shard_pair",
+        "tinyint(sign(shard - other)) AS side",
     )
 
 
-def _pairs_of_task(shards: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+def _pairs_of_task(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs ``a < b`` of the studies that a task answers for; each pair has one such task."""
-    a, b = np.triu_indices(len(shards), 1)
-    own = (shards[a] != shards[b]) | (low == high)
+    a, b = np.triu_indices(len(sides), 1)
+    own = sides[a] == -sides[b]
     return a[own], b[own]
 
 
+def _chisq_factors(cells: pd.DataFrame) -> dict[str, pd.Series]:
+    return {"x": cells["chisq"], "xx": cells["chisq"] ** 2}
+
+
 def _compare_sketches(sketches: pd.DataFrame) -> pd.DataFrame:
     sketches = sketches.sort_values("study_id")
-    hashes, limits = [np.sort(kept) for kept in sketches["hashes"]], sketches["hash_limit"]
+    hashes = [np.sort(kept) for kept in sketches["hashes"]]
     # below[i, j] counts the hashes of study i that lie under the limit of study j as well.
-    below = np.stack([np.searchsorted(kept, limits) for kept in hashes])
-
-    distinct, holders = np.unique(np.concatenate(hashes), return_counts=True)
-    common = distinct[holders > 1]
-    shared = np.zeros(below.shape)
-    for start in range(0, len(common), SNPS_PER_BUCKET):
-        chunk = common[start : start + SNPS_PER_BUCKET]
-        holds = np.stack([kept.take(kept.searchsorted(chunk), mode="clip") == chunk for kept in hashes])
-        holds = holds.astype(np.float32)
-        shared += holds @ holds.T
-
-    low, high = (sketches[name].iat[0] for name in SHARD_PAIR)
-    a, b = _pairs_of_task(sketches["shard"].to_numpy(), low, high)
+    below = np.stack([np.searchsorted(kept, sketches["hash_limit"]) for kept in hashes])
+    shared = _count_shared(hashes)
+    a, b = _pairs_of_task(sketches["side"].to_numpy())
     names = sketches["study_id"].to_numpy()
     jaccard = shared[a, b] / (below[a, b] + below[b, a] - shared[a, b])
     return pd.DataFrame({"study_a": names[a], "study_b": names[b], "jaccard": jaccard})
+
+
+def _count_shared(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two sets, from one slice of their union at a time."""
+    holder = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+    slices, column = np.divmod(pd.factorize(np.concatenate(sets))[0], SNPS_PER_BUCKET)
+    shared = np.zeros((len(sets), len(sets)))
+    for index in range(slices.max() + 1):
+        holds, inside = np.zeros((len(sets), SNPS_PER_BUCKET), np.float32), slices == index
+        holds[holder[inside], column[inside]] = 1
+        shared += holds @ holds.T
+    return shared

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from heritor.jobs import fit_outputs
 from heritor.jobs import heritability as jobs
 from heritor.jobs.requests import run_requests
-from heritor.operators import panel
-from heritor.operators.munging import ALLELES, usable_snps
+from heritor.operators.fit_rows import FitRows
+from heritor.operators.merging import merge_with_panel
+from heritor.operators.munging import usable_snps
+from heritor.operators.panel import build_panel, varying_annotations
 from heritor.operators.regression import correlation, requests, sensitivity, total
 from heritor.operators.regression.jackknife import ESTIMATES, summarise
 from heritor.operators.regression.liability import to_liability_scale
 from heritor.operators.regression.weights import NULL_INTERCEPT
-from heritor.plans.common import base_panel, listed_gwas, listed_lookup, output_folder, panel_tables
+from heritor.plans.common import (
+    BASE,
+    base_panel,
+    listed_gwas,
+    listed_lookup,
+    output_folder,
+    panel_tables,
+)
 from heritor.scratch import stage
 from heritor.sources.schemas import annotation_names
 from heritor.sources.sinks import write_munged
+from heritor.sources.sumstats import parse_lines
 from heritor.sources.tables import read_table, read_tables
 
 
@@ -28,6 +38,15 @@ def estimate_h2(spark: SparkSession, data_dir: str, output: str | None = None) -
     return fit_outputs.write_summary(summary, output_folder(spark, output))
 
 
+def uploaded_files_h2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate heritability straight from uploaded text, for every file that is well formed."""
+    lines = parse_lines(read_table(spark, data_dir, "sumstats_lines"))
+    sumstats = stage(lines.selectExpr("file_name AS study_id", "line_no AS line_id", "snp", "z", "n"))
+    rows = merge_with_panel(sumstats, base_panel(spark, data_dir))
+    summary = total.h2_summary(total.fit_two_step(rows), rows)
+    return summary.withColumnRenamed("study_id", "file_name")
+
+
 def fit_free_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate heritability and the intercept together from all SNPs, in a single step."""
     solutions = total.fit_free_intercept(_rows(spark, data_dir))
@@ -72,6 +91,12 @@ def h2_leave_chromosome_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.leave_chromosome_out(_rows(spark, data_dir, ["chr"]))
 
 
+def h2_by_chromosome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each chromosome's heritability, which for a polygenic trait grows with its size."""
+    sizes = read_table(spark, data_dir, "snp_counts").where(F.col("annot") == BASE)
+    return sensitivity.h2_by_chromosome(_rows(spark, data_dir, ["chr"]), sizes)
+
+
 def h2_option_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -91,9 +116,9 @@ def intercept_corrected_z(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Deflate each study's statistics by its intercept, and write them as munged files."""
-    snps = stage(usable_snps(read_table(spark, data_dir, "sumstats"), ALLELES).drop("chisq"))
-    rows = panel.merge_with_panel(snps, base_panel(spark, data_dir))
-    corrected = total.deflate(snps, summarise(total.fit_two_step(rows)))
+    snps = stage(usable_snps(read_table(spark, data_dir, "sumstats"), alleles=True).drop("chisq"))
+    rows = merge_with_panel(snps, base_panel(spark, data_dir))
+    corrected = total.deflate(snps, total.estimate_intercept(rows))
     write_munged(corrected.withColumn("z", F.col("z_corrected")), output_folder(spark, output))
     return corrected.select("study_id", "snp", "z", "n", "divisor", "z_corrected")
 
@@ -119,10 +144,9 @@ def estimator_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, sumstats, ld_scores, weight_ld = read_tables(
         spark, data_dir, "h2_runs", "sumstats", "ld_scores", "weight_ld"
     )
-    merged = panel.regression_input(sumstats, ld_scores, weight_ld)
-    rows = stage(merged.select("study_id", "chisq", "n"))
+    rows = merge_with_panel(sumstats, build_panel(ld_scores, weight_ld, annots=[]))
     known = annotation_names(ld_scores)
-    varying = panel.varying_annotations(ld_scores, requests.requested_annotations(runs, known))
+    varying = varying_annotations(ld_scores, requests.requested_annotations(runs, known))
     settled = requests.settle_requests(runs, rows, known, varying)
     return settled.select("run_id", "status", *requests.SETTINGS)
 
@@ -137,6 +161,6 @@ def estimate_h2_runs(spark: SparkSession, data_dir: str, output: str | None = No
     return summary.select("run_id", "study_id", "status", "estimator", "n_snp", *ESTIMATES)
 
 
-def _rows(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
+def _rows(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> FitRows:
     sumstats = read_table(spark, data_dir, "sumstats")
-    return panel.merge_with_panel(sumstats, base_panel(spark, data_dir), extra)
+    return merge_with_panel(sumstats, base_panel(spark, data_dir), extra)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heritor.functions.numeric import without_nans
 from heritor.jobs import munging as jobs
 from heritor.operators import munging
-from heritor.operators.conversion import attach_rsid, convert, to_export_columns
+from heritor.operators.conversion import convert
 from heritor.plans.common import listed_gwas, listed_lookup, output_folder
 from heritor.scratch import stage
 from heritor.sources.tables import read_table, read_tables
@@ -16,9 +16,8 @@ LINE = ("line_id", "study_id", "snp", "z", "n")
 
 def munge_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each manifest study as a munged file: one row per listed rsID, with Z from P."""
-    # Munging keeps one row per SNP anyway, so exact copies need no shuffle of their own.
-    labelled = attach_rsid(listed_gwas(spark, data_dir), listed_lookup(spark, data_dir))
-    return jobs.munge_studies(to_export_columns(labelled), output_folder(spark, output))
+    gwas, lookup = listed_gwas(spark, data_dir), listed_lookup(spark, data_dir)
+    return jobs.munge_raw_studies(gwas, lookup, output_folder(spark, output))
 
 
 def munge_qc_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,8 +45,7 @@ def dedup_snps(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each SNP's first line that has a statistic, a sample size and both alleles."""
     complete = munging.drop_incomplete(read_table(spark, data_dir, "sumstats"), alleles=True)
-    first = munging.dedup_snps(complete, ["z", "n", *munging.ALLELES])
-    return first.select(*LINE, *munging.ALLELES)
+    return munging.first_lines(complete).select(*LINE, *munging.ALLELES)
 
 
 def restrict_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +57,5 @@ def restrict_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign every study's Z for the allow-list's alleles, so that studies can be compared."""
     sumstats, snp_list = read_tables(spark, data_dir, "sumstats", "snp_list")
-    aligned = munging.align_alleles(munging.usable_snps(sumstats, munging.ALLELES), snp_list)
+    aligned = munging.align_alleles(munging.usable_snps(sumstats, alleles=True), snp_list)
     return aligned.select("study_id", "snp", "verdict", "aligned_z")

@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from heritor.jobs import fit_outputs
 from heritor.jobs.heritability import Fit, fit_annotations, write_annotation_estimates
-from heritor.operators.panel import (
-    Panel,
-    build_panel,
-    cap_report,
-    filter_chisq,
-    merge_with_panel,
-    varying_annotations,
-    with_chisq_cap,
-)
+from heritor.operators.fit_rows import FIT, FitRows
+from heritor.operators.merging import merge_with_panel
+from heritor.operators.outliers import filter_chisq, with_chisq_cap
+from heritor.operators.panel import Panel, build_panel, varying_annotations
 from heritor.operators.regression import enrichment, partitioned, prediction
 from heritor.operators.regression.jackknife import ESTIMATES, annotation_estimates
 from heritor.operators.regression.total import DEFAULT_CUTOFF
@@ -49,7 +44,7 @@ def partitioned_h2_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each study's fit of the core annotations: its total, intercept and inflation."""
     fit = _fit(spark, data_dir, CORE)
     n_annot = F.lit(len(fit.panel.annots)).alias("n_annot")
-    summary = fit.summary().join(cap_report(fit.merged), "study_id")
+    summary = fit.summary().join(fit.caps(), "study_id")
     return summary.select(
         "study_id", n_annot, "chisq_cap", "n_snp", *ESTIMATES, "mean_chisq", "lambda_gc", "ratio"
     )
@@ -104,7 +99,7 @@ def per_snp_h2(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def tissue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank tissues by relevance to each trait, adding one at a time to the core model."""
     tables = panel_tables(spark, data_dir)
-    tissues = [name for name in annotation_names(tables.ld_scores) if name.startswith(TISSUE_PREFIX)]
+    tissues = [name for name in tables.ld_scores.columns if name.startswith(TISSUE_PREFIX)]
     panel = tables.build(varying_annotations(tables.ld_scores, [*CORE, *tissues]))
     candidates = [name for name in tissues if name in panel.annots]
     scan = partitioned.annotation_scan(_kept_rows(spark, data_dir, panel), panel, candidates)
@@ -126,10 +121,9 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_chisq(spark: SparkSession, data_dir: str, cap: float = DEFAULT_CUTOFF) -> DataFrame:
     """Predict each chi-square below ``cap`` from all LD scores, trained on other chromosomes."""
-    sumstats, ld_scores, weight_ld = read_tables(spark, data_dir, "sumstats", "ld_scores", "weight_ld")
+    ld_scores, weight_ld = read_tables(spark, data_dir, "ld_scores", "weight_ld")
     panel = build_panel(ld_scores, weight_ld, annotation_names(ld_scores))
-    rows = filter_chisq(with_chisq_cap(merge_with_panel(sumstats, panel, ["chr"]), cap))
-    return prediction.predict_chisq(rows, panel, BASE)
+    return prediction.predict_chisq(_kept_rows(spark, data_dir, panel, ["chr"], cap), panel, BASE)
 
 
 def _fit(spark: SparkSession, data_dir: str, annots: Sequence[str] | None) -> Fit:
@@ -142,7 +136,11 @@ def _core_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kept_rows(
-    spark: SparkSession, data_dir: str, panel: Panel, extra: Sequence[str] = ()
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    panel: Panel,
+    extra: Sequence[str] = (),
+    cap: float | None = None,
+) -> FitRows:
     merged = merge_with_panel(read_table(spark, data_dir, "sumstats"), panel, extra)
-    return filter_chisq(with_chisq_cap(merged))
+    return merged.transform(with_chisq_cap, FIT, cap).transform(filter_chisq)

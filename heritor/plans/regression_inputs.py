@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heritor.operators import panel
-from heritor.operators.regression import enrichment, jackknife, partitioned, weights
+from heritor.operators import merging, outliers, panel, quality
+from heritor.operators.fit_rows import FIT
+from heritor.operators.regression import enrichment, jackknife, partitioned
+from heritor.operators.regression.weights import with_starting_weight
 from heritor.plans.common import BASE, CORE, base_panel, output_folder, standard_models
 from heritor.scratch import stage
 from heritor.sources.schemas import annotation_names
@@ -23,11 +25,11 @@ def regression_input(spark: SparkSession, data_dir: str, output: str | None = No
     sumstats, ld_scores, weight_ld = read_tables(spark, data_dir, *MERGED_TABLES)
     varying = panel.varying_annotations(ld_scores, CORE)
     dropped = [name for name in CORE if name not in varying]
-    report = panel.row_accounting(sumstats, ld_scores, weight_ld)
-    report = report.withColumn("dropped_annotations", F.lit(",".join(dropped)))
+    snps = merging.trace_snps(sumstats, ld_scores, weight_ld)
+    report = merging.row_accounting(snps).withColumn("dropped_annots", F.lit(",".join(dropped)))
     write_report(report, output_folder(spark, output), "row_accounting")
     return (
-        panel.regression_input(sumstats, ld_scores, weight_ld, varying)
+        merging.regression_input(snps, ld_scores, weight_ld, varying)
         .withColumns({name: F.lit(None).cast("double") for name in dropped})
         .select("study_id", "snp", "chr", "bp", "z", "n", *CORE, "w_ld")
     )
@@ -35,37 +37,38 @@ def regression_input(spark: SparkSession, data_dir: str, output: str | None = No
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each study's SNPs at every stage before the fit, and flag studies with too few."""
-    return panel.row_accounting(*read_tables(spark, data_dir, *MERGED_TABLES))
+    return merging.row_accounting(merging.trace_snps(*read_tables(spark, data_dir, *MERGED_TABLES)))
 
 
 def filter_chisq(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove outliers with each study's default cap, counting them in ``chisq_cap.tsv``."""
-    merged = panel.regression_input(*read_tables(spark, data_dir, *MERGED_TABLES))
-    capped = panel.with_chisq_cap(stage(merged.select("study_id", "snp", "z", "n", "chisq")))
-    write_report(panel.cap_report(capped), output_folder(spark, output), "chisq_cap")
-    return panel.filter_chisq(capped)
+    merged = merging.regression_input(*read_tables(spark, data_dir, *MERGED_TABLES))
+    capped = outliers.with_chisq_cap(stage(merged.select("study_id", "snp", "z", "n", "chisq")))
+    write_report(outliers.cap_report(capped), output_folder(spark, output), "chisq_cap")
+    return outliers.filter_chisq(capped)
 
 
 def assign_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each study's merged SNPs into near-equal runs of neighbours for the jackknife."""
     sumstats, ld_scores, weight_ld = read_tables(spark, data_dir, *MERGED_TABLES)
     sites = panel.build_panel(ld_scores, weight_ld, annots=[])
-    rows = panel.merge_with_panel(sumstats, sites, ["snp", "chr", "bp"])
-    return jackknife.assign_blocks(rows).selectExpr(
-        "study_id", "snp", "chr", "bp", "rank AS snp_rank", "block"
-    )
+    rows = merging.merge_with_panel(sumstats, sites, ["snp", "chr", "bp"])
+    blocked = jackknife.assign_blocks(rows.table, FIT)
+    return rows.named(blocked.selectExpr("fit", "snp", "chr", "bp", "rank AS snp_rank", "block"))
 
 
 def regression_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each merged SNP the weight from which a fit of total heritability starts."""
     sumstats = read_table(spark, data_dir, "sumstats")
-    rows = panel.merge_with_panel(sumstats, base_panel(spark, data_dir), ["snp"])
-    return weights.regression_weights(rows).select("study_id", "snp", "h_start", "weight")
+    rows = merging.merge_with_panel(sumstats, base_panel(spark, data_dir), ["snp"])
+    return rows.named(with_starting_weight(rows.table).select("fit", "snp", "h_start", "weight"))
 
 
 def ld_bin_chisq(spark: SparkSession, data_dir: str, n_bins: int = 50) -> DataFrame:
     """Give the points of each study's diagnostic plot of mean chi-square against LD score."""
-    return panel.ld_bins(*read_tables(spark, data_dir, *MERGED_TABLES), BASE, n_bins)
+    sumstats, ld_scores, weight_ld = read_tables(spark, data_dir, *MERGED_TABLES)
+    by_score = panel.build_panel(ld_scores, weight_ld, [BASE], order=["ld", "snp"])
+    return quality.ld_bins(merging.merge_with_panel(sumstats, by_score), n_bins)
 
 
 def drop_constant_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +89,5 @@ def ld_condition_number(spark: SparkSession, data_dir: str) -> DataFrame:
     sumstats, ld_scores, weight_ld = read_tables(spark, data_dir, *MERGED_TABLES)
     wide = panel.build_panel(ld_scores, weight_ld, panel.varying_annotations(ld_scores))
     models = {name: standard_models(wide)[name] for name in ("core", "full")}
-    numbers = partitioned.ld_condition_number(panel.merge_with_panel(sumstats, wide), wide, models)
-    return numbers.withColumnRenamed("model", "panel")
+    rows = merging.merge_with_panel(sumstats, wide)
+    return partitioned.ld_condition_number(rows, wide, models).withColumnRenamed("model", "panel")

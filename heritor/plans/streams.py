@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heritor.plans.common import base_panel, listed_lookup, output_folder
-from heritor.scratch import stage
 from heritor.sources.tables import read_table
 from heritor.streaming import conversion, tables
 from heritor.streaming.feeds import catch_up, replay
@@ -12,14 +11,14 @@ from heritor.streaming.heritability import refresh_h2
 
 def stream_convert_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert raw rows to allow-listed export rows batch by batch, dropping late copies."""
-    folder, lookup = output_folder(spark), stage(listed_lookup(spark, data_dir))
+    folder, lookup = output_folder(spark), listed_lookup(spark, data_dir)
     catch_up(conversion.append_exports(_stream(spark, data_dir, "gwas"), lookup, folder))
     return conversion.read_appended_exports(spark, folder)
 
 
 def upsert_study_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest release of each study's listed SNPs as revised and late rows arrive."""
-    folder, lookup = output_folder(spark), stage(listed_lookup(spark, data_dir))
+    folder, lookup = output_folder(spark), listed_lookup(spark, data_dir)
     catch_up(conversion.upsert_revisions(_stream(spark, data_dir, "gwas"), lookup, folder))
     current = conversion.revision_table(spark, folder).read()
     return current.selectExpr("* EXCEPT (released_at)", "CAST(released_at AS DATE) AS released_on")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,14 +45,14 @@ def temporary_path(spark: SparkSession) -> str:
     return folder.path_of("table")
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large table once, as Parquet, and return a scan of it.
 
-    Later passes read only the columns they use, and Spark plans joins from the true size.
+    Later passes read only the columns they use, and only the values of ``split_by`` they ask for.
     """
     spark = table.sparkSession
     path = temporary_path(spark)
-    table.write.parquet(path)
+    table.write.partitionBy(*split_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -44,12 +44,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys is pushed down to the files."""
+        order = [*self.precedence, F.desc("version")]
+        return first_per_key(self.candidates(), self.keys, order).drop("version")
+
+    def candidates(self) -> DataFrame:
+        """All rows that compete for their key, with the ``version`` that brought them."""
         versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been stored at {self.path} yet")
-        stored = self.spark.read.option("basePath", self.path).parquet(*versions)
-        order = [*self.precedence, F.desc("version")]
-        return first_per_key(stored, self.keys, order).drop("version")
+        return self.spark.read.option("basePath", self.path).parquet(*versions)
 
     def _append(self, rows: DataFrame, kind: str) -> None:
         folder = Folder(self.spark, self.path)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heritor.functions.numeric import quoted
+from heritor.functions.columns import quoted
 from heritor.functions.paths import DATASET_SUFFIX, scanned_file
 from heritor.operators.groups import measure
 from heritor.sources import sinks

@@ -10,16 +10,19 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from heritor.functions.numeric import as_column
+from heritor.functions.columns import as_column
 from heritor.functions.paths import SUMSTATS_SUFFIX, escape_name
 from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS
 from heritor.sources.storage import Folder
 
 Format = Callable[[DataFrame], DataFrameWriter]
 
+# Twice as fast to write as the default level, for files a fifth larger.
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 _OUTPUT_NAME = "output_name"
 
 
@@ -32,7 +35,7 @@ def tsv(compression: str = "none", header: bool = True) -> Format:
             .write.format("csv")
             .options(sep="\t", header=header, quote="", emptyValue="")
             .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .options(compression=compression, extension="tsv")
+            .options(compression=compression, extension="tsv", **FAST_GZIP)
         )
 
     return writer
@@ -88,9 +91,12 @@ def _write_sumstats(rows: DataFrame, fields: Sequence[str], folder: str, compres
 def _one_line_per_row(table: DataFrame) -> DataFrame:
     """Turn tabs and line breaks within text into spaces, as the format cannot quote them."""
     texts = [name for name, kind in table.dtypes if kind == "string" and name != _OUTPUT_NAME]
-    return table.withColumns(
-        {name: F.regexp_replace(as_column(name), r"[\t\r\n]", " ") for name in texts}
-    )
+    return table.withColumns({name: _without_separators(as_column(name)) for name in texts})
+
+
+def _without_separators(text: Column) -> Column:
+    affected = text.contains("\t") | text.contains("\r") | text.contains("\n")
+    return F.when(affected, F.translate(text, "\t\r\n", "   ")).otherwise(text)
 
 
 def _write_per_key(
@@ -102,10 +108,11 @@ def _write_per_key(
     order: Sequence[str] = (),
 ) -> None:
     name = F.concat(escape_name(F.col(key).cast("string")), F.lit(suffix))
-    named = table.withColumn(_OUTPUT_NAME, name).drop(key).sortWithinPartitions(_OUTPUT_NAME, *order)
+    named = table.withColumn(_OUTPUT_NAME, name).drop(key)
+    writer = file_format(named.sortWithinPartitions(_OUTPUT_NAME, *order))
     target = Folder(table.sparkSession, folder)
     with _staging_in(target) as staging:
-        file_format(named).mode("append").partitionBy(_OUTPUT_NAME).save(staging.path)
+        writer.mode("append").partitionBy(_OUTPUT_NAME).save(staging.path)
         prefix = f"{_OUTPUT_NAME}="
         outputs = {
             entry: _visible(unquote(entry.removeprefix(prefix)))

@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heritor.functions.numeric import as_column, without_nans
+from heritor.functions.columns import as_column
+from heritor.functions.numeric import without_nans
 from heritor.functions.paths import DATASET_SUFFIX, dataset_study, scanned_file, unescape_name
 from heritor.operators.groups import attach, collect_few, measure
 from heritor.reporting import log

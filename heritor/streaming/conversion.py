@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from heritor.operators.conversion import EXPORT_SOURCES, attach_rsid, convert, to_export_columns
-from heritor.operators.groups import first_per_key
+from heritor.operators.conversion import (
+    EXPORT_SOURCES,
+    Lookup,
+    attach_rsid,
+    convert,
+    to_export_columns,
+)
+from heritor.operators.groups import first_per_key, measure_staged
+from heritor.operators.munging import SNP_KEY
 from heritor.sources import schemas
 from heritor.sources.keyed_table import KeyedTable
-from heritor.streaming.tables import SNP_KEY, for_each_batch
+from heritor.streaming.tables import for_each_batch
 
 CORES_PER_WRITER = 8
 
@@ -50,7 +57,7 @@ def revision_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/current", SNP_KEY, [F.desc("released_at"), *tie_breaks])
 
 
-def apply_revisions(gwas: DataFrame, lookup: DataFrame, table: KeyedTable) -> None:
+def apply_revisions(gwas: DataFrame, lookup: Lookup, table: KeyedTable) -> None:
     """Convert one batch of raw rows and merge it into a ``revision_table``."""
     exports = to_export_columns(attach_rsid(gwas, lookup), "released_at")
     revisions = exports.drop("n_cases", "se", "eaf")
@@ -59,5 +66,5 @@ def apply_revisions(gwas: DataFrame, lookup: DataFrame, table: KeyedTable) -> No
 
 def upsert_revisions(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStreamWriter:
     """Keep the ``revision_table`` in ``output`` current as revised and late rows arrive."""
-    table = revision_table(gwas.sparkSession, output)
-    return for_each_batch(gwas, output, lambda batch: apply_revisions(batch, lookup, table))
+    table, staged = revision_table(gwas.sparkSession, output), measure_staged(lookup)
+    return for_each_batch(gwas, output, lambda batch: apply_revisions(batch, staged, table))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from heritor.operators.groups import Measured, attach, measure
-from heritor.operators.munging import dedup_snps, drop_incomplete
-from heritor.operators.panel import Panel, merge_with_panel
+from heritor.operators.merging import merge_with_panel
+from heritor.operators.munging import SNP_KEY, drop_incomplete
+from heritor.operators.panel import Panel
 from heritor.operators.regression.jackknife import summarise
 from heritor.operators.regression.total import fit_two_step
 from heritor.sources.keyed_table import KeyedTable
-from heritor.streaming.tables import SNP_KEY, STUDY_KEY, current_table, for_each_batch
+from heritor.streaming.tables import STUDY_KEY, current_table, for_each_batch
 
 MAX_NAMES_IN_FILTER = 1000
 
@@ -19,17 +20,18 @@ def refresh_h2(lines: DataFrame, panel: Panel, output: str) -> DataStreamWriter:
     """After each batch, fit the studies that it touched again and store them by ``STUDY_KEY``.
 
     One new line changes a study's weights and blocks, so no running sums could stand in for its
-    lines. They are kept in ``<output>/lines``, one per SNP.
+    lines. They are kept in ``<output>/lines``.
     """
     spark = lines.sparkSession
     seen = KeyedTable(spark, f"{output}/lines", SNP_KEY, [F.asc("line_id")])
     estimates = current_table(spark, output, STUDY_KEY)
 
     def refresh(batch: DataFrame) -> None:
-        usable = drop_incomplete(batch)
-        seen.upsert(dedup_snps(usable).drop("n_lines").sortWithinPartitions("study_id"))
-        touched = _rows_of(measure(usable.select("study_id").distinct()), seen.read())
-        rows = merge_with_panel(touched.drop("line_id"), panel)
+        usable = drop_incomplete(batch).select("line_id", *SNP_KEY, "z", "n")
+        seen.upsert(usable.sortWithinPartitions("study_id"))
+        touched = measure(usable.select("study_id").distinct())
+        # The merge picks each SNP's first line itself, so it can take the candidates as they are.
+        rows = merge_with_panel(_rows_of(touched, seen.candidates()), panel, studies=touched.table)
         estimates.upsert(summarise(fit_two_step(rows)).drop("held"))
 
     return for_each_batch(lines, output, refresh)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from heritor.operators import quality
-from heritor.operators.munging import dedup_snps, drop_incomplete, restrict_sumstats
+from heritor.operators.munging import SNP_KEY, dedup_snps, drop_incomplete, restrict_sumstats
 from heritor.scratch import scratch_scope
 from heritor.sources.keyed_table import KeyedTable
 
 STUDY_KEY = ("study_id",)
-SNP_KEY = ("study_id", "snp")
 RELEASE_KEY = ("study_id", "release_day")
 
 

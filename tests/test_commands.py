@@ -5,6 +5,7 @@ import pytest
 
 from heritor.__main__ import main
 from heritor.jobs.conversion import completed_studies, resume_conversion
+from heritor.operators.groups import measure_staged
 from heritor.plans import ingestion
 from heritor.plans.common import listed_lookup
 from heritor.plans.common_sql import USABLE_SNPS
@@ -94,7 +95,7 @@ def test_resuming_after_a_stop(spark, odd, run, tmp_path):
         return read_table(spark, odd.path, "gwas").where("study_id = '007'")
 
     with pytest.raises(KeyboardInterrupt):
-        lookup = listed_lookup(spark, odd.path)
+        lookup = measure_staged(listed_lookup(spark, odd.path))
         resume_conversion(load_until_stopped, RAW_STUDIES, lookup, str(tmp_path), studies_per_wave=1)
     (tmp_path / "large.sumstats").mkdir()
     # Made up for the test: an export that breaks off within a line.

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from heritor.jobs.heritability import PanelTables, fit_annotations, fit_total
-from heritor.operators.panel import merge_with_panel
+from heritor.operators.merging import merge_with_panel
 from heritor.operators.regression.correlation import genetic_correlation
 from heritor.operators.regression.jackknife import annotation_estimates
 from heritor.operators.regression.liability import to_liability_scale

@@ -119,7 +119,8 @@ def test_median_is_exact_where_the_sketch_is_not(spark):
 
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(3000).where("id != 999").selectExpr("id AS a", "id + 1 AS b")
-    spans = connected_components(links).groupBy("component").agg(F.min("node"), F.count("node"))
+    components = connected_components(links).table
+    spans = components.groupBy("component").agg(F.min("node"), F.count("node"))
     assert rows_of(spans.drop("component")) == [(0, 1000), (1000, 2001)]
 
 
