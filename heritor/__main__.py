@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from heritor import commands
+from heritor.plans.registry import named_queries
 from heritor.scratch import scratch_scope
 from heritor.session import get_session
 
@@ -18,6 +19,9 @@ COMMANDS = (
     commands.estimate_h2,
     commands.estimate_requests,
     commands.raw_to_h2,
+    commands.follow_raw,
+    commands.follow_munged,
+    commands.query,
 )
 
 SWITCH = {"action": "store_true"}
@@ -43,6 +47,10 @@ ARGUMENTS = {
     "print_cov": {**SWITCH, "help": "write the covariance of the coefficients (.cov)"},
     "print_delete_vals": {**SWITCH, "help": "write jackknife values (.delete, .part_delete)"},
     "print_coefficients": {**SWITCH, "help": "include the coefficients in .results"},
+    "landing": {"help": "folder in which Parquet files arrive"},
+    "files_per_batch": {"type": int, "help": "most files to take in at once"},
+    "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of those below"},
+    "catalogue": {"help": "folder with one Parquet table per kind of input"},
 }
 FIT_ARGUMENTS = {
     "intercept_h2": {"type": float, "help": "hold the intercept at this value"},
@@ -60,7 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         subparser = subparsers.add_parser(
             _dashed(command.__name__),
-            help=command.__doc__.partition("\n")[0],
+            help=_purpose(command),
+            description=inspect.getdoc(command),
+            epilog=_query_list() if command is commands.query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )
         subparser.set_defaults(command=command)
@@ -84,6 +95,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         command(get_session(), **arguments)
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {_purpose(query)}" for name, query in named_queries().items())
+
+
+def _purpose(function: Callable) -> str:
+    return function.__doc__.partition("\n")[0]
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")
 

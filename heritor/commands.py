@@ -1,6 +1,7 @@
 """Entry points from input paths to output files; ``python -m heritor`` runs them by name."""
 
-from collections.abc import Sequence
+import inspect
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from heritor.jobs.requests import run_requests
 from heritor.operators.conversion import convert, restrict_lookup, rsid_lookup
 from heritor.operators.groups import measure_staged
 from heritor.operators.munging import restrict_sumstats
+from heritor.operators.panel import Panel
+from heritor.plans.registry import named_queries
 from heritor.scratch import checkpoint, stage
 from heritor.sources import panel_files, schemas
 from heritor.sources.manifest import (
@@ -23,6 +26,13 @@ from heritor.sources.sinks import write_exports, write_report, write_table
 from heritor.sources.studies import read_gwas, read_snp_list, read_studies, read_variant_index
 from heritor.sources.sumstats import find_sumstats, read_exports, read_sumstats, validate_lines
 from heritor.sources.text import read_lines
+from heritor.streaming.conversion import append_exports, upsert_revisions
+from heritor.streaming.feeds import catch_up, watch_folder
+from heritor.streaming.heritability import refresh_h2
+from heritor.streaming.monitors import chisq_monitor, release_monitor
+from heritor.streaming.munging import keep_first_snps
+
+FILES_PER_BATCH = 1000
 
 
 def build_lookup(spark: SparkSession, index: str, output: str, snp_list: str | None = None) -> None:
@@ -51,7 +61,8 @@ def convert_studies(
     ``start`` and ``stop`` pick a half-open range of entries. With ``resume``, finished studies are
     recorded, and skipped when the command is run again.
     """
-    entries = checkpoint(slice_manifest(manifest_entries(read_manifest(spark, manifest)), start, stop))
+    entries = manifest_entries(read_manifest(spark, manifest))
+    entries = checkpoint(slice_manifest(entries, start, stop))
     paths = dataset_paths(entries)
     gwas, lookup = read_studies(spark, paths.values()), _lookup(spark, index, snp_list)
     conversion.report_studies_without_data(gwas, listed_studies(entries), output)
@@ -66,7 +77,11 @@ def convert_studies(
 
 
 def munge(
-    spark: SparkSession, exports: str, output: str, snp_list: str | None = None, signed: bool = False
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    snp_list: str | None = None,
+    signed: bool = False,
 ) -> None:
     """Turn exported files into regression-ready ones, with a quality report beside them."""
     rows = read_exports(spark, exports).where("snp IS NOT NULL")
@@ -146,15 +161,61 @@ def raw_to_h2(
 ) -> None:
     """Convert, munge and fit a manifest's raw studies, using the panel's first annotation."""
     paths = dataset_paths(manifest_entries(read_manifest(spark, manifest)))
-    tables = _panel_tables(spark, ld_scores, weights, snp_counts)
     heritability.raw_studies_to_h2(
         read_studies(spark, paths.values()),
         _lookup(spark, index, snp_list),
-        tables.build(schemas.annotation_names(tables.ld_scores)[:1]),
+        _total_panel(spark, ld_scores, weights, snp_counts),
         output,
     )
 
 
+def follow_raw(
+    spark: SparkSession,
+    landing: str,
+    index: str,
+    snp_list: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Take in the raw rows that have landed since the last run.
+
+    Updates all distinct ``converted`` rows, the latest ``revisions`` and the daily ``releases``.
+    """
+    gwas = _watch(spark, landing, schemas.RELEASED_STUDY, files_per_batch)
+    lookup = stage(_lookup(spark, index, snp_list))
+    catch_up(append_exports(gwas, lookup, f"{output}/converted"))
+    catch_up(upsert_revisions(gwas, lookup, f"{output}/revisions"))
+    catch_up(release_monitor(gwas, f"{output}/releases"))
+
+
+def follow_munged(
+    spark: SparkSession,
+    landing: str,
+    snp_list: str,
+    ld_scores: str,
+    weights: str,
+    snp_counts: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Take in the munged lines that have landed since the last run.
+
+    Updates the clean table of listed ``snps``, each study's ``signal`` and its ``heritability``.
+    """
+    lines = _watch(spark, landing, schemas.SUMSTATS, files_per_batch)
+    panel = _total_panel(spark, ld_scores, weights, snp_counts)
+    catch_up(keep_first_snps(lines, read_snp_list(spark, snp_list), f"{output}/snps"))
+    catch_up(chisq_monitor(lines, f"{output}/signal"))
+    catch_up(refresh_h2(lines, panel, f"{output}/heritability"))
+
+
+def query(spark: SparkSession, name: str, catalogue: str, output: str) -> None:
+    """Run a named query on a catalogue, and store its result as <name>.parquet."""
+    run = named_queries()[name]
+    own_files = {"output": output} if "output" in inspect.signature(run).parameters else {}
+    write_table(run(spark, catalogue, **own_files), output, name)
+
+
 def _lookup(spark: SparkSession, index: str, snp_list: str | None = None) -> DataFrame:
     variants = read_variant_index(spark, index)
     if snp_list:
@@ -171,5 +232,18 @@ def _panel_tables(spark: SparkSession, ld_scores: str, weights: str, counts: str
     )
 
 
+def _total_panel(spark: SparkSession, ld_scores: str, weights: str, counts: str) -> Panel:
+    """The panel of the first annotation, which by convention holds every SNP."""
+    tables = _panel_tables(spark, ld_scores, weights, counts)
+    return tables.build(schemas.annotation_names(tables.ld_scores)[:1])
+
+
+def _watch(
+    spark: SparkSession, landing: str, required: Mapping[str, str], files_per_batch: int
+) -> DataFrame:
+    schema = spark.read.parquet(landing).schema
+    return schemas.conform(watch_folder(spark, landing, schema, files_per_batch), required, landing)
+
+
 def _read_prevalence(spark: SparkSession, path: str | None) -> DataFrame | None:
     return schemas.conform(spark.read.parquet(path), schemas.PREVALENCE, path) if path else None

@@ -11,7 +11,7 @@ from heritor.functions.columns import as_column
 def is_finite(column: Column | str) -> Column:
     """False for null, NaN and the infinities; never null."""
     value = as_column(column)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return value.isNotNull() & (F.abs(value) < math.inf)
 
 
 def is_p_value(column: Column | str) -> Column:
@@ -37,6 +37,11 @@ def without_nans(table: DataFrame) -> DataFrame:
     )
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of doubles; null if any of them is."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range. Unlike ``least`` and ``greatest``, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -43,14 +43,15 @@ def escape_name(name: Column) -> Column:
 
 def unescape_name(segment: Column) -> Column:
     """Undo ``escape_name``. Text that holds no valid escapes is left as it is."""
-    return F.when(segment == EMPTY_NAME, "").otherwise(_percent_decoded(segment))
+    return F.when(segment == EMPTY_NAME, "").otherwise(percent_decoded(segment))
 
 
 def scanned_file() -> Column:
     """The path of the file that a scanned row came from."""
-    return _percent_decoded(F.col("_metadata.file_path"))
+    return percent_decoded(F.col("_metadata.file_path"))
 
 
-def _percent_decoded(text: Column) -> Column:
+def percent_decoded(text: Column) -> Column:
+    """Text with its percent escapes undone. A plus stays a plus, and invalid escapes stay too."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)

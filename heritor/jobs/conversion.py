@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heritor.operators.conversion import convert
 from heritor.operators.groups import Measured, attach, collect_few, measure
 from heritor.reporting import log, warn_about
-from heritor.sources.keyed_table import KeyedTable
+from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.manifest import MAX_STUDIES_PER_JOB
 from heritor.sources.sinks import write_exports, write_report
 
@@ -63,4 +63,4 @@ def completed_studies(spark: SparkSession, output: str) -> set[str]:
 
 
 def _ledger(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/{LEDGER_NAME}", ["study_id"])
+    return KeyedTable(spark, f"{output}/{LEDGER_NAME}", keep_first(["study_id"]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.variants import STUDY_VARIANT, has_variant_key, with_variant_key
-from heritor.operators.groups import Measured, attach, look_up, measure, measure_staged
+from heritor.operators.groups import Measured, attach, measure, measure_staged
 from heritor.scratch import stage
 
 # Sketches of 2**14 registers count distinct values to within about 0.8%.
@@ -97,13 +97,13 @@ def rsid_alias_groups(lookup: DataFrame) -> DataFrame:
     variants = measure_staged(
         pairs.groupBy("snpid").agg(F.min("rs_id").alias("hub"), F.count("*").alias("n_names"))
     )
-    shared = look_up(pairs, variants.where("n_names > 1"), ["snpid"])
+    shared = attach(pairs, variants.where("n_names > 1"), ["snpid"])
     components = connected_components(shared.selectExpr("rs_id AS a", "hub AS b"))
     # Counting a variant at its smallest rsID counts it once per group.
     owners = variants.table.selectExpr("hub AS node", "1 AS owned")
     rsids = owners.union(pairs.selectExpr("rs_id", "0")).groupBy("node").sum("owned")
     members = stage(
-        look_up(rsids.toDF("node", "owned"), components, ["node"], "left").selectExpr(
+        attach(rsids.toDF("node", "owned"), components, ["node"], "left").selectExpr(
             "node AS rs_id", "owned", "coalesce(component, node) AS component"
         )
     )
@@ -112,7 +112,7 @@ def rsid_alias_groups(lookup: DataFrame) -> DataFrame:
         F.count("*").alias("n_rsids"),
         F.sum("owned").alias("n_variants"),
     )
-    return look_up(members, groups, ["component"]).select("rs_id", *groups.columns[1:])
+    return attach(members, groups, ["component"]).select("rs_id", *groups.columns[1:])
 
 
 def connected_components(links: DataFrame) -> Measured:
@@ -158,5 +158,5 @@ def id_membership(id_sets: Mapping[str, DataFrame]) -> DataFrame:
 
 def _relabel(table: DataFrame, column: str, merges: Measured) -> DataFrame:
     """Replace each node in a column by the ``component`` that it has merged into, if any."""
-    found = look_up(table.withColumn("node", F.col(column)), merges, ["node"], "left")
+    found = attach(table.withColumn("node", F.col(column)), merges, ["node"], "left")
     return found.withColumn(column, F.coalesce("component", "node")).select(*table.columns)

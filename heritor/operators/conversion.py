@@ -12,7 +12,8 @@ from heritor.functions.variants import (
     variant_key,
     with_variant_key,
 )
-from heritor.operators.groups import Measured, look_up
+from heritor.operators.groups import Measured, attach
+from heritor.scratch import stage
 
 # The export's columns, in order, and the column of a labelled study that each is taken from.
 EXPORT_SOURCES = {
@@ -43,7 +44,7 @@ def rsid_lookup(index: DataFrame, keep_b37: bool = False) -> DataFrame:
 
 def restrict_lookup(index: DataFrame, snp_list: DataFrame) -> DataFrame:
     """The ``rsid_lookup`` of allow-listed rsIDs only; the index is cut before keys are built."""
-    return rsid_lookup(look_up(index, _listed_rsids(snp_list), ["rs_id"], "left_semi"))
+    return rsid_lookup(attach(index, _listed_rsids(snp_list), ["rs_id"], "left_semi"))
 
 
 def attach_rsid(gwas: DataFrame, lookup: Lookup) -> DataFrame:
@@ -53,7 +54,7 @@ def attach_rsid(gwas: DataFrame, lookup: Lookup) -> DataFrame:
     discarded as it is scanned.
     """
     keyed = with_variant_key(without_nans(gwas).drop("rs_id", *BUILD_37_SITE))
-    return look_up(keyed, lookup, ["snpid"]).drop("snpid")
+    return attach(keyed, lookup, ["snpid"]).drop("snpid")
 
 
 def to_export_columns(labelled: DataFrame, *extra: str) -> DataFrame:
@@ -87,7 +88,7 @@ def conversion_accounting(gwas: DataFrame, index: DataFrame, snp_list: DataFrame
     entries = with_variant_key(index, INDEX_VARIANT).select("snpid", "rs_id")
     listed = _listed_rsids(snp_list).withColumn("listed", F.lit(True))
     variants = (
-        look_up(entries, listed, ["rs_id"], "left")
+        attach(entries, listed, ["rs_id"], "left")
         .groupBy("snpid")
         .agg(F.expr("count(rs_id) > 0 AS named"), F.expr("count(listed) > 0 AS listed"))
     )
@@ -99,7 +100,7 @@ def conversion_accounting(gwas: DataFrame, index: DataFrame, snp_list: DataFrame
         "n_listed": "listed",
     }
     return (
-        look_up(gwas.select("study_id", variant_key().alias("snpid")), variants, ["snpid"], "left")
+        attach(gwas.select("study_id", variant_key().alias("snpid")), variants, ["snpid"], "left")
         .groupBy("study_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -117,21 +118,34 @@ def unmatched_variants(gwas: DataFrame, index: DataFrame) -> DataFrame:
     variant = ["study_id", *STUDY_VARIANT]
     indexed = with_variant_key(index, INDEX_VARIANT).select("snpid").distinct()
     keyed = gwas.select(*variant, variant_key().alias("snpid"))
-    unmatched = (
-        look_up(keyed, indexed, ["snpid"], "left_anti")
+    unmatched = stage(
+        attach(keyed, indexed, ["snpid"], "left_anti")
         .groupBy(*variant)
         .agg(F.count("*").alias("n_rows"))
     )
 
-    repairs = _repairs()
-    attempts = unmatched.select("*", F.posexplode(F.array(*repairs.values())).alias("repair", "to"))
+    repaired = unmatched.withColumns(
+        {
+            "plain_chrom": F.regexp_replace(F.regexp_replace("chrom", "^chr", ""), r"^23\z", "X"),
+            "other_ref": complement(F.upper("ref")),
+            "other_alt": complement(F.upper("alt")),
+        }
+    )
+    # What to look for among the index's spellings to test each reason, in order of precedence.
+    repairs = {
+        "chrom_name": _spelt("current", variant_key(chrom="plain_chrom")),
+        "other_strand": _spelt("current", variant_key(ref="other_ref", alt="other_alt")),
+        "old_build": _spelt("build_37", variant_key()),
+        "other_alleles": _spelt("site", F.concat("chrom", F.lit("_"), "pos")),
+    }
+    attempts = repaired.select("*", F.posexplode(F.array(*repairs.values())).alias("repair", "to"))
     reason = F.coalesce(
         F.when(~has_variant_key(), "null_key"),
         F.get(F.lit(list(repairs)), "first_success"),
         F.lit("unknown_site"),
     )
     return (
-        look_up(attempts.select("*", "to.*"), _spellings(index), ["spelling", "key"], "left")
+        attach(attempts.select("*", "to.*"), _spellings(index), ["spelling", "key"], "left")
         .groupBy(*variant, "n_rows")
         .agg(F.expr("min(repair) FILTER (WHERE found) AS first_success"))
         .select(*variant, reason.alias("reason"), "n_rows")
@@ -152,17 +166,5 @@ def _spellings(index: DataFrame) -> DataFrame:
     return index.select(F.inline(spellings)).dropna().distinct().withColumn("found", F.lit(True))
 
 
-def _repairs() -> dict[str, Column]:
-    """What to look for among the ``_spellings`` to test each reason, the likeliest first."""
-    plain_chrom = F.regexp_replace(F.regexp_replace("chrom", r"\Achr", ""), r"\A23\z", "X")
-    other_strand = variant_key(ref=complement(F.upper("ref")), alt=complement(F.upper("alt")))
-    return {
-        "chrom_name": _spelt("current", variant_key(chrom=plain_chrom)),
-        "other_strand": _spelt("current", other_strand),
-        "old_build": _spelt("build_37", variant_key()),
-        "other_alleles": _spelt("site", F.concat("chrom", F.lit("_"), "pos")),
-    }
-
-
 def _spelt(spelling: str, key: Column) -> Column:
     return F.struct(F.lit(spelling).alias("spelling"), key.alias("key"))

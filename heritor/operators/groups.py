@@ -1,7 +1,7 @@
 """Joins and per-key picks that stay spread over the cluster however large one group is.
 
-Every broadcast in this package goes through ``attach`` or ``look_up``, and so through a check of
-the table's measured size against ``spark.heritor.broadcastLimitBytes``.
+Every broadcast that this package asks for goes through ``attach``, and so through a check of the
+table's measured size against ``spark.heritor.broadcastLimitBytes``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,13 +10,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructField
+from pyspark.sql import types as T
 
-from heritor.functions.columns import quoted
+from heritor.functions.columns import as_column, quoted
 from heritor.scratch import checkpoint, stage
 
 BROADCAST_LIMIT_SETTING = "spark.heritor.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+MAX_HOT_KEYS = 100
 SALTS = 1024
 
 BYTES_PER_FIELD = 8
@@ -67,36 +68,32 @@ def measure_staged(table: DataFrame) -> Measured:
     return _store_and_measure(table, stage, {})
 
 
-def attach(rows: DataFrame, values: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join per-group values onto rows, where every group is large, as a study is.
+def attach(
+    rows: DataFrame,
+    values: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    balanced: bool = False,
+) -> DataFrame:
+    """Join values onto rows, stored or streaming, of which one key may hold any share.
 
-    Values too large to broadcast are joined on a salt as well, and are copied only to the salts
-    that their group's rows have. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    If the values can be broadcast, the rows are not shuffled at all. Otherwise one pass over the
+    rows finds their hot keys, which are then salted. ``balanced`` saves that pass where there can
+    be none, as with one row per study and SNP. Values that are not yet measured are staged first.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    if isinstance(values, DataFrame):
+        values = measure_staged(values)
     if values.can_broadcast():
         return rows.join(F.broadcast(values.table), list(on), how)
-    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64(*), {SALTS})"))
-    copies = salted.select(*on, "salt").distinct().join(values.table.hint("merge"), list(on))
-    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
-
-
-def look_up(
-    rows: DataFrame, entries: DataFrame | Measured, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, stored or streaming, with a table of many keys, such as variants or rsIDs.
-
-    If the entries can be broadcast, the rows are not shuffled at all. Otherwise the join is led by
-    a hash of the key. Numbers sort faster than text, and as no later step can build on that
-    partitioning, adaptive execution is always free to split a hot key among tasks.
-
-    Entries that serve several joins should be passed through ``measure_staged`` once.
-    """
-    if isinstance(entries, DataFrame):
-        entries = measure_staged(entries)
-    if entries.can_broadcast():
-        return rows.join(F.broadcast(entries.table), list(on), how)
-    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, entries.table))
-    return left.join(right.hint("merge"), ["key_hash", *on], how).drop("key_hash")
+    # A hash sorts faster than text. No later step can build on its partitioning either, which
+    # leaves adaptive execution free to split whatever milder skew remains.
+    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, values.table))
+    helpers = ["key_hash"]
+    if not balanced and not rows.isStreaming and (hot := _hot_hashes(left)):
+        left, right = _salted(left, right, F.col("key_hash").isin(hot))
+        helpers.append("salt")
+    return left.join(right.hint("merge"), [*helpers, *on], how).drop(*helpers)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -122,6 +119,25 @@ def collect_few(table: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def _hot_hashes(rows: DataFrame) -> list[int]:
+    """The values of ``key_hash`` that hold more than one in ``MAX_HOT_KEYS`` of the rows."""
+    n_rows, top = rows.selectExpr("count(*)", f"approx_top_k(key_hash, {MAX_HOT_KEYS})").first()
+    return [key_hash for key_hash, count in top if count * MAX_HOT_KEYS > n_rows]
+
+
+def _salted(rows: DataFrame, values: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of many salts, and that key's values all of them.
+
+    A task that runs again must give a row the same salt, so floating-point columns, which may be
+    sums, play no part. The partition does, to spread exact copies as well.
+    """
+    exact = [f.name for f in rows.schema if isinstance(f.dataType, T.IntegralType | T.StringType)]
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *map(as_column, exact)), F.lit(SALTS))
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    salted_rows = rows.withColumn("salt", F.when(is_hot, one_salt).otherwise(0))
+    return salted_rows, values.withColumn("salt", all_salts)
+
+
 def _store_and_measure(
     table: DataFrame, store: Callable[[DataFrame], DataFrame], figures: Mapping[str, Column]
 ) -> Measured:
@@ -141,12 +157,12 @@ def _store_and_measure(
     return Measured(stored, seen["n_rows"], column_bytes, {name: seen[name] for name in figures})
 
 
-def _has_fixed_width(kind: DataType) -> bool:
-    return isinstance(kind, NumericType | BooleanType)
+def _has_fixed_width(kind: T.DataType) -> bool:
+    return isinstance(kind, T.NumericType | T.BooleanType)
 
 
-def _length_of(field: StructField) -> str:
+def _length_of(field: T.StructField) -> str:
     name, kind = quoted(field.name), field.dataType
-    if isinstance(kind, ArrayType) and _has_fixed_width(kind.elementType):
+    if isinstance(kind, T.ArrayType) and _has_fixed_width(kind.elementType):
         return f"{BYTES_PER_FIELD} * (array_size({name}) + 2)"
     return f"octet_length(CAST({name} AS STRING)) + {BYTES_PER_FIELD}"

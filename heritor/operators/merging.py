@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heritor.functions.columns import quoted
 from heritor.operators.fit_rows import STUDY, FitRows, number_fits
-from heritor.operators.groups import attach, look_up, measure
+from heritor.operators.groups import attach, measure
 from heritor.operators.munging import (
     dedup_snps,
     drop_incomplete,
@@ -32,7 +32,7 @@ def regression_input(
     """
     scores = ld_scores.selectExpr(*GENOME_ORDER, *map(quoted, annots))
     panel = scores.join(weight_ld.select("snp", "w_ld"), "snp")
-    return look_up(usable_snps(sumstats), panel, ["snp"])
+    return attach(usable_snps(sumstats), panel, ["snp"], balanced=True)
 
 
 def merge_with_panel(
@@ -50,13 +50,13 @@ def merge_with_panel(
     from_panel = ["site", "ld", "w_ld", *extra]
     sites = panel.sites.select(*dict.fromkeys(["snp", *from_panel]))
     if "line_id" not in sumstats.columns:
-        merged = look_up(lines, sites, ["snp"])
+        merged = attach(lines, sites, ["snp"], balanced=True)
     elif sites.can_broadcast():
         # SNPs that the panel lacks are gone before the only shuffle.
-        merged = dedup_snps(look_up(lines, sites, ["snp"]), ["fit", *from_panel])
+        merged = dedup_snps(attach(lines, sites, ["snp"]), ["fit", *from_panel])
     else:
         # The repeats of a hot rsID are gone before the shuffle of the join.
-        merged = look_up(dedup_snps(lines, ["fit", "snp"]), sites, ["snp"])
+        merged = attach(dedup_snps(lines, ["fit", "snp"]), sites, ["snp"], balanced=True)
     rows = stage(merged.select("fit", "z", "n", *from_panel))
     return FitRows(with_chisq(rows).withColumn("m", panel.total_m()), fits)
 
@@ -73,7 +73,7 @@ def trace_snps(sumstats: DataFrame, ld_scores: DataFrame, weight_ld: DataFrame)
         .selectExpr("snp", "w_ld IS NOT NULL AS weighted")
     )
     snps = dedup_snps(sumstats.withColumn("snp", F.when(is_complete(), F.col("snp"))))
-    return stage(look_up(snps.drop("line_id"), panel, ["snp"], "left"))
+    return stage(attach(snps.drop("line_id"), panel, ["snp"], "left", balanced=True))
 
 
 def row_accounting(traced: DataFrame, min_snps: int = MIN_SNPS) -> DataFrame:

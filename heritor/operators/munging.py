@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heritor.functions.normal import with_two_sided_z
 from heritor.functions.numeric import is_finite, is_p_value
 from heritor.functions.variants import complement
-from heritor.operators.groups import first_per_key, look_up
+from heritor.operators.groups import attach, first_per_key
 
 ALLELES = ("a1", "a2")
 SNP_KEY = ("study_id", "snp")
@@ -40,17 +40,19 @@ def drop_incomplete(sumstats: DataFrame, alleles: bool = False) -> DataFrame:
     return complete.where("a1 IS NOT NULL AND a2 IS NOT NULL") if alleles else complete
 
 
-def dedup_snps(sumstats: DataFrame, keys: Sequence[str] = SNP_KEY) -> DataFrame:
+def dedup_snps(
+    sumstats: DataFrame, keys: Sequence[str] = SNP_KEY, count: str | None = None
+) -> DataFrame:
     """Keep ``line_id, z, n`` of each SNP's first line in a study, and count its ``n_lines``.
 
-    This is a hash aggregate, so copies collapse before the shuffle, nothing is sorted and it also
-    runs on a stream. ``line_id`` must be unique within a study.
+    This is a hash aggregate, so copies collapse before the shuffle and nothing is sorted. If the
+    rows already stand for several lines each, ``count`` names the column that says how many.
     """
     return sumstats.groupBy(*keys).agg(
         F.expr("min(line_id) AS line_id"),
         F.expr("min_by(z, line_id) AS z"),
         F.expr("min_by(n, line_id) AS n"),
-        F.expr("count(*) AS n_lines"),
+        F.expr(f"sum({count or 1}) AS n_lines"),
     )
 
 
@@ -74,7 +76,7 @@ def usable_snps(sumstats: DataFrame, alleles: bool = False) -> DataFrame:
 def restrict_sumstats(sumstats: DataFrame, snp_list: DataFrame) -> DataFrame:
     """Keep the rows whose ``snp`` is on the allow-list."""
     listed = snp_list.select("snp").distinct()
-    return look_up(sumstats, listed, ["snp"], "left_semi").select(*sumstats.columns)
+    return attach(sumstats, listed, ["snp"], "left_semi").select(*sumstats.columns)
 
 
 def munge(exports: DataFrame, signed: bool = False) -> DataFrame:
@@ -114,9 +116,9 @@ def align_alleles(snps: DataFrame, snp_list: DataFrame) -> DataFrame:
     aligned_z = """
         CASE WHEN verdict IN ('same', 'strand') THEN z
              WHEN verdict IN ('swapped', 'strand_swapped') THEN 0D - z END"""
+    upper_cased = snps.withColumns({"own_1": F.upper("a1"), "own_2": F.upper("a2")})
     return (
-        look_up(snps, listed, ["snp"])
-        .withColumns({"own_1": F.upper("a1"), "own_2": F.upper("a2")})
+        attach(upper_cased, listed, ["snp"], balanced=True)
         .select(*snps.columns, F.expr(verdict).alias("verdict"))
         .withColumn("aligned_z", F.expr(aligned_z))
     )

@@ -31,9 +31,11 @@ class Panel:
         """M of each of these annotations; one without counts has no SNPs."""
         return [self.m.get(name, 0.0) for name in annots]
 
-    def summed_scores(self, annots: Sequence[str]) -> str:
-        """SQL for the sum of a site's scores in these annotations."""
-        return " + ".join(f"scores[{self.annots.index(name)}]" for name in annots) or "0D"
+    def summed_scores(self, annots: Sequence[str]) -> Column:
+        """The sum of a site's scores in these annotations."""
+        if set(annots) == set(self.annots):
+            return F.col("ld")
+        return F.expr(" + ".join(f"scores[{self.annots.index(name)}]" for name in annots) or "0D")
 
     def total_m(self) -> Column:
         """The summed M of the panel's annotations; null if none of them has counts."""
@@ -49,10 +51,9 @@ def build_panel(
 ) -> Panel:
     """Join the scores of ``annots`` with the weights and stage them, once for all studies."""
     require_columns(ld_scores, annots, "The table of LD scores")
-    total = " + ".join(map(quoted, annots)) or "0"
-    snps = ld_scores.select(
-        *GENOME_ORDER, _as_array(annots).alias("scores"), F.expr(f"double({total}) AS ld")
-    ).join(weight_ld.select("snp", "w_ld"), "snp")
+    total = F.expr(" + ".join(["0D", *map(quoted, annots)]))
+    scored = ld_scores.select(*GENOME_ORDER, _as_array(annots).alias("scores"), total.alias("ld"))
+    snps = scored.join(weight_ld.select("snp", "w_ld"), "snp")
     sizes = {} if snp_counts is None else annotation_sizes(snp_counts, annots)
     return Panel(number_sites(snps, order), tuple(annots), sizes)
 

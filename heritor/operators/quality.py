@@ -10,7 +10,7 @@ from heritor.functions.normal import with_two_sided_z
 from heritor.functions.numeric import is_finite, is_p_value, without_nans
 from heritor.functions.variants import has_variant_key
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.groups import collect_few, look_up, measure_staged
+from heritor.operators.groups import attach, collect_few, measure_staged
 from heritor.operators.munging import is_complete, p_to_z, restrict_sumstats, with_chisq
 from heritor.operators.ordering import describe, equal_run, with_rank
 from heritor.operators.outliers import default_chisq_cap
@@ -187,7 +187,7 @@ def snp_list_coverage(sumstats: DataFrame, snp_list: DataFrame, ld_scores: DataF
     chromosomes = [row.asDict() for row in collect_few(sizes, MAX_CHROMOSOMES, "chromosomes")]
     each_chromosome = F.inline(constant(chromosomes, "array<struct<chr int, n_target bigint>>"))
     tested = sumstats.where(is_complete()).select("study_id", "snp").distinct()
-    covered = look_up(tested, targets, ["snp"]).groupBy("study_id", "chr").count()
+    covered = attach(tested, targets, ["snp"], balanced=True).groupBy("study_id", "chr").count()
     return (
         sumstats.select("study_id")
         .distinct()

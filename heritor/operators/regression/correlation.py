@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heritor.functions.normal import upper_tail
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.groups import look_up
+from heritor.operators.groups import attach
 from heritor.operators.merging import merge_with_panel
 from heritor.operators.munging import align_alleles, drop_incomplete, usable_snps
 from heritor.operators.outliers import filter_chisq, with_chisq_cap
@@ -54,8 +54,8 @@ def genetic_correlation(
     """
     rows = _aligned_rows(sumstats, snp_list, panel)
     weighted = with_starting_weight(filter_chisq(with_chisq_cap(rows.table, FIT)))
-    blocks = assign_blocks(panel.sites.table.select("site"), [], n_blocks)
-    cells = look_up(weighted, blocks.select("site", "block", "tile"), ["site"]).selectExpr(
+    blocks = assign_blocks(panel.sites.table, [], n_blocks).select("site", "block", "tile")
+    cells = attach(weighted, blocks, ["site"], balanced=True).selectExpr(
         "fit", "block", "tile", "site", "z", "n", "try_divide(ld, m) AS ld", "weight"
     )
     block_sums = (

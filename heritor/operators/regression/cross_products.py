@@ -2,18 +2,15 @@
 
 A model of k annotations needs the weighted cross products of the columns
 ``1, n * ld_1, ..., n * ld_k, chisq``. That is about 1,500 sums for a wide panel: too many for SQL
-aggregates, but one matrix product in NumPy.
-
-Copying a SNP's k scores onto its row in every study would multiply the data tenfold. The narrow
-rows go to the scores instead: a task gets one tile of the panel and the rows that a bounded number
-of fits have in that tile. It returns one small matrix per fit, model and jackknife block, and only
-these meet for the solve.
+aggregates, but one matrix product in NumPy. Each tile of the genome gives one small matrix per fit,
+model and jackknife block, and only these matrices meet for the solve.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heritor.operators.fit_rows import FIT, FitRows
-from heritor.operators.ordering import count_tiles, tile_offsets, with_tile
+from heritor.operators.fit_rows import FitRows
 from heritor.operators.panel import Panel
+from heritor.operators.regression.tiles import TileRows, map_tiles
 
-FITS_PER_TASK = 128
-TASKS_PER_CORE = 4
-
-MODEL_COLUMNS = "fit long, model string, annots array<string>, m array<double>, given double"
+MODEL_COLUMNS = "model string, annots array<string>, m array<double>, given double"
 PRODUCT_COLUMNS = "blocks array<int>, counts array<bigint>, triangles binary"
 
 
@@ -79,7 +73,7 @@ def solve_models(
     ``columns`` as sequences of one length, with NaN for null. Repeated beside them are the fit's
     keys, ``model, annots, m`` and the ``given`` intercept.
     """
-    schema = StructType.fromDDL(f"{MODEL_COLUMNS}, {columns}")
+    schema = StructType.fromDDL(f"fit bigint, {MODEL_COLUMNS}, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def solve(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,81 +88,41 @@ def solve_models(
         ]
         yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    products = _partial_products(rows, panel, models)
+    multiply = partial(_multiply, position={name: at for at, name in enumerate(panel.annots)})
+    products = map_tiles(rows, panel, models, multiply, f"{MODEL_COLUMNS}, {PRODUCT_COLUMNS}")
     return rows.named(products.groupBy("fit", "model").applyInArrow(solve, schema))
 
 
-def _partial_products(rows: FitRows, panel: Panel, models: DataFrame) -> DataFrame:
-    """The cross products within each tile. Its fits are dealt among several tasks."""
-    wanted_tasks = TASKS_PER_CORE * rows.table.sparkSession.sparkContext.defaultParallelism
-    tasks_per_tile = math.ceil(
-        max(rows.fits.n_rows / FITS_PER_TASK, wanted_tasks / count_tiles(panel.sites.n_rows))
-    )
-    tasks_per_tile = max(1, min(tasks_per_tile, rows.fits.n_rows))
-    first_task = f"tile * {tasks_per_tile}"
-    own_task = f"{first_task} + pmod(xxhash64(fit), {tasks_per_tile})"
-    every_task = f"explode(sequence({first_task}, {first_task} + {tasks_per_tile - 1}))"
-
-    snps = with_tile(rows.table).selectExpr(f"{own_task} AS task", "fit", "site", "chisq", "n")
-    sites = with_tile(panel.sites.table).selectExpr(
-        f"{every_task} AS for_task", "site", "w_ld", "scores"
-    )
-    fits = tile_offsets(rows.table, FIT).join(models, "fit").withColumn("for_task", F.expr(own_task))
-    # A cogroup has only two sides, so the tile's sites and its fits travel as one table.
-    context = sites.unionByName(fits.drop("tile"), allowMissingColumns=True)
-
-    schema = StructType.fromDDL(f"{MODEL_COLUMNS}, {PRODUCT_COLUMNS}")
-    arrow_schema, annots = to_arrow_schema(schema), list(panel.annots)
-
-    def multiply(task_snps: pa.Table, task_context: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_multiply(task_snps, task_context, annots)), arrow_schema)
-
-    return snps.groupBy("task").cogroup(context.groupBy("for_task")).applyInArrow(multiply, schema)
-
-
-def _multiply(snps: pa.Table, context: pa.Table, annots: Sequence[str]) -> Iterator[dict]:
-    """The upper triangles of the cross products of every fit, model and block in one task."""
-    sites = context.filter(context["site"].is_valid()).sort_by("site")
-    scores = sites["scores"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    scores = np.ascontiguousarray(scores.reshape(len(sites), len(annots)).T)
-    root_w_ld = np.sqrt(np.maximum(sites["w_ld"].to_numpy(), 1.0))
-    position = {name: index for index, name in enumerate(annots)}
-
-    snps, start = snps.sort_by([("fit", "ascending"), ("site", "ascending")]), 0
-    for fit in context.filter(context["fit"].is_valid()).sort_by("fit").to_pylist():
-        own = snps.slice(start, fit["n_in_tile"])
-        start += len(own)
-        at = np.searchsorted(sites["site"].to_numpy(), own["site"].to_numpy())
-        own_scores, n, chisq = scores.take(at, axis=1), own["n"].to_numpy(), own["chisq"].to_numpy()
-        blocks, firsts, counts = np.unique(_blocks(fit), return_index=True, return_counts=True)
-        for spec in fit["models"]:
-            ld = own_scores[[position[name] for name in spec["annots"]]]
-            design = _weighted_design(spec, ld, n, chisq, root_w_ld[at])
-            triangles = _triangles(np.split(design, firsts[1:], axis=1))
-            yield {**fit, **spec, "blocks": blocks, "counts": counts, "triangles": triangles}
-
-
-def _blocks(fit: Mapping[str, int]) -> np.ndarray:
-    """The jackknife block of each of a fit's rows in a tile, by the rule of ``equal_run``."""
-    ranks = fit["offset"] + np.arange(fit["n_in_tile"])
-    return ((ranks + 1) * min(fit["n_ranked"], fit["n_blocks"]) - 1) // fit["n_ranked"]
-
-
-def _weighted_design(
-    spec: Mapping, ld: np.ndarray, n: np.ndarray, chisq: np.ndarray, root_w_ld: np.ndarray
-) -> np.ndarray:
-    """One row for the constant, each regressor and the response, times the root of the weights."""
-    slope = math.nan if spec["slope"] is None else spec["slope"]
-    with np.errstate(all="ignore"):
-        expected = spec["intercept"] + slope * n * np.maximum(ld.sum(axis=0), 1.0)
-        root_weight = 1.0 / (expected * root_w_ld)
-        return np.vstack([root_weight, ld * (n * root_weight), chisq * root_weight])
-
-
-def _triangles(designs: Sequence[np.ndarray]) -> bytes:
-    with np.errstate(all="ignore"):
-        matrices = np.array([design @ design.T for design in designs])
-    return matrices[:, *np.triu_indices(matrices.shape[1])].tobytes()
+def _multiply(rows: TileRows, position: Mapping[str, int]) -> dict[str, list]:
+    """For each of a fit's models, the upper triangles of its blocks' cross products in a tile."""
+    specs = rows.settings["models"]
+    blocks, starts, counts = np.unique(_blocks(rows), return_index=True, return_counts=True)
+    triangles = []
+    for spec in specs:
+        with np.errstate(all="ignore"):
+            design = _weighted_design(rows, spec, [position[name] for name in spec["annots"]])
+            matrices = np.array([block @ block.T for block in np.split(design, starts[1:], axis=1)])
+        triangles.append(matrices[:, *np.triu_indices(len(design))].tobytes())
+    return {
+        **{name: [spec[name] for spec in specs] for name in ("model", "annots", "m", "given")},
+        "blocks": [blocks.tolist()] * len(specs),
+        "counts": [counts.tolist()] * len(specs),
+        "triangles": triangles,
+    }
+
+
+def _blocks(rows: TileRows) -> np.ndarray:
+    """The jackknife block of each row, by the rule of ``equal_run``."""
+    ranks, n_ranked = rows.settings["offset"] + np.arange(len(rows.n)), rows.settings["n_ranked"]
+    return ((ranks + 1) * min(n_ranked, rows.settings["n_blocks"]) - 1) // n_ranked
+
+
+def _weighted_design(rows: TileRows, spec: Mapping, positions: list[int]) -> np.ndarray:
+    """The constant, the regressors and the response, each times the root of the weights."""
+    ld, slope = rows.scores[positions], math.nan if spec["slope"] is None else spec["slope"]
+    expected = spec["intercept"] + slope * rows.n * np.maximum(ld.sum(axis=0), 1.0)
+    root_weight = 1.0 / (expected * np.sqrt(np.maximum(rows.w_ld, 1.0)))
+    return np.vstack([root_weight, ld * (rows.n * root_weight), rows.chisq * root_weight])
 
 
 def _add_up(partials: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, Products]:

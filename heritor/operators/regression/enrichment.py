@@ -1,5 +1,6 @@
 """What a partitioned fit says about annotations that overlap, and about single SNPs."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from heritor.functions.columns import constant, quoted
 from heritor.functions.normal import upper_tail
 from heritor.operators.fit_rows import STUDY
-from heritor.operators.groups import attach, measure
+from heritor.operators.groups import attach, measure, measure_staged
 from heritor.operators.regression.jackknife import by_matrix_entry, with_errors
-from heritor.scratch import checkpoint, stage
+from heritor.scratch import checkpoint
 from heritor.sources.schemas import require_columns
 
 SIGNIFICANCE = 0.05
+SCORES_PER_TASK = 5_000_000
 
 
 def annotation_overlap(annotations: DataFrame, annots: Sequence[str]) -> DataFrame:
@@ -139,14 +141,15 @@ def per_snp_h2(coefficients: DataFrame, annotations: DataFrame, annots: Sequence
     """
     require_columns(annotations, annots, "The table of annotations")
     memberships = ", ".join(f"sum({quoted(name)})" for name in annots)
-    snps = stage(
+    snps = measure_staged(
         annotations.groupBy("snp").agg(
             F.count("*").alias("n_rows"),
             F.expr(f"CAST(array({memberships}) AS ARRAY<DOUBLE>) AS pattern"),
         )
     )
     by_name = F.map_from_arrays(constant(list(annots), "array<string>"), "pattern")
-    terms = snps.groupBy("pattern").count().select("*", F.explode(by_name).alias("annot", "member"))
+    patterns = snps.table.groupBy("pattern").count()
+    terms = patterns.select("*", F.explode(by_name).alias("annot", "member"))
     fitted = measure(coefficients.select("study_id", "annot", "tau").where("tau IS NOT NULL"))
     scores = checkpoint(
         attach(terms, fitted, ["annot"])
@@ -158,6 +161,9 @@ def per_snp_h2(coefficients: DataFrame, annotations: DataFrame, annots: Sequence
     priors = attach(scores, totals, STUDY).selectExpr(
         "study_id", "pattern", "snp_h2", "try_divide(positive, total) AS prior"
     )
-    return attach(snps, measure(priors), ["pattern"]).select(
+    # That join multiplies the SNPs by the studies, so its tasks are sized by what they produce.
+    cores = annotations.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(snps.n_rows * totals.n_rows / SCORES_PER_TASK))
+    return attach(snps.table.repartition(n_tasks, "snp"), measure(priors), ["pattern"]).select(
         "study_id", "snp", "n_rows", "snp_h2", "prior"
     )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from heritor.functions.columns import constant
 from heritor.functions.normal import upper_tail
+from heritor.functions.numeric import array_sum
 from heritor.operators.fit_rows import FitRows
-from heritor.operators.groups import look_up
+from heritor.operators.groups import attach
 from heritor.operators.panel import Panel
 from heritor.operators.regression import solvers
 from heritor.operators.regression.cross_products import Products, model, solve_models
@@ -59,9 +60,10 @@ def starting_models(
     if model_sets is None:
         model_sets, totals = {"panel": panel.annots}, ["ld"]
     else:
-        totals = [panel.summed_scores(annots) for annots in model_sets.values()]
-        table = look_up(table, panel.sites.select("site", "scores"), ["site"])
-    means = ", ".join(f"sum(n * ({total})) / count(*)" for total in totals)
+        totals = [f"ld_{index}" for index in range(len(model_sets))]
+        sums = (panel.summed_scores(a).alias(name) for a, name in zip(model_sets.values(), totals))
+        table = attach(table, panel.sites.select("site", *sums), ["site"], balanced=True)
+    means = ", ".join(f"sum(n * {total}) / count(*)" for total in totals)
     moments = table.groupBy("fit").agg(
         F.expr("avg(chisq) AS mean_chisq"),
         F.expr(f"CAST(array({means}) AS ARRAY<DOUBLE>) AS means"),
@@ -92,7 +94,7 @@ def moment_weighted(
 ) -> Column:
     """A ``model`` weighted by its moment estimate, from the fit's column ``mean_chisq``."""
     intercept = F.coalesce(F.lit(held_intercept), F.lit(NULL_INTERCEPT))
-    total_m = F.aggregate(m, F.lit(0.0), lambda total, size: total + size)
+    total_m = array_sum(m)
     slope = h2_per_snp(moment_h2(F.col("mean_chisq"), mean_n_ld, total_m, intercept), total_m)
     return model(name, annots, m, (intercept, slope), held_intercept)
 
@@ -136,7 +138,7 @@ def ld_condition_number(
     """
     # With every sample size and weight at 1, the regressors are the scores themselves.
     unscaled = rows.transform(lambda table: table.withColumn("n", F.lit(1.0)))
-    sites = panel.sites.select("site", "scores", F.lit(1.0).alias("w_ld"))
+    sites = panel.sites.select("site", "snp", "scores", F.lit(1.0).alias("w_ld"))
     numbers = solve_models(
         unscaled,
         replace(panel, sites=sites),

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.columns import constant
-from heritor.functions.numeric import finite_or_null
+from heritor.functions.numeric import array_sum
 from heritor.operators.fit_rows import FitRows
-from heritor.operators.groups import look_up
 from heritor.operators.panel import Panel
 from heritor.operators.regression import solvers
 from heritor.operators.regression.cross_products import Products, solve_models
 from heritor.operators.regression.partitioned import ModelSets, plain_models, starting_models
+from heritor.operators.regression.tiles import TileRows, map_tiles
 from heritor.operators.regression.weights import NULL_INTERCEPT
+from heritor.scratch import checkpoint
 
-COEFFICIENTS = "n_train bigint, intercept double, tau array<double>"
+# The model whose cross products serve only to score the other fold's coefficients.
+TEST_MODEL = "(test)"
 
 # From the plain line to hardly any shrinkage.
 RIDGE_PENALTIES = (np.inf, 100.0, 30.0, 10.0, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01, 0.001)
@@ -29,18 +31,38 @@ TUNING_BLOCKS = 10
 
 
 def compare_models(rows: FitRows, panel: Panel, model_sets: ModelSets) -> DataFrame:
-    """Per fit, model and fold: the weighted mean squared error of a fit to the other fold."""
+    """Per fit, model and fold: the weighted mean squared error of a fit to the other fold.
+
+    That error is a quadratic form in the fold's cross products, so the pass that trains the models
+    also tests them, and no row is ever predicted.
+    """
     folds = _by_fold(rows)
-    models = starting_models(folds, panel, model_sets)
-    trained = solve_models(folds, panel, models, _least_squares, COEFFICIENTS)
-    tests = _predict_other_fold(folds, panel, trained, list(model_sets))
-    weight, miss = "1 / greatest(w_ld, 1D)", "(chisq - predicted)"
-    errors = tests.table.groupBy("fit").agg(
-        F.expr("zeroifnull(first(n_train)) AS n_train"),
-        F.expr("count(*) AS n_test"),
-        F.expr(f"sum({miss} * {miss} * {weight}) / sum({weight}) AS test_error"),
+    test_model = plain_models(folds, panel, {TEST_MODEL: panel.annots})
+    models = (
+        starting_models(folds, panel, model_sets)
+        .join(test_model.selectExpr("fit", "models AS test_model"), "fit")
+        .select("fit", "n_blocks", F.concat("models", "test_model").alias("models"))
+    )
+    columns = "n_rows bigint, intercept double, tau array<double>, products array<double>"
+    solved = checkpoint(solve_models(folds, panel, models, _least_squares, columns))
+
+    trained = _for_other_fold(solved.where(F.col("model") != TEST_MODEL), panel).selectExpr(
+        *folds.keys, "model", "n_rows AS n_train", "concat(array(intercept), tau, array(-1D)) AS b"
+    )
+    terms = F.expr("transform(products, (sum, at) -> sum * b[at div size(b)] * b[at % size(b)])")
+    return (
+        solved.where(F.col("model") == TEST_MODEL)
+        .select(*folds.keys, "n_rows", "products", F.explode(F.lit([*model_sets])).alias("model"))
+        .join(trained, [*folds.keys, "model"], "left")
+        .select(
+            *rows.keys,
+            "model",
+            "fold",
+            F.zeroifnull("n_train").alias("n_train"),
+            F.col("n_rows").alias("n_test"),
+            (F.abs(array_sum(terms)) / F.col("products")[0]).alias("test_error"),
+        )
     )
-    return tests.named(errors).select(*rows.keys, "model", "fold", *errors.columns[1:])
 
 
 def predict_chisq(rows: FitRows, panel: Panel, anchor: str) -> DataFrame:
@@ -52,11 +74,13 @@ def predict_chisq(rows: FitRows, panel: Panel, anchor: str) -> DataFrame:
     """
     folds = _by_fold(rows)
     models = plain_models(folds, panel, {"ridge": panel.annots}, TUNING_BLOCKS)
-    trained = solve_models(folds, panel, models, partial(_tuned_ridge, anchor=anchor), COEFFICIENTS)
-    predicted = F.coalesce(finite_or_null(F.col("predicted")), F.lit(NULL_INTERCEPT))
-    return _predict_other_fold(folds, panel, trained, ["ridge"]).table.select(
-        *rows.keys, "snp", "fold", "chisq", predicted.alias("predicted")
-    )
+    solver = partial(_tuned_ridge, anchor=anchor)
+    trained = solve_models(folds, panel, models, solver, "intercept double, tau array<double>")
+    lines = folds.fits.table.join(_for_other_fold(trained, panel), list(folds.keys), "left")
+    settings = lines.select("fit", "intercept", "tau")
+    columns = "snp string, chisq double, predicted double"
+    predictions = folds.named(map_tiles(folds, panel, settings, _predict, columns))
+    return predictions.select(*rows.keys, "snp", "fold", "chisq", "predicted")
 
 
 def _by_fold(rows: FitRows) -> FitRows:
@@ -65,37 +89,38 @@ def _by_fold(rows: FitRows) -> FitRows:
     return with_parity.vary(folds, [*rows.keys, "fold"], on=["parity"])
 
 
-def _predict_other_fold(
-    folds: FitRows, panel: Panel, trained: DataFrame, models: list[str]
-) -> FitRows:
-    """One fit per fold and model, its rows ``predicted`` by what the opposite fold has trained."""
+def _for_other_fold(trained: DataFrame, panel: Panel) -> DataFrame:
+    """File coefficients under the fold they apply to, with a ``tau`` for every panel annotation."""
     by_name = F.map_from_arrays("annots", "tau")
     annots = constant(list(panel.annots), "array<string>")
-    swapped = trained.withColumns(
+    return trained.withColumns(
         {
             "fold": F.expr("if(fold = 'odd', 'even', 'odd')"),
             "tau": F.transform(annots, lambda name: F.zeroifnull(by_name[name])),
         }
     )
-    keys = [*folds.keys, "model"]
-    tests = folds.fits.table.select("fit", *folds.keys, F.explode(F.lit(models)).alias("model"))
-    tests = tests.join(swapped.select(*keys, "n_train", "intercept", "tau"), keys, "left")
 
-    terms = " + ".join(f"tau[{index}] * scores[{index}]" for index in range(len(panel.annots)))
-    predicted = F.expr(f"intercept + n * ({terms or '0D'})")
-    scored = folds.transform(look_up, panel.sites.select("site", "snp", "scores"), ["site"])
-    return scored.vary(tests, keys).transform(lambda rows: rows.withColumn("predicted", predicted))
+
+def _predict(rows: TileRows) -> dict[str, Sequence]:
+    predicted = np.full(len(rows.n), np.nan)
+    if rows.settings["intercept"] is not None:
+        tau = np.array(rows.settings["tau"])
+        predicted = rows.settings["intercept"] + rows.n * (tau @ rows.scores)
+    predicted = np.where(np.isfinite(predicted), predicted, NULL_INTERCEPT)
+    return {"snp": rows.snp, "chisq": rows.chisq, "predicted": predicted}
 
 
 def _least_squares(products: Products) -> dict[str, Sequence]:
-    return _as_columns(products, solvers.least_squares(products.matrices, products.counts)[0])
+    (coefficients,) = solvers.least_squares(products.matrices, products.counts)
+    flat = products.matrices.reshape(1, -1)
+    return {"n_rows": products.counts, **_as_columns(coefficients), "products": flat}
 
 
 def _tuned_ridge(products: Products, anchor: str) -> dict[str, Sequence]:
     """Choose the penalty that beats the plain line most, after allowing one standard error."""
     total, penalties = products.matrices.sum(axis=0), np.array(RIDGE_PENALTIES)
     if not np.isfinite(total).all():
-        return _as_columns(products, np.full(len(total) - 1, np.nan))
+        return _as_columns(np.full(len(total) - 1, np.nan))
     line, best = [0, 1 + products.annots.index(anchor)], 0
     if len(products.counts) > 2:
         trainings = solvers.all_but_each(products.matrices)
@@ -107,12 +132,8 @@ def _tuned_ridge(products: Products, anchor: str) -> dict[str, Sequence]:
         )
         gains = errors[:, :1] - errors
         best = np.argmax(gains.mean(axis=0) - gains.std(axis=0, ddof=1) / np.sqrt(len(gains)))
-    return _as_columns(products, solvers.ridge_path(total, line, penalties)[best])
+    return _as_columns(solvers.ridge_path(total, line, penalties)[best])
 
 
-def _as_columns(products: Products, coefficients: np.ndarray) -> dict[str, Sequence]:
-    return {
-        "n_train": [products.counts.sum()],
-        "intercept": coefficients[:1],
-        "tau": [coefficients[1:]],
-    }
+def _as_columns(coefficients: np.ndarray) -> dict[str, Sequence]:
+    return {"intercept": coefficients[:1], "tau": [coefficients[1:]]}

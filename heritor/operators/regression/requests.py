@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.columns import constant
-from heritor.functions.numeric import without_nans
+from heritor.functions.numeric import array_sum, without_nans
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.groups import attach, look_up, measure
+from heritor.operators.groups import attach, measure
 from heritor.operators.outliers import default_chisq_cap, filter_chisq
 from heritor.operators.panel import Panel
 from heritor.operators.regression.jackknife import DEFAULT_BLOCKS
@@ -101,7 +101,7 @@ def request_rows(settled: DataFrame, rows: FitRows, panel: Panel) -> FitRows:
         .select("fit", "run_id", "annots", "chisq_cap", *options)
         .withColumn("positions", F.transform("annots", lambda a: F.array_position(names, a) - 1))
         .withColumn("sizes", F.transform("positions", lambda position: sizes[position]))
-        .withColumn("m", F.expr("aggregate(sizes, 0D, (total, size) -> total + size)"))
+        .withColumn("m", array_sum("sizes"))
     )
     own_ld = "aggregate(positions, 0D, (total, position) -> total + scores[position]) AS ld"
 
@@ -109,7 +109,8 @@ def request_rows(settled: DataFrame, rows: FitRows, panel: Panel) -> FitRows:
         columns = ["fit", "site", "chisq", "n", "w_ld", own_ld, "m", *options]
         return stage(filter_chisq(table).selectExpr(*columns), split_by=["estimator"])
 
-    scored = rows.transform(look_up, panel.sites.select("site", "scores"), ["site"])
+    scores = panel.sites.select("site", "scores")
+    scored = rows.transform(lambda table: attach(table, scores, ["site"], balanced=True))
     return scored.vary(runs, RUN).transform(narrow)
 
 

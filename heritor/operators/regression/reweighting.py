@@ -161,8 +161,7 @@ def starting_state(
 
 def with_sums(rows: DataFrame, state: Measured, step: Step) -> DataFrame:
     """Each fit's state, extended by the step's sums under its current weights."""
-    carried = _carried([name for name in state.table.columns if name != "fit"])
-    return _weigh(rows, state, [step]).groupBy("fit").agg(*carried, *_sums([step]))
+    return attach(_weigh(rows, state, [step]).groupBy("fit").agg(*_sums([step])), state, FIT)
 
 
 def _iterate(

@@ -52,8 +52,9 @@ def conversion_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set aside the variants that conversion drops, with their causes, in ``quarantine.parquet``."""
-    unmatched = conversion.unmatched_variants(*read_tables(spark, data_dir, "gwas", "variant_index"))
+    """Set aside the variants that conversion drops, with causes, in ``quarantine.parquet``."""
+    gwas, index = read_tables(spark, data_dir, "gwas", "variant_index")
+    unmatched = conversion.unmatched_variants(gwas, index)
     return write_table(unmatched, output_folder(spark, output), "quarantine")
 
 

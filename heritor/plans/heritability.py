@@ -41,7 +41,7 @@ def estimate_h2(spark: SparkSession, data_dir: str, output: str | None = None) -
 def uploaded_files_h2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate heritability straight from uploaded text, for every file that is well formed."""
     lines = parse_lines(read_table(spark, data_dir, "sumstats_lines"))
-    sumstats = stage(lines.selectExpr("file_name AS study_id", "line_no AS line_id", "snp", "z", "n"))
+    sumstats = lines.withColumnsRenamed({"file_name": "study_id", "line_no": "line_id"})
     rows = merge_with_panel(sumstats, base_panel(spark, data_dir))
     summary = total.h2_summary(total.fit_two_step(rows), rows)
     return summary.withColumnRenamed("study_id", "file_name")

@@ -68,5 +68,7 @@ def read_panel_files(spark: SparkSession, data_dir: str, output: str | None = No
     panel_files.write_snp_counts(read_table(spark, data_dir, "snp_counts"), folder, annots)
     counts = panel_files.read_snp_counts(spark, f"{folder}/*{panel_files.COUNT_SUFFIX}", annots)
     profiles["snp_counts"] = counts.selectExpr("chr", "annot", "1L", "m", "m", "m")
-    labelled = (table.select(F.lit(name).alias("source_name"), "*") for name, table in profiles.items())
+    labelled = [
+        profile.select(F.lit(name).alias("source_name"), "*") for name, profile in profiles.items()
+    ]
     return reduce(DataFrame.union, labelled)

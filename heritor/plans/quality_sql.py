@@ -29,7 +29,8 @@ FROM targets LEFT JOIN ({USABLE_SNPS}) USING (study_id, snp) GROUP BY study_id,
 """
 
 STRONGEST_SNPS = f"""
-SELECT study_id, row_number() OVER (PARTITION BY study_id ORDER BY chisq DESC, snp)::INT AS hit_rank,
+SELECT study_id,
+       row_number() OVER (PARTITION BY study_id ORDER BY chisq DESC, snp)::INT AS hit_rank,
        snp, chisq, chr, bp, base
 FROM ({USABLE_SNPS}) LEFT JOIN ld_scores USING (snp) QUALIFY hit_rank <= 20
 """

@@ -1,12 +1,16 @@
-"""The streaming jobs, backfilled from the catalogue's tables and read once they have caught up."""
+"""The streaming jobs, backfilled from the catalogue's tables and read once they have caught up.
+
+A backfill starts from nothing, so each of these queries works in a new folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heritor.operators.fit_rows import STUDY
 from heritor.plans.common import base_panel, listed_lookup, output_folder
-from heritor.sources.tables import read_table
-from heritor.streaming import conversion, tables
+from heritor.sources.schemas import conform
+from heritor.sources.tables import TABLES, read_table, table_path
+from heritor.streaming import conversion, heritability, monitors, munging
 from heritor.streaming.feeds import catch_up, replay
-from heritor.streaming.heritability import refresh_h2
 
 
 def stream_convert_studies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,30 +31,31 @@ def upsert_study_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_snps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one clean line per study and listed SNP while munged lines arrive out of order."""
     folder, snp_list = output_folder(spark), read_table(spark, data_dir, "snp_list")
-    catch_up(tables.first_snps(_stream(spark, data_dir, "sumstats"), snp_list, folder))
-    return tables.current_table(spark, folder, tables.SNP_KEY).read()
+    catch_up(munging.keep_first_snps(_stream(spark, data_dir, "sumstats"), snp_list, folder))
+    return munging.first_snps_table(spark, folder).read()
 
 
 def stream_chisq_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each study's signal while its munged lines are still arriving."""
     folder = output_folder(spark)
-    catch_up(tables.chisq_monitor(_stream(spark, data_dir, "sumstats"), folder))
-    return tables.current_table(spark, folder, tables.STUDY_KEY).read()
+    catch_up(monitors.chisq_monitor(_stream(spark, data_dir, "sumstats"), folder))
+    return monitors.figures_table(spark, folder, STUDY).read()
 
 
 def stream_daily_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the volume and defects of raw rows by study and release day, late ones included."""
     folder = output_folder(spark)
-    catch_up(tables.release_monitor(_stream(spark, data_dir, "gwas"), folder))
-    return tables.current_table(spark, folder, tables.RELEASE_KEY).read()
+    catch_up(monitors.release_monitor(_stream(spark, data_dir, "gwas"), folder))
+    return monitors.figures_table(spark, folder, monitors.RELEASE).read()
 
 
 def stream_h2_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every study's two-step heritability estimate current as its lines arrive."""
-    folder = output_folder(spark)
-    catch_up(refresh_h2(_stream(spark, data_dir, "sumstats"), base_panel(spark, data_dir), folder))
-    return tables.current_table(spark, folder, tables.STUDY_KEY).read()
+    folder, panel = output_folder(spark), base_panel(spark, data_dir)
+    catch_up(heritability.refresh_h2(_stream(spark, data_dir, "sumstats"), panel, folder))
+    return heritability.estimates_table(spark, folder).read()
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name))
+    path = table_path(data_dir, name)
+    return conform(replay(spark, path), TABLES[name], path)

@@ -1,6 +1,7 @@
 """A Parquet table with one current row per key, for jobs that update results batch by batch."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,32 +12,41 @@ from heritor.sources.storage import Folder
 
 COMPLETE_MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+VERSION_NAME = re.compile(r"version=(?P<number>\d+)-(?P<kind>update|snapshot)(-(?P<batch>\d+))?")
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def keep_first(keys: Sequence[str], precedence: Sequence[Column] = ()) -> Merge:
+    """The merge in which a key's first row by ``precedence`` wins, and among equals the newest."""
+    return lambda candidates: first_per_key(candidates, keys, [*precedence, F.desc("version")])
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each update is a new numbered subfolder, and reading picks the winning row of each key.
+    """Each update is a new numbered subfolder, and ``merge`` makes one row per key when reading.
 
     An update therefore costs only its own rows, and one that stops halfway lacks Spark's success
-    marker and is never read. The winner is the first row by ``precedence`` and then the newest,
-    so applying a batch twice changes nothing. There must be one writer at a time.
+    marker and is never read. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
-    keys: Sequence[str]
-    precedence: Sequence[Column] = ()
+    merge: Merge
     compact_after: int = 16
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with new keys and let the others compete with the stored ones."""
-        self._append(rows, "update")
-        if len(self._live_versions()) > self.compact_after:
-            self.compact()
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert rows with new keys and merge the others with the stored ones.
 
-    def compact(self) -> None:
-        """Store the current rows as a snapshot. Earlier subfolders stay but are no longer read."""
-        self._append(self.read(), "snapshot")
+        Under ``keep_first``, applying rows twice changes nothing. A merge that adds rows up needs
+        the stream's ``batch_id``, by which a repeat of the last batch is recognised and skipped.
+        """
+        live = self._live_versions()
+        if live and live[0]["batch"] == str(batch_id):
+            return
+        self._append(rows, "update", batch_id)
+        if len(live) >= self.compact_after:
+            self._append(self.read(), "snapshot", batch_id)
 
     def exists(self) -> bool:
         """Whether any update has completed."""
@@ -44,32 +54,30 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys is pushed down to the files."""
-        order = [*self.precedence, F.desc("version")]
-        return first_per_key(self.candidates(), self.keys, order).drop("version")
+        return self.merge(self.candidates()).drop("version")
 
     def candidates(self) -> DataFrame:
-        """All rows that compete for their key, with the ``version`` that brought them."""
-        versions = self._live_versions()
+        """The rows before the merge, each with the ``version`` that brought it."""
+        versions = [f"{self.path}/{version.string}" for version in self._live_versions()]
         if not versions:
             raise FileNotFoundError(f"Nothing has been stored at {self.path} yet")
         return self.spark.read.option("basePath", self.path).parquet(*versions)
 
-    def _append(self, rows: DataFrame, kind: str) -> None:
-        folder = Folder(self.spark, self.path)
-        taken = [int(name.removeprefix("version=").partition("-")[0]) for name in _versions(folder)]
-        path = folder.path_of(f"version={max(taken, default=0) + 1:010d}-{kind}")
-        rows.write.option(MARKER_OPTION, True).parquet(path)
+    def _append(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
+        name = f"version={number:010d}-{kind}" + ("" if batch_id is None else f"-{batch_id}")
+        rows.write.option(MARKER_OPTION, True).parquet(f"{self.path}/{name}")
 
-    def _live_versions(self) -> list[str]:
-        """The latest complete snapshot and the complete updates since."""
+    def _live_versions(self) -> list[re.Match]:
+        """The complete versions, from the newest back to a snapshot. Older ones are not read."""
         folder, live = Folder(self.spark, self.path), []
-        for name in reversed(_versions(folder)):
-            if folder.holds(f"{name}/{COMPLETE_MARKER}"):
-                live.append(folder.path_of(name))
-                if name.endswith("snapshot"):
+        for version in reversed(self._versions()):
+            if folder.holds(f"{version.string}/{COMPLETE_MARKER}"):
+                live.append(version)
+                if version["kind"] == "snapshot":
                     break
         return live
 
-
-def _versions(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith("version=")]
+    def _versions(self) -> list[re.Match]:
+        names = Folder(self.spark, self.path).names()
+        return [version for name in names if (version := VERSION_NAME.fullmatch(name))]

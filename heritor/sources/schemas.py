@@ -17,6 +17,7 @@ STUDY = {
     "n_cases": "bigint",
     "eaf": "double",
 }
+RELEASED_STUDY = {"study_id": "string", **STUDY, "released_at": "timestamp_ntz"}
 VARIANT_INDEX = {
     "chr_id": "string",
     "position": "bigint",
@@ -75,6 +76,11 @@ def conform(table: DataFrame, required: Mapping[str, str], source: str) -> DataF
     return table.withColumns(casts) if casts else table
 
 
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema that Spark's readers accept."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
 def annotation_names(panel_table: DataFrame) -> list[str]:
     """The annotation columns of a table of LD scores or memberships, in order."""
     return [name for name in panel_table.columns if name not in PANEL_SITE]

@@ -6,6 +6,7 @@ deleted: a replaced output is kept under ``<folder>/_superseded-*``.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -72,6 +73,20 @@ def write_results(results: DataFrame, folder: str, suffix: str, key: str = "stud
     _write_per_key(results.repartition(tasks, key), folder, key, suffix, tsv(), order)
 
 
+def append_rows(rows: DataFrame, folder: str, key: str) -> None:
+    """Add rows to a Parquet table, as one new ``<key>=<value>/delivery=<id>`` per value.
+
+    Spark's own append mode would also publish what a crashed attempt had left behind.
+    """
+    target, delivery = Folder(rows.sparkSession, folder), f"delivery={uuid.uuid4()}"
+    with _staging_in(target) as staging:
+        parquet(rows.hint("rebalance", key)).mode("append").partitionBy(key).save(staging.path)
+        for name in _partitions(staging, key):
+            partition = Folder(target.spark, target.path_of(name))
+            partition.create()
+            staging.move(name, partition.path_of(delivery))
+
+
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a table as ``<name>.parquet`` and return a scan of what was stored."""
     path = _write_whole(table, folder, f"{name}.parquet", parquet)
@@ -113,11 +128,9 @@ def _write_per_key(
     target = Folder(table.sparkSession, folder)
     with _staging_in(target) as staging:
         writer.mode("append").partitionBy(_OUTPUT_NAME).save(staging.path)
-        prefix = f"{_OUTPUT_NAME}="
         outputs = {
-            entry: _visible(unquote(entry.removeprefix(prefix)))
-            for entry in staging.names()
-            if entry.startswith(prefix)
+            entry: _visible(unquote(entry.partition("=")[2]))
+            for entry in _partitions(staging, _OUTPUT_NAME)
         }
         _publish(staging, target, outputs)
 
@@ -139,6 +152,10 @@ def _staging_in(target: Folder) -> Iterator[Folder]:
         staging.remove()
 
 
+def _partitions(folder: Folder, column: str) -> list[str]:
+    return [name for name in folder.names() if name.startswith(f"{column}=")]
+
+
 def _visible(name: str) -> str:
     """Escape what would make Spark skip a folder as hidden or read its name as a pattern."""
     return re.sub(r"^[._]|\*", lambda match: f"%{ord(match.group()):02X}", name)

@@ -33,6 +33,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def create(self) -> None:
+        """Make the folder, unless it is there already."""
+        if not self._files.mkdirs(self._location):
+            raise OSError(f"Could not create {self.path}")
+
     def move(self, name: str, destination: str) -> None:
         """Rename an entry to a path that is not taken."""
         if not self._files.rename(self._locate(self.path_of(name)), self._locate(destination)):
@@ -48,8 +53,7 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, parent.path_of(f"{label}-{uuid.uuid4().hex}"))
-        if not self._files.mkdirs(self._location):
-            raise OSError(f"Could not create {self.path}")
+        self.create()
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -1,17 +1,17 @@
 """Raw studies, delivered as one Parquet dataset each, and the tables that name their variants."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.dataset
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritor.functions.columns import as_column
 from heritor.functions.numeric import without_nans
-from heritor.functions.paths import DATASET_SUFFIX, dataset_study, scanned_file, unescape_name
+from heritor.functions.paths import DATASET_SUFFIX, dataset_study, percent_decoded, unescape_name
 from heritor.operators.groups import attach, collect_few, measure
 from heritor.reporting import log
 from heritor.sources import schemas, sinks
@@ -20,6 +20,8 @@ from heritor.sources.storage import Folder
 NO_DATA_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 MAX_COLUMN_LAYOUTS = 256
 
+Naming = Callable[[Column], Column]
+
 
 def read_variant_index(spark: SparkSession, path: str) -> DataFrame:
     """Scan the Parquet table of known variants and their rsIDs, or a lookup stored from it."""
@@ -44,7 +46,9 @@ def read_gwas(spark: SparkSession, path: str, study_id: str | None = None) -> Da
     return study.withColumn("study_id", name)
 
 
-def read_studies(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def read_studies(
+    spark: SparkSession, paths: Iterable[str], naming: Naming = dataset_study
+) -> DataFrame:
     """Scan many ``<study>.parquet`` datasets as one table, naming each row's study from its path.
 
     Datasets with the same schema share one scan. Columns that only some have are kept, required
@@ -60,11 +64,9 @@ def read_studies(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
                 raise
             log.warning("No data at %s", alike[0])
             continue
-        named = scan.withColumn("study_id", dataset_study(scanned_file()))
-        scans.append(schemas.conform(named, schemas.STUDY, alike[0]))
+        scans.append(with_file_study(schemas.conform(scan, schemas.STUDY, alike[0]), naming))
     if not scans:
-        columns = ", ".join(f"{name} {kind}" for name, kind in schemas.STUDY.items())
-        return spark.createDataFrame([], f"{columns}, study_id string")
+        return spark.createDataFrame([], schemas.as_ddl({**schemas.STUDY, "study_id": "string"}))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
@@ -72,7 +74,15 @@ def read_study_folders(spark: SparkSession, root: str) -> DataFrame:
     """Scan every ``<study>.parquet`` in a folder, undoing the escapes that a name needed there."""
     folder = Folder(spark, root)
     paths = [folder.path_of(name) for name in folder.names() if name.endswith(DATASET_SUFFIX)]
-    return read_studies(spark, paths).withColumn("study_id", unescape_name(F.col("study_id")))
+    return read_studies(spark, paths, lambda path: unescape_name(dataset_study(path)))
+
+
+def with_file_study(scan: DataFrame, naming: Naming) -> DataFrame:
+    """Add the ``study_id`` that ``naming`` takes from a row's path, worked out once per file."""
+    located = scan.drop("study_id").withColumn("file_path", F.col("_metadata.file_path"))
+    files = located.select("file_path").distinct()
+    names = files.withColumn("study_id", naming(percent_decoded(F.col("file_path"))))
+    return attach(located, measure(names), ["file_path"]).drop("file_path")
 
 
 def write_study_folders(gwas: DataFrame, root: str) -> None:

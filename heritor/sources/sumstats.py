@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from heritor.functions.paths import SUMSTATS_SUFFIX_PATTERN, sumstats_study
 from heritor.operators.groups import Measured, attach, measure
 from heritor.reporting import warn_about
-from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS
+from heritor.scratch import stage
+from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS, as_ddl
 from heritor.sources.storage import Folder
+from heritor.sources.studies import with_file_study
 from heritor.sources.text import find_headers, is_bad_number, read_lines, split_fields
 
 IS_MALFORMED = "status IN ('missing_column', 'bad_number')"
@@ -49,7 +51,8 @@ def validate_lines(lines: DataFrame, text_format: TextFormat = MUNGED) -> DataFr
 
     ``status`` is ``missing_column``, ``bad_number``, ``empty`` or ``ok``, the first that applies.
     """
-    return _validate(lines, find_headers(lines, text_format.fields), text_format)
+    headers = find_headers(lines, text_format.fields)
+    return _verdicts(headers, _typed_lines(lines, headers, text_format), text_format)
 
 
 def parse_lines(
@@ -61,15 +64,13 @@ def parse_lines(
     It is named in a warning, or with ``strict`` in a ``ValueError``.
     """
     headers = find_headers(lines, text_format.fields)
-    malformed = measure(_validate(lines, headers, text_format).where(IS_MALFORMED))
+    typed = stage(_typed_lines(lines, headers, text_format))
+    malformed = measure(_verdicts(headers, typed, text_format).where(IS_MALFORMED))
     if malformed.n_rows and strict:
         raise ValueError(f"Malformed summary statistics: {malformed.table.first().asDict()}")
     if malformed.n_rows:
         warn_about(malformed.table, "file_name", "Malformed files were left out")
-    accepted = attach(lines, malformed.select("file_name"), ["file_name"], "left_anti")
-    return split_fields(accepted, headers, text_format.fields).withColumns(
-        {field: F.col(field).try_cast(kind) for field, kind in text_format.numbers.items()}
-    )
+    return attach(typed.drop("is_bad"), malformed.select("file_name"), ["file_name"], "left_anti")
 
 
 def read_sumstats(
@@ -88,40 +89,55 @@ def read_exports(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     return _read_studies(spark, path, EXPORT, strict)
 
 
+def scan_own_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan what ``write_exports`` put in a folder: in one pass, as all files have one layout."""
+    columns = {field: EXPORT.numbers.get(field, "string") for field in EXPORT_FIELDS}
+    reader = spark.read.schema(as_ddl(columns)).options(sep="\t", quote="", header=True)
+    exports = reader.csv(_sumstats_in(spark, folder), enforceSchema=False, mode="FAILFAST")
+    return with_file_study(exports, sumstats_study)
+
+
 def find_sumstats(spark: SparkSession, path: str) -> list[str]:
     """The ``*.sumstats`` entries, packed or not, of a folder; any other path stands for itself."""
+    return _sumstats_in(spark, path) or [path]
+
+
+def _sumstats_in(spark: SparkSession, path: str) -> list[str]:
     folder = Folder(spark, path)
     names = [name for name in folder.names() if re.search(f"{SUMSTATS_SUFFIX_PATTERN}$", name)]
-    return [folder.path_of(name) for name in names] or [path]
+    return [folder.path_of(name) for name in names]
 
 
 def _read_studies(
     spark: SparkSession, path: str, text_format: TextFormat, strict: bool
 ) -> DataFrame:
     """Name each row's study from its path, and number a study's lines through all its parts."""
-    lines = read_lines(spark, find_sumstats(spark, path))
-    so_far = F.sum("count").over(Window.partitionBy("study_id").orderBy("file_name"))
+    rows = parse_lines(read_lines(spark, find_sumstats(spark, path)), text_format, strict)
+    so_far = F.sum("length").over(Window.partitionBy("study_id").orderBy("file_name"))
     parts = (
-        lines.groupBy("file_name")
-        .count()
+        rows.groupBy("file_name")
+        .agg((F.max("line_no") + 1).alias("length"))
         .withColumn("study_id", sumstats_study("file_name"))
-        .select("file_name", "study_id", (so_far - F.col("count")).alias("first_line_id"))
+        .select("file_name", "study_id", (so_far - F.col("length")).alias("first_line_id"))
     )
-    return attach(parse_lines(lines, text_format, strict), measure(parts), ["file_name"]).selectExpr(
+    return attach(rows, measure(parts), ["file_name"]).selectExpr(
         "first_line_id + line_no AS line_id", "study_id", *text_format.fields
     )
 
 
-def _validate(lines: DataFrame, headers: Measured, text_format: TextFormat) -> DataFrame:
-    bad = reduce(or_, map(is_bad_number, text_format.numbers))
-    tallies = (
-        split_fields(lines, headers, list(text_format.numbers))
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(bad).alias("n_bad"),
-            F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
-        )
+def _typed_lines(lines: DataFrame, headers: Measured, text_format: TextFormat) -> DataFrame:
+    """The fields of every data line, and ``is_bad`` if a number among them is misspelt."""
+    numbers = {field: F.col(field).try_cast(kind) for field, kind in text_format.numbers.items()}
+    is_bad = reduce(or_, map(is_bad_number, numbers))
+    fields = split_fields(lines, headers, text_format.fields)
+    return fields.withColumns({**numbers, "is_bad": is_bad})
+
+
+def _verdicts(headers: Measured, typed: DataFrame, text_format: TextFormat) -> DataFrame:
+    tallies = typed.groupBy("file_name").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("count_if(is_bad) AS n_bad"),
+        F.expr("min(line_no) FILTER (WHERE is_bad) AS first_bad_line"),
     )
     missing = F.concat_ws(
         ",", *(F.when(F.isnull(f"{field}_at"), field.upper()) for field in text_format.required)

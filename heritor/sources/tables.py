@@ -20,9 +20,14 @@ TABLES = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a catalogue keeps one of its tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of the catalogue, after checking its columns."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     return schemas.conform(spark.read.parquet(path), TABLES[name], path)
 
 

@@ -55,10 +55,10 @@ def find_headers(lines: DataFrame, fields: Sequence[str]) -> Measured:
         F.split(F.min_by("line_text", line_no), "\t").alias("names"),
     )
     positions = [
-        F.nullif(F.array_position("names", field.upper()), F.lit(0)).cast("int").alias(f"{field}_at")
+        f"int(nullif(array_position(names, '{field.upper()}'), 0)) AS {field}_at"
         for field in fields
     ]
-    return measure(headers.select("file_name", "header_no", *positions))
+    return measure(headers.selectExpr("file_name", "header_no", *positions))
 
 
 def split_fields(lines: DataFrame, headers: Measured, fields: Sequence[str]) -> DataFrame:

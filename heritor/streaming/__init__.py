@@ -2,6 +2,8 @@
 
 Each job returns a ``DataStreamWriter`` whose checkpoint lies in the job's output folder. Choose a
 trigger and start it, or hand it to ``feeds.catch_up``. Starting it again on the same folder
-resumes without losing or doubling rows. Revisions can come months late and still count, so no job
-has a watermark.
+resumes without losing or doubling rows.
+
+Revisions can come months late and still count, so no job has a watermark. Only totals per study
+are therefore kept as streaming state. Whatever has a row per SNP is kept in Parquet instead.
 """

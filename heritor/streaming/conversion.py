@@ -1,70 +1,80 @@
 """Convert raw study rows as they land."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from heritor.operators.conversion import (
-    EXPORT_SOURCES,
-    Lookup,
-    attach_rsid,
-    convert,
-    to_export_columns,
-)
+from heritor.operators.conversion import attach_rsid, to_export_columns
 from heritor.operators.groups import first_per_key, measure_staged
 from heritor.operators.munging import SNP_KEY
 from heritor.sources import schemas
-from heritor.sources.keyed_table import KeyedTable
-from heritor.streaming.tables import for_each_batch
+from heritor.sources.keyed_table import KeyedTable, keep_first
+from heritor.sources.sinks import append_rows
+from heritor.sources.storage import Folder
+from heritor.streaming.batches import for_each_batch, rows_of, studies_in
 
-CORES_PER_WRITER = 8
+# Among a SNP's rows of one release time, the first by these columns counts.
+TIE_BREAKS = ("p", "a1", "a2", "n", "b")
 
 
-def append_exports(
-    gwas: DataFrame, lookup: DataFrame, output: str, writers_per_study: int | None = None
-) -> DataStreamWriter:
-    """Append export rows to ``<output>/exports``, a Parquet table split by study.
+def append_exports(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStreamWriter:
+    """Append rows labelled with their rsID to ``<output>/exports``, Parquet split by study.
 
-    The stream remembers the rows it has seen, so a copy adds nothing however late it comes.
-    ``writers_per_study`` tasks share a study's rows of one batch; more of them spread a large
-    study further but make more files. The default grows with the cluster.
+    A batch is compared with what is stored of its own studies, and only new rows are appended. So
+    a copy adds nothing however late it comes, nor does a batch that is repeated after a stop.
     """
-    cores = gwas.sparkSession.sparkContext.defaultParallelism
-    writers = writers_per_study or math.ceil(cores / CORES_PER_WRITER)
-    return (
-        convert(gwas, lookup)
-        .repartition(cores, "study_id", F.pmod(F.xxhash64("snp", "p"), F.lit(writers)))
-        .writeStream.format("parquet")
-        .partitionBy("study_id")
-        .options(path=f"{output}/exports", checkpointLocation=f"{output}/checkpoint")
-    )
+    staged_lookup = measure_staged(lookup)
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        arrived = attach_rsid(batch, staged_lookup)
+        stored = rows_of(studies_in(batch), _stored(batch.sparkSession, output, arrived.schema))
+        append_rows(_absent_from(stored, arrived), f"{output}/exports", "study_id")
+
+    return for_each_batch(gwas, output, append)
 
 
 def read_appended_exports(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of all batches that ``append_exports`` has completed."""
-    kinds = {**schemas.STUDY, "rs_id": "string"}
-    columns = ", ".join(f"{name} {kinds[source]}" for name, source in EXPORT_SOURCES.items())
-    stored = spark.read.schema(f"{columns}, study_id string").parquet(f"{output}/exports")
-    # Spark reads an empty partition value back as null.
-    return stored.fillna({"study_id": ""}).select("study_id", *EXPORT_SOURCES)
+    """The export rows that ``append_exports`` has stored so far."""
+    columns = {**schemas.STUDY, "rs_id": "string", "study_id": "string"}
+    return to_export_columns(_stored(spark, output, schemas.as_ddl(columns)))
 
 
 def revision_table(spark: SparkSession, output: str) -> KeyedTable:
     """The latest release of each study's SNPs. Ties are broken by value, never by arrival."""
-    tie_breaks = (F.asc_nulls_last(name) for name in ("p", "a1", "a2", "n", "b"))
-    return KeyedTable(spark, f"{output}/current", SNP_KEY, [F.desc("released_at"), *tie_breaks])
+    return KeyedTable(spark, f"{output}/current", keep_first(SNP_KEY, _latest_first()))
 
 
-def apply_revisions(gwas: DataFrame, lookup: Lookup, table: KeyedTable) -> None:
-    """Convert one batch of raw rows and merge it into a ``revision_table``."""
+def upsert_revisions(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStreamWriter:
+    """Keep the ``revision_table`` in ``output`` current as revised and late rows arrive."""
+    table = revision_table(gwas.sparkSession, output)
     exports = to_export_columns(attach_rsid(gwas, lookup), "released_at")
-    revisions = exports.drop("n_cases", "se", "eaf")
-    table.upsert(first_per_key(revisions, table.keys, table.precedence))
 
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        table.upsert(first_per_key(batch, SNP_KEY, _latest_first()))
 
-def upsert_revisions(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStreamWriter:
-    """Keep the ``revision_table`` in ``output`` current as revised and late rows arrive."""
-    table, staged = revision_table(gwas.sparkSession, output), measure_staged(lookup)
-    return for_each_batch(gwas, output, lambda batch: apply_revisions(batch, staged, table))
+    return for_each_batch(exports.select(*SNP_KEY, *TIE_BREAKS, "released_at"), output, merge)
+
+
+def _stored(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
+    if not Folder(spark, output).holds("exports"):
+        return spark.createDataFrame([], schema).where("false")
+    stored = spark.read.schema(schema).parquet(f"{output}/exports").drop("delivery")
+    # Spark reads an empty partition value back as null.
+    return stored.fillna({"study_id": ""})
+
+
+def _absent_from(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The distinct rows that arrived and are not stored, by one shuffle in which nulls match."""
+    return (
+        arrived.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy(*arrived.columns)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .drop("is_stored")
+    )
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc("released_at"), *map(F.asc_nulls_last, TIE_BREAKS)]

@@ -15,19 +15,24 @@ def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files in a folder, and of those that land there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
-def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A whole stored table as a stream of several batches, to backfill a streaming job."""
-    spark = table.sparkSession
-    landing = temporary_path(spark)
-    rows_per_file = math.ceil(table.count() / (n_batches * spark.sparkContext.defaultParallelism))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
+def replay(spark: SparkSession, path: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A whole Parquet table as a stream of at least ``n_batches``, to backfill a streaming job.
+
+    Batches are made of whole files, so a table with too few files is first copied into more.
+    """
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < n_batches:
+        path, n_files = temporary_path(spark), n_batches * spark.sparkContext.defaultParallelism
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    n_files = len(table.inputFiles())
     # Rounding up must not leave the last batch without a file.
     per_batch = min(math.ceil(n_files / n_batches), (n_files - 1) // max(1, n_batches - 1))
-    return watch_folder(spark, landing, table.schema, max(1, per_batch))
+    return watch_folder(spark, path, table.schema, max(1, per_batch))
 
 
 def catch_up(job: DataStreamWriter) -> None:

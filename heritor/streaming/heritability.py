@@ -1,44 +1,40 @@
 """Keep heritability estimates current while munged lines arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.fit_rows import STUDY
 from heritor.operators.merging import merge_with_panel
 from heritor.operators.munging import SNP_KEY, drop_incomplete
 from heritor.operators.panel import Panel
 from heritor.operators.regression.jackknife import summarise
 from heritor.operators.regression.total import fit_two_step
-from heritor.sources.keyed_table import KeyedTable
-from heritor.streaming.tables import STUDY_KEY, current_table, for_each_batch
+from heritor.sources.keyed_table import KeyedTable, keep_first
+from heritor.streaming.batches import for_each_batch, rows_of, studies_in
 
-MAX_NAMES_IN_FILTER = 1000
+
+def estimates_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Each study's two-step estimate from all its lines so far."""
+    return KeyedTable(spark, f"{output}/current", keep_first(STUDY))
 
 
 def refresh_h2(lines: DataFrame, panel: Panel, output: str) -> DataStreamWriter:
-    """After each batch, fit the studies that it touched again and store them by ``STUDY_KEY``.
+    """After each batch, fit the studies that it touched again and update the ``estimates_table``.
 
     One new line changes a study's weights and blocks, so no running sums could stand in for its
     lines. They are kept in ``<output>/lines``.
     """
     spark = lines.sparkSession
-    seen = KeyedTable(spark, f"{output}/lines", SNP_KEY, [F.asc("line_id")])
-    estimates = current_table(spark, output, STUDY_KEY)
+    seen = KeyedTable(spark, f"{output}/lines", keep_first(SNP_KEY, [F.asc("line_id")]))
+    estimates = estimates_table(spark, output)
 
-    def refresh(batch: DataFrame) -> None:
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
         usable = drop_incomplete(batch).select("line_id", *SNP_KEY, "z", "n")
         seen.upsert(usable.sortWithinPartitions("study_id"))
-        touched = measure(usable.select("study_id").distinct())
+        touched = studies_in(usable)
         # The merge picks each SNP's first line itself, so it can take the candidates as they are.
-        rows = merge_with_panel(_rows_of(touched, seen.candidates()), panel, studies=touched.table)
+        rows = merge_with_panel(rows_of(touched, seen.candidates()), panel, studies=touched.table)
         estimates.upsert(summarise(fit_two_step(rows)).drop("held"))
 
     return for_each_batch(lines, output, refresh)
-
-
-def _rows_of(studies: Measured, stored: DataFrame) -> DataFrame:
-    """A few studies are named in a filter, which lets the scan skip the pages of all others."""
-    if studies.n_rows > MAX_NAMES_IN_FILTER:
-        return attach(stored, studies, STUDY_KEY, "left_semi")
-    return stored.where(F.col("study_id").isin([row.study_id for row in studies.table.collect()]))

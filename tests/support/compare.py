@@ -34,7 +34,9 @@ def assert_same_rows(
     pd.testing.assert_frame_equal(left.drop(columns=floats), right.drop(columns=floats), rtol=0)
     for name in floats:
         typical = right[name].abs().fillna(0).median()
-        np.testing.assert_allclose(left[name], right[name], rtol, rtol * typical / 1e4, err_msg=name)
+        np.testing.assert_allclose(
+            left[name], right[name], rtol, rtol * typical / 1e4, err_msg=name
+        )
 
 
 def rows_of(table: DataFrame) -> list[tuple]:

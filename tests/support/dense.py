@@ -23,7 +23,9 @@ class DenseFit:
     block_sizes: np.ndarray
 
     def totals(self) -> dict[str, float]:
-        return {**with_error("h2", self.parts.sum(axis=1)), **with_error("intercept", self.intercept)}
+        return {
+            **with_error("h2", self.parts.sum(axis=1)), **with_error("intercept", self.intercept)
+        }
 
 
 def with_error(name: str, values: np.ndarray) -> dict[str, float]:
@@ -66,7 +68,8 @@ def sizes(catalogue: Catalogue, annots: tuple[str, ...] | None = None) -> pd.Ser
     """M of those of the annotations, by default all, whose LD score varies."""
     scores = catalogue.frame("SELECT * EXCLUDE (snp, chr, bp) FROM ld_scores")
     varying = [name for name in annots or scores.columns if scores[name].nunique() > 1]
-    return catalogue.frame("FROM snp_counts").groupby("annot").m.sum().reindex(varying, fill_value=0)
+    counts = catalogue.frame("FROM snp_counts").groupby("annot").m.sum()
+    return counts.reindex(varying, fill_value=0)
 
 
 def blocks_of(n_rows: int, n_blocks: int) -> np.ndarray:

@@ -14,6 +14,7 @@ CHROMOSOMES = (1, 2, 3, 4, 5, 10, 11, 22)
 ALLELE_PAIRS = [("A", "G"), ("C", "T"), ("G", "T"), ("C", "A"), ("A", "T"), ("AT", "A")]
 RAW_STUDIES = {"large": 1500, "007": 400, "a b%41+c": 300, "_hidden": 30, "ünï*[x]:/y": 20, "": 5}
 N_SNPS = 700
+FIRST_RELEASE = datetime(2024, 3, 30, 23, 30)
 
 
 def write_odd_tables(folder: Path) -> None:
@@ -42,7 +43,9 @@ def write_odd_tables(folder: Path) -> None:
     }
     for name, rows in tables.items():
         table = pa.Table.from_pylist([rows[i] for i in random.permutation(len(rows))])
-        narrow = [(f.name, pa.int32() if f.name in ("chr", "n_blocks") else f.type) for f in table.schema]
+        narrow = [
+            (f.name, pa.int32() if f.name in ("chr", "n_blocks") else f.type) for f in table.schema
+        ]
         pq.write_table(table.cast(pa.schema(narrow)), folder / f"{name}.parquet")
 
 
@@ -114,7 +117,7 @@ def _gwas(random, snps, alleles) -> list[dict]:
                 "n_cases": None if study == "007" else 400,
                 "eaf": 0.25,
                 "info": None if study in ("007", "") else 0.9,
-                "released_at": datetime(2024, 3, 30, 23, 30) + timedelta(hours=int(random.integers(4))),
+                "released_at": FIRST_RELEASE + timedelta(hours=int(random.integers(4))),
             }
             other_strand = str.maketrans("ACGT", "TGCA")
             damage = [
@@ -155,7 +158,9 @@ def _sumstats(random, ld_scores, alleles) -> list[dict]:
             a1, a2 = alleles[snp["snp"]]
             size = n * random.choice([0.8, 1.0])
             z = random.normal(0, math.sqrt(1.05 + size * h2 * max(snp["base"], 0) / 1e6))
-            row = {"study_id": name, "snp": snp["snp"], "z": round(z, 2), "n": size, "a1": a1, "a2": a2}
+            row = {
+                "study_id": name, "snp": snp["snp"], "z": round(z, 2), "n": size, "a1": a1, "a2": a2
+            }
             damage = [
                 *({"z": z} for z in (None, math.nan, math.inf, 6.0, -9.5)),
                 *({"n": n} for n in (None, math.nan, -math.inf, 0.0)),
@@ -185,26 +190,37 @@ def _sumstats(random, ld_scores, alleles) -> list[dict]:
 def _uploads() -> list[dict]:
     files = {
         "reordered.sumstats": ["", None, "N\tNOTE\tZ\tSNP\tZ", '1e3\t"é\t-.5\t rs1\tword', "5."],
-        "gaps.sumstats.gz": ["SNP\tZ\tN\tA1\tA2", "rs1\tNA\t.\tnan\t", "", "\t", "rs2\t+1\t2\ta\tc\tx"],
+        "gaps.sumstats.gz": [
+            "SNP\tZ\tN\tA1\tA2", "rs1\tNA\t.\tnan\t", "", "\t", "rs2\t+1\t2\ta\tc\tx"
+        ],
         "comma.sumstats": ["SNP\tZ\tN", "rs1\t1\t2", "rs2\t0,5\t2", "rs3\t1\t2 ", "SNP\tZ\tN"],
-        "spelled.sumstats": ["SNP\tZ\tN", "rs1\tInfinity\t1", "rs2\t1d\t1", "rs3\t1\t2\n", "x\t١\t1"],
+        "spelled.sumstats": [
+            "SNP\tZ\tN", "rs1\tInfinity\t1", "rs2\t1d\t1", "rs3\t1\t2\n", "x\t١\t1"
+        ],
         "lower.sumstats.bz2": ["snp\tZ\tn", "rs1\thigh\t2"],
+        "fit.sumstats": ["SNP\tZ\tN", *(f"rs{i % 90}\t{i % 7 / 3}\t5e4" for i in range(100))],
         "header.sumstats": ["A2\tA1\tSNP\tZ\tN"],
         "blank.sumstats": [None, ""],
     }
-    lines = [(name, 10 * i + 3, text) for name, texts in files.items() for i, text in enumerate(texts)]
+    lines = [
+        (name, 10 * i + 3, text) for name, texts in files.items() for i, text in enumerate(texts)
+    ]
     return _records("file_name line_no line_text", lines)
 
 
 def _prevalence() -> list[dict]:
-    shares = [("strong", 0.5, 0.01), ("007", 0.3, 0.7), ("unsigned", 0.0, 0.1), ("only 1", 0.5, 0.5)]
+    shares = [
+        ("strong", 0.5, 0.01), ("007", 0.3, 0.7), ("unsigned", 0.0, 0.1), ("only 1", 0.5, 0.5)
+    ]
     shares += [("_no/signal", math.nan, 4.0), ("one chromosome", 0.2, 4.5), ("only 6", None, None)]
     return _records("study_id samp_prev pop_prev", shares)
 
 
 def _requests() -> list[dict]:
     outputs = ["print_cov", "print_delete_vals", "overlap_annot", "print_coefficients"]
-    unset = dict.fromkeys(["intercept_h2", "no_intercept", "n_blocks", "chisq_max", "two_step"] + outputs)
+    unset = dict.fromkeys(
+        ["intercept_h2", "no_intercept", "n_blocks", "chisq_max", "two_step"] + outputs
+    )
     options = [
         {},
         {"annots": ANNOTS, **dict.fromkeys(outputs, True)},

@@ -74,7 +74,11 @@ def test_approx_study_similarity(spark, catalogue, monkeypatch, studies_per_shar
 def test_similarity_of_studies_far_larger_than_their_sketches(spark):
     spans = {"a": (0, 100_000), "b": (50_000, 150_000), "c": (0, 20_000), "d": (200_000, 200_010)}
     gwas = spark.createDataFrame([(name, *span) for name, span in spans.items()]).selectExpr(
-        "_1 AS study_id", "'1' AS chrom", "explode(sequence(_2, _3 - 1)) AS pos", "'A' ref", "'C' alt"
+        "_1 AS study_id",
+        "'1' AS chrom",
+        "explode(sequence(_2, _3 - 1)) AS pos",
+        "'A' AS ref",
+        "'C' AS alt",
     )
     first, second = (
         {(a, b): jaccard for a, b, jaccard in study_pairs.approx_study_similarity(rows).collect()}

@@ -1,17 +1,21 @@
 """The command line, from delivered files to results."""
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from heritor.__main__ import main
 from heritor.jobs.conversion import completed_studies, resume_conversion
 from heritor.operators.groups import measure_staged
-from heritor.plans import ingestion
+from heritor.plans import ingestion, streams_sql
 from heritor.plans.common import listed_lookup
 from heritor.plans.common_sql import USABLE_SNPS
-from heritor.plans.conversion_sql import ALL_EXPORTS, LISTED_EXPORTS
-from heritor.sources.sumstats import read_exports, read_sumstats
+from heritor.plans.conversion_sql import ALL_EXPORTS, LISTED_EXPORTS, ROW_LOSSES
+from heritor.sources.sumstats import read_exports, read_sumstats, scan_own_exports
 from heritor.sources.tables import read_table
+from heritor.streaming.conversion import read_appended_exports
+from heritor.streaming.heritability import estimates_table
+from heritor.streaming.munging import first_snps_table
 from tests.support import dense
 from tests.support.compare import assert_same_rows, file_versions, outputs_in, read_tsv, rows_of
 
@@ -29,7 +33,8 @@ def files(spark, odd, tmp_path_factory) -> dict[str, str]:
         rows.to_parquet(root / f"{study}.parquet" / "data-0.parquet", coerce_timestamps="us")
     entries = ["", *(f"{study}.parquet/" for study in (*RAW_STUDIES, "absent", "007"))]
     (root / "manifest.csv").write_text("".join(f"{root}/{entry}\n" for entry in entries))
-    odd.frame('SELECT a1, snp AS "SNP" FROM snp_list').to_csv(root / "list.tsv", sep="\t", index=False)
+    allow_list = odd.frame('SELECT a1, snp AS "SNP" FROM snp_list')
+    allow_list.to_csv(root / "list.tsv", sep="\t", index=False)
     for study in MUNGED_STUDIES:
         rows = odd.frame(f"SELECT n, z, snp FROM ({USABLE_SNPS}) WHERE study_id = '{study}'")
         rows.rename(columns=str.upper).to_csv(root / f"{study}.sumstats.gz", sep="\t", index=False)
@@ -60,7 +65,11 @@ def run(files, tmp_path):
 
 def assert_exported(spark, folder, odd, sql, studies):
     expected = odd.arrow(f"FROM ({sql}) WHERE study_id IN {list(studies)}")
-    assert_same_rows(read_exports(spark, str(folder), strict=True).drop("line_id"), expected, rtol=0)
+    parsed = read_exports(spark, str(folder), strict=True)
+    assert_same_rows(parsed.drop("line_id"), expected, rtol=0)
+    assert_same_rows(
+        scan_own_exports(spark, str(folder)).select(expected.column_names), expected, 0
+    )
 
 
 def table_at(path) -> pd.DataFrame:
@@ -70,7 +79,9 @@ def table_at(path) -> pd.DataFrame:
 
 def assert_totals(path, fit: dense.DenseFit, names=("h2", "h2_se", "intercept")):
     written = table_at(path).iloc[0]
-    assert [float(written[name]) for name in names] == pytest.approx([fit.totals()[n] for n in names])
+    assert [float(written[name]) for name in names] == pytest.approx(
+        [fit.totals()[n] for n in names]
+    )
 
 
 def test_convert_study_from_a_stored_lookup(spark, odd, run, tmp_path):
@@ -96,14 +107,18 @@ def test_resuming_after_a_stop(spark, odd, run, tmp_path):
 
     with pytest.raises(KeyboardInterrupt):
         lookup = measure_staged(listed_lookup(spark, odd.path))
-        resume_conversion(load_until_stopped, RAW_STUDIES, lookup, str(tmp_path), studies_per_wave=1)
+        resume_conversion(
+            load_until_stopped, RAW_STUDIES, lookup, str(tmp_path), studies_per_wave=1
+        )
     (tmp_path / "large.sumstats").mkdir()
     # Made up for the test: an export that breaks off within a line.
     (tmp_path / "large.sumstats" / "part-0.tsv").write_text("SNP\tP\tA1\tA2\tN\nrs50\t0.")
     assert completed_studies(spark, str(tmp_path)) == {"007"}
 
     def exports():
-        return {path: time for path, time in file_versions(tmp_path).items() if ".sumstats" in str(path)}
+        return {
+            path: time for path, time in file_versions(tmp_path).items() if ".sumstats" in str(path)
+        }
 
     finished = file_versions(tmp_path / "007.sumstats")
     run("convert-studies", "manifest index snp-list", "--resume")
@@ -152,7 +167,9 @@ def test_partitioned_estimate_with_every_output(odd, run, tmp_path):
 
 
 def test_no_intercept_overrides_a_given_one(odd, run, tmp_path):
-    options = ["--annots=base", "--no-intercept", "--intercept-h2=1.2", "--chisq-max=36", "--n-blocks=9"]
+    options = [
+        "--annots=base", "--no-intercept", "--intercept-h2=1.2", "--chisq-max=36", "--n-blocks=9"
+    ]
     run("estimate-h2", "sumstats ld-scores weights snp-counts", *options)
     problem = dense.base_problem(odd, dense.studies(odd)["strong"].query("chisq < 36"))
     assert_totals(tmp_path / "strong.summary", problem.one_step(held=1.0, n_blocks=9))
@@ -178,3 +195,30 @@ def test_requests_without_annotation_files(odd, run, tmp_path, caplog):
     run("estimate-requests", "requests sumstats ld-scores weights snp-counts")
     assert_totals(tmp_path / "0.summary", dense.two_step_fits(odd)["strong"])
     assert "No memberships to compute enrichment from: 1, 2" in caplog.text
+
+
+def test_following_raw_rows_takes_in_only_what_is_new(spark, odd, run, tmp_path):
+    rows, landing = pq.read_table(f"{odd.path}/gwas.parquet"), tmp_path / "landing"
+    landing.mkdir()
+    for name, part in (("first", rows[:1000]), ("second", rows[1000:])):
+        pq.write_table(part, landing / f"{name}.parquet")
+        run("follow-raw", "index snp-list", f"--landing={landing}")
+    exports = read_appended_exports(spark, f"{tmp_path}/converted")
+    assert_same_rows(exports, odd.arrow(streams_sql.EXPORTS_OF_ALL_STUDIES))
+
+
+def test_following_munged_lines(spark, odd, run, tmp_path):
+    landing = tmp_path / "landing"
+    read_table(spark, odd.path, "sumstats").write.parquet(str(landing))
+    run("follow-munged", "snp-list ld-scores weights snp-counts", f"--landing={landing}")
+    snps = first_snps_table(spark, f"{tmp_path}/snps").read()
+    assert_same_rows(snps, odd.arrow(streams_sql.FIRST_LISTED_LINES))
+    strong = estimates_table(spark, f"{tmp_path}/heritability").read().where("study_id = 'strong'")
+    assert strong.first().h2 == pytest.approx(dense.two_step_fits(odd)["strong"].totals()["h2"])
+
+
+def test_named_queries_store_their_result_beside_their_own_files(spark, odd, run, tmp_path):
+    for name, sql in {"conversion_accounting": ROW_LOSSES, "convert_study": ALL_EXPORTS}.items():
+        run("query", "", f"--name={name}", f"--catalogue={odd.path}")
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), odd.arrow(sql))
+    assert "large" in outputs_in(tmp_path, ".sumstats")

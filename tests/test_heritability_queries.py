@@ -10,27 +10,40 @@ import pytest
 
 from heritor.plans import heritability
 from heritor.plans.common_sql import USABLE_SNPS
+from heritor.plans.ingestion_sql import PARSED_LINES
 from heritor.sources.sumstats import read_sumstats
 from tests.support import dense
 from tests.support.compare import assert_same_rows, outputs_in
 
 
+def summary_of(rows: pd.DataFrame, fit: dense.DenseFit) -> dict[str, float]:
+    totals, mean = fit.totals(), rows.chisq.mean()
+    excess = mean - 1 if mean > 1 else math.nan
+    return {
+        "n_snp": len(rows),
+        **totals,
+        "mean_chisq": mean,
+        "lambda_gc": rows.chisq.median() / 0.4549,
+        "ratio": (totals["intercept"] - 1) / excess,
+        "ratio_se": totals["intercept_se"] / excess,
+    }
+
+
+def test_uploaded_files_h2(spark, catalogue):
+    lines = catalogue.frame(PARSED_LINES).dropna(subset=["snp", "z", "n"]).sort_values("line_no")
+    snps = lines.drop_duplicates(["file_name", "snp"]).rename(columns={"file_name": "study_id"})
+    expected = [
+        {"file_name": name, **summary_of(rows, dense.base_problem(catalogue, rows).two_step())}
+        for name, rows in dense.merge(catalogue, snps).items()
+    ]
+    assert_same_rows(heritability.uploaded_files_h2(spark, catalogue.path), pd.DataFrame(expected))
+
+
 def test_estimate_h2(spark, catalogue, tmp_path, caplog):
-    expected = []
-    for study, rows in dense.studies(catalogue).items():
-        totals, mean = dense.two_step_fits(catalogue)[study].totals(), rows.chisq.mean()
-        excess = mean - 1 if mean > 1 else math.nan
-        expected.append(
-            {
-                "study_id": study,
-                "n_snp": len(rows),
-                **totals,
-                "mean_chisq": mean,
-                "lambda_gc": rows.chisq.median() / 0.4549,
-                "ratio": (totals["intercept"] - 1) / excess,
-                "ratio_se": totals["intercept_se"] / excess,
-            }
-        )
+    expected = [
+        {"study_id": study, **summary_of(rows, dense.two_step_fits(catalogue)[study])}
+        for study, rows in dense.studies(catalogue).items()
+    ]
     summary = heritability.estimate_h2(spark, catalogue.path, str(tmp_path))
     assert_same_rows(summary, pd.DataFrame(expected))
     assert len(outputs_in(tmp_path, ".summary")) == len(expected)
@@ -65,14 +78,18 @@ def test_fit_until_converged(spark, catalogue):
             if np.isnan(line).any():
                 return {"status": "singular"}
             if np.abs(line - previous).max() < 1e-6:
-                return {"status": "converged", "rounds": solves, "h2": line[1], "intercept": line[0]}
+                return {
+                    "status": "converged", "rounds": solves, "h2": line[1], "intercept": line[0]
+                }
         return {"status": "unsettled"}
 
     expected = [
         {"study_id": study, **settle(dense.base_problem(catalogue, rows))}
         for study, rows in dense.studies(catalogue).items()
     ]
-    assert_same_rows(heritability.fit_until_converged(spark, catalogue.path), pd.DataFrame(expected))
+    assert_same_rows(
+        heritability.fit_until_converged(spark, catalogue.path), pd.DataFrame(expected)
+    )
 
 
 def test_liability_scale_h2(spark, catalogue):
@@ -119,6 +136,21 @@ def test_h2_leave_chromosome_out(spark, catalogue):
     assert_same_rows(actual, pd.DataFrame(expected, columns=columns))
 
 
+def test_h2_by_chromosome(spark, catalogue):
+    sizes, expected = catalogue.frame("FROM snp_counts WHERE annot = 'base'").set_index("chr").m, []
+    for study, rows in dense.studies(catalogue).items():
+        intercept = dense.two_step_fits(catalogue)[study].intercept[0]
+        for chromosome, own in [] if math.isnan(intercept) else rows.groupby("chr"):
+            m = sizes[chromosome]
+            fit = dense.Problem(own, pd.Series({"base": m})).one_step(intercept, n_blocks=20)
+            expected.append(
+                {"study_id": study, "chr": chromosome, "m": m}
+                | {"n_snp": len(own), "intercept": intercept}
+                | dense.with_error("h2", fit.parts[:, 0] if len(own) > 1 else np.array([math.nan]))
+            )
+    assert_same_rows(heritability.h2_by_chromosome(spark, catalogue.path), pd.DataFrame(expected))
+
+
 def test_h2_option_sweep(spark, catalogue):
     expected = [
         {"study_id": study, "cutoff": cutoff, "n_blocks": n_blocks}
@@ -140,7 +172,9 @@ def test_h2_without_top_loci(spark, catalogue):
             {"study_id": study, "n_hits": len(hits), "n_removed": near.sum(), "n_snp": sum(~near)}
             | dense.base_problem(catalogue, rows[~near]).one_step().totals()
         )
-    assert_same_rows(heritability.h2_without_top_loci(spark, catalogue.path), pd.DataFrame(expected))
+    assert_same_rows(
+        heritability.h2_without_top_loci(spark, catalogue.path), pd.DataFrame(expected)
+    )
 
 
 def test_intercept_corrected_z(spark, catalogue, tmp_path):
@@ -148,7 +182,9 @@ def test_intercept_corrected_z(spark, catalogue, tmp_path):
     intercepts = {study: fit.intercept[0] for study, fit in dense.two_step_fits(catalogue).items()}
     divisor = snps.study_id.map(intercepts).fillna(1).clip(lower=1)
     expected = snps.assign(divisor=divisor, z_corrected=snps.z / np.sqrt(divisor))
-    assert_same_rows(heritability.intercept_corrected_z(spark, catalogue.path, str(tmp_path)), expected)
+    assert_same_rows(
+        heritability.intercept_corrected_z(spark, catalogue.path, str(tmp_path)), expected
+    )
     written = read_sumstats(spark, str(tmp_path), strict=True).select(*snps.columns)
     # In a munged file, a lone dot spells a missing value.
     ids = snps.snp.mask(snps.snp == ".")

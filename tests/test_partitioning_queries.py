@@ -110,7 +110,9 @@ def test_coefficient_covariance(spark, catalogue, tmp_path):
 
 
 def test_overlap_enrichment(spark, catalogue, tmp_path):
-    actual = partitioning.overlap_enrichment(spark, catalogue.path, str(tmp_path), coefficients=False)
+    actual = partitioning.overlap_enrichment(
+        spark, catalogue.path, str(tmp_path), coefficients=False
+    )
     assert_same_rows(actual, enrichments(catalogue))
     whole = actual.where("annot = 'base' AND tau_se IS NOT NULL")
     exact = whole.select("prop_h2", "enrichment", "prop_h2_se", "enrichment_se", "enrichment_z")
@@ -145,7 +147,9 @@ def test_per_snp_h2(spark, catalogue, tmp_path):
         positive = snps.snp_h2.clip(lower=0)
         snps.insert(0, "study_id", study)
         expected.append(snps.assign(prior=positive / positive.sum()))
-    assert_same_rows(partitioning.per_snp_h2(spark, catalogue.path, str(tmp_path)), pd.concat(expected))
+    assert_same_rows(
+        partitioning.per_snp_h2(spark, catalogue.path, str(tmp_path)), pd.concat(expected)
+    )
     assert len(outputs_in(tmp_path, ".snp_h2")) == len(expected)
     stored = spark.read.parquet(str(tmp_path / "coefficients.parquet"))
     assert_same_rows(stored, estimates(catalogue, CORE))
@@ -236,4 +240,6 @@ def test_annotation_overlap(spark, catalogue):
         (i, j, (members[i] & members[j]).sum(), len(members)) for i, j in product(members, repeat=2)
     ]
     actual = regression_inputs.annotation_overlap(spark, catalogue.path)
-    assert_same_rows(actual, pd.DataFrame(expected, columns=["annot_i", "annot_j", "n_shared", "m_tot"]))
+    assert_same_rows(
+        actual, pd.DataFrame(expected, columns=["annot_i", "annot_j", "n_shared", "m_tot"])
+    )

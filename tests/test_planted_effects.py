@@ -96,7 +96,9 @@ def test_genetic_correlation(spark, snps, tables):
         dense.Problem(snps.assign(n=N, chisq=z[s] ** 2, w_ld=1 + snps.base / 20), pd.Series(M)[:1])
         for s in "ab"
     )
-    weights = np.sqrt(np.prod([p.last_weights(p.everything, None, 1) for p in (first, second)], axis=0))
+    weights = np.sqrt(
+        np.prod([p.last_weights(p.everything, None, 1) for p in (first, second)], axis=0)
+    )
 
     def correlation(kept: np.ndarray) -> float:
         h2_a, h2_b, gencov = (
@@ -115,7 +117,8 @@ def test_predictions_learn_from_the_other_fold_only(spark, snps, tables):
     z = np.random.default_rng(8).normal(0, np.sqrt(truth))
     sumstats = studies(spark, snps, original=z, altered=np.where(snps.chr % 2, z[::-1], z))
     panel = tables.build(list(M))
-    predictions = predict_chisq(merge_with_panel(sumstats, panel, ["chr"]), panel, "base").toPandas()
+    rows = merge_with_panel(sumstats, panel, ["chr"])
+    predictions = predict_chisq(rows, panel, "base").toPandas()
     predicted = predictions.pivot(index="snp", columns="study_id", values="predicted").loc[snps.snp]
 
     odd = predicted[snps.chr.to_numpy() % 2 == 1]
@@ -127,5 +130,7 @@ def test_liability_factors(spark):
     summary = spark.createDataFrame([("a", 1.0, 0.1), ("b", 1.0, 0.1)], ["study_id", "h2", "h2_se"])
     shares = [("a", 0.5, 0.5), ("b", 0.5, 0.01)]
     prevalence = spark.createDataFrame(shares, ["study_id", "samp_prev", "pop_prev"])
-    factors = dict(to_liability_scale(summary, prevalence).select("study_id", "h2_scaled").collect())
+    factors = dict(
+        to_liability_scale(summary, prevalence).select("study_id", "h2_scaled").collect()
+    )
     assert factors == pytest.approx({"a": np.pi / 2, "b": 0.551907})

@@ -56,10 +56,12 @@ def test_estimator_choice(spark, catalogue):
     assert_same_rows(heritability.estimator_choice(spark, catalogue.path), expected)
 
 
-def test_every_request_gets_its_estimates_and_just_the_files_it_asked_for(spark, catalogue, tmp_path):
+def test_every_request_gets_its_estimates_and_just_its_own_files(spark, catalogue, tmp_path):
     runs = outcomes(catalogue)
     actual = heritability.estimate_h2_runs(spark, catalogue.path, str(tmp_path))
-    assert_same_rows(actual, runs[["run_id", "study_id", "status", "estimator", "n_snp", *ESTIMATES]])
+    assert_same_rows(
+        actual, runs[["run_id", "study_id", "status", "estimator", "n_snp", *ESTIMATES]]
+    )
 
     def asking_for(option: str) -> set[str]:
         return {str(run) for run in runs.run_id[runs[option].eq(True) & (runs.n_snp >= 2)]}

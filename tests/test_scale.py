@@ -10,18 +10,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from heritor import scratch
+from heritor.functions.variants import with_variant_key
 from heritor.operators import ordering
 from heritor.operators.catalogue import connected_components
-from heritor.operators.conversion import convert, rsid_lookup
-from heritor.operators.groups import BROADCAST_LIMIT_SETTING, attach, collect_few, measure
+from heritor.operators.conversion import attach_rsid, convert, rsid_lookup
+from heritor.operators.groups import (
+    BROADCAST_LIMIT_SETTING,
+    attach,
+    collect_few,
+    measure,
+    measure_staged,
+)
+from heritor.operators.merging import merge_with_panel
 from heritor.operators.munging import munge
 from heritor.operators.regression.jackknife import assign_blocks
+from heritor.operators.regression.tiles import map_tiles
 from heritor.plans import heritability, partitioning, quality, regression_inputs
+from heritor.plans.common import varying_panel
 from heritor.sources import sinks
-from heritor.sources.tables import read_tables
+from heritor.sources.tables import read_table, read_tables
 from tests.support.compare import assert_same_rows, rows_of
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def final_plan(table, capsys) -> str:
@@ -62,24 +78,64 @@ def test_values_too_large_to_broadcast_are_salted(spark, configure, capsys, how)
     assert max(loads) < sum(loads) / 5
 
 
-def test_a_hot_variant_is_split_among_tasks(spark, odd, configure, capsys):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
+def test_exact_copies_of_a_row_are_salted_too(spark, configure):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(8000, numPartitions=200).selectExpr("string(id > 7990) AS key")
+    joined = attach(copies, copies.distinct(), ["key"])
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000 and max(loads) < sum(loads) / 5
+
+
+def test_only_the_columns_that_are_broadcast_count_towards_the_limit(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "50000"})
+    table = spark.range(100).selectExpr(
+        "id", "repeat('x', 1000) AS text", "array_repeat(1D, 100) AS scores"
     )
+    for measured in (measure(table), measure_staged(table)):
+        assert measured.n_rows == 100 and measured.select("id").can_broadcast()
+        assert not measured.select("text").can_broadcast()
+        assert not measured.select("scores").can_broadcast()
+
+
+def test_a_hot_variant_is_split_among_tasks(spark, odd, configure, capsys):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
-    plan = final_plan(convert(scratch.stage(gwas.repartition(8)), rsid_lookup(index)), capsys)
-    assert "skew=true" in plan and "Python" not in plan
+    labelled = attach_rsid(gwas, rsid_lookup(index))
+    hot_rows = labelled.groupBy(F.spark_partition_id()).agg(F.expr("count_if(pos = 1050) AS n"))
+    loads = [row.n for row in hot_rows.collect()]
+    assert max(loads) < sum(loads) / 5
+    assert "Python" not in final_plan(labelled, capsys)
+
+
+def test_spark_can_split_a_join_that_was_not_salted(spark, odd, configure, capsys):
+    configure({**NO_BROADCASTS, **SMALL_PARTITIONS})
+    gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
+    rows = with_variant_key(scratch.stage(gwas.repartition(8)))
+    labelled = attach(rows, rsid_lookup(index), ["snpid"], balanced=True)
+    assert "skew=true" in final_plan(labelled.distinct(), capsys)
+
+
+def test_conversion_shuffles_its_rows_once_when_the_lookup_is_small(spark, odd, capsys):
+    gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
+    plan = final_plan(convert(gwas, rsid_lookup(index)), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "PushedFilters: [IsNotNull(chrom), IsNotNull(pos)" in plan
+
+
+def test_a_task_never_gets_more_than_one_tile_of_a_study(spark, odd, monkeypatch):
+    monkeypatch.setattr(ordering, "TILE_SIZE", 16)
+    panel = varying_panel(spark, odd.path)
+    rows = merge_with_panel(read_table(spark, odd.path, "sumstats"), panel)
+    settings = rows.fits.table.select("fit")
+    sizes = map_tiles(rows, panel, settings, lambda own: {"size": [len(own.n)]}, "size int")
+    assert sizes.agg(F.max("size"), F.sum("size")).first() == (16, rows.table.count())
 
 
 def test_a_hot_study_is_written_by_several_tasks(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
-    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id < 5, 'small', 'hot') AS name", "id")
+    rows = spark.range(50_000, numPartitions=8).selectExpr(
+        "if(id < 5, 'small', 'hot') AS name", "id"
+    )
     sinks.write_rows(rows, str(tmp_path), "name", ".x", sinks.tsv())
     assert len(list(tmp_path.glob("hot.x/part-*"))) > 2
     assert len(list(tmp_path.glob("small.x/part-*"))) == 1
@@ -87,7 +143,8 @@ def test_a_hot_study_is_written_by_several_tasks(spark, configure, tmp_path):
 
 def test_ranking_windows_prune_before_their_shuffle(spark, odd, capsys):
     gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
-    for table in (munge(convert(gwas, rsid_lookup(index))), quality.top_chisq_snps(spark, odd.path)):
+    munged = munge(convert(gwas, rsid_lookup(index)))
+    for table in (munged, quality.top_chisq_snps(spark, odd.path)):
         assert re.search(r"WindowGroupLimit .*Partial", final_plan(table, capsys))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heritor.sources import panel_files, sinks
-from heritor.sources.keyed_table import KeyedTable
+from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.manifest import dataset_paths, manifest_entries, read_manifest, slice_manifest
 from heritor.sources.studies import read_gwas, read_snp_list, read_studies
 from heritor.sources.sumstats import read_exports, read_sumstats
@@ -114,12 +114,15 @@ def test_export_format(spark, tmp_path):
         ["SNP", "P", "A1", "A2", "N", "N_CASES", "B", "SE", "EAF"],
         [[" rs1", "5.0E-8", '"a', "G T", "100", "", "-0.1", "", "0.25"]],
     )
-    assert rows_of(read_exports(spark, str(tmp_path)).drop("line_id")) == [(*row[:4], "G T", *row[5:])]
+    read_back = read_exports(spark, str(tmp_path)).drop("line_id")
+    assert rows_of(read_back) == [(*row[:4], "G T", *row[5:])]
 
 
 def test_rewriting_a_study_keeps_its_old_output_and_leaves_others_alone(spark, tmp_path):
     def write(rows):
-        sinks.write_results(spark.createDataFrame(rows, "study_id string, h2 int"), str(tmp_path), ".x")
+        sinks.write_results(
+            spark.createDataFrame(rows, "study_id string, h2 int"), str(tmp_path), ".x"
+        )
 
     write([("a", 1), ("b", 2)])
     untouched = file_versions(tmp_path / "a.x")
@@ -147,7 +150,9 @@ def test_panel_files_are_checked(spark, tmp_path):
 
 
 def test_keyed_table_ignores_repeats_and_unfinished_updates(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], [F.desc("release")], compact_after=2)
+    table = KeyedTable(
+        spark, str(tmp_path), keep_first(["key"], [F.desc("release")]), compact_after=2
+    )
 
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, release int, value string")
@@ -167,3 +172,24 @@ def test_keyed_table_ignores_repeats_and_unfinished_updates(spark, tmp_path):
     assert list(tmp_path.glob("*-snapshot")) and rows_of(table.read()) == current
     table.upsert(batch(("c", 1, "first")))
     assert rows_of(table.read()) == [*current, ("c", 1, "first")]
+
+
+def test_keyed_table_that_adds_up_skips_a_repeated_batch(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path), add_up, compact_after=1)
+    for batch_id in (0, 0, 1, 1, 2):
+        table.upsert(spark.range(1, numPartitions=1).selectExpr("'a' AS key", "1L AS n"), batch_id)
+    assert rows_of(table.read()) == [("a", 3)]
+
+
+def test_appending_publishes_nothing_of_a_failed_attempt(spark, tmp_path):
+    rows = spark.range(4, numPartitions=2).selectExpr("string(id % 2) AS name", "id")
+    with pytest.raises(Exception, match="cut short"):
+        failing = rows.where("id < 3 OR raise_error('cut short') IS NULL")
+        sinks.append_rows(failing, str(tmp_path), "name")
+    for _ in range(2):
+        sinks.append_rows(rows, str(tmp_path), "name")
+    stored = spark.read.schema(rows.schema).parquet(str(tmp_path)).select("name", "id")
+    assert rows_of(stored) == rows_of(rows.union(rows))

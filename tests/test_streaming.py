@@ -6,12 +6,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from heritor.operators.fit_rows import STUDY
 from heritor.plans import streams, streams_sql
 from heritor.plans.common import base_panel, listed_lookup
 from heritor.sources.tables import read_table
-from heritor.streaming import conversion, tables
+from heritor.streaming import batches, conversion, monitors, munging
 from heritor.streaming.feeds import catch_up, replay, watch_folder
-from heritor.streaming.heritability import refresh_h2
+from heritor.streaming.heritability import estimates_table, refresh_h2
 from tests.support import dense
 from tests.support.compare import assert_same_rows
 
@@ -37,9 +38,11 @@ def interrupted(spark, odd, tmp_path):
     return feed
 
 
-def test_exports(spark, odd, interrupted):
+@pytest.mark.parametrize("names_in_filter", [1000, 2])
+def test_exports(spark, odd, interrupted, monkeypatch, names_in_filter):
+    monkeypatch.setattr(batches, "MAX_NAMES_IN_FILTER", names_in_filter)
     lookup = listed_lookup(spark, odd.path)
-    output = interrupted("gwas", lambda rows, to: conversion.append_exports(rows, lookup, to, 3))
+    output = interrupted("gwas", lambda rows, to: conversion.append_exports(rows, lookup, to))
     exports = conversion.read_appended_exports(spark, output)
     assert_same_rows(exports, odd.arrow(streams_sql.EXPORTS_OF_ALL_STUDIES))
     assert Path(output, "exports", "study_id=007").is_dir()
@@ -54,41 +57,45 @@ def test_revisions(spark, odd, interrupted):
 
 def test_first_snps(spark, odd, interrupted):
     snp_list = read_table(spark, odd.path, "snp_list")
-    output = interrupted("sumstats", lambda lines, to: tables.first_snps(lines, snp_list, to))
-    stored = tables.current_table(spark, output, tables.SNP_KEY).read()
+    output = interrupted("sumstats", lambda lines, to: munging.keep_first_snps(lines, snp_list, to))
+    stored = munging.first_snps_table(spark, output).read()
     assert_same_rows(stored, odd.arrow(streams_sql.FIRST_LISTED_LINES))
 
 
 def test_chisq_monitor(spark, odd, interrupted):
-    output = interrupted("sumstats", tables.chisq_monitor)
-    stored = tables.current_table(spark, output, tables.STUDY_KEY).read()
+    output = interrupted("sumstats", monitors.chisq_monitor)
+    stored = monitors.figures_table(spark, output, STUDY).read()
     assert_same_rows(stored, odd.arrow(streams_sql.SIGNAL_OF_ALL_LINES))
 
 
 def test_release_monitor(spark, odd, interrupted, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    output = interrupted("gwas", tables.release_monitor)
-    stored = tables.current_table(spark, output, tables.RELEASE_KEY).read()
+    output = interrupted("gwas", monitors.release_monitor)
+    stored = monitors.figures_table(spark, output, monitors.RELEASE).read()
     assert_same_rows(stored, odd.arrow(streams_sql.RELEASES_PER_DAY))
 
 
 def test_heritability(spark, odd, interrupted):
     panel = base_panel(spark, odd.path)
     output = interrupted("sumstats", lambda lines, to: refresh_h2(lines, panel, to))
-    assert_same_rows(tables.current_table(spark, output, tables.STUDY_KEY).read(), estimates(odd))
+    assert_same_rows(estimates_table(spark, output).read(), estimates(odd))
 
 
 def test_backfilled_heritability_equals_the_batch_estimate(spark, sample):
     assert_same_rows(streams.stream_h2_refresh(spark, sample.path), estimates(sample))
 
 
-@pytest.mark.parametrize("n_rows", [4, 25, 1000])
-def test_replay_delivers_every_row_in_at_least_three_batches(spark, tmp_path, n_rows):
-    batches = []
-    stream = replay(spark.range(n_rows))
-    catch_up(tables.for_each_batch(stream, str(tmp_path), lambda rows: batches.append(rows.collect())))
-    assert len(batches) >= 3
-    assert sorted(row.id for batch in batches for row in batch) == list(range(n_rows))
+@pytest.mark.parametrize(("n_rows", "n_files"), [(4, 1), (25, 2), (1000, 1), (1000, 4)])
+def test_replay_delivers_every_row_in_at_least_three_batches(spark, tmp_path, n_rows, n_files):
+    table, seen = str(tmp_path / "table.parquet"), []
+    spark.range(n_rows, numPartitions=n_files).write.parquet(table)
+    catch_up(
+        batches.for_each_batch(
+            replay(spark, table), str(tmp_path), lambda rows, _: seen.append(rows.collect())
+        )
+    )
+    assert len(seen) >= 3
+    assert sorted(row.id for batch in seen for row in batch) == list(range(n_rows))
 
 
 def estimates(catalogue) -> pd.DataFrame:
