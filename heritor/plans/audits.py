@@ -2,29 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heritor.operators import catalogue
+from heritor.operators import audits
 from heritor.operators.conversion import rsid_lookup
 from heritor.sources.tables import read_table
 
 
 def variant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variants tested in any study, under a key that ignores allele order and case."""
-    return catalogue.variant_catalogue(read_table(spark, data_dir, "gwas"))
+    return audits.variant_catalogue(read_table(spark, data_dir, "gwas"))
 
 
 def approx_distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many variants each study, each chromosome and the whole catalogue test."""
-    return catalogue.approx_distinct_variants(read_table(spark, data_dir, "gwas"))
+    return audits.approx_distinct_variants(read_table(spark, data_dir, "gwas"))
 
 
 def index_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ambiguities in the variant index that multiply rows or repeat rsIDs."""
-    return catalogue.index_conflicts(rsid_lookup(read_table(spark, data_dir, "variant_index")))
+    return audits.index_conflicts(rsid_lookup(read_table(spark, data_dir, "variant_index")))
 
 
 def rsid_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group rsIDs linked through shared variants: duplicates that removal by rsID misses."""
-    return catalogue.rsid_alias_groups(rsid_lookup(read_table(spark, data_dir, "variant_index")))
+    return audits.rsid_alias_groups(rsid_lookup(read_table(spark, data_dir, "variant_index")))
 
 
 def panel_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def panel_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_weights": ("weight_ld", "snp"),
         "in_annotations": ("snp_annotations", "snp"),
     }
-    return catalogue.id_membership(
+    return audits.id_membership(
         {
             flag: read_table(spark, data_dir, table).select(column)
             for flag, (table, column) in id_columns.items()

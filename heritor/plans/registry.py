@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from heritor.plans import (
-    catalogue,
+    audits,
     conversion,
     heritability,
     ingestion,
@@ -19,7 +19,7 @@ from heritor.plans import (
 
 QUERY_MODULES = (
     ingestion,
-    catalogue,
+    audits,
     conversion,
     munging,
     quality,

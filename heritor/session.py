@@ -7,13 +7,14 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every reweighting pass leaves a small checkpoint behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The passes of a fit generate the same code, so compile it once.
+    # The passes of a fit, and the batches of a stream, generate the same code: compile it once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A wide panel can make a generated method larger than the JVM is willing to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column makes long formulas slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +24,15 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` add to the recommended ones or override them."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("heritor").config(map=chosen).getOrCreate()
+
+
+def single_machine(cores: int, memory: str) -> dict[str, str]:
+    """Settings for ``get_session`` that suit one machine, where tasks are many and short."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "4m",
+        "spark.ui.showConsoleProgress": "false",
+    }

@@ -5,21 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from heritor.session import get_session
+from heritor.session import get_session, single_machine
 from tests.support.catalogue import Catalogue
 from tests.support.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-        }
-    )
+    short_history = {"spark.sql.ui.retainedExecutions": "10"}
+    session = get_session(single_machine(cores=8, memory="6g") | short_history)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

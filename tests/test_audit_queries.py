@@ -8,8 +8,7 @@ import pandas as pd
 import pytest
 
 from heritor.operators import study_pairs
-from heritor.plans import catalogue as audits
-from heritor.plans import quality
+from heritor.plans import audits, quality
 from heritor.plans.common_sql import KEYED_GWAS, RSID_PAIRS, USABLE_SNPS, VALID_P
 from tests.support import dense
 from tests.support.compare import assert_same_rows

@@ -2,9 +2,9 @@
 
 import pytest
 
-from heritor.plans import catalogue as audits
 from heritor.plans import (
-    catalogue_sql,
+    audits,
+    audits_sql,
     conversion,
     conversion_sql,
     ingestion,
@@ -41,9 +41,9 @@ SQL = {
     quality.duplicate_rsid_report: quality_sql.REPEATED_RSIDS,
     quality.snp_list_coverage: quality_sql.LIST_COVERAGE,
     quality.top_chisq_snps: quality_sql.STRONGEST_SNPS,
-    audits.variant_keys: catalogue_sql.TESTED_VARIANTS,
-    audits.index_conflicts: catalogue_sql.AMBIGUOUS_IDS,
-    audits.panel_consistency: catalogue_sql.ID_MEMBERSHIP,
+    audits.variant_keys: audits_sql.TESTED_VARIANTS,
+    audits.index_conflicts: audits_sql.AMBIGUOUS_IDS,
+    audits.panel_consistency: audits_sql.ID_MEMBERSHIP,
     regression_inputs.regression_input: regression_inputs_sql.MERGED_CORE_SCORES,
     regression_inputs.row_accounting: regression_inputs_sql.SNPS_PER_STAGE,
     regression_inputs.filter_chisq: regression_inputs_sql.ROWS_BELOW_CAP,
