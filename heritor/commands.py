@@ -85,8 +85,9 @@ def munge(
 ) -> None:
     """Turn exported files into regression-ready ones, with a quality report beside them."""
     rows = read_exports(spark, exports).where("snp IS NOT NULL")
-    rows = stage(restrict_sumstats(rows, read_snp_list(spark, snp_list)) if snp_list else rows)
-    munging.report_munging(rows, munging.munge_studies(rows, output, signed), output)
+    if snp_list:
+        rows = restrict_sumstats(rows, read_snp_list(spark, snp_list))
+    munging.munge_exports(rows, output, signed)
 
 
 def validate(spark: SparkSession, sumstats: str, output: str) -> None:

@@ -1,6 +1,7 @@
 """Columns by their exact names, and constants of nested types."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_doubles(names: Sequence[str]) -> Column:
+    """The named columns, of which there may be none, as one array of doubles."""
+    return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS ARRAY<DOUBLE>)")
+
+
 def constant(values: list, kind: str) -> Column:
     """A list, perhaps empty or nested, as a single constant of the SQL type ``kind``."""
     return F.from_json(F.lit(json.dumps(values)), kind)

@@ -3,28 +3,31 @@
 from pyspark.sql import DataFrame
 
 from heritor.operators.conversion import Lookup, attach_rsid, to_export_columns
-from heritor.operators.munging import munge
+from heritor.operators.munging import munge, strongest_rows, to_munged
 from heritor.operators.quality import MIN_MEAN_CHISQ, munge_report
 from heritor.reporting import warn_about
 from heritor.scratch import checkpoint, stage
 from heritor.sources.sinks import write_munged, write_report
 
 
-def munge_studies(exports: DataFrame, output: str, signed: bool = False) -> DataFrame:
-    """Write one gzip ``<study>.sumstats`` per study, and return the staged munged rows."""
-    munged = stage(munge(exports, signed))
+def munge_raw_studies(gwas: DataFrame, lookup: Lookup, output: str) -> DataFrame:
+    """Write one gzip ``<study>.sumstats`` per raw study, and return the staged munged rows.
+
+    Munging keeps one row per SNP anyway, so exact copies need no shuffle of their own.
+    """
+    munged = stage(munge(to_export_columns(attach_rsid(gwas, lookup))))
     write_munged(munged, output)
     return munged
 
 
-def munge_raw_studies(gwas: DataFrame, lookup: Lookup, output: str) -> DataFrame:
-    """Convert and munge in one go. That keeps one row per SNP, so copies need no shuffle first."""
-    return munge_studies(to_export_columns(attach_rsid(gwas, lookup)), output)
-
+def munge_exports(exports: DataFrame, output: str, signed: bool = False) -> DataFrame:
+    """Write the munged files of staged export rows, and write and return ``munge_qc.tsv``.
 
-def report_munging(exports: DataFrame, munged: DataFrame, output: str) -> DataFrame:
-    """Write and return ``munge_qc.tsv``, and warn of studies with too little signal."""
-    report = checkpoint(munge_report(exports, munged))
+    Studies with too little signal are named in a warning.
+    """
+    strongest = stage(strongest_rows(exports, signed))
+    write_munged(to_munged(strongest, signed), output)
+    report = checkpoint(munge_report(exports, strongest))
     write_report(report, output, "munge_qc")
     weak = report.where("low_mean_warning")
     warn_about(weak, "study_id", f"Mean chi-square is below {MIN_MEAN_CHISQ}")

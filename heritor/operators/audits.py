@@ -25,21 +25,27 @@ def variant_catalogue(gwas: DataFrame) -> DataFrame:
     studies = measure(
         numbered.selectExpr("study_id", "id div 64 AS word", "shiftleft(1L, id % 64) AS bit")
     )
-    spellings = stage(
-        with_variant_key(
-            attach(gwas.where(has_variant_key()), studies, ["study_id"])
-            .groupBy(*STUDY_VARIANT, "word")
-            .agg(F.count("*").alias("n_rows"), F.bit_or("bit").alias("bits"))
-        ).drop("chrom", "pos")
+    spellings = (
+        attach(gwas.where(has_variant_key()), studies, ["study_id"])
+        .groupBy(*STUDY_VARIANT, "word")
+        .agg(F.count("*").alias("n_rows"), F.bit_or("bit").alias("bits"))
     )
-    by_word = spellings.groupBy("snpid", "word").agg(
-        F.expr("sum(n_rows) AS n_rows"), F.expr("bit_count(bit_or(bits)) AS n_studies")
-    )
-    distinct = spellings.selectExpr("snpid", "ref", "alt", "1 AS n_spellings").distinct()
+    # Each row counts twice: once towards its word of studies, and once towards its spelling.
+    two_roles = """
+        stack(2, word, NULL, NULL, n_rows, bits,
+                 NULL, ref,  alt,  0L,     0L) AS (word, ref, alt, n_rows, bits)"""
     return (
-        by_word.unionByName(distinct, allowMissingColumns=True)
+        with_variant_key(spellings)
+        .repartition("snpid")
+        .selectExpr("snpid", two_roles)
+        .groupBy("snpid", "word", "ref", "alt")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("bit_count(bit_or(bits)) AS n_studies"))
         .groupBy("snpid")
-        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_studies", "n_spellings")))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_studies").alias("n_studies"),
+            F.count("ref").alias("n_spellings"),
+        )
     )
 
 

@@ -80,18 +80,28 @@ def restrict_sumstats(sumstats: DataFrame, snp_list: DataFrame) -> DataFrame:
 
 
 def munge(exports: DataFrame, signed: bool = False) -> DataFrame:
-    """Turn export rows into ``study_id, snp, z, n, a1, a2``, one row per SNP of a study.
+    """Turn export rows into ``study_id, snp, z, n, a1, a2``, one row per SNP of a study."""
+    return to_munged(strongest_rows(exports, signed), signed)
 
-    Of a SNP's rows the one with the smallest p stands for it. If that p is not a probability the
-    SNP is dropped, as its other rows cannot be trusted either. ``z`` is unsigned, which is all
-    that heritability needs, unless ``signed`` asks for the sign of the effect of ``a1``.
+
+def strongest_rows(exports: DataFrame, signed: bool = False) -> DataFrame:
+    """Of each SNP's export rows the one with the smallest p, cut down to what munging needs."""
+    order = ["p", *ALLELES, "n", *(["b"] if signed else [])]
+    needed = exports.select(*SNP_KEY, *order)
+    return first_per_key(needed, SNP_KEY, [F.asc_nulls_last(name) for name in order])
+
+
+def to_munged(strongest: DataFrame, signed: bool = False) -> DataFrame:
+    """Derive ``z`` for the ``strongest_rows``.
+
+    A SNP whose p is not a probability is dropped, as its other rows cannot be trusted either.
+    ``z`` is unsigned, which is all that heritability needs, unless ``signed`` asks for the sign of
+    the effect of ``a1``.
     """
-    order = ["p", "a1", "a2", "n", *(["b"] if signed else [])]
-    first = first_per_key(exports, SNP_KEY, [F.asc_nulls_last(name) for name in order])
     # An export's b is the effect of a2, while munged statistics are signed for a1.
     z = signed_like(F.col("z"), -F.col("b")) if signed else F.col("z")
-    return p_to_z(first.where(is_p_value("p"))).select(
-        "study_id", "snp", z.alias("z"), F.col("n").cast("double"), *ALLELES
+    return p_to_z(strongest.where(is_p_value("p"))).select(
+        *SNP_KEY, z.alias("z"), F.col("n").cast("double"), *ALLELES
     )
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heritor.functions.columns import constant, quoted
+from heritor.functions.columns import as_doubles, constant, quoted
 from heritor.operators.groups import Measured, measure
 from heritor.operators.ordering import number_sites
 from heritor.reporting import log
@@ -52,7 +52,7 @@ def build_panel(
     """Join the scores of ``annots`` with the weights and stage them, once for all studies."""
     require_columns(ld_scores, annots, "The table of LD scores")
     total = F.expr(" + ".join(["0D", *map(quoted, annots)]))
-    scored = ld_scores.select(*GENOME_ORDER, _as_array(annots).alias("scores"), total.alias("ld"))
+    scored = ld_scores.select(*GENOME_ORDER, as_doubles(annots).alias("scores"), total.alias("ld"))
     snps = scored.join(weight_ld.select("snp", "w_ld"), "snp")
     sizes = {} if snp_counts is None else annotation_sizes(snp_counts, annots)
     return Panel(number_sites(snps, order), tuple(annots), sizes)
@@ -73,7 +73,7 @@ def score_ranges(ld_scores: DataFrame, annots: Sequence[str]) -> DataFrame:
     # A null score changes no extreme, but gives every annotation a row even if the table is empty.
     blanks = ld_scores.sparkSession.range(0, len(annots), numPartitions=1)
     return (
-        ld_scores.select(F.posexplode(_as_array(annots)).alias("position", "score"))
+        ld_scores.select(F.posexplode(as_doubles(annots)).alias("position", "score"))
         .union(blanks.selectExpr("int(id)", "NULL"))
         .groupBy("position")
         .agg(F.min("score").alias("min_score"), F.max("score").alias("max_score"))
@@ -107,7 +107,7 @@ def profile_scores(scores: DataFrame) -> DataFrame:
     """Per chromosome and value column of a panel table: its count, extremes and sum."""
     names = annotation_names(scores)
     return (
-        scores.select("chr", F.posexplode(_as_array(names)).alias("position", "value"))
+        scores.select("chr", F.posexplode(as_doubles(names)).alias("position", "value"))
         .groupBy("chr", "position")
         .agg(
             F.count("value").alias("n_rows"),
@@ -120,9 +120,5 @@ def profile_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def _as_array(columns: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)")
-
-
 def _name_at_position(names: Sequence[str]) -> Column:
     return F.get(constant(list(names), "array<string>"), "position")

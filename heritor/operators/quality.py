@@ -11,7 +11,13 @@ from heritor.functions.numeric import is_finite, is_p_value, without_nans
 from heritor.functions.variants import has_variant_key
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
 from heritor.operators.groups import attach, collect_few, measure_staged
-from heritor.operators.munging import is_complete, p_to_z, restrict_sumstats, with_chisq
+from heritor.operators.munging import (
+    is_complete,
+    p_to_z,
+    restrict_sumstats,
+    to_munged,
+    with_chisq,
+)
 from heritor.operators.ordering import describe, equal_run, with_rank
 from heritor.operators.outliers import default_chisq_cap
 
@@ -42,12 +48,13 @@ def chisq_qc(rows: DataFrame, keys: Sequence[str] = STUDY) -> DataFrame:
     )
 
 
-def munge_report(exports: DataFrame, munged: DataFrame) -> DataFrame:
-    """Per study, where munging lost rows and how much signal is left."""
-    exported = exports.groupBy("study_id").agg(
-        F.count("*").alias("n_exported"), F.count_distinct("snp").alias("n_distinct")
-    )
-    return exported.join(chisq_qc(with_chisq(munged)), "study_id", "left").selectExpr(
+def munge_report(exports: DataFrame, strongest: DataFrame) -> DataFrame:
+    """Per study, where munging lost rows and how much signal its staged ``strongest_rows`` have."""
+    exported = exports.groupBy(*STUDY).agg(F.count("*").alias("n_exported"))
+    distinct = strongest.groupBy(*STUDY).agg(F.count("*").alias("n_distinct"))
+    signal = chisq_qc(with_chisq(to_munged(strongest)))
+    figures = exported.join(distinct, "study_id").join(signal, "study_id", "left")
+    return figures.selectExpr(
         "study_id",
         "n_exported",
         "n_exported - n_distinct AS n_duplicate",

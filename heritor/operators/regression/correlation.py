@@ -25,6 +25,7 @@ from heritor.operators.regression.jackknife import (
 from heritor.operators.regression.lines import LineSums
 from heritor.operators.regression.weights import with_starting_weight
 from heritor.operators.study_pairs import PAIR, shared_sums, with_both_studies
+from heritor.reporting import warn_about
 
 # The sums of the three regressions, each as a factor of the first study times one of the second.
 SUMS = {
@@ -76,10 +77,15 @@ def genetic_correlation(
 
 def _aligned_rows(sumstats: DataFrame, snp_list: DataFrame, panel: Panel) -> FitRows:
     """The merged rows whose sign is known. Fits ascend by name and say if they are ``signed``."""
-    signed = F.expr("min(z) < 0 AND max(z) > 0 AS signed")
-    studies = drop_incomplete(sumstats).groupBy(*STUDY).agg(signed).orderBy(*STUDY)
+    studies = drop_incomplete(sumstats).groupBy(*STUDY).agg(
+        F.expr("min(z) < 0 AND max(z) > 0 AS signed"), F.expr("count(a1, a2) > 0 AS has_alleles")
+    )
     aligned = align_alleles(usable_snps(sumstats, alleles=True), snp_list)
-    return merge_with_panel(aligned.withColumn("z", F.col("aligned_z")), panel, studies=studies)
+    signed_alike = aligned.withColumn("z", F.col("aligned_z"))
+    rows = merge_with_panel(signed_alike, panel, studies=studies.orderBy(*STUDY))
+    left_out = rows.fits.table.where("NOT has_alleles")
+    warn_about(left_out, "study_id", "Studies without alleles cannot be correlated")
+    return rows
 
 
 def _factors(cells: pd.DataFrame) -> dict[str, pd.Series]:

@@ -2,19 +2,20 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heritor.functions.columns import constant, quoted
+from heritor.functions.columns import as_doubles, constant, quoted
 from heritor.functions.normal import upper_tail
 from heritor.operators.fit_rows import STUDY
 from heritor.operators.groups import attach, measure, measure_staged
 from heritor.operators.regression.jackknife import by_matrix_entry, with_errors
 from heritor.scratch import checkpoint
-from heritor.sources.schemas import require_columns
+from heritor.sources.schemas import as_ddl, require_columns
 
 SIGNIFICANCE = 0.05
 SCORES_PER_TASK = 5_000_000
@@ -27,35 +28,16 @@ def annotation_overlap(annotations: DataFrame, annots: Sequence[str]) -> DataFra
     shuffled.
     """
     require_columns(annotations, annots, "The table of annotations")
-    names = np.array(annots, dtype=object)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(names) + 1, len(names) + 1))
-        for batch in batches:
-            members = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            totals += members @ members.T
-        i, j = np.indices((len(names), len(names))).reshape(2, -1)
-        yield pa.record_batch(
-            {
-                "annot_i": pa.array(names[i], pa.string()),
-                "annot_j": pa.array(names[j], pa.string()),
-                "n_shared": totals[i, j],
-                "size_i": totals[i, -1],
-                "size_j": totals[j, -1],
-                "m_tot": np.full(len(i), totals[-1, -1]),
-            }
-        )
-
-    counts = ("n_shared", "size_i", "size_j", "m_tot")
-    columns = [f"double({quoted(name)}) AS member_{index}" for index, name in enumerate(annots)]
-    members = annotations.selectExpr(*columns, "1D AS counted")
+    # With a last column of ones, the same product gives the annotations' sizes and the row count.
+    members = annotations.select(F.array_append(as_doubles(annots), 1.0).alias("members"))
     # A row of zeros changes no total but makes an empty table give its matrix too.
-    zeros = ["0D"] * len(members.columns)
-    blank = annotations.sparkSession.range(1, numPartitions=1).selectExpr(*zeros)
-    schema = "annot_i string, annot_j string, " + ", ".join(f"{name} double" for name in counts)
+    one_row = annotations.sparkSession.range(1, numPartitions=1)
+    zeros = one_row.select(F.array_repeat(F.lit(0.0), len(annots) + 1))
+    counts = ("n_shared", "size_i", "size_j", "m_tot")
+    schema = "annot_i string, annot_j string, " + as_ddl(dict.fromkeys(counts, "double"))
     return (
-        members.union(blank)
-        .mapInArrow(multiply, schema)
+        members.union(zeros)
+        .mapInArrow(partial(_count_overlap, annots=list(annots)), schema)
         .groupBy("annot_i", "annot_j")
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
@@ -167,3 +149,24 @@ def per_snp_h2(coefficients: DataFrame, annotations: DataFrame, annots: Sequence
     return attach(snps.table.repartition(n_tasks, "snp"), measure(priors), ["pattern"]).select(
         "study_id", "snp", "n_rows", "snp_h2", "prior"
     )
+
+
+def _count_overlap(
+    batches: Iterator[pa.RecordBatch], annots: list[str]
+) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((len(annots) + 1, len(annots) + 1))
+    for batch in batches:
+        members = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(totals))
+        totals += members.T @ members
+    i, j = np.indices((len(annots), len(annots))).reshape(2, -1)
+    names = pa.array(annots, pa.string())
+    yield pa.record_batch(
+        {
+            "annot_i": names.take(i),
+            "annot_j": names.take(j),
+            "n_shared": totals[i, j],
+            "size_i": totals[i, -1],
+            "size_j": totals[j, -1],
+            "m_tot": np.full(len(i), totals[-1, -1]),
+        }
+    )

@@ -22,9 +22,9 @@ def munge_studies(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def munge_qc_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Munge the manifest's studies and report each one's losses, signal and inflation."""
-    folder = output_folder(spark, output)
-    exports = stage(convert(listed_gwas(spark, data_dir), listed_lookup(spark, data_dir)))
-    return jobs.report_munging(exports, jobs.munge_studies(exports, folder), folder)
+    exports = convert(listed_gwas(spark, data_dir), listed_lookup(spark, data_dir))
+    needed = exports.select("study_id", "snp", "p", "n", *munging.ALLELES)
+    return jobs.munge_exports(stage(needed), output_folder(spark, output))
 
 
 def p_to_z(spark: SparkSession, data_dir: str) -> DataFrame:
