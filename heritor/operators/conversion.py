@@ -64,7 +64,7 @@ def to_export_columns(labelled: DataFrame, *extra: str) -> DataFrame:
 
 
 def convert(gwas: DataFrame, lookup: Lookup) -> DataFrame:
-    """Turn raw rows, stored or streaming, into export rows.
+    """Turn raw rows into export rows.
 
     Only exact copies collapse. Rows that differ in any column, even one that the export leaves
     out, are separate results, and choosing among them is left to munging.

@@ -75,7 +75,7 @@ def attach(
     how: str = "inner",
     balanced: bool = False,
 ) -> DataFrame:
-    """Join values onto rows, stored or streaming, of which one key may hold any share.
+    """Join values onto rows of which one key may hold any share.
 
     If the values can be broadcast, the rows are not shuffled at all. Otherwise one pass over the
     rows finds their hot keys, which are then salted. ``balanced`` saves that pass where there can
@@ -90,7 +90,7 @@ def attach(
     # leaves adaptive execution free to split whatever milder skew remains.
     left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, values.table))
     helpers = ["key_hash"]
-    if not balanced and not rows.isStreaming and (hot := _hot_hashes(left)):
+    if not balanced and (hot := _hot_hashes(left)):
         left, right = _salted(left, right, F.col("key_hash").isin(hot))
         helpers.append("salt")
     return left.join(right.hint("merge"), [*helpers, *on], how).drop(*helpers)

@@ -45,7 +45,7 @@ def fit_two_step(
 
 
 def estimate_intercept(rows: FitRows, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Just the ``intercept`` of ``fit_two_step``, at a third of the cost."""
+    """Just the ``intercept`` of ``fit_two_step``, at half the cost."""
     return rows.named(reweight(rows, [FREE], cutoff).point_estimates().select("fit", "intercept"))
 
 

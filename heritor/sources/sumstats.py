@@ -1,7 +1,7 @@
 """Summary statistics as text: converted exports and regression-ready munged files."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -16,33 +16,36 @@ from heritor.scratch import stage
 from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS, as_ddl
 from heritor.sources.storage import Folder
 from heritor.sources.studies import with_file_study
-from heritor.sources.text import find_headers, is_bad_number, read_lines, split_fields
+from heritor.sources.text import (
+    DECIMAL_NUMBER,
+    NUMBER_OR_INFINITY,
+    find_headers,
+    is_misspelt,
+    read_lines,
+    split_fields,
+)
 
 IS_MALFORMED = "status IN ('missing_column', 'bad_number')"
 
 
 @dataclass(frozen=True)
 class TextFormat:
-    """The fields to read, those that a header must name, and the types of the numeric ones."""
+    """The fields to read, those that a header must name, and those that hold numbers."""
 
     fields: Sequence[str]
     required: Sequence[str]
-    numbers: Mapping[str, str]
+    numbers: Sequence[str]
+    number_pattern: str = DECIMAL_NUMBER
 
 
-MUNGED = TextFormat(MUNGED_FIELDS, ("snp", "z", "n"), {"z": "double", "n": "double"})
+MUNGED = TextFormat(MUNGED_FIELDS, required=("snp", "z", "n"), numbers=("z", "n"))
 MUNGED_WITH_ALLELES = replace(MUNGED, required=MUNGED_FIELDS)
+# An export repeats a study's values whatever they are, so it may hold infinities.
 EXPORT = TextFormat(
     EXPORT_FIELDS,
-    ("snp", "p", "a1", "a2", "n"),
-    {
-        "p": "double",
-        "n": "double",
-        "n_cases": "double",
-        "b": "double",
-        "se": "double",
-        "eaf": "double",
-    },
+    required=("snp", "p", "a1", "a2", "n"),
+    numbers=("p", "n", "n_cases", "b", "se", "eaf"),
+    number_pattern=NUMBER_OR_INFINITY,
 )
 
 
@@ -91,7 +94,7 @@ def read_exports(spark: SparkSession, path: str, strict: bool = False) -> DataFr
 
 def scan_own_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Scan what ``write_exports`` put in a folder: in one pass, as all files have one layout."""
-    columns = {field: EXPORT.numbers.get(field, "string") for field in EXPORT_FIELDS}
+    columns = {field: "double" if field in EXPORT.numbers else "string" for field in EXPORT.fields}
     reader = spark.read.schema(as_ddl(columns)).options(sep="\t", quote="", header=True)
     exports = reader.csv(_sumstats_in(spark, folder), enforceSchema=False, mode="FAILFAST")
     return with_file_study(exports, sumstats_study)
@@ -127,8 +130,8 @@ def _read_studies(
 
 def _typed_lines(lines: DataFrame, headers: Measured, text_format: TextFormat) -> DataFrame:
     """The fields of every data line, and ``is_bad`` if a number among them is misspelt."""
-    numbers = {field: F.col(field).try_cast(kind) for field, kind in text_format.numbers.items()}
-    is_bad = reduce(or_, map(is_bad_number, numbers))
+    numbers = {field: F.col(field).try_cast("double") for field in text_format.numbers}
+    is_bad = reduce(or_, (is_misspelt(field, text_format.number_pattern) for field in numbers))
     fields = split_fields(lines, headers, text_format.fields)
     return fields.withColumns({**numbers, "is_bad": is_bad})
 

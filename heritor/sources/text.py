@@ -15,7 +15,8 @@ from heritor.scratch import stage
 
 # How text files spell a missing value.
 MISSING_VALUES = ("", ".", "NA", "NaN", "nan")
-DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_OR_INFINITY = rf"{DECIMAL_NUMBER}|-?(Infinity|inf)"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -76,6 +77,6 @@ def split_fields(lines: DataFrame, headers: Measured, fields: Sequence[str]) ->
     return data.select("file_name", "line_no", *map(cell, fields))
 
 
-def is_bad_number(field: str) -> Column:
-    """True for a field that is present but is not a decimal number."""
-    return F.col(field).isNotNull() & ~F.col(field).rlike(DECIMAL_NUMBER)
+def is_misspelt(field: str, pattern: str) -> Column:
+    """True for a field that is present but does not match the pattern from end to end."""
+    return F.col(field).isNotNull() & ~F.col(field).rlike(rf"\A(?:{pattern})\z")

@@ -47,13 +47,14 @@ def revision_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def upsert_revisions(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStreamWriter:
     """Keep the ``revision_table`` in ``output`` current as revised and late rows arrive."""
-    table = revision_table(gwas.sparkSession, output)
-    exports = to_export_columns(attach_rsid(gwas, lookup), "released_at")
+    table, staged_lookup = revision_table(gwas.sparkSession, output), measure_staged(lookup)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(first_per_key(batch, SNP_KEY, _latest_first()))
+        exports = to_export_columns(attach_rsid(batch, staged_lookup), "released_at")
+        revisions = exports.select(*SNP_KEY, *TIE_BREAKS, "released_at")
+        table.upsert(first_per_key(revisions, SNP_KEY, _latest_first()))
 
-    return for_each_batch(exports.select(*SNP_KEY, *TIE_BREAKS, "released_at"), output, merge)
+    return for_each_batch(gwas, output, merge)
 
 
 def _stored(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:

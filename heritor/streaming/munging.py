@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from heritor.operators.munging import dedup_snps, drop_incomplete, restrict_sumstats
+from heritor.operators.groups import attach, measure_staged
+from heritor.operators.munging import dedup_snps, drop_incomplete
 from heritor.sources.keyed_table import KeyedTable
 from heritor.streaming.batches import for_each_batch
 
@@ -16,8 +17,9 @@ def first_snps_table(spark: SparkSession, output: str) -> KeyedTable:
 def keep_first_snps(lines: DataFrame, snp_list: DataFrame, output: str) -> DataStreamWriter:
     """Merge the complete lines of listed SNPs into the ``first_snps_table`` in ``output``."""
     table = first_snps_table(lines.sparkSession, output)
+    listed = measure_staged(snp_list.select("snp").distinct())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(dedup_snps(batch), batch_id)
+        table.upsert(dedup_snps(attach(batch, listed, ["snp"], "left_semi")), batch_id)
 
-    return for_each_batch(restrict_sumstats(drop_incomplete(lines), snp_list), output, merge)
+    return for_each_batch(drop_incomplete(lines), output, merge)

@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import math
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -118,6 +119,12 @@ def test_export_format(spark, tmp_path):
     assert rows_of(read_back) == [(*row[:4], "G T", *row[5:])]
 
 
+def test_an_export_with_infinite_values_can_be_read_back(spark, tmp_path):
+    row = ("s", "rs1", 0.5, "A", "G", 100, 40, -math.inf, math.inf, 0.25)
+    sinks.write_exports(spark.createDataFrame([row], EXPORT_SCHEMA), str(tmp_path))
+    assert rows_of(read_exports(spark, str(tmp_path), strict=True).drop("line_id")) == [row]
+
+
 def test_rewriting_a_study_keeps_its_old_output_and_leaves_others_alone(spark, tmp_path):
     def write(rows):
         sinks.write_results(
