@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from heritor import commands
 from heritor.plans.registry import named_queries
 from heritor.scratch import scratch_scope
-from heritor.session import get_session
+from heritor.session import get_session, single_machine
 
 COMMANDS = (
     commands.build_lookup,
@@ -64,6 +64,8 @@ FIT_ARGUMENTS = {
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per entry point, with one option per parameter."""
     parser = argparse.ArgumentParser(prog="heritor")
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
+    parser.add_argument("--memory", default="4g", help="memory to use with --cores (default 4g)")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         subparser = subparsers.add_parser(
@@ -90,9 +92,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("heritor").setLevel(logging.INFO)
-    command = arguments.pop("command")
+    command, cores, memory = (arguments.pop(name) for name in ("command", "cores", "memory"))
+    spark = get_session(single_machine(cores, memory) if cores else None)
     with scratch_scope():
-        command(get_session(), **arguments)
+        command(spark, **arguments)
 
 
 def _query_list() -> str:

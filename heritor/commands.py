@@ -9,7 +9,7 @@ from heritor.jobs import conversion, heritability, munging
 from heritor.jobs.heritability import FitOptions, PanelTables
 from heritor.jobs.requests import run_requests
 from heritor.operators.conversion import convert, restrict_lookup, rsid_lookup
-from heritor.operators.groups import measure_staged
+from heritor.operators.measuring import measure_staged
 from heritor.operators.munging import restrict_sumstats
 from heritor.operators.panel import Panel
 from heritor.plans.registry import named_queries

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritor.operators.conversion import convert
-from heritor.operators.groups import Measured, attach, collect_few, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, collect_few, measure
 from heritor.reporting import log, warn_about
 from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.manifest import MAX_STUDIES_PER_JOB

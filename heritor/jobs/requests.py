@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from heritor.jobs import fit_outputs
 from heritor.jobs.heritability import PanelTables
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure
 from heritor.operators.merging import merge_with_panel
 from heritor.operators.panel import varying_annotations
 from heritor.operators.regression.enrichment import annotation_overlap, overlap_enrichment

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.variants import STUDY_VARIANT, has_variant_key, with_variant_key
-from heritor.operators.groups import Measured, attach, measure, measure_staged
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure, measure_staged
 from heritor.scratch import stage
 
 # Sketches of 2**14 registers count distinct values to within about 0.8%.

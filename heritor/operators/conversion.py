@@ -12,7 +12,8 @@ from heritor.functions.variants import (
     variant_key,
     with_variant_key,
 )
-from heritor.operators.groups import Measured, attach
+from heritor.operators.joins import attach, attach_distinct
+from heritor.operators.measuring import Measured
 from heritor.scratch import stage
 
 # The export's columns, in order, and the column of a labelled study that each is taken from.
@@ -53,8 +54,7 @@ def attach_rsid(gwas: DataFrame, lookup: Lookup) -> DataFrame:
     An allow-list's lookup is usually small enough to broadcast, so that the bulk of a study is
     discarded as it is scanned.
     """
-    keyed = with_variant_key(without_nans(gwas).drop("rs_id", *BUILD_37_SITE))
-    return attach(keyed, lookup, ["snpid"]).drop("snpid")
+    return attach(_keyed(gwas), lookup, ["snpid"]).drop("snpid")
 
 
 def to_export_columns(labelled: DataFrame, *extra: str) -> DataFrame:
@@ -69,7 +69,7 @@ def convert(gwas: DataFrame, lookup: Lookup) -> DataFrame:
     Only exact copies collapse. Rows that differ in any column, even one that the export leaves
     out, are separate results, and choosing among them is left to munging.
     """
-    return to_export_columns(attach_rsid(gwas, lookup).dropDuplicates())
+    return to_export_columns(attach_distinct(_keyed(gwas), lookup, "snpid"))
 
 
 def summarise_exports(exports: DataFrame) -> DataFrame:
@@ -152,6 +152,11 @@ def unmatched_variants(gwas: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def _keyed(gwas: DataFrame) -> DataFrame:
+    """Raw rows ready for a lookup: with ``snpid``, and without any columns that it will supply."""
+    return with_variant_key(without_nans(gwas).drop("rs_id", *BUILD_37_SITE))
+
+
 def _listed_rsids(snp_list: DataFrame) -> DataFrame:
     return snp_list.selectExpr("snp AS rs_id").distinct()
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure
 
 FIT = ("fit",)
 STUDY = ("study_id",)

@@ -1,24 +1,18 @@
-"""Joins and per-key picks that stay spread over the cluster however large one group is.
+"""Tables of known size, so that nothing is broadcast or collected on trust."""
 
-Every broadcast that this package asks for goes through ``attach``, and so through a check of the
-table's measured size against ``spark.heritor.broadcastLimitBytes``.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heritor.functions.columns import as_column, quoted
+from heritor.functions.columns import quoted
 from heritor.scratch import checkpoint, stage
 
 BROADCAST_LIMIT_SETTING = "spark.heritor.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
-MAX_HOT_KEYS = 100
-SALTS = 1024
 
 BYTES_PER_FIELD = 8
 BYTES_PER_ROW = 16
@@ -68,49 +62,6 @@ def measure_staged(table: DataFrame) -> Measured:
     return _store_and_measure(table, stage, {})
 
 
-def attach(
-    rows: DataFrame,
-    values: DataFrame | Measured,
-    on: Sequence[str],
-    how: str = "inner",
-    balanced: bool = False,
-) -> DataFrame:
-    """Join values onto rows of which one key may hold any share.
-
-    If the values can be broadcast, the rows are not shuffled at all. Otherwise one pass over the
-    rows finds their hot keys, which are then salted. ``balanced`` saves that pass where there can
-    be none, as with one row per study and SNP. Values that are not yet measured are staged first.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    if isinstance(values, DataFrame):
-        values = measure_staged(values)
-    if values.can_broadcast():
-        return rows.join(F.broadcast(values.table), list(on), how)
-    # A hash sorts faster than text. No later step can build on its partitioning either, which
-    # leaves adaptive execution free to split whatever milder skew remains.
-    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, values.table))
-    helpers = ["key_hash"]
-    if not balanced and (hot := _hot_hashes(left)):
-        left, right = _salted(left, right, F.col("key_hash").isin(hot))
-        helpers.append("salt")
-    return left.join(right.hint("merge"), [*helpers, *on], how).drop(*helpers)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep each key's first row in the given order.
-
-    Spark applies the rank limit before the shuffle too, so a hot key sends one row per task. The
-    keys' hash settles most comparisons of the two sorts without a look at the text.
-    """
-    place = F.row_number().over(Window.partitionBy("key_hash", *keys).orderBy(*order))
-    return (
-        rows.withColumn("key_hash", F.xxhash64(*keys))
-        .withColumn("place", place)
-        .where("place = 1")
-        .drop("key_hash", "place")
-    )
-
-
 def collect_few(table: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table of metadata, or raise if it turns out to have more than ``limit`` rows."""
     rows = table.take(limit + 1)
@@ -119,25 +70,6 @@ def collect_few(table: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def _hot_hashes(rows: DataFrame) -> list[int]:
-    """The values of ``key_hash`` that hold more than one in ``MAX_HOT_KEYS`` of the rows."""
-    n_rows, top = rows.selectExpr("count(*)", f"approx_top_k(key_hash, {MAX_HOT_KEYS})").first()
-    return [key_hash for key_hash, count in top if count * MAX_HOT_KEYS > n_rows]
-
-
-def _salted(rows: DataFrame, values: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key one of many salts, and that key's values all of them.
-
-    A task that runs again must give a row the same salt, so floating-point columns, which may be
-    sums, play no part. The partition does, to spread exact copies as well.
-    """
-    exact = [f.name for f in rows.schema if isinstance(f.dataType, T.IntegralType | T.StringType)]
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *map(as_column, exact)), F.lit(SALTS))
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    salted_rows = rows.withColumn("salt", F.when(is_hot, one_salt).otherwise(0))
-    return salted_rows, values.withColumn("salt", all_salts)
-
-
 def _store_and_measure(
     table: DataFrame, store: Callable[[DataFrame], DataFrame], figures: Mapping[str, Column]
 ) -> Measured:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from heritor.functions.columns import quoted
 from heritor.operators.fit_rows import STUDY, FitRows, number_fits
-from heritor.operators.groups import attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import measure
 from heritor.operators.munging import (
     dedup_snps,
     drop_incomplete,

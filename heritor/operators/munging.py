@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from heritor.functions.normal import with_two_sided_z
 from heritor.functions.numeric import is_finite, is_p_value
 from heritor.functions.variants import complement
-from heritor.operators.groups import attach, first_per_key
+from heritor.operators.joins import attach
+from heritor.operators.ordering import first_per_key
 
 ALLELES = ("a1", "a2")
 SNP_KEY = ("study_id", "snp")

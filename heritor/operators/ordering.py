@@ -1,4 +1,4 @@
-"""Exact ranks and medians within groups that are too large to sort in one task.
+"""First rows, exact ranks and medians within groups that are too large to sort in one task.
 
 All studies share one order of SNPs, so only the panel is sorted. That gives each SNP a ``site``
 number, and consecutive sites form a *tile*. A study has at most one row per site, so its share of
@@ -12,12 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heritor.operators.groups import Measured, attach, measure, measure_staged
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure, measure_staged
 
 TILE_SIZE = 8192
 BRACKET_ACCURACY = 10000
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep each key's first row in the given order.
+
+    Spark applies the rank limit before the shuffle too, so a hot key sends one row per task. The
+    keys' hash settles most comparisons of the two sorts without a look at the text.
+    """
+    place = F.row_number().over(Window.partitionBy("key_hash", *keys).orderBy(*order))
+    return (
+        rows.withColumn("key_hash", F.xxhash64(*keys))
+        .withColumn("place", place)
+        .where("place = 1")
+        .drop("key_hash", "place")
+    )
+
+
 def number_sites(snps: DataFrame, order: Sequence[str]) -> Measured:
     """Add ``site``, a unique number that ascends in ``order``, perhaps with gaps.
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.operators.fit_rows import STUDY
-from heritor.operators.groups import attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import measure
 
 # The default cap on chi-square is this share of the largest sample size, but at least the floor.
 CAP_PER_SAMPLE = 0.001

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heritor.functions.columns import as_doubles, constant, quoted
-from heritor.operators.groups import Measured, measure
+from heritor.functions.columns import as_doubles, constant
+from heritor.functions.numeric import array_sum
+from heritor.operators.measuring import Measured, measure
 from heritor.operators.ordering import number_sites
 from heritor.reporting import log
 from heritor.sources.schemas import annotation_names, require_columns
@@ -51,9 +52,11 @@ def build_panel(
 ) -> Panel:
     """Join the scores of ``annots`` with the weights and stage them, once for all studies."""
     require_columns(ld_scores, annots, "The table of LD scores")
-    total = F.expr(" + ".join(["0D", *map(quoted, annots)]))
-    scored = ld_scores.select(*GENOME_ORDER, as_doubles(annots).alias("scores"), total.alias("ld"))
-    snps = scored.join(weight_ld.select("snp", "w_ld"), "snp")
+    snps = (
+        ld_scores.select(*GENOME_ORDER, as_doubles(annots).alias("scores"))
+        .join(weight_ld.select("snp", "w_ld"), "snp")
+        .withColumn("ld", array_sum("scores"))
+    )
     sizes = {} if snp_counts is None else annotation_sizes(snp_counts, annots)
     return Panel(number_sites(snps, order), tuple(annots), sizes)
 

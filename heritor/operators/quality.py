@@ -10,14 +10,9 @@ from heritor.functions.normal import with_two_sided_z
 from heritor.functions.numeric import is_finite, is_p_value, without_nans
 from heritor.functions.variants import has_variant_key
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.groups import attach, collect_few, measure_staged
-from heritor.operators.munging import (
-    is_complete,
-    p_to_z,
-    restrict_sumstats,
-    to_munged,
-    with_chisq,
-)
+from heritor.operators.joins import attach
+from heritor.operators.measuring import collect_few, measure_staged
+from heritor.operators.munging import is_complete, p_to_z, restrict_sumstats, to_munged, with_chisq
 from heritor.operators.ordering import describe, equal_run, with_rank
 from heritor.operators.outliers import default_chisq_cap
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heritor.functions.normal import upper_tail
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.groups import attach
+from heritor.operators.joins import attach
 from heritor.operators.merging import merge_with_panel
 from heritor.operators.munging import align_alleles, drop_incomplete, usable_snps
 from heritor.operators.outliers import filter_chisq, with_chisq_cap

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from heritor.functions.columns import as_doubles, constant, quoted
 from heritor.functions.normal import upper_tail
 from heritor.operators.fit_rows import STUDY
-from heritor.operators.groups import attach, measure, measure_staged
+from heritor.operators.joins import attach
+from heritor.operators.measuring import measure, measure_staged
 from heritor.operators.regression.jackknife import by_matrix_entry, with_errors
 from heritor.scratch import checkpoint
 from heritor.sources.schemas import as_ddl, require_columns

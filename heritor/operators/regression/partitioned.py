@@ -15,7 +15,7 @@ from heritor.functions.columns import constant
 from heritor.functions.normal import upper_tail
 from heritor.functions.numeric import array_sum
 from heritor.operators.fit_rows import FitRows
-from heritor.operators.groups import attach
+from heritor.operators.joins import attach
 from heritor.operators.panel import Panel
 from heritor.operators.regression import solvers
 from heritor.operators.regression.cross_products import Products, model, solve_models

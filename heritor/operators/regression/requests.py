@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from heritor.functions.columns import constant
 from heritor.functions.numeric import array_sum, without_nans
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.groups import attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import measure
 from heritor.operators.outliers import default_chisq_cap, filter_chisq
 from heritor.operators.panel import Panel
 from heritor.operators.regression.jackknife import DEFAULT_BLOCKS

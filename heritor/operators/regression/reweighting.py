@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.operators.fit_rows import FIT, FitRows
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure
 from heritor.operators.regression.jackknife import assign_blocks, leave_one_out
 from heritor.operators.regression.lines import LineSums
 from heritor.operators.regression.weights import (

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.groups import attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import measure
 from heritor.operators.quality import chisq_qc
 from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, ESTIMATES, summarise
 from heritor.operators.regression.reweighting import FREE, HELD, reweight, starting_state, with_sums

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from heritor.functions.numeric import clip
 from heritor.operators.fit_rows import FIT
-from heritor.operators.groups import attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import measure
 
 # The intercept of a study without confounding, which is also what "no intercept" means.
 NULL_INTERCEPT = 1.0

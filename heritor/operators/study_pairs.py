@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from heritor.functions.variants import with_variant_key
 from heritor.operators.fit_rows import FIT, STUDY, number_fits
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure
 from heritor.scratch import stage
 
 PAIR = ("fit_a", "fit_b")

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Split a skewed join even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every reweighting pass leaves a small checkpoint behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The passes of a fit, and the batches of a stream, generate the same code: compile it once.

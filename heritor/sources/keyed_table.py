@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heritor.operators.groups import first_per_key
+from heritor.operators.ordering import first_per_key
 from heritor.sources.storage import Folder
 
 COMPLETE_MARKER = "_SUCCESS"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritor.functions.paths import dataset_root, dataset_study
-from heritor.operators.groups import collect_few
+from heritor.operators.measuring import collect_few
 from heritor.operators.ordering import with_rank
 from heritor.sources.text import read_lines
 

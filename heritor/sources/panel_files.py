@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heritor.functions.columns import quoted
 from heritor.functions.paths import DATASET_SUFFIX, scanned_file
-from heritor.operators.groups import measure
+from heritor.operators.measuring import measure
 from heritor.sources import sinks
 from heritor.sources.schemas import PANEL_SITE, annotation_names, require_columns
 

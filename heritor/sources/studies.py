@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from heritor.functions.columns import as_column
 from heritor.functions.numeric import without_nans
 from heritor.functions.paths import DATASET_SUFFIX, dataset_study, percent_decoded, unescape_name
-from heritor.operators.groups import attach, collect_few, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import collect_few, measure
 from heritor.reporting import log
 from heritor.sources import schemas, sinks
 from heritor.sources.storage import Folder

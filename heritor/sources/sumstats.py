@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heritor.functions.paths import SUMSTATS_SUFFIX_PATTERN, sumstats_study
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure
 from heritor.reporting import warn_about
 from heritor.scratch import stage
 from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS, as_ddl

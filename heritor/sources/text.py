@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heritor.functions.paths import scanned_file
-from heritor.operators.groups import Measured, attach, measure
+from heritor.operators.joins import attach
+from heritor.operators.measuring import Measured, measure
 from heritor.scratch import stage
 
 # How text files spell a missing value.

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from heritor.operators.conversion import attach_rsid, to_export_columns
-from heritor.operators.groups import first_per_key, measure_staged
+from heritor.operators.measuring import measure_staged
 from heritor.operators.munging import SNP_KEY
+from heritor.operators.ordering import first_per_key
 from heritor.sources import schemas
 from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.sinks import append_rows

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from heritor.operators.groups import attach, measure_staged
+from heritor.operators.joins import attach
+from heritor.operators.measuring import measure_staged
 from heritor.operators.munging import dedup_snps, drop_incomplete
 from heritor.sources.keyed_table import KeyedTable
 from heritor.streaming.batches import for_each_batch

@@ -6,7 +6,7 @@ import pytest
 
 from heritor.__main__ import main
 from heritor.jobs.conversion import completed_studies, resume_conversion
-from heritor.operators.groups import measure_staged
+from heritor.operators.measuring import measure_staged
 from heritor.plans import ingestion, streams_sql
 from heritor.plans.common import listed_lookup
 from heritor.plans.common_sql import USABLE_SNPS

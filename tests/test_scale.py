@@ -14,9 +14,9 @@ from heritor.functions.variants import with_variant_key
 from heritor.operators import ordering
 from heritor.operators.audits import connected_components
 from heritor.operators.conversion import attach_rsid, convert, rsid_lookup
-from heritor.operators.groups import (
+from heritor.operators.joins import attach
+from heritor.operators.measuring import (
     BROADCAST_LIMIT_SETTING,
-    attach,
     collect_few,
     measure,
     measure_staged,
@@ -122,6 +122,18 @@ def test_conversion_shuffles_its_rows_once_when_the_lookup_is_small(spark, odd,
     assert "PushedFilters: [IsNotNull(chrom), IsNotNull(pos)" in plan
 
 
+@pytest.mark.parametrize(("condition", "n_shuffles"), [("pos != 1050", 2), ("true", 3)])
+def test_conversion_with_a_large_lookup_shuffles_again_only_after_salting(
+    spark, odd, configure, capsys, condition, n_shuffles
+):
+    gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
+    expected = convert(gwas.where(condition), rsid_lookup(index)).toArrow()
+    configure(NO_BROADCASTS)
+    exports = convert(gwas.where(condition), rsid_lookup(index))
+    assert_same_rows(exports, expected, rtol=0)
+    assert final_plan(exports, capsys).count("Exchange hashpartitioning") == n_shuffles
+
+
 def test_a_task_never_gets_more_than_one_tile_of_a_study(spark, odd, monkeypatch):
     monkeypatch.setattr(ordering, "TILE_SIZE", 16)
     panel = varying_panel(spark, odd.path)
