@@ -88,14 +88,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. Input or options that it refuses end the program with a message."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("heritor").setLevel(logging.INFO)
     command, cores, memory = (arguments.pop(name) for name in ("command", "cores", "memory"))
     spark = get_session(single_machine(cores, memory) if cores else None)
-    with scratch_scope():
-        command(spark, **arguments)
+    try:
+        with scratch_scope():
+            command(spark, **arguments)
+    except ValueError as refusal:
+        raise SystemExit(f"heritor: {refusal}") from refusal
 
 
 def _query_list() -> str:

@@ -12,6 +12,11 @@ STUDY_VARIANT = ("chrom", "pos", "ref", "alt")
 INDEX_VARIANT = ("chr_id", "position", "ref_allele", "alt_allele")
 
 
+def allele_key(ref: Column | str, alt: Column | str) -> Column:
+    """Both alleles in upper case, the smaller first, as in ``C_T``; null if either is null."""
+    return F.when(F.isnotnull(ref) & F.isnotnull(alt), F.concat_ws("_", *_in_order(ref, alt)))
+
+
 def variant_key(
     chrom: Column | str = "chrom",
     pos: Column | str = "pos",
@@ -23,10 +28,10 @@ def variant_key(
     Any null part makes the key null, since a shortened key could match the wrong variant.
     Chromosome names and strands are taken as written.
     """
-    return F.when(has_variant_key([chrom, pos, ref, alt]), _joined(chrom, pos, ref, alt))
+    return F.concat(chrom, F.lit("_"), pos, F.lit("_"), allele_key(ref, alt))
 
 
-def has_variant_key(parts: Sequence[Column | str] = STUDY_VARIANT) -> Column:
+def has_variant_key(parts: Sequence[str] = STUDY_VARIANT) -> Column:
     """True if neither the chromosome, the position nor an allele is null."""
     return reduce(and_, map(F.isnotnull, parts))
 
@@ -36,7 +41,9 @@ def with_variant_key(rows: DataFrame, parts: Sequence[str] = STUDY_VARIANT) -> D
 
     A filter on the parts reaches the scan, whereas one on the key would build every key twice.
     """
-    return rows.where(has_variant_key(parts)).withColumn("snpid", _joined(*parts))
+    chrom, pos, ref, alt = parts
+    key = F.concat_ws("_", chrom, pos, *_in_order(ref, alt))
+    return rows.where(has_variant_key(parts)).withColumn("snpid", key)
 
 
 def complement(allele: Column) -> Column:
@@ -49,6 +56,6 @@ def complement(allele: Column) -> Column:
     )
 
 
-def _joined(chrom: Column | str, pos: Column | str, ref: Column | str, alt: Column | str) -> Column:
+def _in_order(ref: Column | str, alt: Column | str) -> tuple[Column, Column]:
     alleles = F.upper(ref), F.upper(alt)
-    return F.concat_ws("_", chrom, pos, F.least(*alleles), F.greatest(*alleles))
+    return F.least(*alleles), F.greatest(*alleles)

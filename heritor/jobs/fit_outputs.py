@@ -30,7 +30,7 @@ def write_summary(
     summary = checkpoint(summary if prevalence is None else to_liability_scale(summary, prevalence))
     flagged = summary.withColumn("few_snps", F.col("n_snp") < MIN_SNPS)
     write_results(flagged, output, ".summary", key)
-    warn_about(flagged.where("few_snps"), key, f"Fewer than {MIN_SNPS:,} SNPs were merged")
+    warn_if_few_snps(summary, key)
     return summary
 
 
@@ -63,6 +63,12 @@ def write_enrichment(
     return _write(shown, output, ".results", key)
 
 
+def warn_if_few_snps(summary: DataFrame, key: str = "study_id") -> None:
+    """Warn of fits whose ``n_snp`` is too small for a reliable estimate."""
+    few = summary.where(F.col("n_snp") < MIN_SNPS)
+    warn_about(few, key, f"Fewer than {MIN_SNPS:,} SNPs were merged")
+
+
 def warn_if_collinear(solutions: DataFrame, key: str = "study_id") -> None:
     """Warn of partitioned fits whose coefficients cannot be told apart reliably."""
     unstable = F.isnull("block") & (F.col("condition_number") > MAX_CONDITION_NUMBER)

@@ -178,4 +178,5 @@ def raw_studies_to_h2(gwas: DataFrame, lookup: Lookup, panel: Panel, output: str
     counted = studies.fillna({"n_munged": 0, "n_snp": 0})
     estimates = checkpoint(counted.select(*STUDY, "n_munged", "n_snp", "mean_chisq", *ESTIMATES))
     write_report(estimates, output, "estimates")
+    fit_outputs.warn_if_few_snps(estimates)
     return estimates

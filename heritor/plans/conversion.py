@@ -12,7 +12,10 @@ from heritor.sources.tables import read_table, read_tables
 
 
 def convert_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Label every study's results with all known rsIDs, and write one plain TSV per study."""
+    """Label every study's results with all known rsIDs, and write one plain TSV per study.
+
+    ``commands.convert_study`` does the same for one delivered dataset.
+    """
     gwas, index = read_tables(spark, data_dir, "gwas", "variant_index")
     exports = stage(conversion.convert(gwas, conversion.rsid_lookup(index, keep_b37=True)))
     write_exports(exports, output_folder(spark, output), compression="none")
@@ -20,7 +23,11 @@ def convert_study(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def convert_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the allow-listed SNPs of every study in the manifest, one gzip TSV per study."""
+    """Export the allow-listed SNPs of every study in the manifest, one gzip TSV per study.
+
+    Listed studies that have no rows are named in ``studies_without_data.tsv``.
+    ``commands.convert_studies`` does the same from a manifest CSV and an allow-list TSV.
+    """
     gwas, manifest = read_tables(spark, data_dir, "gwas", "study_manifest")
     listed, folder = listed_studies(manifest), output_folder(spark, output)
     report_studies_without_data(gwas, listed, folder)
@@ -65,7 +72,10 @@ def rsid_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def restrict_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the lookup of allow-listed rsIDs only, for a batch of conversions."""
+    """Store the lookup of allow-listed rsIDs only, for a batch of conversions.
+
+    ``commands.build_lookup`` does the same from an allow-list TSV.
+    """
     lookup = listed_lookup(spark, data_dir).select("rs_id", "snpid")
     return write_table(lookup, output_folder(spark, output), "lookup")
 

@@ -32,7 +32,10 @@ from heritor.sources.tables import read_table, read_tables
 
 
 def estimate_h2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate each study's heritability and confounding in two steps; write its ``.summary``."""
+    """Estimate each study's heritability and confounding in two steps; write its ``.summary``.
+
+    ``commands.estimate_h2`` does the same from munged files and per-chromosome panel files.
+    """
     rows = _rows(spark, data_dir)
     summary = total.h2_summary(total.fit_two_step(rows), rows)
     return fit_outputs.write_summary(summary, output_folder(spark, output))
@@ -130,7 +133,10 @@ def genetic_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_studies_to_h2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Go from the manifest's raw studies to munged files and a heritability estimate for each."""
+    """Go from the manifest's raw studies to munged files and a heritability estimate for each.
+
+    ``commands.raw_to_h2`` does the same from delivered files.
+    """
     return jobs.raw_studies_to_h2(
         listed_gwas(spark, data_dir),
         listed_lookup(spark, data_dir),

@@ -16,7 +16,10 @@ from heritor.sources.tables import read_table, read_tables
 
 
 def read_sumstats_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the uploaded munged files into one typed table, leaving out malformed files."""
+    """Parse the uploaded munged files into one typed table, leaving out malformed files.
+
+    ``sources.sumstats.read_sumstats`` does the same from plain, gzip or bzip2 files.
+    """
     return parse_lines(read_table(spark, data_dir, "sumstats_lines"))
 
 
@@ -26,7 +29,10 @@ def validate_sumstats_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the manifest's entries in order, showing repeats and how many raw rows each has."""
+    """List the manifest's entries in order, showing repeats and how many raw rows each has.
+
+    ``sources.manifest.read_manifest`` turns a manifest CSV into the table that is read here.
+    """
     gwas, manifest = read_tables(spark, data_dir, "gwas", "study_manifest")
     entries = manifest_entries(manifest)
     firsts = entries.groupBy("study_id").agg(F.min("ordinal").alias("first"))

@@ -15,7 +15,10 @@ LINE = ("line_id", "study_id", "snp", "z", "n")
 
 
 def munge_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each manifest study as a munged file: one row per listed rsID, with Z from P."""
+    """Write each manifest study as a munged file: one row per listed rsID, with Z from P.
+
+    ``commands.munge`` does the same from exported files, plain or packed.
+    """
     gwas, lookup = listed_gwas(spark, data_dir), listed_lookup(spark, data_dir)
     return jobs.munge_raw_studies(gwas, lookup, output_folder(spark, output))
 

@@ -16,6 +16,7 @@ from heritor.functions.paths import DATASET_SUFFIX, scanned_file
 from heritor.operators.measuring import measure
 from heritor.sources import sinks
 from heritor.sources.schemas import PANEL_SITE, annotation_names, require_columns
+from heritor.sources.storage import expand
 
 LD_SCORE_SUFFIX = ".ldscore"
 WEIGHT_SUFFIX = ".weights"
@@ -52,10 +53,9 @@ def read_snp_counts(spark: SparkSession, paths: Paths, annots: Sequence[str]) ->
     well_formed = (F.size("counts") == len(annots)) & F.forall("counts", lambda m: m.isNotNull())
     cells = F.regexp_extract_all("value", F.lit(r"\S+"), 0)
     lines = measure(
-        spark.read.text(_as_list(paths)).select(
-            scanned_file().alias("file_name"),
-            cells.try_cast("array<double>").alias("counts"),
-        ).where("size(counts) > 0"),
+        spark.read.text(expand(spark, paths))
+        .select(scanned_file().alias("file_name"), cells.try_cast("array<double>").alias("counts"))
+        .where("size(counts) > 0"),
         malformed=F.min(F.when(~well_formed, F.col("file_name"))),
     )
     if lines.figures["malformed"]:
@@ -90,7 +90,7 @@ def write_snp_counts(snp_counts: DataFrame, folder: str, annots: Sequence[str])
 
 
 def _read_scores(spark: SparkSession, paths: Paths) -> DataFrame:
-    files = _as_list(paths)
+    files = expand(spark, paths)
     if all(path.rstrip("/").endswith(DATASET_SUFFIX) for path in files):
         raw = spark.read.parquet(*files)
     else:
@@ -102,7 +102,3 @@ def _read_scores(spark: SparkSession, paths: Paths) -> DataFrame:
         *(f"CAST({name} AS {kind}) AS {name}" for name, kind in PANEL_SITE.items()),
         *(f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" for name in scores),
     )
-
-
-def _as_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)

@@ -1,9 +1,32 @@
 """Folder operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+PATTERN_CHARACTERS = frozenset("*?[{")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    return _file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
+def expand(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """Replace every pattern among some paths by its matches. Having none is a ``ValueError``."""
+    found = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        if not PATTERN_CHARACTERS.intersection(path):
+            found.append(path)
+            continue
+        matches = _file_system(spark, path).globStatus(_hadoop_path(spark, path))
+        if not matches:
+            raise ValueError(f"Nothing matches {path}")
+        found += [match.getPath().toString() for match in matches]
+    return found
+
 
 class Folder:
     """A folder, which need not exist yet. It offers no way to delete anything."""
@@ -11,25 +34,20 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._locate = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._locate(path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = _hadoop_path(spark, path)
+        self._files = _file_system(spark, path)
 
     def path_of(self, name: str) -> str:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        """Whether the path is there, and is a folder rather than a file."""
-        return self._files.isDirectory(self._location)
-
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
-        return self._files.exists(self._locate(self.path_of(name)))
+        return exists(self.spark, self.path_of(name))
 
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if it does not exist."""
-        if not self.exists():
+        """The names of the folder's entries, sorted; none if there is no such folder."""
+        if not self._files.isDirectory(self._location):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
@@ -40,7 +58,8 @@ class Folder:
 
     def move(self, name: str, destination: str) -> None:
         """Rename an entry to a path that is not taken."""
-        if not self._files.rename(self._locate(self.path_of(name)), self._locate(destination)):
+        source = _hadoop_path(self.spark, self.path_of(name))
+        if not self._files.rename(source, _hadoop_path(self.spark, destination)):
             raise OSError(f"Could not move {self.path_of(name)} to {destination}")
 
     def make_own(self, label: str) -> "OwnFolder":
@@ -62,3 +81,12 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._location)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, path: str) -> JavaObject:
+    """PySpark has no public way to list or rename files, so this asks the JVM's Hadoop client."""
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

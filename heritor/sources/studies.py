@@ -16,9 +16,8 @@ from heritor.operators.joins import attach
 from heritor.operators.measuring import collect_few, measure
 from heritor.reporting import log
 from heritor.sources import schemas, sinks
-from heritor.sources.storage import Folder
+from heritor.sources.storage import Folder, exists
 
-NO_DATA_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 MAX_COLUMN_LAYOUTS = 256
 
 Naming = Callable[[Column], Column]
@@ -58,14 +57,11 @@ def read_studies(
     """
     scans = []
     for alike in _group_by_schema(spark, list(paths)):
-        try:
-            scan = spark.read.option("recursiveFileLookup", len(alike) > 1).parquet(*alike)
-        except AnalysisException as error:
-            if error.getCondition() not in NO_DATA_ERRORS or len(alike) > 1:
-                raise
+        scan = _scan(spark, alike)
+        if scan is None:
             log.warning("No data at %s", alike[0])
-            continue
-        scans.append(with_file_study(schemas.conform(scan, schemas.STUDY, alike[0]), naming))
+        else:
+            scans.append(with_file_study(schemas.conform(scan, schemas.STUDY, alike[0]), naming))
     if not scans:
         return spark.createDataFrame([], schemas.as_ddl({**schemas.STUDY, "study_id": "string"}))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
@@ -102,6 +98,18 @@ def write_study_folders(gwas: DataFrame, root: str) -> None:
         sinks.write_rows(rows, root, "study_id", DATASET_SUFFIX, sinks.parquet)
 
 
+def _scan(spark: SparkSession, alike: list[str]) -> DataFrame | None:
+    """One scan of a ``_group_by_schema``, or none for a dataset that is absent or has no files."""
+    if len(alike) > 1:
+        return spark.read.option("recursiveFileLookup", True).parquet(*alike)
+    try:
+        return spark.read.parquet(*alike) if exists(spark, alike[0]) else None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def _group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     """Group datasets by schema, reading all their footers in one Spark job."""
     listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

@@ -13,6 +13,7 @@ from heritor.functions.paths import scanned_file
 from heritor.operators.joins import attach
 from heritor.operators.measuring import Measured, measure
 from heritor.scratch import stage
+from heritor.sources.storage import expand
 
 # How text files spell a missing value.
 MISSING_VALUES = ("", ".", "NA", "NaN", "nan")
@@ -27,7 +28,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     are staged, so a file is unpacked once however often they are read.
     """
     scanned = stage(
-        spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+        spark.read.text(expand(spark, paths)).select(
             scanned_file().alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),

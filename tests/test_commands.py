@@ -182,12 +182,13 @@ def test_no_intercept_overrides_a_given_one(odd, run, tmp_path):
         (["--two-step=20", "--no-intercept"], "cannot also be held"),
         (["--two-step=20"], "single annotation"),
         (["--n-blocks=1"], "two blocks"),
+        (["--weights=nowhere/*.weights"], "Nothing matches nowhere"),
         (["--annots=flat"], "No annotation"),
         (["--annots=unknown"], "lacks required columns: unknown"),
     ],
 )
 def test_conflicting_options_are_refused(run, options, complaint):
-    with pytest.raises(ValueError, match=complaint):
+    with pytest.raises(SystemExit, match=complaint):
         run("estimate-h2", "sumstats ld-scores weights snp-counts", *options)
 
 

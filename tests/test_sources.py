@@ -88,14 +88,16 @@ def test_datasets_with_other_columns_types_and_layouts_read_as_one_table(spark,
         write_dataset(tmp_path / "007.parquet", RAW_ROW | {"chrom": 2, "info": 0.9}),
         write_dataset(tmp_path / "split.parquet", without(RAW_ROW, "chrom"), "chrom=3"),
         str(tmp_path / "absent.parquet"),
+        str(tmp_path / "empty.parquet"),
     ]
+    (tmp_path / "empty.parquet").mkdir()
     assert rows_of(read_studies(spark, paths).select("study_id", "chrom", "info")) == [
         ("007", "2", 0.9),
         ("a", "1", None),
         ("b", "1", None),
         ("split", "3", None),
     ]
-    assert "absent.parquet" in caplog.text
+    assert "absent.parquet" in caplog.text and "empty.parquet" in caplog.text
 
 
 def test_a_dataset_without_a_required_column_is_named(spark, tmp_path):
