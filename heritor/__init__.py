@@ -6,6 +6,7 @@
 * ``jobs``: workflows that chain operators, warn and write their results.
 * ``streaming``: the same work on data that is still arriving.
 * ``plans``: named queries over a folder of Parquet tables.
+* ``commands``: entry points from delivered files to results, also run by ``python -m heritor``.
 """
 
 import sys

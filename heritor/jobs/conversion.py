@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,21 +37,25 @@ def resume_conversion(
     lookup: Measured,
     output: str,
     studies_per_wave: int = STUDIES_PER_WAVE,
-) -> list[str]:
-    """Export those of the studies that no earlier run into ``output`` finished, and name them.
+) -> None:
+    """Export those of the studies that no earlier run into ``output`` finished.
 
     ``load`` gives the raw rows of some studies. A wave of studies is converted as one Spark job
     and entered in a ledger only once its exports are in place. After a stop, whatever is not in
-    the ledger is converted again and replaces any half-written export.
+    the ledger is converted again and replaces any half-written export. A study without raw rows
+    is not entered, so it is taken up once they have been delivered.
     """
     spark = lookup.table.sparkSession
     pending = sorted(set(study_ids) - completed_studies(spark, output))
     for wave in batched(pending, studies_per_wave):
-        write_exports(convert(load(wave), lookup), output)
-        done = spark.createDataFrame(pa.table({"study_id": wave})).coalesce(1)
-        _ledger(spark, output).upsert(done.withColumn("completed_at", F.current_timestamp()))
-        log.info("Exported %d studies, up to %s", len(wave), wave[-1])
-    return pending
+        gwas = load(wave)
+        delivered = measure(gwas.select("study_id").distinct())
+        if delivered.n_rows == 0:
+            continue
+        write_exports(convert(gwas, lookup), output)
+        entries = delivered.table.withColumn("completed_at", F.current_timestamp())
+        _ledger(spark, output).upsert(entries)
+        log.info("Exported %d studies, up to %s", delivered.n_rows, wave[-1])
 
 
 def completed_studies(spark: SparkSession, output: str) -> set[str]:

@@ -73,8 +73,13 @@ def read_panel_files(spark: SparkSession, data_dir: str, output: str | None = No
     annots = annotation_names(delivered["ld_scores"])
     panel_files.write_snp_counts(read_table(spark, data_dir, "snp_counts"), folder, annots)
     counts = panel_files.read_snp_counts(spark, f"{folder}/*{panel_files.COUNT_SUFFIX}", annots)
-    profiles["snp_counts"] = counts.selectExpr("chr", "annot", "1L", "m", "m", "m")
+    profiles["snp_counts"] = counts.selectExpr(
+        "chr",
+        "annot AS column_name",
+        "1L AS n_rows",
+        *(f"m AS {figure}_value" for figure in ("min", "max", "sum")),
+    )
     labelled = [
         profile.select(F.lit(name).alias("source_name"), "*") for name, profile in profiles.items()
     ]
-    return reduce(DataFrame.union, labelled)
+    return reduce(DataFrame.unionByName, labelled)

@@ -12,8 +12,8 @@ from tests.support.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    short_history = {"spark.sql.ui.retainedExecutions": "10"}
-    session = get_session(single_machine(cores=8, memory="6g") | short_history)
+    testing = {"spark.sql.ui.retainedExecutions": "10", "spark.stage.maxConsecutiveAttempts": "50"}
+    session = get_session(single_machine(cores=8, memory="6g") | testing)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -158,9 +158,8 @@ def _sumstats(random, ld_scores, alleles) -> list[dict]:
             a1, a2 = alleles[snp["snp"]]
             size = n * random.choice([0.8, 1.0])
             z = random.normal(0, math.sqrt(1.05 + size * h2 * max(snp["base"], 0) / 1e6))
-            row = {
-                "study_id": name, "snp": snp["snp"], "z": round(z, 2), "n": size, "a1": a1, "a2": a2
-            }
+            row = {"study_id": name, "snp": snp["snp"], "z": round(z, 2), "n": size}
+            row |= {"a1": a1, "a2": a2}
             damage = [
                 *({"z": z} for z in (None, math.nan, math.inf, 6.0, -9.5)),
                 *({"n": n} for n in (None, math.nan, -math.inf, 0.0)),

@@ -124,6 +124,8 @@ def test_resuming_after_a_stop(spark, odd, run, tmp_path):
     run("convert-studies", "manifest index snp-list", "--resume")
     assert_exported(spark, tmp_path, odd, LISTED_EXPORTS, RAW_STUDIES)
     assert file_versions(tmp_path / "007.sumstats") == finished
+    # The listed study without data stays open, as it may yet be delivered.
+    assert completed_studies(spark, str(tmp_path)) == set(RAW_STUDIES)
     complete = exports()
     run("convert-studies", "manifest index snp-list", "--resume")
     assert exports() == complete

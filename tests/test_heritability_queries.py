@@ -1,7 +1,7 @@
 """Estimates of total heritability, against dense fits."""
 
 import math
-from itertools import product
+from itertools import combinations, product
 from statistics import NormalDist
 
 import numpy as np
@@ -11,6 +11,7 @@ import pytest
 from heritor.plans import heritability
 from heritor.plans.common_sql import USABLE_SNPS
 from heritor.plans.ingestion_sql import PARSED_LINES
+from heritor.plans.munging_sql import ALIGNED_ALLELES
 from heritor.sources.sumstats import read_sumstats
 from tests.support import dense
 from tests.support.compare import assert_same_rows, outputs_in
@@ -78,9 +79,8 @@ def test_fit_until_converged(spark, catalogue):
             if np.isnan(line).any():
                 return {"status": "singular"}
             if np.abs(line - previous).max() < 1e-6:
-                return {
-                    "status": "converged", "rounds": solves, "h2": line[1], "intercept": line[0]
-                }
+                intercept, h2 = line
+                return {"status": "converged", "rounds": solves, "h2": h2, "intercept": intercept}
         return {"status": "unsettled"}
 
     expected = [
@@ -189,3 +189,18 @@ def test_intercept_corrected_z(spark, catalogue, tmp_path):
     # In a munged file, a lone dot spells a missing value.
     ids = snps.snp.mask(snps.snp == ".")
     assert_same_rows(written, snps.assign(snp=ids, z=expected.z_corrected))
+
+
+def test_genetic_correlation_covers_every_pair_that_shares_aligned_snps(spark, catalogue, caplog):
+    aligned = catalogue.frame(f"SELECT study_id, snp, aligned_z FROM ({ALIGNED_ALLELES})").dropna()
+    snps = {}
+    for study, rows in dense.studies(catalogue).items():
+        rows = rows.merge(aligned, on=["study_id", "snp"])
+        snps[study] = set(rows.snp[rows.chisq < dense.default_cap(rows)])
+    shared = {(a, b): len(snps[a] & snps[b]) for a, b in combinations(sorted(snps), 2)}
+
+    pairs = heritability.genetic_correlation(spark, catalogue.path).collect()
+    assert {pair[:2]: pair.n_snp for pair in pairs} == {pair: n for pair, n in shared.items() if n}
+    assert all((pair.status == "ok") == (pair.rg is not None) for pair in pairs)
+    lacking = catalogue.frame("SELECT study_id FROM sumstats GROUP BY ALL HAVING count(a1) = 0")
+    assert all(study in caplog.text for study in lacking.study_id)

@@ -1,6 +1,7 @@
 """The code paths that only large data takes, forced on small data, and the shape of the plans."""
 
 import re
+import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -66,6 +67,29 @@ def test_same_results_with_many_tiles_and_no_broadcasts(spark, odd, configure, m
     assert_same_rows(query(spark, odd.path), expected)
 
 
+def test_same_results_when_shuffle_output_keeps_being_lost(spark, odd, configure):
+    """Losing an executor makes Spark forget its shuffle output and repeat the tasks behind it."""
+    expected = heritability.raw_studies_to_h2(spark, odd.path).toArrow()
+    configure({BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().executorId()
+    finished = threading.Event()
+
+    def keep_losing() -> None:
+        for _ in range(40):
+            if not finished.wait(0.3):
+                shuffles.removeOutputsOnExecutor(executor)
+
+    losses = threading.Thread(target=keep_losing)
+    losses.start()
+    try:
+        estimates = heritability.raw_studies_to_h2(spark, odd.path)
+    finally:
+        finished.set()
+        losses.join()
+    assert_same_rows(estimates, expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_values_too_large_to_broadcast_are_salted(spark, configure, capsys, how):
     configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from heritor.sources import panel_files, sinks
 from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.manifest import dataset_paths, manifest_entries, read_manifest, slice_manifest
-from heritor.sources.studies import read_gwas, read_snp_list, read_studies
+from heritor.sources.studies import read_gwas, read_snp_list, read_studies, write_study_folders
 from heritor.sources.sumstats import read_exports, read_sumstats
+from heritor.sources.tables import read_table
 from heritor.sources.text import read_lines
 from tests.support.compare import file_versions, outputs_in, read_tsv, rows_of
 
@@ -100,6 +101,13 @@ def test_datasets_with_other_columns_types_and_layouts_read_as_one_table(spark,
     assert "absent.parquet" in caplog.text and "empty.parquet" in caplog.text
 
 
+def test_a_study_is_written_without_the_optional_columns_it_leaves_empty(spark, odd, tmp_path):
+    write_study_folders(read_table(spark, odd.path, "gwas"), str(tmp_path))
+    bare, full = (pq.read_table(tmp_path / f"{study}.parquet") for study in ("007", "large"))
+    assert bare.column_names == [*RAW_ROW, "released_at"]
+    assert full.column_names == [*RAW_ROW, "info", "released_at"]
+
+
 def test_a_dataset_without_a_required_column_is_named(spark, tmp_path):
     whole = write_dataset(tmp_path / "whole.parquet", RAW_ROW)
     lacking = write_dataset(tmp_path / "lacking.parquet", without(RAW_ROW, "pval"))
