@@ -23,7 +23,7 @@ from heritor.operators.fit_rows import FitRows
 from heritor.operators.panel import Panel
 from heritor.operators.regression.tiles import TileRows, map_tiles
 
-MODEL_COLUMNS = "model string, annots array<string>, m array<double>, given double"
+MODEL_COLUMNS = "model string, annots array<string>, m array<double>, given_intercept double"
 PRODUCT_COLUMNS = "blocks array<int>, counts array<bigint>, triangles binary"
 
 
@@ -58,7 +58,7 @@ def model(
         F.lit(name).alias("model"),
         annots.alias("annots"),
         m.alias("m"),
-        F.lit(held_intercept).cast("double").alias("given"),
+        F.lit(held_intercept).cast("double").alias("given_intercept"),
         intercept.alias("intercept"),
         slope.alias("slope"),
     )
@@ -71,7 +71,7 @@ def solve_models(
 
     ``models`` gives each ``fit`` its ``n_blocks`` and an array ``models``. The solver returns the
     ``columns`` as sequences of one length, with NaN for null. Repeated beside them are the fit's
-    keys, ``model, annots, m`` and the ``given`` intercept.
+    keys, ``model, annots, m`` and ``given_intercept``.
     """
     schema = StructType.fromDDL(f"fit bigint, {MODEL_COLUMNS}, {columns}")
     arrow_schema = to_arrow_schema(schema)
@@ -103,8 +103,9 @@ def _multiply(rows: TileRows, position: Mapping[str, int]) -> dict[str, list]:
             design = _weighted_design(rows, spec, [position[name] for name in spec["annots"]])
             matrices = np.array([block @ block.T for block in np.split(design, starts[1:], axis=1)])
         triangles.append(matrices[:, *np.triu_indices(len(design))].tobytes())
+    described = ("model", "annots", "m", "given_intercept")
     return {
-        **{name: [spec[name] for spec in specs] for name in ("model", "annots", "m", "given")},
+        **{name: [spec[name] for spec in specs] for name in described},
         "blocks": [blocks.tolist()] * len(specs),
         "counts": [counts.tolist()] * len(specs),
         "triangles": triangles,
@@ -135,13 +136,13 @@ def _add_up(partials: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, Product
             for block, count, triangle in zip(row["blocks"], row["counts"], triangles):
                 counts[block] += count
                 sums[block] += triangle
-    (spec,) = heading.select(["annots", "m", "given"]).to_pylist()
-    blocks, size = range(len(sums)), len(spec["annots"]) + 2
+    annots, m, intercept = (heading[name][0].as_py() for name in ("annots", "m", "given_intercept"))
+    blocks, size = range(len(sums)), len(annots) + 2
     upper, lower = np.triu_indices(size)
     matrices = np.empty((len(blocks), size, size))
     matrices[:, upper, lower] = matrices[:, lower, upper] = np.array([sums[b] for b in blocks])
     sizes = np.array([counts[block] for block in blocks])
-    return heading, Products(spec["annots"], np.array(spec["m"]), spec["given"], sizes, matrices)
+    return heading, Products(annots, np.array(m), intercept, sizes, matrices)
 
 
 def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:

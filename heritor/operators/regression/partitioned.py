@@ -45,7 +45,7 @@ def fit_models(rows: FitRows, panel: Panel, models: DataFrame) -> DataFrame:
         " tau array<double>, condition_number double"
     )
     solutions = solve_models(rows, panel, models, _jackknife, columns)
-    return solutions.withColumn("held", F.isnotnull("given")).drop("given")
+    return solutions.withColumn("held", F.isnotnull("given_intercept")).drop("given_intercept")
 
 
 def starting_models(

@@ -87,19 +87,19 @@ class Reweighted:
         block_sums = self.rows.named(
             _weigh(blocked, self.state, self.steps)
             .groupBy("fit", *blockings, "block")
-            .agg(F.expr("count(*) AS n_snp"), *_carried(["given"]), *_sums(self.steps))
+            .agg(F.expr("count(*) AS n_snp"), *_carried(["given_intercept"]), *_sums(self.steps))
         )
         keys = [*self.rows.keys, *blockings]
         sums = [name for step in self.steps for name in step.sums]
         return (
-            leave_one_out(block_sums, keys, sums, carried=["given"])
+            leave_one_out(block_sums, keys, sums, carried=["given_intercept"])
             .withColumn("intercept", _chosen_intercept(self.steps))
             .select(
                 *keys,
                 "block",
                 "n_snp",
                 "n_omitted",
-                F.isnotnull("given").alias("held"),
+                F.isnotnull("given_intercept").alias("held"),
                 "intercept",
                 F.when(F.expr("n_snp + n_omitted > 1"), self._h2()).alias("h2"),
             )
@@ -139,7 +139,11 @@ def starting_state(
     rows: DataFrame, cutoff: Column | float | None = None, intercept: Column | float | None = None
 ) -> DataFrame:
     """Per fit, its options and means, and the moment estimate ``h_start`` that weights ``FREE``."""
-    options = {"fit_m": F.col("m"), "fit_cutoff": F.lit(cutoff), "given": F.lit(intercept)}
+    options = {
+        "fit_m": F.col("m"),
+        "fit_cutoff": F.lit(cutoff),
+        "given_intercept": F.lit(intercept),
+    }
     n_free, *free_means = (
         F.expr(f"{aggregate} FILTER (WHERE {FREE.uses})")
         for aggregate in ("count(*)", "avg(chisq)", "avg(n * ld)")
@@ -176,7 +180,8 @@ def _iterate(
 
 
 def _chosen_intercept(steps: Sequence[Step]) -> Column:
-    return F.coalesce("given", FREE.sums.intercept()) if FREE in steps else F.col("given")
+    given = F.col("given_intercept")
+    return F.coalesce(given, FREE.sums.intercept()) if FREE in steps else given
 
 
 def _weigh(rows: DataFrame, state: Measured, steps: Sequence[Step]) -> DataFrame:
