@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.variants import STUDY_VARIANT, has_variant_key, with_variant_key
+from heritor.operators.components import connected_components
 from heritor.operators.joins import attach
-from heritor.operators.measuring import Measured, measure, measure_staged
+from heritor.operators.measuring import measure, measure_staged
 from heritor.scratch import stage
 
 # Sketches of 2**14 registers count distinct values to within about 0.8%.
@@ -122,30 +122,6 @@ def rsid_alias_groups(lookup: DataFrame) -> DataFrame:
     return attach(members, groups, ["component"]).select("rs_id", *groups.columns[1:])
 
 
-def connected_components(links: DataFrame) -> Measured:
-    """Map every ``node`` of the links ``a, b`` that has a neighbour to one ``component`` member.
-
-    Randomised contraction (Bögeholz, Brand and Todor 2020): each node merges into the one of
-    itself and its neighbours with the lowest hash, and the shrunken graph is treated likewise
-    under a new hash. The passes needed grow with the logarithm of the longest chain.
-    """
-    both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    edges, merges = measure(both_ways.distinct()), []
-    for seed in count():
-        own, neighbour = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in "ab")
-        lowest = F.expr(f"min(least({own}, {neighbour})).id AS component")
-        merges.append(measure(edges.table.groupBy(F.col("a").alias("node")).agg(lowest)))
-        contracted = _relabel(_relabel(edges.table, "a", merges[-1]), "b", merges[-1])
-        edges = measure(contracted.where("a != b").distinct())
-        if edges.n_rows == 0:
-            break
-    components = merges.pop()
-    for earlier in reversed(merges):
-        followed = _relabel(earlier.table.toDF("member", "final"), "final", components)
-        components = measure(followed.toDF("node", "component"))
-    return components
-
-
 def id_membership(id_sets: Mapping[str, DataFrame]) -> DataFrame:
     """Count the distinct ids, as ``n_snps``, by which of several one-column tables hold them."""
     tagged = [
@@ -161,9 +137,3 @@ def id_membership(id_sets: Mapping[str, DataFrame]) -> DataFrame:
         .count()
         .selectExpr(*flags, "count AS n_snps")
     )
-
-
-def _relabel(table: DataFrame, column: str, merges: Measured) -> DataFrame:
-    """Replace each node in a column by the ``component`` that it has merged into, if any."""
-    found = attach(table.withColumn("node", F.col(column)), merges, ["node"], "left")
-    return found.withColumn(column, F.coalesce("component", "node")).select(*table.columns)

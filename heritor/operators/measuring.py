@@ -1,5 +1,6 @@
 """Tables of known size, so that nothing is broadcast or collected on trust."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -23,12 +24,14 @@ class Measured:
     """A stored table of known size, with any further ``figures`` that were asked of it.
 
     ``column_bytes`` holds the total length of each column whose values vary in length.
+    ``broadcast_limit`` can hold this table to fewer bytes than the session allows.
     """
 
     table: DataFrame
     n_rows: int
     column_bytes: Mapping[str, int]
     figures: Mapping[str, Any]
+    broadcast_limit: float = math.inf
 
     @property
     def n_bytes(self) -> int:
@@ -38,10 +41,10 @@ class Measured:
         return self.n_rows * (BYTES_PER_ROW + BYTES_PER_FIELD * len(fields)) + sum(varying)
 
     def can_broadcast(self) -> bool:
-        """Whether the table is within the session's limit."""
+        """Whether the table is within its own limit and the session's."""
         settings = self.table.sparkSession.conf
         limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= min(int(limit), self.broadcast_limit)
 
     def where(self, condition: Column | str) -> "Measured":
         """Some of the rows. The sizes become upper bounds."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,17 +45,28 @@ def temporary_path(spark: SparkSession) -> str:
     return folder.path_of("table")
 
 
-def stage(table: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    table: DataFrame, split_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute a large table once, as Parquet, and return a scan of it.
 
     Later passes read only the columns they use, and only the values of ``split_by`` they ask for.
     """
     spark = table.sparkSession
     path = temporary_path(spark)
-    table.write.partitionBy(*split_by).parquet(path)
+    table.write.partitionBy(*split_by).parquet(path, compression=compression)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the table that a job returns, and free those that it staged on the way."""
+    path = temporary_path(spark)
+    with scratch_scope():
+        result = job()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table of aggregates once and cut its lineage."""
     shared_folder(table.sparkSession)

@@ -37,6 +37,11 @@ class Folder:
         self._location = _hadoop_path(spark, path)
         self._files = _file_system(spark, path)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString().rstrip("/")
+
     def path_of(self, name: str) -> str:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heritor import scratch
 from heritor.functions.variants import with_variant_key
 from heritor.operators import ordering
-from heritor.operators.audits import connected_components
+from heritor.operators.components import connected_components
 from heritor.operators.conversion import attach_rsid, convert, rsid_lookup
 from heritor.operators.joins import attach
 from heritor.operators.measuring import (
