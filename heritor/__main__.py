@@ -14,6 +14,8 @@ COMMANDS = (
     commands.build_lookup,
     commands.convert_study,
     commands.convert_studies,
+    commands.reconvert,
+    commands.harmonise,
     commands.munge,
     commands.validate,
     commands.estimate_h2,
@@ -43,6 +45,7 @@ ARGUMENTS = {
     "snp_counts": {"help": "files with the number of SNPs per annotation, as a pattern"},
     "annotations": {"help": "annotation membership files, for enrichment (.results)"},
     "annots": {"nargs": "+", "help": "annotations to fit; by default all"},
+    "annot": {"help": "the annotation that holds every SNP; by default the only one, or base"},
     "prevalence": {"help": "Parquet table of study_id, samp_prev, pop_prev"},
     "print_cov": {**SWITCH, "help": "write the covariance of the coefficients (.cov)"},
     "print_delete_vals": {**SWITCH, "help": "write jackknife values (.delete, .part_delete)"},

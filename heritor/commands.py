@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from heritor.jobs import conversion, heritability, munging
 from heritor.jobs.heritability import FitOptions, PanelTables
 from heritor.jobs.requests import run_requests
-from heritor.operators.conversion import convert, restrict_lookup, rsid_lookup
+from heritor.operators.conversion import restrict_lookup, rsid_lookup
 from heritor.operators.measuring import measure_staged
 from heritor.operators.munging import restrict_sumstats
-from heritor.operators.panel import Panel
 from heritor.plans.registry import named_queries
 from heritor.scratch import checkpoint, stage
 from heritor.sources import panel_files, schemas
@@ -22,9 +21,21 @@ from heritor.sources.manifest import (
     read_manifest,
     slice_manifest,
 )
-from heritor.sources.sinks import write_exports, write_report, write_table
-from heritor.sources.studies import read_gwas, read_snp_list, read_studies, read_variant_index
-from heritor.sources.sumstats import find_sumstats, read_exports, read_sumstats, validate_lines
+from heritor.sources.sinks import write_report, write_table
+from heritor.sources.studies import (
+    read_gwas,
+    read_snp_list,
+    read_studies,
+    read_variant_index,
+    study_name,
+)
+from heritor.sources.sumstats import (
+    delivered_studies,
+    find_sumstats,
+    read_exports,
+    read_sumstats,
+    validate_lines,
+)
 from heritor.sources.text import read_lines
 from heritor.streaming.conversion import append_exports, upsert_revisions
 from heritor.streaming.feeds import catch_up, watch_folder
@@ -42,8 +53,9 @@ def build_lookup(spark: SparkSession, index: str, output: str, snp_list: str | N
 
 def convert_study(spark: SparkSession, study: str, index: str, output: str) -> None:
     """Label one raw study's results with rsIDs and write them as plain TSV."""
-    exports = convert(read_gwas(spark, study), _lookup(spark, index))
-    write_exports(exports, output, compression="none")
+    gwas, lookup = read_gwas(spark, study), _lookup(spark, index)
+    itself = spark.range(1).select(study_name(study).alias("study_id"))
+    conversion.export_studies(gwas, lookup, output, compression="none", studies=itself)
 
 
 def convert_studies(
@@ -67,7 +79,7 @@ def convert_studies(
     gwas, lookup = read_studies(spark, paths.values()), _lookup(spark, index, snp_list)
     conversion.report_studies_without_data(gwas, listed_studies(entries), output)
     if not resume:
-        write_exports(convert(gwas, lookup), output)
+        conversion.export_studies(gwas, lookup, output)
         return
 
     def load(study_ids: Sequence[str]) -> DataFrame:
@@ -76,6 +88,17 @@ def convert_studies(
     conversion.resume_conversion(load, paths, measure_staged(lookup), output)
 
 
+def reconvert(spark: SparkSession, manifest: str, index: str, snp_list: str, output: str) -> None:
+    """Convert a manifest's studies again over their exports, and write changes.tsv."""
+    conversion.reconvert(_listed_gwas(spark, manifest), _lookup(spark, index, snp_list), output)
+
+
+def harmonise(spark: SparkSession, manifest: str, index: str, output: str) -> None:
+    """Restate a manifest's raw studies on the index's build, strand and allele order."""
+    variants = schemas.conform(spark.read.parquet(index), schemas.VARIANT_INDEX, index)
+    conversion.harmonise_studies(_listed_gwas(spark, manifest), variants, output)
+
+
 def munge(
     spark: SparkSession,
     exports: str,
@@ -84,10 +107,10 @@ def munge(
     signed: bool = False,
 ) -> None:
     """Turn exported files into regression-ready ones, with a quality report beside them."""
-    rows = read_exports(spark, exports).where("snp IS NOT NULL")
+    rows = read_exports(spark, exports, reports=output).where("snp IS NOT NULL")
     if snp_list:
         rows = restrict_sumstats(rows, read_snp_list(spark, snp_list))
-    munging.munge_exports(rows, output, signed)
+    munging.munge_exports(rows, delivered_studies(spark, exports), output, signed)
 
 
 def validate(spark: SparkSession, sumstats: str, output: str) -> None:
@@ -117,14 +140,16 @@ def estimate_h2(
     """
     options = FitOptions(**fit_options)
     tables = _panel_tables(spark, ld_scores, weights, snp_counts)
+    lines = read_sumstats(spark, sumstats, reports=output)
     heritability.write_fit(
-        heritability.estimate_h2(read_sumstats(spark, sumstats), tables, annots, options),
+        heritability.estimate_h2(lines, tables, annots, options, reports=output),
         output,
         _read_prevalence(spark, prevalence),
         panel_files.read_annotations(spark, annotations) if annotations else None,
         print_cov,
         print_delete_vals,
         print_coefficients,
+        delivered_studies(spark, sumstats),
     )
 
 
@@ -142,7 +167,7 @@ def estimate_requests(
     """Carry out a Parquet table of heritability requests, each with its own options."""
     run_requests(
         schemas.conform(spark.read.parquet(requests), schemas.REQUESTS, requests),
-        read_sumstats(spark, sumstats),
+        read_sumstats(spark, sumstats, reports=output),
         _panel_tables(spark, ld_scores, weights, snp_counts),
         output,
         _read_prevalence(spark, prevalence),
@@ -159,13 +184,13 @@ def raw_to_h2(
     weights: str,
     snp_counts: str,
     output: str,
+    annot: str | None = None,
 ) -> None:
-    """Convert, munge and fit a manifest's raw studies, using the panel's first annotation."""
-    paths = dataset_paths(manifest_entries(read_manifest(spark, manifest)))
+    """Convert and munge a manifest's raw studies, and estimate their total heritability."""
     heritability.raw_studies_to_h2(
-        read_studies(spark, paths.values()),
+        _listed_gwas(spark, manifest),
         _lookup(spark, index, snp_list),
-        _total_panel(spark, ld_scores, weights, snp_counts),
+        _panel_tables(spark, ld_scores, weights, snp_counts).build_total(annot),
         output,
     )
 
@@ -198,13 +223,14 @@ def follow_munged(
     snp_counts: str,
     output: str,
     files_per_batch: int = FILES_PER_BATCH,
+    annot: str | None = None,
 ) -> None:
     """Take in the munged lines that have landed since the last run.
 
     Updates the clean table of listed ``snps``, each study's ``signal`` and its ``heritability``.
     """
     lines = _watch(spark, landing, schemas.SUMSTATS, files_per_batch)
-    panel = _total_panel(spark, ld_scores, weights, snp_counts)
+    panel = _panel_tables(spark, ld_scores, weights, snp_counts).build_total(annot)
     catch_up(keep_first_snps(lines, read_snp_list(spark, snp_list), f"{output}/snps"))
     catch_up(chisq_monitor(lines, f"{output}/signal"))
     catch_up(refresh_h2(lines, panel, f"{output}/heritability"))
@@ -217,6 +243,11 @@ def query(spark: SparkSession, name: str, catalogue: str, output: str) -> None:
     write_table(run(spark, catalogue, **own_files), output, name)
 
 
+def _listed_gwas(spark: SparkSession, manifest: str) -> DataFrame:
+    paths = dataset_paths(manifest_entries(read_manifest(spark, manifest)))
+    return read_studies(spark, paths.values())
+
+
 def _lookup(spark: SparkSession, index: str, snp_list: str | None = None) -> DataFrame:
     variants = read_variant_index(spark, index)
     if snp_list:
@@ -233,12 +264,6 @@ def _panel_tables(spark: SparkSession, ld_scores: str, weights: str, counts: str
     )
 
 
-def _total_panel(spark: SparkSession, ld_scores: str, weights: str, counts: str) -> Panel:
-    """The panel of the first annotation, which by convention holds every SNP."""
-    tables = _panel_tables(spark, ld_scores, weights, counts)
-    return tables.build(schemas.annotation_names(tables.ld_scores)[:1])
-
-
 def _watch(
     spark: SparkSession, landing: str, required: Mapping[str, str], files_per_batch: int
 ) -> DataFrame:

@@ -7,6 +7,10 @@ DATASET_SUFFIX = ".parquet"
 SUMSTATS_SUFFIX = ".sumstats"
 SUMSTATS_SUFFIX_PATTERN = r"\.sumstats(?:\.gz|\.bz2)?"
 EMPTY_NAME = "%"
+# How Spark spells a partition value that is null or empty.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# File systems allow 255 bytes in a name, and a suffix needs some of them.
+MAX_NAME_LENGTH = 220
 
 
 def dataset_root(path: Column | str) -> Column:
@@ -36,9 +40,22 @@ def sumstats_study(path: Column | str) -> Column:
 
 
 def escape_name(name: Column) -> Column:
-    """A name made safe, by percent escapes, for use as one segment of a path."""
+    """A name made safe, by percent escapes, for use as one segment of a path.
+
+    A name that would be too long is cut between two characters and ends in a digest of the whole.
+    """
     escaped = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-    return F.when(name == "", EMPTY_NAME).otherwise(escaped)
+    whole_characters = rf"^.{{0,{MAX_NAME_LENGTH - 17}}}(?<!%)(?<!%.)(?!%[89AB])"
+    digest = F.substring(F.sha2(name, 256), 1, 16)
+    shortened = F.concat_ws("-", F.regexp_extract(escaped, whole_characters, 0), digest)
+    is_too_long = F.length(escaped) > MAX_NAME_LENGTH
+    # No byte takes more than three characters, so most names need not be escaped to be measured.
+    may_be_too_long = 3 * F.octet_length(name) > MAX_NAME_LENGTH
+    return (
+        F.when(name == "", EMPTY_NAME)
+        .when(may_be_too_long & is_too_long, shortened)
+        .otherwise(escaped)
+    )
 
 
 def unescape_name(segment: Column) -> Column:

@@ -46,6 +46,11 @@ def with_variant_key(rows: DataFrame, parts: Sequence[str] = STUDY_VARIANT) -> D
     return rows.where(has_variant_key(parts)).withColumn("snpid", key)
 
 
+def plain_chromosome(chrom: Column | str) -> Column:
+    """A chromosome's name as the index spells it: without ``chr``, and ``X`` for ``23``."""
+    return F.regexp_replace(F.regexp_replace(chrom, "^chr", ""), r"^23\z", "X")
+
+
 def complement(allele: Column) -> Column:
     """An upper-case single base as read on the other strand; null for any other allele."""
     return (

@@ -3,32 +3,89 @@
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from heritor.operators.conversion import convert
-from heritor.operators.joins import attach
+from heritor.functions.columns import constant
+from heritor.functions.paths import DATASET_SUFFIX, escape_name, unescape_name
+from heritor.operators.conversion import Lookup, convert_by_study, export_changes
+from heritor.operators.harmonising import harmonise
 from heritor.operators.measuring import Measured, collect_few, measure
-from heritor.reporting import log, warn_about
+from heritor.operators.selection import studies_in
+from heritor.reporting import log, report_problem
+from heritor.scratch import checkpoint, stage
+from heritor.sources import sinks
 from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.manifest import MAX_STUDIES_PER_JOB
-from heritor.sources.sinks import write_exports, write_report
+from heritor.sources.sumstats import scan_own_exports
 
 STUDIES_PER_WAVE = 1000
 LEDGER_NAME = "completed_studies"
 
 
-def select_studies(gwas: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of the studies whose ``study_id`` is in ``listed``."""
-    return attach(gwas, measure(listed), ["study_id"], "left_semi")
+def export_studies(
+    gwas: DataFrame,
+    lookup: Lookup,
+    output: str,
+    compression: str = "gzip",
+    studies: DataFrame | None = None,
+    keep: bool = False,
+) -> DataFrame:
+    """Convert every study of ``gwas``, or the given ``studies``, and replace their exports.
+
+    A study in which nothing matches gets the header alone, and is listed in ``empty_exports.tsv``.
+    Returns the export rows, which ``keep`` stages for a caller that will read them.
+    """
+    exports, empty = _export(gwas, lookup, output, compression, studies, keep)
+    report_empty_outputs(gwas.sparkSession, empty, output, "empty_exports")
+    return exports
+
+
+def reconvert(gwas: DataFrame, lookup: Lookup, output: str) -> DataFrame:
+    """Export studies again over those in ``output``, and write and return ``changes.tsv``.
+
+    The changes are read from the files before and after. A study's ``status`` is ``exported``,
+    ``emptied`` if its new export lost all lines, or ``empty`` if it had none before either.
+    """
+    spark = gwas.sparkSession
+    before = stage(scan_own_exports(spark, output).select("study_id", "snp"))
+    export_studies(gwas, lookup, output)
+    changes = export_changes(before, scan_own_exports(spark, output))
+    status = "if(n_after > 0, 'exported', if(n_before > 0, 'emptied', 'empty'))"
+    report = checkpoint(
+        studies_in(gwas)
+        .withColumn("as_written", unescape_name(escape_name(F.col("study_id"))))
+        .join(changes.withColumnRenamed("study_id", "as_written"), "as_written", "left")
+        .fillna(0)
+        .selectExpr("study_id", f"{status} AS status", *changes.columns[1:])
+    )
+    sinks.write_report(report, output, "changes")
+    return report
+
+
+def harmonise_studies(gwas: DataFrame, index: DataFrame, output: str) -> DataFrame:
+    """Write each study's harmonised rows as a ``<study>.parquet`` that conversion can read.
+
+    The rows that match nothing go to ``unmatched/quarantine.parquet``. Returns all rows.
+    """
+    rows = harmonise(gwas, index)
+    matched = rows.where("action != 'unmatched'").drop("build", "action")
+    sinks.write_rows(matched, output, "study_id", DATASET_SUFFIX, sinks.parquet, studies_in(gwas))
+    sinks.write_table(rows.where("action = 'unmatched'"), f"{output}/unmatched", "quarantine")
+    return rows
 
 
 def report_studies_without_data(gwas: DataFrame, listed: DataFrame, output: str) -> None:
     """Warn of listed studies that have no raw rows, and write ``studies_without_data.tsv``."""
-    absent = measure(listed.join(gwas.select("study_id").distinct(), "study_id", "left_anti"))
-    write_report(absent.table, output, "studies_without_data")
-    if absent.n_rows:
-        warn_about(absent.table, "study_id", "Listed studies have no data")
+    absent = checkpoint(listed.join(studies_in(gwas), "study_id", "left_anti"))
+    report_problem(absent, "studies_without_data", "Listed studies have no data", output)
+
+
+def report_empty_outputs(spark: SparkSession, studies: list[str], output: str, name: str) -> None:
+    """Warn of studies whose output holds only a header, and list them in ``<name>.tsv``."""
+    listed = F.explode(constant(studies, "array<string>")).alias("study_id")
+    empty = spark.range(1, numPartitions=1).select(listed)
+    report_problem(empty, name, "No rows were left to write", output)
 
 
 def resume_conversion(
@@ -47,23 +104,47 @@ def resume_conversion(
     """
     spark = lookup.table.sparkSession
     pending = sorted(set(study_ids) - completed_studies(spark, output))
+    ledger = _ledger(spark, output)
+    n_exported = 0
     for wave in batched(pending, studies_per_wave):
         gwas = load(wave)
-        delivered = measure(gwas.select("study_id").distinct())
+        delivered = measure(studies_in(gwas))
         if delivered.n_rows == 0:
             continue
-        write_exports(convert(gwas, lookup), output)
-        entries = delivered.table.withColumn("completed_at", F.current_timestamp())
-        _ledger(spark, output).upsert(entries)
+        _, empty = _export(gwas, lookup, output)
+        entry = {"is_empty": F.col("study_id").isin(empty), "completed_at": F.current_timestamp()}
+        ledger.upsert(delivered.table.withColumns(entry))
+        n_exported += delivered.n_rows
         log.info("Exported %d studies, up to %s", delivered.n_rows, wave[-1])
+    if n_exported:
+        empty = [row.study_id for row in _entries(ledger) if row.is_empty]
+        report_empty_outputs(spark, empty, output, "empty_exports")
 
 
 def completed_studies(spark: SparkSession, output: str) -> set[str]:
     """The studies that the ledger in ``output`` records as fully exported."""
-    ledger = _ledger(spark, output)
-    if not ledger.exists():
-        return set()
-    return {row.study_id for row in collect_few(ledger.read(), MAX_STUDIES_PER_JOB, "studies")}
+    return {row.study_id for row in _entries(_ledger(spark, output))}
+
+
+def _export(
+    gwas: DataFrame,
+    lookup: Lookup,
+    output: str,
+    compression: str = "gzip",
+    studies: DataFrame | None = None,
+    keep: bool = False,
+) -> tuple[DataFrame, list[str]]:
+    """Write the exports, and return their rows and the studies that have none."""
+    sizes = measure(gwas.groupBy("study_id").count())
+    exports = convert_by_study(gwas, lookup, sizes)
+    if keep:
+        exports = stage(exports.sortWithinPartitions("study_id"))
+    due = sizes.table if studies is None else studies
+    return exports, sinks.write_exports(exports, output, compression, due, grouped=True)
+
+
+def _entries(ledger: KeyedTable) -> list[Row]:
+    return collect_few(ledger.read(), MAX_STUDIES_PER_JOB, "studies") if ledger.exists() else []
 
 
 def _ledger(spark: SparkSession, output: str) -> KeyedTable:

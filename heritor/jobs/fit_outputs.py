@@ -14,8 +14,7 @@ from heritor.operators.regression.jackknife import (
     delete_values,
 )
 from heritor.operators.regression.liability import to_liability_scale
-from heritor.operators.regression.partitioned import MAX_CONDITION_NUMBER
-from heritor.reporting import warn_about
+from heritor.reporting import report_problem
 from heritor.scratch import checkpoint
 from heritor.sources.sinks import write_results
 
@@ -23,15 +22,15 @@ from heritor.sources.sinks import write_results
 def write_summary(
     summary: DataFrame, output: str, key: str = "study_id", prevalence: DataFrame | None = None
 ) -> DataFrame:
-    """``.summary``: the totals of a fit, flagged and warned of if it rests on few SNPs.
+    """``.summary``: the totals of a fit, flagged and reported if its ``n_merged`` is too small.
 
     With ``prevalence``, heritability is given on the liability scale as well.
     """
-    summary = checkpoint(summary if prevalence is None else to_liability_scale(summary, prevalence))
-    flagged = summary.withColumn("few_snps", F.col("n_snp") < MIN_SNPS)
+    scaled = summary if prevalence is None else to_liability_scale(summary, prevalence)
+    flagged = checkpoint(scaled.withColumn("few_snps", F.col("n_merged") < MIN_SNPS))
     write_results(flagged, output, ".summary", key)
-    warn_if_few_snps(summary, key)
-    return summary
+    report_few_snps(flagged, output, key)
+    return flagged
 
 
 def write_estimates(solutions: DataFrame, output: str, key: str = "study_id") -> DataFrame:
@@ -63,16 +62,15 @@ def write_enrichment(
     return _write(shown, output, ".results", key)
 
 
-def warn_if_few_snps(summary: DataFrame, key: str = "study_id") -> None:
-    """Warn of fits whose ``n_snp`` is too small for a reliable estimate."""
-    few = summary.where(F.col("n_snp") < MIN_SNPS)
-    warn_about(few, key, f"Fewer than {MIN_SNPS:,} SNPs were merged")
+def report_few_snps(counts: DataFrame, output: str, key: str = "study_id") -> None:
+    """``few_snps.tsv``: the fits whose ``n_merged`` is too small for a reliable estimate."""
+    few = counts.where(F.col("n_merged") < MIN_SNPS).select(key, "n_merged")
+    report_problem(few, "few_snps", f"Fewer than {MIN_SNPS:,} SNPs were merged", output)
 
 
-def warn_if_collinear(solutions: DataFrame, key: str = "study_id") -> None:
-    """Warn of partitioned fits whose coefficients cannot be told apart reliably."""
-    unstable = F.isnull("block") & (F.col("condition_number") > MAX_CONDITION_NUMBER)
-    warn_about(solutions.where(unstable), key, "LD scores are nearly collinear")
+def report_collinear(fits: DataFrame, output: str | None) -> None:
+    """``collinear.tsv``: these fits, whose coefficients cannot be told apart reliably."""
+    report_problem(fits, "collinear", "LD scores are nearly collinear", output)
 
 
 def _write(results: DataFrame, output: str, suffix: str, key: str) -> DataFrame:

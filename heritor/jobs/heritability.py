@@ -11,17 +11,21 @@ from heritor.jobs import fit_outputs
 from heritor.jobs.munging import munge_raw_studies
 from heritor.operators.conversion import Lookup
 from heritor.operators.fit_rows import FIT, STUDY, FitRows
-from heritor.operators.merging import merge_with_panel
+from heritor.operators.merging import merge_and_count, merge_with_panel
 from heritor.operators.outliers import cap_report, filter_chisq, with_chisq_cap
 from heritor.operators.panel import Panel, build_panel, varying_annotations
 from heritor.operators.regression import total
 from heritor.operators.regression.enrichment import annotation_overlap, overlap_enrichment
 from heritor.operators.regression.jackknife import DEFAULT_BLOCKS, ESTIMATES, summarise
-from heritor.operators.regression.partitioned import fit_partitioned
+from heritor.operators.regression.partitioned import MAX_CONDITION_NUMBER, fit_partitioned
 from heritor.operators.regression.weights import NULL_INTERCEPT
 from heritor.scratch import checkpoint
+from heritor.sources.schemas import annotation_names
 from heritor.sources.sinks import write_report
 
+# The usual name of the annotation that holds every SNP.
+BASE = "base"
+
 
 class PanelTables(NamedTuple):
     """An LD panel as it is stored: scores per annotation, regression weights and SNP counts."""
@@ -34,6 +38,16 @@ class PanelTables(NamedTuple):
         """Stage the panel for fits of these annotations."""
         return build_panel(self.ld_scores, self.weight_ld, annots, self.snp_counts)
 
+    def build_total(self, annot: str | None = None) -> Panel:
+        """Stage the annotation that holds every SNP: the one named, the only one, or ``base``."""
+        names = annotation_names(self.ld_scores)
+        annot = annot or (names[0] if len(names) == 1 else BASE)
+        if annot not in names:
+            raise ValueError(f"There is no annotation {annot}; name the one that holds every SNP")
+        if not varying_annotations(self.ld_scores, [annot]):
+            raise ValueError(f"The LD scores of {annot} never vary")
+        return self.build([annot])
+
 
 @dataclass(frozen=True)
 class FitOptions:
@@ -61,6 +75,11 @@ class FitOptions:
         """The value that the intercept is held at, if any."""
         return NULL_INTERCEPT if self.no_intercept else self.intercept_h2
 
+    def require_one_step(self) -> None:
+        """Refuse the option that a fit of several annotations cannot honour."""
+        if self.two_step is not None:
+            raise ValueError("two_step applies to a single annotation only")
+
 
 DEFAULT_OPTIONS = FitOptions()
 
@@ -81,6 +100,12 @@ class Fit:
         """One row per study, with its ``chisq_cap`` and the SNPs that it removed and left."""
         return self.merged.named(cap_report(self.merged.table, FIT))
 
+    def row_counts(self) -> DataFrame:
+        """One row per study that was read, even if nothing merged: its SNPs at every stage."""
+        capped = self.merged.fits.table.join(cap_report(self.merged.table, FIT), "fit", "left")
+        counts = capped.drop("fit").fillna({"n_capped": 0, "n_left": 0})
+        return counts.withColumn("n_merged", F.col("n_capped") + F.col("n_left"))
+
     def enrichment(self, annotations: DataFrame) -> DataFrame:
         """One row per study and annotation, allowing for the overlap in ``annotations``."""
         overlap = annotation_overlap(annotations, self.panel.annots)
@@ -92,19 +117,43 @@ def estimate_h2(
     tables: PanelTables,
     annots: Sequence[str] | None = None,
     options: FitOptions = DEFAULT_OPTIONS,
+    reports: str | None = None,
 ) -> Fit:
-    """Fit every study with the estimator that suits those of ``annots`` whose scores vary."""
+    """Fit every study with the estimator that suits those of ``annots`` whose scores vary.
+
+    The fit counts each study's SNPs at every stage. ``reports`` is the folder for its warnings.
+    """
     varying = varying_annotations(tables.ld_scores, annots)
     if not varying:
         raise ValueError("No annotation has LD scores that vary")
-    fit = fit_total if len(varying) == 1 else fit_annotations
-    return fit(sumstats, tables.build(varying), options)
+    if len(varying) > 1:
+        options.require_one_step()
+    panel = tables.build(varying)
+    merged = merge_and_count(sumstats, tables.ld_scores, tables.weight_ld, panel)
+    if len(varying) == 1:
+        return _fit_total(merged, panel, options)
+    return _fit_annotations(merged, panel, options, reports)
 
 
 def fit_total(sumstats: DataFrame, panel: Panel, options: FitOptions = DEFAULT_OPTIONS) -> Fit:
     """Fit a one-annotation panel: in two steps, unless the intercept is held. No default cap."""
+    return _fit_total(merge_with_panel(sumstats, panel), panel, options)
+
+
+def fit_annotations(
+    sumstats: DataFrame,
+    panel: Panel,
+    options: FitOptions = DEFAULT_OPTIONS,
+    reports: str | None = None,
+) -> Fit:
+    """Fit all of a panel's annotations at once, under each study's default cap unless given one."""
+    options.require_one_step()
+    return _fit_annotations(merge_with_panel(sumstats, panel), panel, options, reports)
+
+
+def _fit_total(merged: FitRows, panel: Panel, options: FitOptions) -> Fit:
     cap = F.lit(options.chisq_max).cast("double")
-    merged = merge_with_panel(sumstats, panel).transform(lambda t: t.withColumn("chisq_cap", cap))
+    merged = merged.transform(lambda table: table.withColumn("chisq_cap", cap))
     rows = merged.transform(filter_chisq)
     if options.held_intercept is None:
         cutoff = total.DEFAULT_CUTOFF if options.two_step is None else options.two_step
@@ -115,16 +164,14 @@ def fit_total(sumstats: DataFrame, panel: Panel, options: FitOptions = DEFAULT_O
     return Fit(panel, merged, checkpoint(total.with_coefficient(solutions, annots, m)))
 
 
-def fit_annotations(
-    sumstats: DataFrame, panel: Panel, options: FitOptions = DEFAULT_OPTIONS
+def _fit_annotations(
+    merged: FitRows, panel: Panel, options: FitOptions, reports: str | None
 ) -> Fit:
-    """Fit all of a panel's annotations at once, under each study's default cap unless given one."""
-    if options.two_step is not None:
-        raise ValueError("two_step applies to a single annotation only")
-    merged = merge_with_panel(sumstats, panel).transform(with_chisq_cap, FIT, options.chisq_max)
+    merged = merged.transform(with_chisq_cap, FIT, options.chisq_max)
     rows = merged.transform(filter_chisq)
     solutions = checkpoint(fit_partitioned(rows, panel, options.held_intercept, options.n_blocks))
-    fit_outputs.warn_if_collinear(solutions)
+    unstable = solutions.where(f"block IS NULL AND condition_number > {MAX_CONDITION_NUMBER}D")
+    fit_outputs.report_collinear(unstable.select(*STUDY, "condition_number"), reports)
     return Fit(panel, merged, solutions)
 
 
@@ -142,12 +189,21 @@ def write_fit(
     print_cov: bool = False,
     print_delete_vals: bool = False,
     print_coefficients: bool = False,
+    delivered: DataFrame | None = None,
 ) -> None:
-    """Write each study's summary and whichever further files are asked for.
+    """Write ``row_counts.tsv``, each study's summary and whichever further files are asked for.
 
     ``prevalence`` adds the liability scale to the summary, and ``annotations`` the enrichment.
+    ``delivered`` names further studies to account for, such as those whose file gave no lines.
     """
-    fit_outputs.write_summary(fit.summary(), output, prevalence=prevalence)
+    counts = fit.row_counts()
+    if delivered is not None:
+        tallies = [name for name in counts.columns if name.startswith("n_")]
+        counts = counts.join(delivered, "study_id", "full").fillna(0, tallies)
+    counts = checkpoint(counts)
+    write_report(counts, output, "row_counts")
+    summary = counts.join(fit.summary(), "study_id", "left")
+    fit_outputs.write_summary(summary, output, prevalence=prevalence)
     if len(fit.panel.annots) > 1:
         write_annotation_estimates(fit, output)
     if print_cov:
@@ -178,5 +234,5 @@ def raw_studies_to_h2(gwas: DataFrame, lookup: Lookup, panel: Panel, output: str
     counted = studies.fillna({"n_munged": 0, "n_snp": 0})
     estimates = checkpoint(counted.select(*STUDY, "n_munged", "n_snp", "mean_chisq", *ESTIMATES))
     write_report(estimates, output, "estimates")
-    fit_outputs.warn_if_few_snps(estimates)
+    fit_outputs.report_few_snps(estimates.withColumnRenamed("n_snp", "n_merged"), output)
     return estimates

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from heritor.jobs.conversion import report_empty_outputs
 from heritor.operators.conversion import Lookup, attach_rsid, to_export_columns
 from heritor.operators.munging import munge, strongest_rows, to_munged
 from heritor.operators.quality import MIN_MEAN_CHISQ, munge_report
-from heritor.reporting import warn_about
+from heritor.operators.selection import studies_in
+from heritor.reporting import report_problem
 from heritor.scratch import checkpoint, stage
 from heritor.sources.sinks import write_munged, write_report
 
@@ -16,19 +18,27 @@ def munge_raw_studies(gwas: DataFrame, lookup: Lookup, output: str) -> DataFrame
     Munging keeps one row per SNP anyway, so exact copies need no shuffle of their own.
     """
     munged = stage(munge(to_export_columns(attach_rsid(gwas, lookup))))
-    write_munged(munged, output)
+    publish_munged(munged, studies_in(gwas), output)
     return munged
 
 
-def munge_exports(exports: DataFrame, output: str, signed: bool = False) -> DataFrame:
+def munge_exports(
+    exports: DataFrame, studies: DataFrame, output: str, signed: bool = False
+) -> DataFrame:
     """Write the munged files of staged export rows, and write and return ``munge_qc.tsv``.
 
-    Studies with too little signal are named in a warning.
+    Each of ``studies`` gets a file. Those with too little signal are listed in ``weak_signal.tsv``.
     """
     strongest = stage(strongest_rows(exports, signed))
-    write_munged(to_munged(strongest, signed), output)
+    publish_munged(to_munged(strongest, signed), studies, output)
     report = checkpoint(munge_report(exports, strongest))
     write_report(report, output, "munge_qc")
-    weak = report.where("low_mean_warning")
-    warn_about(weak, "study_id", f"Mean chi-square is below {MIN_MEAN_CHISQ}")
+    weak = report.where("low_mean_warning").select("study_id", "mean_chisq")
+    report_problem(weak, "weak_signal", f"Mean chi-square is below {MIN_MEAN_CHISQ}", output)
     return report
+
+
+def publish_munged(munged: DataFrame, studies: DataFrame, output: str) -> None:
+    """Give each of ``studies`` a munged file; ``empty_munged.tsv`` lists those without rows."""
+    empty = write_munged(munged, output, studies=studies)
+    report_empty_outputs(munged.sparkSession, empty, output, "empty_munged")

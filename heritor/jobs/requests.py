@@ -7,19 +7,21 @@ from heritor.jobs import fit_outputs
 from heritor.jobs.heritability import PanelTables
 from heritor.operators.joins import attach
 from heritor.operators.measuring import Measured, measure
-from heritor.operators.merging import merge_with_panel
+from heritor.operators.merging import STAGE_COUNTS, merge_and_count
 from heritor.operators.panel import varying_annotations
 from heritor.operators.regression.enrichment import annotation_overlap, overlap_enrichment
 from heritor.operators.regression.requests import (
     RUN,
     SETTINGS,
     fit_requests,
+    request_conditioning,
     request_rows,
     requested_annotations,
     settle_requests,
 )
 from heritor.operators.regression.total import h2_summary
-from heritor.reporting import warn_about
+from heritor.operators.selection import select_studies, studies_in
+from heritor.reporting import report_problem
 from heritor.scratch import checkpoint
 from heritor.sources.schemas import annotation_names
 
@@ -34,25 +36,33 @@ def run_requests(
 ) -> DataFrame:
     """Fit every valid request and write its files as ``<output>/<run_id>.*``.
 
-    Returns one summary row per request. A refused request has its reason in ``status`` and one
-    that cannot be fitted has null estimates; neither affects the others.
+    Returns one summary row per request, with its study's SNP counts and its warnings. A refused
+    request has its reason in ``status`` and one that cannot be fitted has null estimates; neither
+    affects the others. Tables beside the files name every request that was refused or warned of.
     """
     known = annotation_names(tables.ld_scores)
     varying = varying_annotations(tables.ld_scores, requested_annotations(requests, known))
     panel = tables.build(varying)
-    merged = merge_with_panel(sumstats, panel, studies=requests.select("study_id").distinct())
+    requested = select_studies(sumstats, studies_in(requests))
+    merged = merge_and_count(requested, tables.ld_scores, tables.weight_ld, panel)
     runs = measure(settle_requests(requests, merged, known, varying))
-    warn_about(runs.table.where("status != 'ok'"), "run_id", "Requests were refused")
+    refused = runs.table.where("status != 'ok'").select("run_id", "status")
+    report_problem(refused, "refused_requests", "Requests were refused", output)
+    conditioning = checkpoint(request_conditioning(runs.table, merged, panel))
+    fit_outputs.report_collinear(conditioning.where("ill_conditioned").select(*RUN), output)
 
     rows = request_rows(runs.table, merged, panel)
     solutions = checkpoint(fit_requests(rows, panel))
-    fit_outputs.warn_if_collinear(solutions, "run_id")
     _write_jackknife_files(runs, solutions, output)
     _write_enrichment(runs, solutions, annotations, output)
 
-    estimates = h2_summary(solutions, rows).drop("n_snp")
-    summary = runs.table.select("run_id", "study_id", "status", *SETTINGS)
-    summary = summary.join(estimates, "run_id", "left")
+    summary = (
+        runs.table.select("run_id", "study_id", "status", *STAGE_COUNTS, *SETTINGS)
+        .fillna(0, list(STAGE_COUNTS))
+        .withColumn("n_capped", F.col("n_merged") - F.col("n_snp"))
+        .join(conditioning, "run_id", "left")
+        .join(h2_summary(solutions, rows).drop("n_snp"), "run_id", "left")
+    )
     return fit_outputs.write_summary(summary, output, "run_id", prevalence)
 
 
@@ -69,7 +79,8 @@ def _write_enrichment(
     available = [] if annotations is None else annotation_names(annotations)
     covered = F.forall("annots", lambda name: name.isin(available))
     asking = runs.where("overlap_annot AND status = 'ok'")
-    warn_about(asking.table.where(~covered), "run_id", "No memberships to compute enrichment from")
+    unserved = asking.table.where(~covered).select(*RUN)
+    report_problem(unserved, "no_enrichment", "No memberships to compute enrichment from", output)
     served = asking.where(covered)
     if annots := requested_annotations(served.table, available):
         overlap = annotation_overlap(annotations, annots)

@@ -9,10 +9,11 @@ from heritor.functions.variants import (
     STUDY_VARIANT,
     complement,
     has_variant_key,
+    plain_chromosome,
     variant_key,
     with_variant_key,
 )
-from heritor.operators.joins import attach, attach_distinct
+from heritor.operators.joins import attach, attach_distinct, hot_hashes
 from heritor.operators.measuring import Measured
 from heritor.scratch import stage
 
@@ -29,6 +30,7 @@ EXPORT_SOURCES = {
     "eaf": "eaf",
 }
 BUILD_37_SITE = ("chr_id_b37", "position_b37")
+ROWS_PER_PART = 1_000_000
 
 Lookup = DataFrame | Measured
 
@@ -72,6 +74,45 @@ def convert(gwas: DataFrame, lookup: Lookup) -> DataFrame:
     return to_export_columns(attach_distinct(_keyed(gwas), lookup, "snpid"))
 
 
+def convert_by_study(
+    gwas: DataFrame, lookup: Lookup, sizes: Measured, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """The rows of ``convert``, already grouped for writing, given each study's ``count`` of rows.
+
+    Each study is cut into parts by position. The copies of a row share their part, so the one
+    shuffle that gathers a part also removes them. Only the copies at a hot site collapse earlier.
+    """
+    site = F.xxhash64("study_id", "chrom", "pos")
+    if hot := hot_hashes(gwas.where(has_variant_key()).select(site.alias("key_hash"))):
+        gwas = gwas.where(~site.isin(hot)).union(gwas.where(site.isin(hot)).distinct())
+    parts = sizes.select("study_id", F.ceil(F.col("count") / rows_per_part).alias("n_parts"))
+    return to_export_columns(
+        attach(attach_rsid(gwas, lookup), parts, ["study_id"])
+        .withColumn("export_part", F.pmod(site, "n_parts"))
+        .drop("n_parts")
+        .repartition("study_id", "export_part")
+        .distinct()
+    )
+
+
+def export_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per study of two sets of exports: the lines of each, and the SNPs gained and lost."""
+    lines = before.selectExpr("study_id", "snp", "true AS is_old").union(
+        after.selectExpr("study_id", "snp", "false")
+    )
+    return (
+        lines.groupBy("study_id", "snp")
+        .agg(F.expr("count_if(is_old) AS old"), F.expr("count_if(NOT is_old) AS new"))
+        .groupBy("study_id")
+        .agg(
+            F.expr("sum(old) AS n_before"),
+            F.expr("sum(new) AS n_after"),
+            F.expr("count_if(old = 0) AS n_gained"),
+            F.expr("count_if(new = 0) AS n_lost"),
+        )
+    )
+
+
 def summarise_exports(exports: DataFrame) -> DataFrame:
     """Per study, the size of its export and the extremes of its p-values and sample sizes."""
     return exports.groupBy("study_id").agg(
@@ -126,7 +167,7 @@ def unmatched_variants(gwas: DataFrame, index: DataFrame) -> DataFrame:
 
     repaired = unmatched.withColumns(
         {
-            "plain_chrom": F.regexp_replace(F.regexp_replace("chrom", "^chr", ""), r"^23\z", "X"),
+            "plain_chrom": plain_chromosome("chrom"),
             "other_ref": complement(F.upper("ref")),
             "other_alt": complement(F.upper("alt")),
         }

@@ -67,13 +67,13 @@ def _shuffle_join(
     """
     left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, values))
     keys = ["key_hash", *on]
-    if not balanced and (hot := _hot_hashes(left)):
+    if not balanced and (hot := hot_hashes(left)):
         left, right = _salted(left, right, F.col("key_hash").isin(hot))
         keys.append("salt")
     return left.join(right.hint("merge"), keys, how)
 
 
-def _hot_hashes(rows: DataFrame) -> list[int]:
+def hot_hashes(rows: DataFrame) -> list[int]:
     """The ``key_hash`` of the hot keys, from a sketch. A wrong guess costs time, never rows."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_rows, top = rows.selectExpr("count(*)", f"approx_top_k(key_hash, {MAX_HOT_KEYS})").first()

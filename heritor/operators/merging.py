@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.columns import quoted
@@ -22,6 +22,14 @@ from heritor.scratch import stage
 
 # Estimates from fewer merged SNPs than this are too noisy to rely on.
 MIN_SNPS = 200_000
+# A study's lines at each stage of the merge, as aggregates over ``trace_snps``.
+STAGE_COUNTS = {
+    "n_read": "sum(n_lines)",
+    "n_incomplete": "sum(if(snp IS NULL, n_lines, 0))",
+    "n_duplicate": "sum(if(snp IS NULL, 0, n_lines - 1))",
+    "n_with_ld": "count(weighted)",
+    "n_merged": "count_if(weighted)",
+}
 
 
 def regression_input(
@@ -73,22 +81,32 @@ def trace_snps(sumstats: DataFrame, ld_scores: DataFrame, weight_ld: DataFrame)
         .join(weight_ld.select("snp", "w_ld"), "snp", "left")
         .selectExpr("snp", "w_ld IS NOT NULL AS weighted")
     )
-    snps = dedup_snps(sumstats.withColumn("snp", F.when(is_complete(), F.col("snp"))))
+    lines = sumstats if "line_id" in sumstats.columns else sumstats.withColumn("line_id", F.lit(0))
+    snps = dedup_snps(lines.withColumn("snp", F.when(is_complete(), F.col("snp"))))
     return stage(attach(snps.drop("line_id"), panel, ["snp"], "left", balanced=True))
 
 
+def stage_counts(traced: DataFrame, *more: Column) -> DataFrame:
+    """Per study of ``trace_snps``, the ``STAGE_COUNTS`` and any further aggregates."""
+    counts = (F.expr(f"{total} AS {name}") for name, total in STAGE_COUNTS.items())
+    return traced.groupBy(*STUDY).agg(*counts, *more)
+
+
+def merge_and_count(
+    sumstats: DataFrame, ld_scores: DataFrame, weight_ld: DataFrame, panel: Panel
+) -> FitRows:
+    """Like ``merge_with_panel``, with each study's ``STAGE_COUNTS`` as columns of the fits.
+
+    The merged rows come from the table that is counted, so the lines are still shuffled only once.
+    """
+    traced = trace_snps(sumstats, ld_scores, weight_ld)
+    return merge_with_panel(traced.where("weighted"), panel, studies=stage_counts(traced))
+
+
 def row_accounting(traced: DataFrame, min_snps: int = MIN_SNPS) -> DataFrame:
     """Count each study's ``trace_snps`` at every stage, and flag those left with too few."""
-    totals = measure(
-        traced.groupBy(*STUDY).agg(
-            F.expr("sum(n_lines) AS n_read"),
-            F.expr("sum(if(snp IS NULL, n_lines, 0)) AS n_incomplete"),
-            F.expr("sum(if(snp IS NULL, 0, n_lines - 1)) AS n_duplicate"),
-            F.expr("count(weighted) AS n_with_ld"),
-            F.expr("count_if(weighted) AS n_merged"),
-            default_chisq_cap(F.expr("max(n) FILTER (WHERE weighted)")).alias("chisq_cap"),
-        )
-    )
+    cap = default_chisq_cap(F.expr("max(n) FILTER (WHERE weighted)")).alias("chisq_cap")
+    totals = measure(stage_counts(traced, cap))
     suspects = with_chisq(traced).where(F.col("weighted") & (F.col("chisq") >= CAP_FLOOR))
     capped = cap_report(attach(suspects, totals, STUDY)).select("study_id", "n_capped")
     return (

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.normal import upper_tail
-from heritor.operators.fit_rows import FIT, STUDY, FitRows
+from heritor.operators.fit_rows import STUDY, FitRows
 from heritor.operators.joins import attach
+from heritor.operators.measuring import measure
 from heritor.operators.merging import merge_with_panel
-from heritor.operators.munging import align_alleles, drop_incomplete, usable_snps
-from heritor.operators.outliers import filter_chisq, with_chisq_cap
+from heritor.operators.munging import align_alleles, is_complete, usable_snps
+from heritor.operators.outliers import CAP_FLOOR
 from heritor.operators.panel import Panel
 from heritor.operators.regression.jackknife import (
     DEFAULT_BLOCKS,
@@ -24,8 +25,7 @@ from heritor.operators.regression.jackknife import (
 )
 from heritor.operators.regression.lines import LineSums
 from heritor.operators.regression.weights import with_starting_weight
-from heritor.operators.study_pairs import PAIR, shared_sums, with_both_studies
-from heritor.reporting import warn_about
+from heritor.operators.study_pairs import PAIR, every_pair, shared_sums, with_both_studies
 
 # The sums of the three regressions, each as a factor of the first study times one of the second.
 SUMS = {
@@ -38,54 +38,78 @@ SUMS = {
     "cross_xy": ("uz_root_ld", "uz_root"),
 }
 
+# Noise can carry a true correlation of 1 this far; beyond it a heritability is too near zero.
+MAX_CORRELATION = 1.25
+# Why a pair has no sound estimate, and how that shows.
+STATUSES = {
+    "unsigned": "one_sided_a OR one_sided_b",
+    "no_alleles": "NOT (has_alleles_a AND has_alleles_b)",
+    "no_shared_snps": "n_snp = 0",
+    "bad_values": "n_sound < n_snp",
+    "undetermined": "h2_a + h2_b + gencov IS NULL",
+    "no_heritability": "rg IS NULL",
+    "out_of_range": f"abs(rg) > {MAX_CORRELATION}D",
+    "unstable": "rg_se IS NULL",
+}
+
 
 def genetic_correlation(
-    sumstats: DataFrame, snp_list: DataFrame, panel: Panel, n_blocks: int = DEFAULT_BLOCKS
+    sumstats: DataFrame,
+    snp_list: DataFrame,
+    panel: Panel,
+    n_blocks: int = DEFAULT_BLOCKS,
+    chisq_max: float | None = None,
 ) -> DataFrame:
-    """Per pair of studies that share SNPs: ``rg`` with its error, ``z`` and two-sided ``p``.
+    """For every pair of studies: ``status``, and ``rg`` with its error, ``z`` and two-sided ``p``.
 
-    Z scores are signed for the allow-list's alleles, and outliers are capped as for a partitioned
-    fit. The covariance ``gencov`` and the heritabilities ``h2_a`` and ``h2_b`` all come from the
-    shared SNPs, each with a free intercept, weighted by the geometric mean of the two studies'
-    weights. Every sum is then a matrix product over studies, and no SNP is expanded into pairs.
-    Jackknife blocks are runs of panel SNPs, the same for all pairs.
+    Z scores are signed for the allow-list's alleles. The covariance ``gencov`` and the
+    heritabilities ``h2_a`` and ``h2_b`` all come from the shared SNPs, each with a free intercept,
+    weighted by the geometric mean of the two studies' weights. Every sum is then a matrix product
+    over studies, and no SNP is expanded into pairs. Jackknife blocks are runs of panel SNPs, the
+    same for all pairs. Outliers stay in unless ``chisq_max`` is set; ``n_capped_a`` and
+    ``n_capped_b`` count what it removes.
 
-    ``status`` tells why ``rg`` is null: ``unsigned`` (a study's Z scores all have one sign),
-    ``undetermined`` (too few SNPs) or ``no_heritability`` (one estimate is not positive).
+    Only ``ok`` promises an estimate in range with an error. The other statuses, of which the first
+    that applies is given, are those of ``STATUSES``.
     """
     rows = _aligned_rows(sumstats, snp_list, panel)
-    weighted = with_starting_weight(filter_chisq(with_chisq_cap(rows.table, FIT)))
+    is_capped = F.lit(False) if chisq_max is None else F.col("chisq") >= chisq_max
+    capped = rows.table.where(is_capped).groupBy("fit").agg(F.count("*").alias("n_capped"))
+    studies = measure(rows.fits.table.join(capped, "fit", "left").fillna({"n_capped": 0}))
+    # One wild row must not move the weights of pairs that do not even share it.
+    weighted = with_starting_weight(rows.table.where(~is_capped), f"chisq < {CAP_FLOOR} AND n > 0")
     blocks = assign_blocks(panel.sites.table, [], n_blocks).select("site", "block", "tile")
     cells = attach(weighted, blocks, ["site"], balanced=True).selectExpr(
         "fit", "block", "tile", "site", "z", "n", "try_divide(ld, m) AS ld", "weight"
     )
+    summed = ["n_sound", *SUMS]
     block_sums = (
         shared_sums(cells, rows.fits.n_rows, ["block", "tile"], "site", _factors, SUMS)
         .groupBy(*PAIR, "block")
-        .agg(F.sum("n_shared").alias("n_snp"), *(F.sum(name).alias(name) for name in SUMS))
+        .agg(F.sum("n_shared").alias("n_snp"), *(F.sum(name).alias(name) for name in summed))
     )
-    pairs = (
-        _solve(leave_one_out(block_sums, PAIR, list(SUMS)))
+    estimates = (
+        _solve(leave_one_out(block_sums, PAIR, summed))
         .groupBy(*PAIR)
         .agg(
-            *(estimate(name).alias(name) for name in ("n_snp", "h2_a", "h2_b")),
+            *(estimate(name).alias(name) for name in ("n_snp", "n_sound", "h2_a", "h2_b")),
             *with_errors("rg", "gencov", "intercept"),
         )
     )
-    return _report(with_both_studies(pairs, rows.fits))
+    pairs = every_pair(studies).join(estimates, list(PAIR), "left").fillna({"n_snp": 0})
+    return _report(with_both_studies(pairs, studies))
 
 
 def _aligned_rows(sumstats: DataFrame, snp_list: DataFrame, panel: Panel) -> FitRows:
-    """The merged rows whose sign is known. Fits ascend by name and say if they are ``signed``."""
-    studies = drop_incomplete(sumstats).groupBy(*STUDY).agg(
-        F.expr("min(z) < 0 AND max(z) > 0 AS signed"), F.expr("count(a1, a2) > 0 AS has_alleles")
+    """The merged rows whose sign is known. Every study is a fit, and they ascend by name."""
+    z = F.when(is_complete(), F.col("z"))
+    studies = sumstats.groupBy(*STUDY).agg(
+        ((F.count(z) > 1) & ((F.min(z) >= 0) | (F.max(z) <= 0))).alias("one_sided"),
+        F.expr("count(a1, a2) > 0 AS has_alleles"),
     )
     aligned = align_alleles(usable_snps(sumstats, alleles=True), snp_list)
     signed_alike = aligned.withColumn("z", F.col("aligned_z"))
-    rows = merge_with_panel(signed_alike, panel, studies=studies.orderBy(*STUDY))
-    left_out = rows.fits.table.where("NOT has_alleles")
-    warn_about(left_out, "study_id", "Studies without alleles cannot be correlated")
-    return rows
+    return merge_with_panel(signed_alike, panel, studies=studies.orderBy(*STUDY))
 
 
 def _factors(cells: pd.DataFrame) -> dict[str, pd.Series]:
@@ -112,6 +136,7 @@ def _solve(sums: DataFrame) -> DataFrame:
         *PAIR,
         "block",
         "n_snp",
+        "n_sound",
         first.slope().alias("h2_a"),
         second.slope().alias("h2_b"),
         cross.slope().alias("gencov"),
@@ -120,21 +145,20 @@ def _solve(sums: DataFrame) -> DataFrame:
 
 
 def _report(pairs: DataFrame) -> DataFrame:
-    status = """
-        CASE WHEN NOT (signed_a AND signed_b) THEN 'unsigned'
-             WHEN h2_a + h2_b + gencov IS NULL THEN 'undetermined'
-             WHEN rg IS NULL THEN 'no_heritability'
-             ELSE 'ok' END"""
+    cases = " ".join(f"WHEN {test} THEN '{status}'" for status, test in STATUSES.items())
+    is_sound = "n_sound = n_snp"
+    is_signed = f"{is_sound} AND NOT ({STATUSES['unsigned']})"
     need_signs = ("rg", "rg_se", "gencov", "gencov_se", "intercept", "intercept_se")
     return (
         pairs.selectExpr(
             "study_a",
             "study_b",
-            f"{status} AS status",
+            f"CASE {cases} ELSE 'ok' END AS status",
             "n_snp",
-            "h2_a",
-            "h2_b",
-            *(f"if(signed_a AND signed_b, {name}, NULL) AS {name}" for name in need_signs),
+            "n_capped_a",
+            "n_capped_b",
+            *(f"if({is_sound}, {name}, NULL) AS {name}" for name in ("h2_a", "h2_b")),
+            *(f"if({is_signed}, {name}, NULL) AS {name}" for name in need_signs),
         )
         .withColumn("z", F.try_divide("rg", "rg_se"))
         .withColumn("p", 2 * upper_tail(F.abs("z")))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from heritor.functions.columns import as_doubles, constant, quoted
 from heritor.functions.normal import upper_tail
+from heritor.functions.numeric import array_sum
 from heritor.operators.fit_rows import STUDY
 from heritor.operators.joins import attach
-from heritor.operators.measuring import measure, measure_staged
-from heritor.operators.regression.jackknife import by_matrix_entry, with_errors
+from heritor.operators.measuring import Measured, measure, measure_staged
+from heritor.operators.regression.jackknife import with_errors
 from heritor.scratch import checkpoint
 from heritor.sources.schemas import as_ddl, require_columns
 
@@ -53,15 +54,17 @@ def overlap_enrichment(
     ``tau`` from every other in proportion to their overlap. The test compares heritability per SNP
     inside and outside the annotation, which is closer to normal than the ratio is.
     """
-    entries = attach(by_matrix_entry(solutions, keys), measure(overlap), ["annot_i", "annot_j"])
     collected = (
-        entries.groupBy(*keys, "block", F.col("annot_i").alias("annot"))
-        .agg(
-            F.expr("first(tau_i) AS tau"),
-            F.expr("first(size_i) AS size"),
-            F.expr("first(m_tot) AS m_tot"),
-            F.expr("sum(n_shared * tau_j) AS inside"),
-            F.expr("sum((size_j - n_shared) * tau_j) AS outside"),
+        attach(solutions, _overlap_rows(solutions, overlap), ["annots"])
+        .select(
+            *keys,
+            "block",
+            "annot",
+            "size",
+            "m_tot",
+            array_sum(F.zip_with("n_inside", "tau", lambda n, tau: n * tau)).alias("inside"),
+            array_sum(F.zip_with("n_outside", "tau", lambda n, tau: n * tau)).alias("outside"),
+            F.col("tau")[F.col("i")].alias("tau"),
         )
         .selectExpr(
             "*",
@@ -152,6 +155,26 @@ def per_snp_h2(coefficients: DataFrame, annotations: DataFrame, annots: Sequence
     )
 
 
+def _overlap_rows(solutions: DataFrame, overlap: DataFrame) -> Measured:
+    """Per distinct ``annots`` and its ``i``-th ``annot``, a row of the overlap in that order.
+
+    ``n_inside`` and ``n_outside`` count each annotation's SNPs within this one and beyond it.
+    """
+    entries = (
+        solutions.select("annots")
+        .distinct()
+        .select("annots", F.posexplode("annots").alias("i", "annot_i"))
+        .select("*", F.posexplode("annots").alias("j", "annot_j"))
+        .join(overlap, ["annot_i", "annot_j"])
+    )
+    row = F.expr("sort_array(collect_list(struct(j, n_shared, size_j - n_shared AS n_other)))")
+    return measure(
+        entries.withColumnsRenamed({"annot_i": "annot", "size_i": "size"})
+        .groupBy("annots", "i", "annot", "size", "m_tot")
+        .agg(row["n_shared"].alias("n_inside"), row["n_other"].alias("n_outside"))
+    )
+
+
 def _count_overlap(
     batches: Iterator[pa.RecordBatch], annots: list[str]
 ) -> Iterator[pa.RecordBatch]:

@@ -136,13 +136,21 @@ def ld_condition_number(
 
     Beyond ``limit`` the ``condition_number`` is null and ``ill_conditioned`` is true.
     """
+    models = plain_models(rows, panel, model_sets)
+    return condition_numbers(rows, panel, models, limit).drop("annots")
+
+
+def condition_numbers(
+    rows: FitRows, panel: Panel, models: DataFrame, limit: float = MAX_CONDITION_NUMBER
+) -> DataFrame:
+    """``ld_condition_number`` and ``annots``, where each fit has ``models`` of its own."""
     # With every sample size and weight at 1, the regressors are the scores themselves.
     unscaled = rows.transform(lambda table: table.withColumn("n", F.lit(1.0)))
     sites = panel.sites.select("site", "snp", "scores", F.lit(1.0).alias("w_ld"))
     numbers = solve_models(
         unscaled,
         replace(panel, sites=sites),
-        plain_models(rows, panel, model_sets),
+        models,
         _conditioning,
         "n_snp bigint, condition_number double",
     )
@@ -150,6 +158,7 @@ def ld_condition_number(
     return numbers.select(
         *rows.keys,
         "model",
+        "annots",
         "n_snp",
         F.size("annots").alias("n_annot"),
         F.when(~ill, F.col("condition_number")).alias("condition_number"),

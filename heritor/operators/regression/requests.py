@@ -16,8 +16,9 @@ from heritor.operators.joins import attach
 from heritor.operators.measuring import measure
 from heritor.operators.outliers import default_chisq_cap, filter_chisq
 from heritor.operators.panel import Panel
+from heritor.operators.regression.cross_products import model
 from heritor.operators.regression.jackknife import DEFAULT_BLOCKS
-from heritor.operators.regression.partitioned import fit_models, moment_weighted
+from heritor.operators.regression.partitioned import condition_numbers, fit_models, moment_weighted
 from heritor.operators.regression.reweighting import FREE, HELD, reweight
 from heritor.operators.regression.total import DEFAULT_CUTOFF, with_coefficient
 from heritor.operators.regression.weights import NULL_INTERCEPT
@@ -51,15 +52,16 @@ def settle_requests(
 ) -> DataFrame:
     """Validate each request against the merged rows of the studies, and fill in its defaults.
 
-    Adds ``status``, the study's ``fit`` and, where the status is ``ok``, the ``SETTINGS``.
+    Adds ``status``, the columns of its study's fit and, if it is ``ok``, the ``SETTINGS``.
     ``annots`` loses its repeats and whatever is not ``varying``. A request is refused as
     ``bad_annots`` (none, or not all ``known``), ``no_variance``, ``bad_options`` or ``no_snps``.
     """
     known_names, varying_names = (constant(list(n), "array<string>") for n in (known, varying))
     all_known = (F.size("annots") > 0) & (F.size(F.array_except("annots", known_names)) == 0)
     caps = rows.table.groupBy("fit").agg(default_chisq_cap(F.max("n")).alias("default_cap"))
+    studies = measure(rows.fits.table.join(caps, "fit", "left"))
     options = measure(
-        attach(without_nans(requests), measure(rows.fits.table.join(caps, "fit")), STUDY, "left")
+        attach(without_nans(requests), studies, STUDY, "left")
         .withColumns(
             {
                 "all_known": all_known,
@@ -122,6 +124,19 @@ def fit_requests(runs: FitRows, panel: Panel) -> DataFrame:
     return several.unionByName(single, allowMissingColumns=True)
 
 
+def request_conditioning(settled: DataFrame, rows: FitRows, panel: Panel) -> DataFrame:
+    """Per accepted ``run_id``: whether its plain LD scores are ``ill_conditioned`` before any cap.
+
+    Requests for the same study and annotations share the work.
+    """
+    accepted = settled.where("status = 'ok'").select("run_id", "study_id", "fit", "annots")
+    unweighted = model(F.to_json("annots"), F.col("annots"), F.array().cast("array<double>"))
+    models = accepted.groupBy("fit").agg(F.collect_set(unweighted).alias("models"))
+    numbers = condition_numbers(rows, panel, models.withColumn("n_blocks", F.lit(1)))
+    verdicts = numbers.select("study_id", "annots", "ill_conditioned")
+    return attach(accepted, verdicts, ["study_id", "annots"]).select(*RUN, "ill_conditioned")
+
+
 def _fit_single(runs: FitRows) -> DataFrame:
     """A fit with a held intercept is a two-step fit that ignores its first step."""
     reweighted = reweight(runs, [FREE, HELD], F.col("cutoff"), F.col("asked_intercept"))

@@ -19,7 +19,7 @@ from heritor.operators.regression.total import (
     fit_fixed_intercept,
     fit_free_intercept,
 )
-from heritor.scratch import stage
+from heritor.scratch import checkpoint, stage
 
 HIT_CHISQ = 30.0
 LOCUS_RADIUS = 500_000
@@ -52,17 +52,23 @@ def h2_by_chromosome(rows: FitRows, sizes: DataFrame) -> DataFrame:
     """The heritability of each ``chr`` of the rows, whose number of SNPs is ``m`` in ``sizes``.
 
     One chromosome says little about confounding, so the intercept is held at the whole genome's.
-    A fit that has no such intercept, or a chromosome without a size, gives no row.
+    A fit that has no such intercept, or a chromosome without a size, gives null estimates.
     """
-    chromosomes = (
-        _chromosomes(rows)
-        .join(estimate_intercept(rows).where("intercept IS NOT NULL"), list(rows.keys))
-        .join(sizes.select("chr", "m"), "chr")
+    keys = [*rows.keys, "chr"]
+    chromosomes = checkpoint(
+        rows.table.groupBy("fit", "chr")
+        .agg(F.count("*").alias("n_on_chr"))
+        .join(rows.fits.table, "fit")
+        .join(estimate_intercept(rows), list(rows.keys), "left")
+        .join(sizes.groupBy("chr").agg(F.sum("m").alias("m")), "chr", "left")
         .withColumnRenamed("intercept", "genome_intercept")
     )
-    parts = rows.vary(chromosomes, [*rows.keys, "chr", "m"], on=["chr"])
+    parts = rows.vary(chromosomes.dropna(subset=["genome_intercept", "m"]), keys, on=["chr"])
     solutions = fit_fixed_intercept(parts, F.col("genome_intercept"), BLOCKS_PER_CHROMOSOME)
-    return summarise(solutions, parts.keys).select(*parts.keys, "n_snp", "intercept", "h2", "h2_se")
+    estimates = summarise(solutions, keys).select(*keys, "h2", "h2_se")
+    return chromosomes.join(estimates, keys, "left").selectExpr(
+        *keys, "m", "n_on_chr AS n_snp", "genome_intercept AS intercept", "h2", "h2_se"
+    )
 
 
 def option_sweep(rows: FitRows, cutoffs: Sequence[int], block_counts: Sequence[int]) -> DataFrame:

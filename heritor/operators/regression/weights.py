@@ -31,17 +31,20 @@ def regression_weight(intercept: str, slope: str) -> Column:
     return F.expr(f"try_divide(0.5D, {expected} * {expected} * greatest(w_ld, 1D))")
 
 
-def with_starting_weight(rows: DataFrame) -> DataFrame:
-    """Add each ``fit``'s moment estimate ``h_start``, and the ``weight`` that follows from it."""
+def with_starting_weight(rows: DataFrame, typical: Column | str = "true") -> DataFrame:
+    """Add each ``fit``'s moment estimate ``h_start``, and the ``weight`` that follows from it.
+
+    The estimate comes from the ``typical`` rows; a fit that has none gets null weights.
+    """
     intercept = F.lit(NULL_INTERCEPT)
     h_start = moment_h2(F.avg("chisq"), F.expr("avg(n * ld)"), F.first("m"), intercept)
-    starts = rows.groupBy("fit").agg(
+    starts = rows.where(typical).groupBy("fit").agg(
         h_start.alias("h_start"),
         intercept.alias("intercept"),
         h2_per_snp(h_start, F.first("m")).alias("slope"),
     )
     return (
-        attach(rows, measure(starts), FIT)
+        attach(rows, measure(starts), FIT, "left")
         .withColumn("weight", regression_weight("intercept", "slope"))
         .drop("intercept", "slope")
     )

@@ -53,14 +53,20 @@ def shared_sums(
     Studies are numbered by ``fit`` and have at most one row per item. The integer columns
     ``bucket`` must group a bounded number of items. Each sum multiplies one of the ``factors`` of
     the lower-numbered study with one of the other; the factor ``one`` is always there.
+
+    A row with a factor that is not finite adds to no sum, or it would spoil even the pairs that do
+    not share its item. ``n_sound`` counts the shared items that did add to the sums.
     """
-    sums = {"n_shared": ("one", "one"), **sums}
+    sums = {"n_shared": ("one", "one"), "n_sound": ("sound", "sound"), **sums}
 
     def multiply(cells: pd.DataFrame) -> pd.DataFrame:
         fits, first_cell, column = np.unique(cells["fit"], return_index=True, return_inverse=True)
         row, items = pd.factorize(cells[item])
+        given = pd.DataFrame(factors(cells))
+        is_sound = np.isfinite(given).all(axis=1)
+        given.loc[~is_sound] = 0.0
         matrices = {}
-        for name, values in {"one": 1.0, **factors(cells)}.items():
+        for name, values in given.assign(one=1.0, sound=is_sound).items():
             matrices[name] = np.zeros((len(items), len(fits)))
             matrices[name][row, column] = values
         a, b = _pairs_of_task(cells["side"].to_numpy()[first_cell])
@@ -78,6 +84,14 @@ def shared_sums(
     )
 
 
+def every_pair(studies: Measured) -> DataFrame:
+    """Each ``PAIR`` of numbered studies once, listed two shards at a time."""
+    placed = _with_shard_pairs(studies.table.select("fit"), "fit", studies.n_rows)
+    first, second = (placed.toDF(f"fit_{side}", "shard_pair", f"side_{side}") for side in "ab")
+    pairs = first.join(second, "shard_pair").where("fit_a < fit_b AND side_a = -side_b")
+    return pairs.select(*PAIR)
+
+
 def with_both_studies(pairs: DataFrame, studies: Measured) -> DataFrame:
     """Add the names ``study_a`` and ``study_b``, and the studies' other columns likewise."""
     columns = [name for name in studies.table.columns if name != "fit"]
@@ -104,17 +118,18 @@ def study_pair_overlap(snps: DataFrame) -> DataFrame:
     pairs = (
         shared_sums(rows, studies.n_rows, ["bucket"], "snp", _chisq_factors, CORRELATION_SUMS)
         .groupBy(*PAIR)
-        .agg(*(F.sum(name).alias(name) for name in ("n_shared", *CORRELATION_SUMS)))
+        .agg(*(F.sum(name).alias(name) for name in ("n_shared", "n_sound", *CORRELATION_SUMS)))
         .selectExpr("*", "aa - a * a / n_shared AS spread_a", "bb - b * b / n_shared AS spread_b")
     )
     both_vary = f"spread_a > {CONSTANT_SPREAD}D * aa AND spread_b > {CONSTANT_SPREAD}D * bb"
+    is_defined = f"n_sound = n_shared AND {both_vary}"
     correlation = "(ab - a * b / n_shared) / sqrt(spread_a) / sqrt(spread_b)"
     return with_both_studies(pairs, studies).selectExpr(
         "study_a",
         "study_b",
         "n_shared",
         "n_shared / (count_a + count_b - n_shared) AS jaccard",
-        f"if({both_vary}, greatest(-1, least(1, {correlation})), NULL) AS chisq_corr",
+        f"if({is_defined}, greatest(-1, least(1, {correlation})), NULL) AS chisq_corr",
     )
 
 

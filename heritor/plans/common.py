@@ -4,17 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heritor.jobs.conversion import select_studies
-from heritor.jobs.heritability import PanelTables
+from heritor.jobs.heritability import BASE, PanelTables
 from heritor.operators.conversion import restrict_lookup
 from heritor.operators.panel import Panel, varying_annotations
+from heritor.operators.selection import select_studies
 from heritor.reporting import log
 from heritor.scratch import new_path
 from heritor.sources.manifest import listed_studies
 from heritor.sources.tables import read_tables
 
-# The annotation that holds every SNP, and the small functional model built on it.
-BASE = "base"
+# The small functional model.
 CORE = (BASE, "coding", "conserved", "enhancer", "promoter", "flat")
 
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heritor.jobs.conversion import report_studies_without_data, select_studies
+from heritor.jobs import conversion as jobs
 from heritor.operators import conversion
+from heritor.operators.selection import select_studies
 from heritor.plans.common import listed_lookup, output_folder
-from heritor.scratch import checkpoint, stage
+from heritor.scratch import checkpoint
+from heritor.sources import schemas
 from heritor.sources.manifest import listed_studies, manifest_entries, slice_manifest
-from heritor.sources.sinks import write_exports, write_table
+from heritor.sources.sinks import write_table
 from heritor.sources.tables import read_table, read_tables
 
 
@@ -17,9 +19,8 @@ def convert_study(spark: SparkSession, data_dir: str, output: str | None = None)
     ``commands.convert_study`` does the same for one delivered dataset.
     """
     gwas, index = read_tables(spark, data_dir, "gwas", "variant_index")
-    exports = stage(conversion.convert(gwas, conversion.rsid_lookup(index, keep_b37=True)))
-    write_exports(exports, output_folder(spark, output), compression="none")
-    return exports
+    lookup, folder = conversion.rsid_lookup(index, keep_b37=True), output_folder(spark, output)
+    return jobs.export_studies(gwas, lookup, folder, compression="none", keep=True)
 
 
 def convert_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,8 +31,9 @@ def convert_studies(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     gwas, manifest = read_tables(spark, data_dir, "gwas", "study_manifest")
     listed, folder = listed_studies(manifest), output_folder(spark, output)
-    report_studies_without_data(gwas, listed, folder)
-    return _export(select_studies(gwas, listed), listed_lookup(spark, data_dir), folder)
+    studies = select_studies(gwas, listed)
+    jobs.report_studies_without_data(studies, listed, folder)
+    return jobs.export_studies(studies, listed_lookup(spark, data_dir), folder, keep=True)
 
 
 def convert_manifest_slice(
@@ -44,7 +46,8 @@ def convert_manifest_slice(
     gwas, manifest = read_tables(spark, data_dir, "gwas", "study_manifest")
     entries = checkpoint(slice_manifest(manifest_entries(manifest), start, stop))
     studies = select_studies(gwas, listed_studies(entries))
-    exports = _export(studies, listed_lookup(spark, data_dir), output_folder(spark, output))
+    lookup, folder = listed_lookup(spark, data_dir), output_folder(spark, output)
+    exports = jobs.export_studies(studies, lookup, folder, keep=True)
     return (
         entries.join(conversion.summarise_exports(exports), "study_id", "left")
         .select("ordinal", "study_path", "study_id", "n_rows", "n_snps")
@@ -80,7 +83,12 @@ def restrict_lookup(spark: SparkSession, data_dir: str, output: str | None = Non
     return write_table(lookup, output_folder(spark, output), "lookup")
 
 
-def _export(gwas: DataFrame, lookup: DataFrame, folder: str) -> DataFrame:
-    exports = stage(conversion.convert(gwas, lookup))
-    write_exports(exports, folder)
-    return exports
+def harmonise_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring raw studies onto the index's build, chromosome names, strand and allele order.
+
+    Writes each study's matched rows as a dataset to convert, and the others to a quarantine table.
+    ``commands.harmonise`` does the same for a manifest's datasets.
+    """
+    gwas, index = read_tables(spark, data_dir, "gwas", "variant_index")
+    rows = jobs.harmonise_studies(gwas, index, output_folder(spark, output))
+    return rows.select("study_id", "build", "action", *schemas.STUDY)

@@ -7,6 +7,7 @@ from heritor.plans.common_sql import (
     NULL_KEY,
     RSID_PAIRS,
     key_of,
+    no_nan,
 )
 
 EXPORT_COLUMNS = """
@@ -81,3 +82,37 @@ SELECT study_id, chrom, pos, ref, alt, CASE
     ELSE 'unknown_site' END AS reason, n_rows
 FROM repaired
 """
+
+HARMONISED_ROWS = f"""
+WITH raw AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, {no_nan("beta", "se", "pval", "eaf")},
+           regexp_replace(regexp_replace(chrom, '^chr', ''), '^23$', 'X') AS bare,
+           upper(ref) AS a, upper(alt) AS b,
+           if(a IN ('A', 'C', 'G', 'T'), translate(a, 'ACGT', 'TGCA'), NULL) AS other_a,
+           if(b IN ('A', 'C', 'G', 'T'), translate(b, 'ACGT', 'TGCA'), NULL) AS other_b
+    FROM gwas
+), spellings AS (
+    SELECT id, study_id, bare, pos, unnest([1, 2, 3, 4]) AS rank,
+           unnest([a, b, other_a, other_b]) AS first, unnest([b, a, other_b, other_a]) AS second
+    FROM raw
+), sites AS (
+    SELECT chr_id, position, upper(ref_allele) AS first, upper(alt_allele) AS second,
+           unnest(['current', 'b37']) AS build, unnest([chr_id, chr_id_b37]) AS bare,
+           unnest([position, position_b37]) AS pos
+    FROM variant_index WHERE chr_id IS NOT NULL AND position IS NOT NULL
+), matches AS (
+    SELECT id, study_id, build, rank, chr_id, position, first, second
+    FROM spellings JOIN sites USING (bare, pos, first, second)
+    QUALIFY row_number() OVER (PARTITION BY id, build ORDER BY rank, chr_id, position) = 1
+), old AS (
+    SELECT study_id FROM matches GROUP BY ALL HAVING 2 * count(*) FILTER (build = 'b37') > count(*)
+)
+SELECT raw.study_id, build,
+       coalesce(['same', 'swapped', 'strand', 'strand_swapped'][rank], 'unmatched') AS action,
+       coalesce(chr_id, chrom) AS chrom, coalesce(position, pos) AS pos,
+       coalesce(first, ref) AS ref, coalesce(second, alt) AS alt,
+       if(rank % 2 = 0, -beta, beta) AS beta, se, pval, n_total, n_cases,
+       if(rank % 2 = 0 AND eaf BETWEEN 0 AND 1, 1 - eaf, eaf) AS eaf
+FROM (SELECT *, if(study_id IN (FROM old), 'b37', 'current') AS build FROM raw) AS raw
+LEFT JOIN matches USING (id, build)
+"""

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from heritor.jobs import fit_outputs
 from heritor.jobs import heritability as jobs
+from heritor.jobs.munging import publish_munged
 from heritor.jobs.requests import run_requests
 from heritor.operators.fit_rows import FitRows
-from heritor.operators.merging import merge_with_panel
+from heritor.operators.merging import STAGE_COUNTS, merge_with_panel
 from heritor.operators.munging import usable_snps
 from heritor.operators.panel import build_panel, varying_annotations
 from heritor.operators.regression import correlation, requests, sensitivity, total
 from heritor.operators.regression.jackknife import ESTIMATES, summarise
 from heritor.operators.regression.liability import to_liability_scale
 from heritor.operators.regression.weights import NULL_INTERCEPT
+from heritor.operators.selection import studies_in
 from heritor.plans.common import (
     BASE,
     base_panel,
@@ -26,7 +28,6 @@ from heritor.plans.common import (
 )
 from heritor.scratch import stage
 from heritor.sources.schemas import annotation_names
-from heritor.sources.sinks import write_munged
 from heritor.sources.sumstats import parse_lines
 from heritor.sources.tables import read_table, read_tables
 
@@ -38,12 +39,16 @@ def estimate_h2(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     rows = _rows(spark, data_dir)
     summary = total.h2_summary(total.fit_two_step(rows), rows)
-    return fit_outputs.write_summary(summary, output_folder(spark, output))
+    # A study of which nothing merges has no estimate, but needs its file and its warning most.
+    every_study = rows.fits.table.select("study_id").join(summary, "study_id", "left")
+    counted = every_study.withColumn("n_merged", F.zeroifnull("n_snp"))
+    written = fit_outputs.write_summary(counted, output_folder(spark, output))
+    return written.where("n_merged > 0").select(*summary.columns)
 
 
-def uploaded_files_h2(spark: SparkSession, data_dir: str) -> DataFrame:
+def uploaded_files_h2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate heritability straight from uploaded text, for every file that is well formed."""
-    lines = parse_lines(read_table(spark, data_dir, "sumstats_lines"))
+    lines = parse_lines(read_table(spark, data_dir, "sumstats_lines"), reports=output)
     sumstats = lines.withColumnsRenamed({"file_name": "study_id", "line_no": "line_id"})
     rows = merge_with_panel(sumstats, base_panel(spark, data_dir))
     summary = total.h2_summary(total.fit_two_step(rows), rows)
@@ -119,10 +124,12 @@ def intercept_corrected_z(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Deflate each study's statistics by its intercept, and write them as munged files."""
-    snps = stage(usable_snps(read_table(spark, data_dir, "sumstats"), alleles=True).drop("chisq"))
+    sumstats = read_table(spark, data_dir, "sumstats")
+    snps = stage(usable_snps(sumstats, alleles=True).drop("chisq"))
     rows = merge_with_panel(snps, base_panel(spark, data_dir))
     corrected = total.deflate(snps, total.estimate_intercept(rows))
-    write_munged(corrected.withColumn("z", F.col("z_corrected")), output_folder(spark, output))
+    deflated = corrected.withColumn("z", F.col("z_corrected"))
+    publish_munged(deflated, studies_in(sumstats), output_folder(spark, output))
     return corrected.select("study_id", "snp", "z", "n", "divisor", "z_corrected")
 
 
@@ -159,12 +166,27 @@ def estimator_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_h2_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry out every heritability request with its own options, estimator and output files."""
+    summary = _carry_out_requests(spark, data_dir, output)
+    return summary.select("run_id", "study_id", "status", "estimator", "n_snp", *ESTIMATES)
+
+
+def h2_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give each request's estimate with the SNPs it read, dropped and capped, and its warnings.
+
+    ``commands.estimate_requests`` writes the same figures into each request's ``.summary``.
+    """
+    capping = ["chisq_cap", "n_capped", "n_snp"]
+    account = [*STAGE_COUNTS, "few_snps", *capping, "ill_conditioned"]
+    summary = _carry_out_requests(spark, data_dir, output)
+    return summary.select("run_id", "study_id", "status", *account, "h2", "h2_se")
+
+
+def _carry_out_requests(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     runs, sumstats, annotations, prevalence = read_tables(
         spark, data_dir, "h2_runs", "sumstats", "snp_annotations", "prevalence"
     )
     tables, folder = panel_tables(spark, data_dir), output_folder(spark, output)
-    summary = run_requests(runs, sumstats, tables, folder, prevalence, annotations)
-    return summary.select("run_id", "study_id", "status", "estimator", "n_snp", *ESTIMATES)
+    return run_requests(runs, sumstats, tables, folder, prevalence, annotations)
 
 
 def _rows(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> FitRows:

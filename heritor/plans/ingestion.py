@@ -15,12 +15,13 @@ from heritor.sources.sumstats import parse_lines, validate_lines
 from heritor.sources.tables import read_table, read_tables
 
 
-def read_sumstats_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sumstats_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the uploaded munged files into one typed table, leaving out malformed files.
 
+    Those are all listed in ``malformed_files.tsv``.
     ``sources.sumstats.read_sumstats`` does the same from plain, gzip or bzip2 files.
     """
-    return parse_lines(read_table(spark, data_dir, "sumstats_lines"))
+    return parse_lines(read_table(spark, data_dir, "sumstats_lines"), reports=output)
 
 
 def validate_sumstats_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from heritor.functions.numeric import without_nans
 from heritor.jobs import munging as jobs
 from heritor.operators import munging
 from heritor.operators.conversion import convert
+from heritor.operators.selection import studies_in
 from heritor.plans.common import listed_gwas, listed_lookup, output_folder
 from heritor.scratch import stage
 from heritor.sources.tables import read_table, read_tables
@@ -25,9 +26,10 @@ def munge_studies(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def munge_qc_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Munge the manifest's studies and report each one's losses, signal and inflation."""
-    exports = convert(listed_gwas(spark, data_dir), listed_lookup(spark, data_dir))
+    gwas = listed_gwas(spark, data_dir)
+    exports = convert(gwas, listed_lookup(spark, data_dir))
     needed = exports.select("study_id", "snp", "p", "n", *munging.ALLELES)
-    return jobs.munge_exports(stage(needed), output_folder(spark, output))
+    return jobs.munge_exports(stage(needed), studies_in(gwas), output_folder(spark, output))
 
 
 def p_to_z(spark: SparkSession, data_dir: str) -> DataFrame:

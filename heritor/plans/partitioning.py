@@ -32,12 +32,14 @@ TISSUE_PREFIX = "tissue_"
 
 def partitioned_h2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each study's heritability among the core annotations; write its ``.estimates``."""
-    return write_annotation_estimates(_fit(spark, data_dir, CORE), output_folder(spark, output))
+    fit = _fit(spark, data_dir, CORE, output)
+    return write_annotation_estimates(fit, output_folder(spark, output))
 
 
 def full_panel_h2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each study's heritability among all the panel's annotations at once."""
-    return write_annotation_estimates(_fit(spark, data_dir, None), output_folder(spark, output))
+    fit = _fit(spark, data_dir, None, output)
+    return write_annotation_estimates(fit, output_folder(spark, output))
 
 
 def partitioned_h2_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def partitioned_delete_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Give, and write as ``.part_delete``, the core coefficients with each block left out."""
-    solutions = _fit(spark, data_dir, CORE).solutions
+    solutions = _fit(spark, data_dir, CORE, output).solutions
     return fit_outputs.write_part_delete_values(solutions, output_folder(spark, output))
 
 
@@ -62,7 +64,7 @@ def coefficient_covariance(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Give, and write as ``.cov``, the jackknife covariance of each study's core coefficients."""
-    solutions = _fit(spark, data_dir, CORE).solutions
+    solutions = _fit(spark, data_dir, CORE, output).solutions
     return fit_outputs.write_covariance(solutions, output_folder(spark, output))
 
 
@@ -73,7 +75,7 @@ def overlap_enrichment(
 
     Each study's table is written as ``.results``, with ``tau`` only if ``coefficients`` is set.
     """
-    table = checkpoint(_core_enrichment(spark, data_dir))
+    table = checkpoint(_core_enrichment(spark, data_dir, output))
     fit_outputs.write_enrichment(table, output_folder(spark, output), coefficients=coefficients)
     return table
 
@@ -88,7 +90,7 @@ def per_snp_h2(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
     Stores ``coefficients.parquet`` and writes each study's scores as Parquet in ``.snp_h2``.
     """
-    fit, folder = _fit(spark, data_dir, CORE), output_folder(spark, output)
+    fit, folder = _fit(spark, data_dir, CORE, output), output_folder(spark, output)
     coefficients = sinks.write_table(annotation_estimates(fit.solutions), folder, "coefficients")
     annotations = read_table(spark, data_dir, "snp_annotations")
     scores = enrichment.per_snp_h2(coefficients, annotations, fit.panel.annots)
@@ -126,13 +128,16 @@ def predict_chisq(spark: SparkSession, data_dir: str, cap: float = DEFAULT_CUTOF
     return prediction.predict_chisq(_kept_rows(spark, data_dir, panel, ["chr"], cap), panel, BASE)
 
 
-def _fit(spark: SparkSession, data_dir: str, annots: Sequence[str] | None) -> Fit:
+def _fit(
+    spark: SparkSession, data_dir: str, annots: Sequence[str] | None, reports: str | None = None
+) -> Fit:
     sumstats = read_table(spark, data_dir, "sumstats")
-    return fit_annotations(sumstats, varying_panel(spark, data_dir, annots))
+    return fit_annotations(sumstats, varying_panel(spark, data_dir, annots), reports=reports)
 
 
-def _core_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit(spark, data_dir, CORE).enrichment(read_table(spark, data_dir, "snp_annotations"))
+def _core_enrichment(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    fit = _fit(spark, data_dir, CORE, reports)
+    return fit.enrichment(read_table(spark, data_dir, "snp_annotations"))
 
 
 def _kept_rows(

@@ -1,20 +1,29 @@
-"""Log messages about studies, files or requests that need a person's attention."""
+"""Reports on studies, files or requests that need a person's attention."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from heritor.scratch import new_path
+from heritor.sources.sinks import write_report
+
 log = logging.getLogger("heritor")
 
-NAMES_PER_MESSAGE = 10
+NAMES_IN_LOG = 10
 
 
-def warn_about(offenders: DataFrame, name: str, problem: str) -> None:
-    """Log one warning that names the first few ``offenders``, if there are any.
+def report_problem(offenders: DataFrame, name: str, problem: str, output: str | None) -> None:
+    """Write all ``offenders`` to ``<name>.tsv``, and log a warning that points there, if any.
 
-    The log is for a glance. The tables that the jobs write flag every case.
+    The first column names them. The report goes to ``output`` even if empty, so that it replaces
+    that of an earlier run. Without an ``output`` it goes to a new shared folder, if it has rows.
     """
-    first = offenders.select(name).orderBy(name).take(NAMES_PER_MESSAGE + 1)
+    key = offenders.columns[0]
+    first = [str(row[key]) for row in offenders.select(key).orderBy(key).take(NAMES_IN_LOG + 1)]
+    if not first and output is None:
+        return
+    folder = output or new_path(offenders.sparkSession, "report")
+    path = write_report(offenders if first else offenders.limit(0), folder, name)
     if first:
-        names = ", ".join(str(row[name]) for row in first[:NAMES_PER_MESSAGE])
-        log.warning("%s: %s%s", problem, names, ", ..." if len(first) > NAMES_PER_MESSAGE else "")
+        shown = first if len(first) <= NAMES_IN_LOG else [*first[:NAMES_IN_LOG], "..."]
+        log.warning("%s: %s (all are listed in %s)", problem, ", ".join(shown), path)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from heritor.sources.storage import Folder
 
 COMPLETE_MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-VERSION_NAME = re.compile(r"version=(?P<number>\d+)-(?P<kind>update|snapshot)(-(?P<batch>\d+))?")
+VERSION_NAME = re.compile(
+    r"version=(?P<number>\d+)-(update|merge(?P<level>\d+))(-(?P<batch>\d+))?"
+)
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -27,7 +30,9 @@ class KeyedTable:
     """Each update is a new numbered subfolder, and ``merge`` makes one row per key when reading.
 
     An update therefore costs only its own rows, and one that stops halfway lacks Spark's success
-    marker and is never read. There must be one writer at a time.
+    marker and is never read. Every ``compact_after`` updates are merged into one version, and every
+    so many of those into one of the next level, so old rows are hardly ever written again. There
+    must be one writer at a time.
     """
 
     spark: SparkSession
@@ -45,8 +50,12 @@ class KeyedTable:
         if live and live[0]["batch"] == str(batch_id):
             return
         self._append(rows, "update", batch_id)
-        if len(live) >= self.compact_after:
-            self._append(self.read(), "snapshot", batch_id)
+        for level in count():
+            alike = [version for version in self._live_versions() if _level(version) == level]
+            if len(alike) < max(2, self.compact_after):
+                return
+            merged = self.merge(self._scan(alike)).drop("version")
+            self._append(merged, f"merge{level + 1}", batch_id)
 
     def exists(self) -> bool:
         """Whether any update has completed."""
@@ -58,10 +67,14 @@ class KeyedTable:
 
     def candidates(self) -> DataFrame:
         """The rows before the merge, each with the ``version`` that brought it."""
-        versions = [f"{self.path}/{version.string}" for version in self._live_versions()]
-        if not versions:
+        live = self._live_versions()
+        if not live:
             raise FileNotFoundError(f"Nothing has been stored at {self.path} yet")
-        return self.spark.read.option("basePath", self.path).parquet(*versions)
+        return self._scan(live)
+
+    def _scan(self, versions: Sequence[re.Match]) -> DataFrame:
+        folders = [f"{self.path}/{version.string}" for version in versions]
+        return self.spark.read.option("basePath", self.path).parquet(*folders)
 
     def _append(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         number = max((int(version["number"]) for version in self._versions()), default=0) + 1
@@ -69,15 +82,18 @@ class KeyedTable:
         rows.write.option(MARKER_OPTION, True).parquet(f"{self.path}/{name}")
 
     def _live_versions(self) -> list[re.Match]:
-        """The complete versions, from the newest back to a snapshot. Older ones are not read."""
+        """The complete versions, newest first, less those that a higher level has merged."""
         folder, live = Folder(self.spark, self.path), []
         for version in reversed(self._versions()):
-            if folder.holds(f"{version.string}/{COMPLETE_MARKER}"):
+            is_merged = bool(live) and _level(version) < _level(live[-1])
+            if not is_merged and folder.holds(f"{version.string}/{COMPLETE_MARKER}"):
                 live.append(version)
-                if version["kind"] == "snapshot":
-                    break
         return live
 
     def _versions(self) -> list[re.Match]:
         names = Folder(self.spark, self.path).names()
         return [version for name in names if (version := VERSION_NAME.fullmatch(name))]
+
+
+def _level(version: re.Match) -> int:
+    return int(version["level"] or 0)

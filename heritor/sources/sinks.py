@@ -11,19 +11,23 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from heritor.functions.columns import as_column
-from heritor.functions.paths import SUMSTATS_SUFFIX, escape_name
+from heritor.functions.paths import NULL_PARTITION, SUMSTATS_SUFFIX, escape_name
+from heritor.operators.measuring import collect_few
 from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS
-from heritor.sources.storage import Folder
+from heritor.sources.storage import Folder, in_parallel
 
 Format = Callable[[DataFrame], DataFrameWriter]
 
 # Twice as fast to write as the default level, for files a fifth larger.
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
+MAX_OUTPUTS_PER_JOB = 1_000_000
+
 _OUTPUT_NAME = "output_name"
 
 
@@ -47,30 +51,65 @@ def parquet(table: DataFrame) -> DataFrameWriter:
     return table.write.format("parquet")
 
 
-def write_exports(exports: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write converted rows as ``<study>.sumstats``, with the header ``SNP P A1 A2 N ...``."""
-    _write_sumstats(exports, EXPORT_FIELDS, folder, compression)
+def write_exports(
+    exports: DataFrame,
+    folder: str,
+    compression: str = "gzip",
+    studies: DataFrame | None = None,
+    grouped: bool = False,
+) -> list[str]:
+    """Write converted rows as ``<study>.sumstats``, with the header ``SNP P A1 A2 N ...``.
+
+    ``studies``, ``grouped`` and the result are as for ``write_rows``.
+    """
+    headed, text = _with_header(exports, EXPORT_FIELDS), tsv(compression)
+    return write_rows(headed, folder, "study_id", SUMSTATS_SUFFIX, text, studies, grouped)
 
 
-def write_munged(munged: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write regression-ready rows as ``<study>.sumstats``, with the header ``SNP Z N A1 A2``."""
-    _write_sumstats(munged, MUNGED_FIELDS, folder, compression)
+def write_munged(
+    munged: DataFrame, folder: str, compression: str = "gzip", studies: DataFrame | None = None
+) -> list[str]:
+    """Like ``write_exports``, for regression-ready rows with the header ``SNP Z N A1 A2``."""
+    headed = _with_header(munged, MUNGED_FIELDS)
+    return write_rows(headed, folder, "study_id", SUMSTATS_SUFFIX, tsv(compression), studies)
 
 
-def write_rows(rows: DataFrame, folder: str, key: str, suffix: str, file_format: Format) -> None:
+def write_rows(
+    rows: DataFrame,
+    folder: str,
+    key: str,
+    suffix: str,
+    file_format: Format,
+    expected: DataFrame | None = None,
+    grouped: bool = False,
+) -> list:
     """Write ``<key value><suffix>`` for a table in which one key may have any number of rows.
 
-    Rebalancing gives a small key one part file and shares a large one among many tasks.
+    Rebalancing gives a small key one part file and shares a large one among many tasks. Rows that
+    are already ``grouped`` like that are written where they lie.
+
+    Each key of ``expected`` gets an output even if it has no rows, so that no earlier output
+    stays in place. Those keys are returned.
     """
-    _write_per_key(rows.hint("rebalance", key), folder, key, suffix, file_format)
+    spread = rows if grouped else rows.hint("rebalance", key)
+    return _write_per_key(spread, folder, key, suffix, file_format, expected=expected)
 
 
-def write_results(results: DataFrame, folder: str, suffix: str, key: str = "study_id") -> None:
-    """Write a TSV ``<key value><suffix>`` for a table of estimates, ordered by its columns."""
+def write_results(
+    results: DataFrame,
+    folder: str,
+    suffix: str,
+    key: str = "study_id",
+    expected: DataFrame | None = None,
+) -> None:
+    """Write a TSV ``<key value><suffix>`` for a table of estimates, ordered by its columns.
+
+    A key of ``expected`` that has no estimates gets the header alone.
+    """
     # Opening files dominates here, so use every core however few the bytes.
     tasks = results.sparkSession.sparkContext.defaultParallelism
     order = [name for name in results.columns if name != key]
-    _write_per_key(results.repartition(tasks, key), folder, key, suffix, tsv(), order)
+    _write_per_key(results.repartition(tasks, key), folder, key, suffix, tsv(), order, expected)
 
 
 def append_rows(rows: DataFrame, folder: str, key: str) -> None:
@@ -81,10 +120,34 @@ def append_rows(rows: DataFrame, folder: str, key: str) -> None:
     target, delivery = Folder(rows.sparkSession, folder), f"delivery={uuid.uuid4()}"
     with _staging_in(target) as staging:
         parquet(rows.hint("rebalance", key)).mode("append").partitionBy(key).save(staging.path)
-        for name in _partitions(staging, key):
-            partition = Folder(target.spark, target.path_of(name))
-            partition.create()
-            staging.move(name, partition.path_of(delivery))
+        names = _partitions(staging, key)
+        new = set(names).difference(target.names())
+        in_parallel(lambda name: Folder(target.spark, target.path_of(name)).create(), new)
+        staging.move({name: target.path_of(f"{name}/{delivery}") for name in names})
+
+
+def read_appended(
+    spark: SparkSession,
+    folder: str,
+    key: str,
+    schema: StructType | str,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
+    """Scan what ``append_rows`` has stored under a text key, if anything.
+
+    With ``wanted``, only the folders of its keys are listed and read.
+    """
+    table = Folder(spark, folder)
+    names = _partitions(table, key)
+    if wanted is not None:
+        values = collect_few(wanted.select(key).distinct(), MAX_OUTPUTS_PER_JOB, f"values of {key}")
+        spelt = {f"{key}={value or NULL_PARTITION}" for (value,) in values}
+        names = [name for name in names if unquote(name) in spelt]
+    if not names:
+        return spark.createDataFrame([], schema).where("false")
+    reader = spark.read.schema(schema).option("basePath", folder)
+    # Spark reads an empty partition value back as null.
+    return reader.parquet(*map(table.path_of, names)).drop("delivery").fillna({key: ""})
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
@@ -93,14 +156,13 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_report(report: DataFrame, folder: str, name: str) -> None:
-    """Write a table that people will read as ``<name>.tsv``."""
-    _write_whole(report, folder, f"{name}.tsv", tsv())
+def write_report(report: DataFrame, folder: str, name: str) -> str:
+    """Write a table that people will read as ``<name>.tsv``, and return its path."""
+    return _write_whole(report, folder, f"{name}.tsv", tsv())
 
 
-def _write_sumstats(rows: DataFrame, fields: Sequence[str], folder: str, compression: str) -> None:
-    headed = rows.select("study_id", *(F.col(name).alias(name.upper()) for name in fields))
-    write_rows(headed, folder, "study_id", SUMSTATS_SUFFIX, tsv(compression))
+def _with_header(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return rows.select("study_id", *(F.col(name).alias(name.upper()) for name in fields))
 
 
 def _one_line_per_row(table: DataFrame) -> DataFrame:
@@ -121,18 +183,29 @@ def _write_per_key(
     suffix: str,
     file_format: Format,
     order: Sequence[str] = (),
-) -> None:
-    name = F.concat(escape_name(F.col(key).cast("string")), F.lit(suffix))
-    named = table.withColumn(_OUTPUT_NAME, name).drop(key)
+    expected: DataFrame | None = None,
+) -> list:
+    # Spark would escape each percent sign once more, so a plus stands for it until publication.
+    escaped = F.replace(escape_name(F.col(key).cast("string")), F.lit("%"), F.lit("+"))
+    named = table.withColumn(_OUTPUT_NAME, escaped).drop(key)
     writer = file_format(named.sortWithinPartitions(_OUTPUT_NAME, *order))
+    due = {}
+    if expected is not None:
+        due = dict(collect_few(expected.select(escaped, key), MAX_OUTPUTS_PER_JOB, "outputs"))
     target = Folder(table.sparkSession, folder)
     with _staging_in(target) as staging:
         writer.mode("append").partitionBy(_OUTPUT_NAME).save(staging.path)
+        names = {e: unquote(e.partition("=")[2]) for e in _partitions(staging, _OUTPUT_NAME)}
+        empty = {f"empty-{i}": name for i, name in enumerate(due.keys() - names.values())}
+        if empty:
+            file_format(table.drop(key).limit(0)).save(staging.path_of("empty"))
+            in_parallel(lambda entry: staging.copy("empty", entry), empty)
         outputs = {
-            entry: _visible(unquote(entry.partition("=")[2]))
-            for entry in _partitions(staging, _OUTPUT_NAME)
+            entry: _visible(name.replace("+", "%") + suffix)
+            for entry, name in (names | empty).items()
         }
         _publish(staging, target, outputs)
+    return sorted(due[name] for name in empty.values())
 
 
 def _write_whole(table: DataFrame, folder: str, name: str, file_format: Format) -> str:
@@ -166,7 +239,5 @@ def _publish(staging: Folder, target: Folder, outputs: Mapping[str, str]) -> Non
     replaced = set(outputs.values()).intersection(target.names())
     if replaced:
         archive = target.make_own("_superseded")
-        for name in replaced:
-            target.move(name, archive.path_of(name))
-    for entry, name in outputs.items():
-        staging.move(entry, target.path_of(name))
+        target.move({name: archive.path_of(name) for name in replaced})
+    staging.move({entry: target.path_of(name) for entry, name in outputs.items()})

@@ -1,12 +1,43 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 PATTERN_CHARACTERS = frozenset("*?[{")
+SCHEME_AND_HOST = re.compile(r"[a-zA-Z][\w+.-]*:(//[^/]*)?")
+# Calls to a remote store mostly wait, so many can be under way at once.
+PARALLEL_CALLS = 16
+
+
+def in_parallel(call: Callable, arguments: Iterable) -> list:
+    """The results of a file system call for each argument, in order."""
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return list(pool.map(call, arguments))
+
+
+def qualifier(spark: SparkSession) -> Callable[[str], str]:
+    """A function that completes a path with the file system and folder that Spark would assume."""
+    home = _file_system(spark, ".").getWorkingDirectory().toString()
+    root = SCHEME_AND_HOST.match(home).group()
+
+    def qualify(path: str) -> str:
+        if SCHEME_AND_HOST.match(path):
+            return path
+        return root + path if path.startswith("/") else f"{home}/{path}"
+
+    return qualify
+
+
+def parquet_fields(spark: SparkSession, path: str) -> str:
+    """The names and types in the footer of one Parquet file."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _hadoop_path(spark, path))
+    return footer.getFileMetaData().getSchema().getFields().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -56,16 +87,37 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def files_below(self) -> list[str]:
+        """What each file at any depth adds to the folder's path; none if it is absent."""
+        if not self._files.exists(self._location):
+            return []
+        root, found = self._files.makeQualified(self._location).toString(), []
+        files = self._files.listFiles(self._location, True)
+        while files.hasNext():
+            found.append(files.next().getPath().toString().removeprefix(root))
+        return found
+
     def create(self) -> None:
         """Make the folder, unless it is there already."""
         if not self._files.mkdirs(self._location):
             raise OSError(f"Could not create {self.path}")
 
-    def move(self, name: str, destination: str) -> None:
-        """Rename an entry to a path that is not taken."""
-        source = _hadoop_path(self.spark, self.path_of(name))
-        if not self._files.rename(source, _hadoop_path(self.spark, destination)):
-            raise OSError(f"Could not move {self.path_of(name)} to {destination}")
+    def move(self, destinations: Mapping[str, str]) -> None:
+        """Rename entries, many at a time, to paths that are not taken."""
+        as_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+        def rename(name: str) -> None:
+            if not self._files.rename(as_path(self.path_of(name)), as_path(destinations[name])):
+                raise OSError(f"Could not move {self.path_of(name)} to {destinations[name]}")
+
+        in_parallel(rename, destinations)
+
+    def copy(self, name: str, new_name: str) -> None:
+        """Copy an entry to a name that is not taken."""
+        source, copy = (_hadoop_path(self.spark, self.path_of(entry)) for entry in (name, new_name))
+        utilities = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        if not utilities.copy(self._files, source, self._files, copy, False, self._files.getConf()):
+            raise OSError(f"Could not copy {self.path_of(name)} to {new_name}")
 
     def make_own(self, label: str) -> "OwnFolder":
         """Create a subfolder under a name that nobody else uses."""

@@ -1,21 +1,26 @@
 """Raw studies, delivered as one Parquet dataset each, and the tables that name their variants."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.dataset
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritor.functions.columns import as_column
 from heritor.functions.numeric import without_nans
-from heritor.functions.paths import DATASET_SUFFIX, dataset_study, percent_decoded, unescape_name
+from heritor.functions.paths import (
+    DATASET_SUFFIX,
+    NULL_PARTITION,
+    dataset_study,
+    percent_decoded,
+    scanned_file,
+    unescape_name,
+)
 from heritor.operators.joins import attach
 from heritor.operators.measuring import collect_few, measure
 from heritor.reporting import log
 from heritor.sources import schemas, sinks
+from heritor.sources.layouts import Layout, group_by_layout
 from heritor.sources.storage import Folder, exists
 
 MAX_COLUMN_LAYOUTS = 256
@@ -40,10 +45,15 @@ def read_snp_list(spark: SparkSession, path: str, alleles: bool = False) -> Data
 
 def read_gwas(spark: SparkSession, path: str, study_id: str | None = None) -> DataFrame:
     """Scan one study with all its columns. It is named after its dataset unless named here."""
+    if not exists(spark, path):
+        raise ValueError(f"There is no study at {path}")
+    return read_studies(spark, [path], lambda _: study_name(path, study_id))
+
+
+def study_name(path: str, study_id: str | None = None) -> Column:
+    """The given name, or else that of the dataset at a path."""
     last_segment = F.lit(path.rstrip("/").rpartition("/")[2])
-    name = F.coalesce(F.lit(study_id), dataset_study(F.lit(path)), last_segment)
-    study = schemas.conform(spark.read.parquet(path), schemas.STUDY, path)
-    return study.withColumn("study_id", name)
+    return F.coalesce(F.lit(study_id), dataset_study(F.lit(path)), last_segment)
 
 
 def read_studies(
@@ -51,17 +61,14 @@ def read_studies(
 ) -> DataFrame:
     """Scan many ``<study>.parquet`` datasets as one table, naming each row's study from its path.
 
-    Datasets with the same schema share one scan. Columns that only some have are kept, required
-    columns get their standard types, and a dataset that lacks one is a ``ValueError``. A path
-    without data is logged and skipped.
+    Every part file is checked, and those with the same schema share one scan. Columns that only
+    some have are kept, required columns get their standard types, and a file that lacks one is a
+    ``ValueError``. A path without data is logged and skipped.
     """
-    scans = []
-    for alike in _group_by_schema(spark, list(paths)):
-        scan = _scan(spark, alike)
-        if scan is None:
-            log.warning("No data at %s", alike[0])
-        else:
-            scans.append(with_file_study(schemas.conform(scan, schemas.STUDY, alike[0]), naming))
+    groups = group_by_layout(spark, [path.rstrip("/") for path in paths])
+    for path in groups.pop(None, []):
+        log.warning("No data at %s", path)
+    scans = [with_file_study(_scan(spark, *group), naming) for group in groups.items()]
     if not scans:
         return spark.createDataFrame([], schemas.as_ddl({**schemas.STUDY, "study_id": "string"}))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
@@ -98,43 +105,10 @@ def write_study_folders(gwas: DataFrame, root: str) -> None:
         sinks.write_rows(rows, root, "study_id", DATASET_SUFFIX, sinks.parquet)
 
 
-def _scan(spark: SparkSession, alike: list[str]) -> DataFrame | None:
-    """One scan of a ``_group_by_schema``, or none for a dataset that is absent or has no files."""
-    if len(alike) > 1:
-        return spark.read.option("recursiveFileLookup", True).parquet(*alike)
-    try:
-        return spark.read.parquet(*alike) if exists(spark, alike[0]) else None
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
-
-
-def _group_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """Group datasets by schema, reading all their footers in one Spark job."""
-    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    groups: dict[str, list[str]] = {}
-    for path, layout in listing.mapInArrow(_layouts, "path string, layout string").collect():
-        groups.setdefault(layout, []).append(path)
-    return list(groups.values())
-
-
-def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = [_layout(path) for path in batch["path"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.string()))
-
-
-def _layout(path: str) -> str:
-    """A dataset's column names and types.
-
-    A dataset that is partitioned, or that Arrow cannot open, gets its path instead. It is then a
-    group by itself, which Spark inspects and reads alone.
-    """
-    try:
-        dataset = pyarrow.dataset.dataset(path, format="parquet")
-    except (OSError, pa.ArrowException):
-        return path
-    if not dataset.files or "=" in dataset.files[0].partition(f"{DATASET_SUFFIX}/")[2]:
-        return path
-    return ", ".join(f"{column.name} {column.type}" for column in dataset.schema)
+def _scan(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
+    """One checked scan of datasets or files of the same layout, with their partition columns."""
+    scan = spark.read.option("recursiveFileLookup", True).parquet(*paths)
+    for key in layout.partition_keys:
+        spelt = F.regexp_extract(scanned_file(), rf".*/\Q{key}\E=([^/]*)/", 1)
+        scan = scan.withColumn(key, F.nullif(percent_decoded(spelt), F.lit(NULL_PARTITION)))
+    return schemas.conform(scan, schemas.STUDY, paths[0])

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from heritor.functions.paths import SUMSTATS_SUFFIX_PATTERN, sumstats_study
 from heritor.operators.joins import attach
 from heritor.operators.measuring import Measured, measure
-from heritor.reporting import warn_about
+from heritor.reporting import report_problem
 from heritor.scratch import stage
 from heritor.sources.schemas import EXPORT_FIELDS, MUNGED_FIELDS, as_ddl
-from heritor.sources.storage import Folder
+from heritor.sources.storage import Folder, expand
 from heritor.sources.studies import with_file_study
 from heritor.sources.text import (
     DECIMAL_NUMBER,
@@ -60,37 +60,52 @@ def validate_lines(lines: DataFrame, text_format: TextFormat = MUNGED) -> DataFr
 
 
 def parse_lines(
-    lines: DataFrame, text_format: TextFormat = MUNGED, strict: bool = False
+    lines: DataFrame,
+    text_format: TextFormat = MUNGED,
+    strict: bool = False,
+    reports: str | None = None,
 ) -> DataFrame:
     """Type the data lines of every well-formed file, keeping ``file_name`` and ``line_no``.
 
     A malformed file gives no rows at all, since half a study would bias its estimates unnoticed.
-    It is named in a warning, or with ``strict`` in a ``ValueError``.
+    All such files are listed in ``malformed_files.tsv``, in the folder ``reports`` if one is given.
+    With ``strict`` they are a ``ValueError`` as well.
     """
     headers = find_headers(lines, text_format.fields)
     typed = stage(_typed_lines(lines, headers, text_format))
     malformed = measure(_verdicts(headers, typed, text_format).where(IS_MALFORMED))
+    report_problem(malformed.table, "malformed_files", "Malformed files were left out", reports)
     if malformed.n_rows and strict:
         raise ValueError(f"Malformed summary statistics: {malformed.table.first().asDict()}")
-    if malformed.n_rows:
-        warn_about(malformed.table, "file_name", "Malformed files were left out")
     return attach(typed.drop("is_bad"), malformed.select("file_name"), ["file_name"], "left_anti")
 
 
 def read_sumstats(
-    spark: SparkSession, path: str, alleles: bool = False, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    alleles: bool = False,
+    strict: bool = False,
+    reports: str | None = None,
 ) -> DataFrame:
     """Read munged files as ``line_id, study_id, snp, z, n, a1, a2``, ready for any estimator.
 
     With ``alleles``, a file without ``A1`` and ``A2`` counts as malformed.
     """
     text_format = MUNGED_WITH_ALLELES if alleles else MUNGED
-    return _read_studies(spark, path, text_format, strict)
+    return _read_studies(spark, path, text_format, strict, reports)
 
 
-def read_exports(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str, strict: bool = False, reports: str | None = None
+) -> DataFrame:
     """Read converted files as ``line_id, study_id`` and the export fields."""
-    return _read_studies(spark, path, EXPORT, strict)
+    return _read_studies(spark, path, EXPORT, strict, reports)
+
+
+def delivered_studies(spark: SparkSession, path: str) -> DataFrame:
+    """The ``study_id`` of every text file at a path, even of those that give no rows."""
+    files = spark.read.format("binaryFile").load(expand(spark, find_sumstats(spark, path)))
+    return files.select(sumstats_study("path").alias("study_id")).distinct()
 
 
 def scan_own_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,10 +128,10 @@ def _sumstats_in(spark: SparkSession, path: str) -> list[str]:
 
 
 def _read_studies(
-    spark: SparkSession, path: str, text_format: TextFormat, strict: bool
+    spark: SparkSession, path: str, text_format: TextFormat, strict: bool, reports: str | None
 ) -> DataFrame:
     """Name each row's study from its path, and number a study's lines through all its parts."""
-    rows = parse_lines(read_lines(spark, find_sumstats(spark, path)), text_format, strict)
+    rows = parse_lines(read_lines(spark, find_sumstats(spark, path)), text_format, strict, reports)
     so_far = F.sum("length").over(Window.partitionBy("study_id").orderBy("file_name"))
     parts = (
         rows.groupBy("file_name")

@@ -53,9 +53,13 @@ def find_headers(lines: DataFrame, fields: Sequence[str]) -> Measured:
     if the header does not spell its name in upper case.
     """
     line_no = F.when(F.col("line_text") != "", F.col("line_no"))
-    headers = lines.groupBy("file_name").agg(
-        F.min(line_no).alias("header_no"),
-        F.split(F.min_by("line_text", line_no), "\t").alias("names"),
+    # Taking the text in the same aggregate would make every task sort all of its lines.
+    firsts = measure(lines.groupBy("file_name").agg(F.min(line_no).alias("line_no")))
+    headers = (
+        attach(lines, firsts, ["file_name", "line_no"], "left_semi", balanced=True)
+        .unionByName(firsts.table, allowMissingColumns=True)
+        .groupBy("file_name", F.col("line_no").alias("header_no"))
+        .agg(F.split(F.max("line_text"), "\t").alias("names"))
     )
     positions = [
         f"int(nullif(array_position(names, '{field.upper()}'), 0)) AS {field}_at"

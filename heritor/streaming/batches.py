@@ -1,18 +1,12 @@
-"""What the streaming jobs share: handling a batch, and finding the stored rows that it concerns."""
+"""How the streaming jobs handle a batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from heritor.operators.fit_rows import STUDY
-from heritor.operators.joins import attach
-from heritor.operators.measuring import Measured, measure
 from heritor.scratch import scratch_scope
 
-MAX_NAMES_IN_FILTER = 1000
-
 
 def for_each_batch(
     stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None]
@@ -31,15 +25,3 @@ def for_each_batch(
         .option("checkpointLocation", f"{output}/checkpoint")
         .foreachBatch(in_scope)
     )
-
-
-def studies_in(batch: DataFrame) -> Measured:
-    """The distinct ``study_id`` of a batch."""
-    return measure(batch.select(*STUDY).distinct())
-
-
-def rows_of(studies: Measured, stored: DataFrame) -> DataFrame:
-    """The stored rows of some studies. A few are named in a filter, so the scan skips the rest."""
-    if studies.n_rows > MAX_NAMES_IN_FILTER:
-        return attach(stored, studies, STUDY, "left_semi")
-    return stored.where(F.col("study_id").isin([row.study_id for row in studies.table.collect()]))

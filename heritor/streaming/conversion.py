@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from heritor.operators.conversion import attach_rsid, to_export_columns
+from heritor.operators.joins import attach
 from heritor.operators.measuring import measure_staged
 from heritor.operators.munging import SNP_KEY
 from heritor.operators.ordering import first_per_key
+from heritor.scratch import stage
 from heritor.sources import schemas
 from heritor.sources.keyed_table import KeyedTable, keep_first
-from heritor.sources.sinks import append_rows
-from heritor.sources.storage import Folder
-from heritor.streaming.batches import for_each_batch, rows_of, studies_in
+from heritor.sources.sinks import append_rows, read_appended
+from heritor.streaming.batches import for_each_batch
 
 # Among a SNP's rows of one release time, the first by these columns counts.
 TIE_BREAKS = ("p", "a1", "a2", "n", "b")
@@ -25,12 +25,12 @@ def append_exports(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStrea
     A batch is compared with what is stored of its own studies, and only new rows are appended. So
     a copy adds nothing however late it comes, nor does a batch that is repeated after a stop.
     """
-    staged_lookup = measure_staged(lookup)
+    staged_lookup, exports = measure_staged(lookup), f"{output}/exports"
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        arrived = attach_rsid(batch, staged_lookup)
-        stored = rows_of(studies_in(batch), _stored(batch.sparkSession, output, arrived.schema))
-        append_rows(_absent_from(stored, arrived), f"{output}/exports", "study_id")
+        arrived = stage(attach_rsid(batch, staged_lookup))
+        stored = read_appended(batch.sparkSession, exports, "study_id", arrived.schema, arrived)
+        append_rows(new_rows(arrived, stored), exports, "study_id")
 
     return for_each_batch(gwas, output, append)
 
@@ -38,7 +38,8 @@ def append_exports(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStrea
 def read_appended_exports(spark: SparkSession, output: str) -> DataFrame:
     """The export rows that ``append_exports`` has stored so far."""
     columns = {**schemas.STUDY, "rs_id": "string", "study_id": "string"}
-    return to_export_columns(_stored(spark, output, schemas.as_ddl(columns)))
+    stored = read_appended(spark, f"{output}/exports", "study_id", schemas.as_ddl(columns))
+    return to_export_columns(stored)
 
 
 def revision_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -58,19 +59,18 @@ def upsert_revisions(gwas: DataFrame, lookup: DataFrame, output: str) -> DataStr
     return for_each_batch(gwas, output, merge)
 
 
-def _stored(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
-    if not Folder(spark, output).holds("exports"):
-        return spark.createDataFrame([], schema).where("false")
-    stored = spark.read.schema(schema).parquet(f"{output}/exports").drop("delivery")
-    # Spark reads an empty partition value back as null.
-    return stored.fillna({"study_id": ""})
+def new_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that arrived and are not stored, by one shuffle in which nulls match.
 
-
-def _absent_from(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The distinct rows that arrived and are not stored, by one shuffle in which nulls match."""
+    The stored side is first cut to the batch's own SNPs, so the shuffle does not grow with history.
+    """
+    snp = F.xxhash64("study_id", "rs_id")
+    snps = measure_staged(arrived.select(snp.alias("snp_hash")).distinct())
+    hashed = stored.withColumn("snp_hash", snp)
+    rivals = attach(hashed, snps, ["snp_hash"], "left_semi", balanced=True)
     return (
         arrived.withColumn("is_stored", F.lit(False))
-        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .unionByName(rivals.drop("snp_hash").withColumn("is_stored", F.lit(True)))
         .groupBy(*arrived.columns)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .where("NOT is_stored")

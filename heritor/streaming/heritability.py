@@ -1,7 +1,6 @@
 """Keep heritability estimates current while munged lines arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from heritor.operators.fit_rows import STUDY
@@ -10,8 +9,11 @@ from heritor.operators.munging import SNP_KEY, drop_incomplete
 from heritor.operators.panel import Panel
 from heritor.operators.regression.jackknife import summarise
 from heritor.operators.regression.total import fit_two_step
+from heritor.operators.selection import studies_in
+from heritor.scratch import checkpoint
 from heritor.sources.keyed_table import KeyedTable, keep_first
-from heritor.streaming.batches import for_each_batch, rows_of, studies_in
+from heritor.sources.sinks import append_rows, read_appended
+from heritor.streaming.batches import for_each_batch
 
 
 def estimates_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -23,18 +25,17 @@ def refresh_h2(lines: DataFrame, panel: Panel, output: str) -> DataStreamWriter:
     """After each batch, fit the studies that it touched again and update the ``estimates_table``.
 
     One new line changes a study's weights and blocks, so no running sums could stand in for its
-    lines. They are kept in ``<output>/lines``.
+    lines. They are kept in ``<output>/lines``, split by study, and a batch reads only its own
+    studies' folders. Lines that a repeated batch stores twice are repeats like any other.
     """
-    spark = lines.sparkSession
-    seen = KeyedTable(spark, f"{output}/lines", keep_first(SNP_KEY, [F.asc("line_id")]))
-    estimates = estimates_table(spark, output)
+    estimates, store = estimates_table(lines.sparkSession, output), f"{output}/lines"
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         usable = drop_incomplete(batch).select("line_id", *SNP_KEY, "z", "n")
-        seen.upsert(usable.sortWithinPartitions("study_id"))
-        touched = studies_in(usable)
-        # The merge picks each SNP's first line itself, so it can take the candidates as they are.
-        rows = merge_with_panel(rows_of(touched, seen.candidates()), panel, studies=touched.table)
+        append_rows(usable, store, "study_id")
+        touched = checkpoint(studies_in(usable))
+        seen = read_appended(batch.sparkSession, store, "study_id", usable.schema, touched)
+        rows = merge_with_panel(seen, panel, studies=touched)
         estimates.upsert(summarise(fit_two_step(rows)).drop("held"))
 
     return for_each_batch(lines, output, refresh)

@@ -8,9 +8,10 @@ from heritor.__main__ import main
 from heritor.jobs.conversion import completed_studies, resume_conversion
 from heritor.operators.measuring import measure_staged
 from heritor.plans import ingestion, streams_sql
-from heritor.plans.common import listed_lookup
+from heritor.plans.common import listed_lookup, panel_tables
 from heritor.plans.common_sql import USABLE_SNPS
-from heritor.plans.conversion_sql import ALL_EXPORTS, LISTED_EXPORTS, ROW_LOSSES
+from heritor.plans.conversion_sql import ALL_EXPORTS, HARMONISED_ROWS, LISTED_EXPORTS, ROW_LOSSES
+from heritor.sources.studies import read_study_folders
 from heritor.sources.sumstats import read_exports, read_sumstats, scan_own_exports
 from heritor.sources.tables import read_table
 from heritor.streaming.conversion import read_appended_exports
@@ -91,6 +92,51 @@ def test_convert_study_from_a_stored_lookup(spark, odd, run, tmp_path):
     assert_exported(spark, tmp_path, odd, ALL_EXPORTS, ["large"])
 
 
+def test_a_delivery_that_matches_nothing_replaces_the_old_export(odd, run, tmp_path, caplog):
+    run("convert-study", "study index")
+    elsewhere = "SELECT * EXCLUDE (study_id) REPLACE ('Y' AS chrom) FROM gwas"
+    pq.write_table(odd.arrow(elsewhere), tmp_path / "large.parquet")
+    run("convert-study", "index", f"--study={tmp_path}/large.parquet")
+    assert read_tsv(tmp_path / "large.sumstats") == ("SNP P A1 A2 N N_CASES B SE EAF".split(), [])
+    assert read_tsv(tmp_path / "empty_exports.tsv")[1] == [["large"]]
+    assert "No rows were left to write: large" in caplog.text
+    run("munge", "", f"--exports={tmp_path}", output=tmp_path / "munged")
+    assert read_tsv(tmp_path / "munged" / "large.sumstats") == ("SNP Z N A1 A2".split(), [])
+
+
+def test_reconverting_reports_what_changed(spark, odd, run, tmp_path):
+    run("reconvert", "manifest index snp-list")
+    first = table_at(tmp_path / "changes.tsv")
+    assert list(first.study_id) == list(RAW_STUDIES) and set(first.status) == {"exported"}
+    moved = odd.arrow("SELECT * REPLACE ('Y' AS chr_id) FROM variant_index")
+    pq.write_table(moved, tmp_path / "moved")
+    run("reconvert", "manifest snp-list", f"--index={tmp_path}/moved")
+    second = table_at(tmp_path / "changes.tsv")
+    assert set(second.status) == {"emptied"} and scan_own_exports(spark, str(tmp_path)).isEmpty()
+    assert second.n_before.equals(first.n_after) and second.n_lost.equals(first.n_gained)
+
+
+def test_harmonised_studies_are_input_for_conversion(spark, odd, run, tmp_path):
+    run("harmonise", "manifest index")
+    rows = odd.frame(f"FROM ({HARMONISED_ROWS}) WHERE study_id IN {list(RAW_STUDIES)}")
+    matched = rows.query("action != 'unmatched'").drop(columns=["build", "action"])
+    assert_same_rows(read_study_folders(spark, str(tmp_path)).select(*matched.columns), matched)
+    quarantine = pq.read_table(tmp_path / "unmatched" / "quarantine.parquet")
+    assert len(quarantine) == len(rows) - len(matched) > 0
+
+
+def test_total_heritability_takes_base_wherever_it_stands(spark, odd):
+    def panel_of(*names):
+        tables = panel_tables(spark, odd.path)
+        return tables._replace(ld_scores=tables.ld_scores.select("chr", "snp", "bp", *names))
+
+    assert panel_of("coding", "base").build_total().annots == ("base",)
+    with pytest.raises(ValueError, match="name the one that holds every SNP"):
+        panel_of("coding", "flat").build_total()
+    with pytest.raises(ValueError, match="flat never vary"):
+        panel_of("coding", "flat").build_total("flat")
+
+
 def test_slices_of_a_manifest_add_up_to_the_whole(spark, odd, run, tmp_path):
     run("convert-studies", "manifest index snp-list", "--stop=3")
     assert_exported(spark, tmp_path, odd, LISTED_EXPORTS, RAW_STUDIES[:2])
@@ -176,6 +222,15 @@ def test_no_intercept_overrides_a_given_one(odd, run, tmp_path):
     problem = dense.base_problem(odd, dense.studies(odd)["strong"].query("chisq < 36"))
     assert_totals(tmp_path / "strong.summary", problem.one_step(held=1.0, n_blocks=9))
     assert table_at(tmp_path / "strong.summary").intercept_se[0] == ""
+    counts = table_at(tmp_path / "row_counts.tsv").set_index("study_id").astype(float)
+    n_read = len(odd.frame(f"FROM ({USABLE_SNPS}) WHERE study_id = 'strong'"))
+    n_merged = len(dense.studies(odd)["strong"])
+    assert list(counts.index) == list(MUNGED_STUDIES) and n_merged > len(problem.y)
+    assert counts.loc["strong", ["n_read", "n_merged", "n_capped"]].tolist() == [
+        n_read,
+        n_merged,
+        n_merged - len(problem.y),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -224,4 +279,5 @@ def test_named_queries_store_their_result_beside_their_own_files(spark, odd, run
     for name, sql in {"conversion_accounting": ROW_LOSSES, "convert_study": ALL_EXPORTS}.items():
         run("query", "", f"--name={name}", f"--catalogue={odd.path}")
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), odd.arrow(sql))
-    assert "large" in outputs_in(tmp_path, ".sumstats")
+    exported = outputs_in(tmp_path, ".sumstats")
+    assert "large" in exported and len(exported) == odd.frame("FROM gwas").study_id.nunique()

@@ -22,6 +22,8 @@ def no_studies(odd, tmp_path_factory) -> str:
     "name",
     [
         "read_study_folders",
+        "convert_study",
+        "harmonise_studies",
         "munge_qc_report",
         "study_pair_overlap",
         "approx_study_similarity",

@@ -14,7 +14,7 @@ from heritor.plans.ingestion_sql import PARSED_LINES
 from heritor.plans.munging_sql import ALIGNED_ALLELES
 from heritor.sources.sumstats import read_sumstats
 from tests.support import dense
-from tests.support.compare import assert_same_rows, outputs_in
+from tests.support.compare import assert_same_rows, outputs_in, read_tsv
 
 
 def summary_of(rows: pd.DataFrame, fit: dense.DenseFit) -> dict[str, float]:
@@ -47,7 +47,11 @@ def test_estimate_h2(spark, catalogue, tmp_path, caplog):
     ]
     summary = heritability.estimate_h2(spark, catalogue.path, str(tmp_path))
     assert_same_rows(summary, pd.DataFrame(expected))
-    assert len(outputs_in(tmp_path, ".summary")) == len(expected)
+    merged = {row["study_id"]: row["n_snp"] for row in expected}
+    studies = catalogue.frame("SELECT DISTINCT study_id FROM sumstats").study_id
+    assert len(outputs_in(tmp_path, ".summary")) == len(studies) > len(merged)
+    _, warned = read_tsv(tmp_path / "few_snps.tsv")
+    assert warned == sorted([study, str(merged.get(study, 0))] for study in studies)
     assert "Fewer than 200,000 SNPs" in caplog.text
 
 
@@ -140,7 +144,7 @@ def test_h2_by_chromosome(spark, catalogue):
     sizes, expected = catalogue.frame("FROM snp_counts WHERE annot = 'base'").set_index("chr").m, []
     for study, rows in dense.studies(catalogue).items():
         intercept = dense.two_step_fits(catalogue)[study].intercept[0]
-        for chromosome, own in [] if math.isnan(intercept) else rows.groupby("chr"):
+        for chromosome, own in rows.groupby("chr"):
             m = sizes[chromosome]
             fit = dense.Problem(own, pd.Series({"base": m})).one_step(intercept, n_blocks=20)
             expected.append(
@@ -191,16 +195,18 @@ def test_intercept_corrected_z(spark, catalogue, tmp_path):
     assert_same_rows(written, snps.assign(snp=ids, z=expected.z_corrected))
 
 
-def test_genetic_correlation_covers_every_pair_that_shares_aligned_snps(spark, catalogue, caplog):
+def test_genetic_correlation_accounts_for_every_pair(spark, catalogue):
     aligned = catalogue.frame(f"SELECT study_id, snp, aligned_z FROM ({ALIGNED_ALLELES})").dropna()
-    snps = {}
+    studies = catalogue.frame("SELECT study_id, count(a1) AS n_alleles FROM sumstats GROUP BY ALL")
+    snps = {study: set() for study in studies.study_id}
     for study, rows in dense.studies(catalogue).items():
-        rows = rows.merge(aligned, on=["study_id", "snp"])
-        snps[study] = set(rows.snp[rows.chisq < dense.default_cap(rows)])
+        snps[study] = set(rows.merge(aligned, on=["study_id", "snp"]).snp)
     shared = {(a, b): len(snps[a] & snps[b]) for a, b in combinations(sorted(snps), 2)}
 
     pairs = heritability.genetic_correlation(spark, catalogue.path).collect()
-    assert {pair[:2]: pair.n_snp for pair in pairs} == {pair: n for pair, n in shared.items() if n}
-    assert all((pair.status == "ok") == (pair.rg is not None) for pair in pairs)
-    lacking = catalogue.frame("SELECT study_id FROM sumstats GROUP BY ALL HAVING count(a1) = 0")
-    assert all(study in caplog.text for study in lacking.study_id)
+    assert len(pairs) == len(shared) and {pair[:2]: pair.n_snp for pair in pairs} == shared
+    lacking = set(studies.study_id[studies.n_alleles == 0])
+    for pair in pairs:
+        is_sound = pair.rg_se is not None and abs(pair.rg) <= 1.25
+        assert (pair.status == "ok") == is_sound
+        assert lacking.isdisjoint(pair[:2]) or pair.status in ("unsigned", "no_alleles")

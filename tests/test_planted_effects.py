@@ -3,15 +3,19 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from heritor.jobs.heritability import PanelTables, fit_annotations, fit_total
 from heritor.operators.merging import merge_with_panel
+from heritor.operators.munging import usable_snps
 from heritor.operators.regression.correlation import genetic_correlation
 from heritor.operators.regression.jackknife import annotation_estimates
 from heritor.operators.regression.liability import to_liability_scale
 from heritor.operators.regression.prediction import predict_chisq
 from heritor.scratch import stage
+from heritor.operators.study_pairs import study_pair_overlap
 from tests.support import dense
+from tests.support.compare import read_tsv, rows_of
 
 N_SNPS = 20_000
 N = 50_000.0
@@ -69,6 +73,32 @@ def test_dependent_annotations_give_nulls_and_a_warning(spark, snps, tables, cap
     assert "nearly collinear: trait" in caplog.text
 
 
+def test_every_collinear_study_is_listed(spark, snps, tables, tmp_path):
+    z = {f"trait{seed:02}": np.random.default_rng(seed).normal(size=500) for seed in range(15)}
+    sumstats = studies(spark, snps[:500], **z)
+    fit_annotations(sumstats, tables.build(["base", "twin"]), reports=str(tmp_path))
+    assert [line[0] for line in read_tsv(tmp_path / "collinear.tsv")[1]] == list(z)
+
+
+def test_a_wild_snp_affects_only_the_pairs_that_share_it(spark, snps, tables):
+    spread = np.sqrt(1 + N * 0.3 * snps.base[:3000].to_numpy() / M["base"])
+    a, b, c = np.random.default_rng(7).normal(size=(3, 3000)) * spread
+    tame = studies(spark, snps[:3000], a=a, b=a + b, c=a + c)
+    wild = studies(spark, snps[3000:3002], a=np.array([1e80, 1]), c=np.array([1.0, 1]))
+    both = tame.union(wild.withColumn("n", F.expr("if(study_id = 'a' AND z = 1, -n, n)")))
+    snp_list, panel = both.select("snp", "a1", "a2"), tables.build(["base"])
+
+    before, after = (rows_of(study_pair_overlap(usable_snps(table))) for table in (tame, both))
+    assert [pair[-1] for pair in after] == pytest.approx([before[0][-1], None, before[2][-1]])
+    before, after, capped = (
+        sorted(genetic_correlation(table, snp_list, panel, chisq_max=cap).collect())
+        for table, cap in ((tame, None), (both, None), (both, 1e9))
+    )
+    assert [pair.status for pair in after] == ["ok", "bad_values", "ok"]
+    assert after[0].rg == pytest.approx(before[0].rg, rel=1e-9)
+    assert [pair.n_capped_a for pair in after + capped] == [0, 0, 0, 1, 1, 0]
+
+
 def test_genetic_correlation(spark, snps, tables):
     random = np.random.default_rng(6)
     spread = np.sqrt(N * 0.3 * snps.base.to_numpy() / M["base"])
@@ -96,9 +126,7 @@ def test_genetic_correlation(spark, snps, tables):
         dense.Problem(snps.assign(n=N, chisq=z[s] ** 2, w_ld=1 + snps.base / 20), pd.Series(M)[:1])
         for s in "ab"
     )
-    weights = np.sqrt(
-        np.prod([p.last_weights(p.everything, None, 1) for p in (first, second)], axis=0)
-    )
+    weights = np.sqrt(np.prod([p.last_weights(p.y < 80, None, 1) for p in (first, second)], axis=0))
 
     def correlation(kept: np.ndarray) -> float:
         h2_a, h2_b, gencov = (

@@ -24,6 +24,7 @@ SQL = {
     conversion.convert_study: conversion_sql.ALL_EXPORTS,
     conversion.convert_studies: conversion_sql.LISTED_EXPORTS,
     conversion.convert_manifest_slice: conversion_sql.SLICE_COUNTS,
+    conversion.harmonise_studies: conversion_sql.HARMONISED_ROWS,
     conversion.conversion_accounting: conversion_sql.ROW_LOSSES,
     conversion.unmatched_variants: conversion_sql.UNMATCHED_VARIANTS,
     conversion.rsid_lookup: conversion_sql.LOOKUP_WITH_SITES,

@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 
 from heritor.plans import heritability
+from heritor.plans.regression_inputs_sql import SNPS_PER_STAGE
 from tests.support import dense
 from tests.support.compare import assert_same_rows, outputs_in, read_tsv
 
@@ -56,6 +58,35 @@ def test_estimator_choice(spark, catalogue):
     assert_same_rows(heritability.estimator_choice(spark, catalogue.path), expected)
 
 
+def is_ill_conditioned(catalogue, run) -> bool | None:
+    if run.status != "ok":
+        return None
+    annots = dense.sizes(catalogue, tuple(dict.fromkeys(run.annots))).index
+    scores = dense.studies(catalogue)[run.study_id][annots].to_numpy()
+    return len(scores) < len(annots) or bool(np.linalg.cond(scores) > 100_000)
+
+
+def test_the_report_accounts_for_every_request(spark, catalogue, tmp_path):
+    stages = ["n_read", "n_incomplete", "n_duplicate", "n_with_ld", "n_merged"]
+    counts = catalogue.frame(SNPS_PER_STAGE)[["study_id", *stages]]
+    runs = outcomes(catalogue).merge(counts, "left", "study_id").fillna(dict.fromkeys(stages, 0))
+    runs["few_snps"], runs["n_capped"] = runs.n_merged < 200_000, runs.n_merged - runs.n_snp
+    runs["ill_conditioned"] = [is_ill_conditioned(catalogue, run) for run in runs.itertuples()]
+    account = [*stages, "few_snps", "chisq_cap", "n_capped", "n_snp", "ill_conditioned"]
+    report = heritability.h2_run_report(spark, catalogue.path, str(tmp_path))
+    assert_same_rows(report, runs[["run_id", "study_id", "status", *account, "h2", "h2_se"]])
+
+    assert set(account) <= set(read_tsv(tmp_path / f"{runs.run_id[0]}.summary")[0])
+    flags = {
+        "few_snps": runs.few_snps,
+        "collinear": runs.ill_conditioned.eq(True),
+        "refused_requests": runs.status != "ok",
+    }
+    for name, is_flagged in flags.items():
+        _, named = read_tsv(tmp_path / f"{name}.tsv")
+        assert {int(line[0]) for line in named} == set(runs.run_id[is_flagged])
+
+
 def test_every_request_gets_its_estimates_and_just_its_own_files(spark, catalogue, tmp_path):
     runs = outcomes(catalogue)
     actual = heritability.estimate_h2_runs(spark, catalogue.path, str(tmp_path))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from heritor import scratch
 from heritor.functions.variants import with_variant_key
-from heritor.operators import ordering
+from heritor.operators import ordering, selection
 from heritor.operators.components import connected_components
-from heritor.operators.conversion import attach_rsid, convert, rsid_lookup
+from heritor.operators.conversion import attach_rsid, convert, convert_by_study, rsid_lookup
 from heritor.operators.joins import attach
 from heritor.operators.measuring import (
     BROADCAST_LIMIT_SETTING,
@@ -158,6 +158,31 @@ def test_conversion_with_a_large_lookup_shuffles_again_only_after_salting(
     assert final_plan(exports, capsys).count("Exchange hashpartitioning") == n_shuffles
 
 
+def test_exports_take_one_shuffle_and_a_large_study_several_tasks(
+    spark, sample, configure, capsys, tmp_path
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    gwas, index = read_tables(spark, sample.path, "gwas", "variant_index")
+    gwas = gwas.withColumn("study_id", F.expr("if(pos % 100 = 0, 'small', 'large')"))
+    sizes = measure(gwas.groupBy("study_id").count())
+    exports = convert_by_study(gwas, rsid_lookup(index), sizes, rows_per_part=3000)
+    assert final_plan(exports, capsys).count("Exchange hashpartitioning") == 1
+    assert_same_rows(exports, convert(gwas, rsid_lookup(index)).toArrow(), rtol=0)
+    sinks.write_exports(exports, str(tmp_path), grouped=True)
+    assert len(list(tmp_path.glob("large.sumstats/part-*"))) > 2
+    assert len(list(tmp_path.glob("small.sumstats/part-*"))) == 1
+
+
+def test_a_slice_scans_only_its_own_studies(spark, odd, monkeypatch, capsys):
+    gwas = read_table(spark, odd.path, "gwas")
+    listed = spark.createDataFrame([("007",), ("large",)], ["study_id"])
+    chosen = selection.select_studies(gwas, listed).select("study_id", "pos")
+    assert "PushedFilters: [In(study_id, [007,large])]" in final_plan(chosen, capsys)
+    monkeypatch.setattr(selection, "MAX_NAMES_IN_FILTER", 1)
+    joined = selection.select_studies(gwas, listed).select("study_id", "pos")
+    assert rows_of(joined) == rows_of(chosen)
+
+
 def test_a_task_never_gets_more_than_one_tile_of_a_study(spark, odd, monkeypatch):
     monkeypatch.setattr(ordering, "TILE_SIZE", 16)
     panel = varying_panel(spark, odd.path)

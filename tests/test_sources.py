@@ -59,6 +59,16 @@ def test_malformed_files_are_named_and_skipped_or_refused(spark, tmp_path, caplo
         read_sumstats(spark, str(tmp_path / "good.sumstats"), alleles=True, strict=True)
 
 
+def test_every_malformed_file_is_listed(spark, tmp_path, caplog):
+    bad = [tmp_path / f"bad{number}.sumstats" for number in range(25)]
+    for file in bad:
+        file.write_text("SNP\tN\nrs1\t10\n")
+    read_sumstats(spark, str(tmp_path), reports=str(tmp_path))
+    _, lines = read_tsv(tmp_path / "malformed_files.tsv")
+    assert {line[0].rpartition("/")[2] for line in lines} == {file.name for file in bad}
+    assert f"{tmp_path}/malformed_files.tsv" in caplog.text
+
+
 def test_lines_keep_their_order_when_a_file_is_split_among_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     (tmp_path / "long.txt").write_text("".join(f"{number}\n" for number in range(3000)))
@@ -117,6 +127,35 @@ def test_a_dataset_without_a_required_column_is_named(spark, tmp_path):
         read_gwas(spark, lacking)
 
 
+def test_every_part_file_counts_towards_a_datasets_schema(spark, tmp_path):
+    dataset = write_dataset(tmp_path / "s.parquet", RAW_ROW)
+    pq.write_table(pa.Table.from_pylist([RAW_ROW | {"info": 0.9}]), f"{dataset}/data-1.parquet")
+    assert rows_of(read_gwas(spark, dataset).select("info")) == [(0.9,), (None,)]
+    pq.write_table(pa.Table.from_pylist([without(RAW_ROW, "pval")]), f"{dataset}/data-2.parquet")
+    with pytest.raises(ValueError, match="s.parquet/data-2.parquet lacks required columns: pval"):
+        read_studies(spark, [dataset])
+
+
+def test_alike_datasets_share_one_scan_on_a_store_that_only_spark_reads(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.delivery.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    for number in range(200):
+        write_dataset(tmp_path / f"s{number}.parquet", without(RAW_ROW, "chrom"), "chrom=X")
+    studies = read_studies(spark, [f"viewfs://delivery/in/s{n}.parquet" for n in range(201)])
+    assert rows_of(studies.groupBy("chrom").agg(F.count_distinct("study_id"))) == [("X", 200)]
+    assert "Union" not in studies._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_no_study_name_fails_a_batch(spark, tmp_path):
+    names = ["身長の全ゲノム関連解析メタアナリシス結果", "字" * 90, "字" * 91, "a*b", ""]
+    rows = [(name, "rs1", 0.5, "A", "G", 1, 1, 0.1, 0.1, 0.1) for name in names]
+    exports = spark.createDataFrame(rows, EXPORT_SCHEMA)
+    assert sinks.write_exports(exports, str(tmp_path), studies=exports) == []
+    read_back = {row.study_id for row in read_exports(spark, str(tmp_path)).collect()}
+    shortened = read_back - {names[0], "a*b", ""}
+    assert len(read_back) == 5 and [name[:22] for name in shortened] == ["字" * 22] * 2
+
+
 def test_export_format(spark, tmp_path):
     row = ("007", " rs1", 5e-8, '"a', "G\tT", 100, None, -0.1, None, 0.25)
     sinks.write_exports(spark.createDataFrame([row], EXPORT_SCHEMA), str(tmp_path))
@@ -186,11 +225,20 @@ def test_keyed_table_ignores_repeats_and_unfinished_updates(spark, tmp_path):
     (unfinished / "part-0.parquet").write_bytes(b"cut short")
     assert rows_of(table.read()) == current
     table.upsert(late)
-    assert list(tmp_path.glob("*-snapshot")) and rows_of(table.read()) == current
+    assert list(tmp_path.glob("*-merge1")) and rows_of(table.read()) == current
     table.upsert(batch(("c", 1, "first")))
     assert rows_of(table.read()) == [*current, ("c", 1, "first")]
 
 
+def test_keyed_table_merges_only_its_recent_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), keep_first(["id"]), compact_after=3)
+    for key in range(7):
+        table.upsert(spark.range(key, key + 1, numPartitions=1))
+    merges = sorted(tmp_path.glob("*-merge1"))
+    assert [sorted(pq.read_table(m)["id"].to_pylist()) for m in merges] == [[0, 1, 2], [3, 4, 5]]
+    assert rows_of(table.candidates().select("id")) == [(key,) for key in range(7)]
+
+
 def test_keyed_table_that_adds_up_skips_a_repeated_batch(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

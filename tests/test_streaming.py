@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped, restarted and made to repeat a batch."""
 
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from heritor.operators.fit_rows import STUDY
 from heritor.plans import streams, streams_sql
 from heritor.plans.common import base_panel, listed_lookup
+from heritor.scratch import stage
 from heritor.sources.tables import read_table
 from heritor.streaming import batches, conversion, monitors, munging
 from heritor.streaming.feeds import catch_up, replay, watch_folder
@@ -38,9 +40,7 @@ def interrupted(spark, odd, tmp_path):
     return feed
 
 
-@pytest.mark.parametrize("names_in_filter", [1000, 2])
-def test_exports(spark, odd, interrupted, monkeypatch, names_in_filter):
-    monkeypatch.setattr(batches, "MAX_NAMES_IN_FILTER", names_in_filter)
+def test_exports(spark, odd, interrupted):
     lookup = listed_lookup(spark, odd.path)
     output = interrupted("gwas", lambda rows, to: conversion.append_exports(rows, lookup, to))
     exports = conversion.read_appended_exports(spark, output)
@@ -48,6 +48,19 @@ def test_exports(spark, odd, interrupted, monkeypatch, names_in_filter):
     assert Path(output, "exports", "study_id=007").is_dir()
 
 
+def test_only_stored_rows_of_the_batchs_snps_are_shuffled(spark, capsys):
+    def snps(count):
+        return stage(spark.range(count).selectExpr("'s' AS study_id", "string(id) AS rs_id"))
+
+    def n_shuffled(n_stored):
+        fresh = conversion.new_rows(snps(10), snps(n_stored))
+        assert fresh.collect() == []
+        fresh.explain("formatted")
+        return re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+
+    assert n_shuffled(10) == n_shuffled(50_000) == ["20"]
+
+
 def test_revisions(spark, odd, interrupted):
     lookup = listed_lookup(spark, odd.path)
     output = interrupted("gwas", lambda rows, to: conversion.upsert_revisions(rows, lookup, to))
@@ -81,6 +94,18 @@ def test_heritability(spark, odd, interrupted):
     assert_same_rows(estimates_table(spark, output).read(), estimates(odd))
 
 
+def test_a_refit_reads_no_file_of_another_study(spark, odd, tmp_path):
+    landing, output = str(tmp_path / "landing"), tmp_path / "output"
+    lines, panel = read_table(spark, odd.path, "sumstats"), base_panel(spark, odd.path)
+    for study in ("007", "strong"):
+        for stored in output.glob("lines/*/*/part-*"):
+            stored.write_text("Corrupted for the test: reading this would fail.")
+        lines.where(f"study_id = '{study}'").write.mode("append").parquet(landing)
+        catch_up(refresh_h2(watch_folder(spark, landing, lines.schema, 99), panel, str(output)))
+    expected = estimates(odd).query("study_id in ('007', 'strong')")
+    assert_same_rows(estimates_table(spark, str(output)).read(), expected)
+
+
 def test_backfilled_heritability_equals_the_batch_estimate(spark, sample):
     assert_same_rows(streams.stream_h2_refresh(spark, sample.path), estimates(sample))
 
