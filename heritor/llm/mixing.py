@@ -23,7 +23,7 @@ class Mixture:
     """Sources share ``budget`` times the corpus's size in proportion to their ``weights``.
 
     ``weights`` maps sources to weights, with 0 for those left out. It may also be a sequence, which
-    is dealt round to the sources in code point order, null last. No target exceeds ``max_rate``
+    repeats over the sources in code point order, null last. No target exceeds ``max_rate``
     times its source's size; what is cut off goes to the other sources, by weight.
     """
 
