@@ -31,7 +31,7 @@ MAGIC = b"TOKSVB01"
 ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
 RANKS_FILE, MANIFEST = "ranks.u32", "manifest"
 MANIFEST_SCHEMA = "shard string, start long, n_docs long, n_tokens long, n_bytes long"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 BATCH_TOKENS = 1 << 19
 
 

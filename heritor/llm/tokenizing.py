@@ -6,19 +6,26 @@ words. So texts are cut at such gaps, and the library sees each distinct piece o
 
 import json
 import os
-from itertools import batched, chain, islice
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from heritor.llm.ragged import binary_array, bounds_of, flat_bytes
+from heritor.llm.ragged import binary_array, flat_bytes
 
 ID = np.dtype("<u4")
 REMEMBERED_PIECES = 800_000
-PIECES_PER_CALL = 512
+TEXTS_PER_CALL = 64
+WORD_STOPS = "!\"#$%&'()*+,-./:;=?"
+IS_WORD_STOP = np.isin(np.arange(256), list(WORD_STOPS.encode()))
+# ASCII and Latin-1 letters in UTF-8, perhaps after a space.
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,13 +66,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_piece = _splits_at_gaps(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_piece:
-            return self._call_library(texts.to_pylist())
+            rows = pa.array(self._encode_whole(texts.to_pylist()), pa.large_list(pa.uint32()))
+            return rows.values.to_numpy(), rows.offsets.to_numpy()
         data, text_bounds = flat_bytes(texts)
         piece_bounds = _piece_bounds(data, text_bounds)
         pieces = binary_array(data, piece_bounds).dictionary_encode()
@@ -76,42 +81,47 @@ class Encoder:
     def _ids_of(self, pieces: list[bytes]) -> pa.Array:
         found = list(map(self._known.get, pieces))
         places = [place for place, ids in enumerate(found) if ids is None]
-        new = [pieces[place] for place in places]
-        calls = list(batched(map(bytes.decode, new), PIECES_PER_CALL))
-        ids, _ = self._call_library(calls, is_pretokenized=True)
-        # A token of a byte-level vocabulary is spelt with one character per byte.
-        spelt = bounds_of(self._token_bytes[ids])
-        bounds = np.searchsorted(spelt, bounds_of(np.fromiter(map(len, new), np.int64, len(new))))
-        encoded = binary_array(ids, bounds).to_numpy(zero_copy_only=False).tolist()
-        self._known.update(islice(zip(new, encoded), REMEMBERED_PIECES - len(self._known)))
-        for place, piece_ids in zip(places, encoded):
-            found[place] = piece_ids
+        new = self._encode_pieces([pieces[place] for place in places])
+        self._known.update(islice(new.items(), REMEMBERED_PIECES - len(self._known)))
+        for place in places:
+            found[place] = new[pieces[place]]
         return pa.array(found, pa.large_binary())
 
-    def _call_library(self, inputs: list, **options: bool) -> tuple[np.ndarray, np.ndarray]:
-        rows = [
-            self._tokenizer.encode_batch_fast([one], add_special_tokens=False, **options)[0].ids
-            for one in inputs
-        ]
-        bounds = bounds_of(np.array([len(row) for row in rows], np.int64))
-        return np.fromiter(chain.from_iterable(rows), ID, bounds[-1]), bounds
+    def _encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """Each piece's packed ids. Plain words skip the splitter, which would leave them whole."""
+        words = list(filter(PLAIN_WORD.fullmatch, pieces))
+        spell, merge = normalizers.ByteLevel().normalize_str, self._tokenizer.model.tokenize
+        spellings = spell(b"0".join(words).decode()).split("0")
+        merged = ([token.id for token in merge(spelling)] for spelling in spellings)
+        ids = dict(zip(words, map(_packed, merged)))
+        others = [piece for piece in pieces if piece not in ids]
+        ids.update(zip(others, map(_packed, self._encode_whole(map(bytes.decode, others)))))
+        return ids
+
+    def _encode_whole(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        for batch in batched(texts, TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                yield encoding.ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern always starts a new token.
 
-    They lie before a space next to a visible ASCII character, before a line break that follows
-    one, and between an ASCII letter and a full stop or comma.
+    They lie before a space next to a visible ASCII character, around a line break between two such
+    characters, and between a Latin-1 letter and one of the ``WORD_STOPS``.
     """
-    before, here, after = data[:-2], data[1:-1], data[2:]
+    padded = np.pad(data, 2)
+    earlier, before, here, after = (padded[shift : shift + len(data) + 1] for shift in range(4))
     follows_visible, precedes_visible = ((side > 0x20) & (side < 0x7F) for side in (before, after))
     follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1 : 1 + len(here)] = (
-        (here == ord(" ")) & (follows_visible | precedes_visible)
-        | (here == ord("\n")) & follows_visible
-        | ((here == ord(".")) | (here == ord(","))) & follows_letter
-    )
+    follows_letter |= (earlier == 0xC3) & (before | 0x20 != 0xB7)
+    is_line_break = (here == ord("\n")) & follows_visible & precedes_visible
+    is_bound = (here == ord(" ")) & (follows_visible | precedes_visible)
+    is_bound |= is_line_break | np.roll(is_line_break, 1) | follows_letter & IS_WORD_STOP[here]
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 
@@ -125,11 +135,10 @@ def _splits_at_gaps(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and model.get("type") == "BPE"
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not model.get("dropout")
         and all(
-            token["content"].isascii()
-            and not set(token["content"]) & set(" \n.,")
+            not PLAIN_WORD.fullmatch(token["content"].encode())
+            and not set(token["content"]) & set(" \n" + WORD_STOPS)
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )

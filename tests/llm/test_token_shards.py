@@ -19,7 +19,7 @@ from heritor.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support.compare import rows_of
 
-FRAGMENTS = [*" \n\t\r.,'!a1é字\xa0\u2003\x85\x1c\x00", "'s", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!*|a1é×÷字\xa0\u2003\x85\x1c\x00", "'s", "the", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 
 
