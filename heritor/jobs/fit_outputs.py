@@ -1,6 +1,7 @@
 """The files and warnings that follow a fit, whether it is keyed by study or by request.
 
 Each writer makes one TSV ``<output>/<key value>.<kind>`` per fit and returns the whole table.
+A key of ``expected`` that could not be fitted gets the header alone, in place of any earlier file.
 """
 
 from pyspark.sql import DataFrame
@@ -33,33 +34,48 @@ def write_summary(
     return flagged
 
 
-def write_estimates(solutions: DataFrame, output: str, key: str = "study_id") -> DataFrame:
+def write_estimates(
+    solutions: DataFrame, output: str, key: str = "study_id", expected: DataFrame | None = None
+) -> DataFrame:
     """``.estimates``: each annotation's coefficient and heritability, with errors."""
-    return _write(checkpoint(annotation_estimates(solutions, [key])), output, ".estimates", key)
+    estimates = checkpoint(annotation_estimates(solutions, [key]))
+    return _write(estimates, output, ".estimates", key, expected)
 
 
-def write_covariance(solutions: DataFrame, output: str, key: str = "study_id") -> DataFrame:
+def write_covariance(
+    solutions: DataFrame, output: str, key: str = "study_id", expected: DataFrame | None = None
+) -> DataFrame:
     """``.cov``: the jackknife covariance of the coefficients."""
-    return _write(checkpoint(coefficient_covariance(solutions, [key])), output, ".cov", key)
+    covariance = checkpoint(coefficient_covariance(solutions, [key]))
+    return _write(covariance, output, ".cov", key, expected)
 
 
-def write_delete_values(solutions: DataFrame, output: str, key: str = "study_id") -> DataFrame:
+def write_delete_values(
+    solutions: DataFrame, output: str, key: str = "study_id", expected: DataFrame | None = None
+) -> DataFrame:
     """``.delete``: total heritability and the intercept with each block left out."""
     totals = delete_values(solutions).select(key, "block", "n_omitted", "h2", "intercept")
-    return _write(totals, output, ".delete", key)
+    return _write(totals, output, ".delete", key, expected)
 
 
-def write_part_delete_values(solutions: DataFrame, output: str, key: str = "study_id") -> DataFrame:
+def write_part_delete_values(
+    solutions: DataFrame, output: str, key: str = "study_id", expected: DataFrame | None = None
+) -> DataFrame:
     """``.part_delete``: every annotation's coefficient with each block left out."""
-    return _write(by_annotation(delete_values(solutions), [key]), output, ".part_delete", key)
+    parts = by_annotation(delete_values(solutions), [key])
+    return _write(parts, output, ".part_delete", key, expected)
 
 
 def write_enrichment(
-    enrichment: DataFrame, output: str, key: str = "study_id", coefficients: bool = False
+    enrichment: DataFrame,
+    output: str,
+    key: str = "study_id",
+    coefficients: bool = False,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
     """``.results``: the enrichment table, with ``tau`` and ``tau_se`` only on request."""
     shown = enrichment if coefficients else enrichment.drop("tau", "tau_se")
-    return _write(shown, output, ".results", key)
+    return _write(shown, output, ".results", key, expected)
 
 
 def report_few_snps(counts: DataFrame, output: str, key: str = "study_id") -> None:
@@ -73,6 +89,8 @@ def report_collinear(fits: DataFrame, output: str | None) -> None:
     report_problem(fits, "collinear", "LD scores are nearly collinear", output)
 
 
-def _write(results: DataFrame, output: str, suffix: str, key: str) -> DataFrame:
-    write_results(results, output, suffix, key)
+def _write(
+    results: DataFrame, output: str, suffix: str, key: str, expected: DataFrame | None
+) -> DataFrame:
+    write_results(results, output, suffix, key, expected)
     return results

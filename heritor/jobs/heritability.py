@@ -205,15 +205,15 @@ def write_fit(
     summary = counts.join(fit.summary(), "study_id", "left")
     fit_outputs.write_summary(summary, output, prevalence=prevalence)
     if len(fit.panel.annots) > 1:
-        write_annotation_estimates(fit, output)
+        fit_outputs.write_estimates(fit.solutions, output, expected=counts)
     if print_cov:
-        fit_outputs.write_covariance(fit.solutions, output)
+        fit_outputs.write_covariance(fit.solutions, output, expected=counts)
     if print_delete_vals:
-        fit_outputs.write_delete_values(fit.solutions, output)
-        fit_outputs.write_part_delete_values(fit.solutions, output)
+        fit_outputs.write_delete_values(fit.solutions, output, expected=counts)
+        fit_outputs.write_part_delete_values(fit.solutions, output, expected=counts)
     if annotations is not None:
         enrichment = fit.enrichment(annotations)
-        fit_outputs.write_enrichment(enrichment, output, coefficients=print_coefficients)
+        fit_outputs.write_enrichment(enrichment, output, "study_id", print_coefficients, counts)
 
 
 def raw_studies_to_h2(gwas: DataFrame, lookup: Lookup, panel: Panel, output: str) -> DataFrame:

@@ -165,8 +165,9 @@ def starting_state(
 
 
 def with_sums(rows: DataFrame, state: Measured, step: Step) -> DataFrame:
-    """Each fit's state, extended by the step's sums under its current weights."""
-    return attach(_weigh(rows, state, [step]).groupBy("fit").agg(*_sums([step])), state, FIT)
+    """The numbers of each fit's state, extended by the step's sums under its current weights."""
+    numbers = [name for name, kind in state.table.dtypes if name != "fit" and kind != "string"]
+    return _weigh(rows, state, [step]).groupBy("fit").agg(*_sums([step]), *_carried(numbers))
 
 
 def _iterate(

@@ -1,5 +1,7 @@
 """The command line, from delivered files to results."""
 
+import shutil
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -214,6 +216,17 @@ def test_partitioned_estimate_with_every_output(odd, run, tmp_path):
     assert "tau_se" in table_at(tmp_path / "strong.results")
 
 
+def test_a_study_without_lines_keeps_no_earlier_estimates(run, files, tmp_path):
+    shutil.copy(f"{files['sumstats']}/strong.sumstats.gz", tmp_path)
+    (tmp_path / "hollow.sumstats").write_text("SNP\tZ\tN\n")
+    (tmp_path / "hollow.estimates").mkdir()
+    options = [f"--sumstats={tmp_path}", "--annots", "base", "coding"]
+    run("estimate-h2", "ld-scores weights snp-counts", *options)
+    assert table_at(tmp_path / "hollow.estimates").empty
+    assert table_at(tmp_path / "hollow.summary").loc[0, ["n_read", "h2"]].tolist() == ["0", ""]
+    assert ["hollow", "0"] in read_tsv(tmp_path / "few_snps.tsv")[1]
+
+
 def test_no_intercept_overrides_a_given_one(odd, run, tmp_path):
     options = [
         "--annots=base", "--no-intercept", "--intercept-h2=1.2", "--chisq-max=36", "--n-blocks=9"

@@ -88,4 +88,4 @@ def test_raw_studies_to_h2(spark, catalogue, tmp_path):
     estimates = heritability.raw_studies_to_h2(spark, catalogue.path, str(tmp_path))
     assert_same_rows(estimates, pd.DataFrame(expected))
     assert len(read_tsv(tmp_path / "estimates.tsv")[1]) == len(expected)
-    assert len(list(tmp_path.glob("*.sumstats"))) == munged.study_id.nunique()
+    assert len(list(tmp_path.glob("*.sumstats"))) == len(expected)
