@@ -230,7 +230,8 @@ def _verify(
     """Call ``report(tile, left rows, right rows, similarities)`` with each tile's links."""
     n, threshold = join.n, join.threshold
 
-    def verify_tile(tile: pa.Table) -> pa.Table:
+    def verify_tile(rows: pa.Table) -> pa.Table:
+        tile = rows.sort_by("node")
         leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
         left, right = (np.flatnonzero(tile["block"].to_numpy() == side) for side in (low, high))
         leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -242,14 +243,14 @@ def _verify(
         score = np.zeros(owned.shape)
         if owned.any():
             score = similarities(Ngrams(tile["text"].combine_chunks(), n), left, right)
-        rows, columns = np.nonzero(owned & (score >= threshold))
-        return report(tile, left[rows], right[columns], score[rows, columns])
+        i, j = np.nonzero(owned & (score >= threshold))
+        return report(tile, left[i], right[j], score[i, j])
 
     return tiles.groupBy("leader", "low", "high").applyInArrow(verify_tile, schema)
 
 
 def _link_summary(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
-    """Per linked node of a tile: the rows it links to, and one ``hub`` of its connected nodes."""
+    """Per linked node of a tile: the rows it links to, and its smallest connected node, ``hub``."""
     ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
     hub = np.arange(len(tile))
     while (hub[left] != hub[right]).any():
@@ -261,14 +262,29 @@ def _link_summary(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.nda
     return summary.filter(n_links > 0)
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``n_links`` and ``component``.
+
+    Most nodes have the same hub in all their tiles. Only the hubs that share a node still need to
+    be connected, and they form a far smaller graph.
+    """
+    linked = links.groupBy(F.col("node").alias("member")).agg(
+        F.sum("n_links").alias("n_links"),
+        F.min("hub").alias("node"),
+        F.collect_set("hub").alias("hubs"),
+    )
+    components = connected_components(linked.selectExpr("node AS a", "explode(hubs) AS b"))
+    return lookup(linked, components, ["node"], "left").selectExpr(
+        "member AS node", "n_links", "coalesce(component, node) AS component"
+    )
+
+
 def _classes(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per ``digest`` that has copies or links: its class, ``n_links``, and whether it ``leads``."""
     tiles = _tiles(docs, nodes, join)
     links = stage(_verify(tiles, join, _link_summary, "node long, hub long, n_links long"))
-    components = connected_components(links.selectExpr("node AS a", "hub AS b")).table
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
     texts = stage(
-        nodes.join(linked, "node", "left")
+        nodes.join(_connect(links), "node", "left")
         .selectExpr(
             "digest",
             "doc_id",
