@@ -8,7 +8,7 @@
    candidate pair is thereby verified exactly once, and candidates never become rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heritor.llm.crowds import by_group, thin_crowds, twin_links
 from heritor.llm.frames import doc_id, lookup, measured, text_digest, whole_text
-from heritor.llm.ngrams import Banding, Ngrams, band_hashes, choose_banding, similarities
-from heritor.llm.ragged import byte_runs, matrix_rows, row_numbers, small_batches
+from heritor.llm.ngrams import (
+    BATCH_BYTES,
+    Banding,
+    Ngrams,
+    band_hashes,
+    choose_banding,
+    similarities,
+)
+from heritor.llm.ragged import byte_runs, matrix_rows
 from heritor.operators.components import connected_components
 from heritor.operators.measuring import Measured
 from heritor.scratch import stage, stage_result
 
-BATCH_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -33,7 +39,7 @@ class JaccardJoin:
     ``recall`` is the chance of finding a link right at the threshold; closer ones are surer still.
     No link is ever false. The other settings shape the work and leave the result alone: a block
     holds about ``block_texts`` texts or ``block_bytes`` bytes, and a group of ``crowded_blocks``
-    blocks is first cleared of texts that cannot have a link.
+    blocks is first thinned out as ``crowds`` describes.
     """
 
     n: int = 5
@@ -60,7 +66,7 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
         ids = tile["doc_id"]
         return pa.table({"a": ids.take(left), "b": ids.take(right), "similarity": score})
 
-    tiles = _tiles(docs, _nodes(_signed(docs, join)), join)
+    tiles, _ = _tiles(docs, _nodes(_signed(docs, join)), join, merge_twins=False)
     return _verify(tiles, join, report, "a long, b long, similarity double").selectExpr(
         "if(a <= b OR b IS NULL, a, b) AS doc_id",
         "if(a <= b OR b IS NULL, b, a) AS other_id",
@@ -163,67 +169,38 @@ def _candidates(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFra
     return stage(texts.dropDuplicates(["digest"]).join(members, "digest").drop("digest"))
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A copy of each candidate for every tile ``leader, low, high`` that its ``block`` is in."""
-    members = _candidates(docs, nodes, join)
+def _tiles(
+    docs: DataFrame, nodes: DataFrame, join: JaccardJoin, merge_twins: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """A copy of each candidate for every tile ``leader, low, high`` that its ``block`` is in.
+
+    If there were crowds to thin out, their table of twins comes second.
+    """
+    members, twins = _candidates(docs, nodes, join), None
     split = _split_groups(members, join)
     crowded = split.where(F.col("n_blocks") >= join.crowded_blocks)
     if split.n_rows and not crowded.table.isEmpty():
-        members = stage(members.join(_loners(members, crowded, join), "node", "left_anti"))
+        members, twins = thin_crowds(members, crowded, join.n, join.threshold, merge_twins)
         split = _split_groups(members, join)
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    return (
-        lookup(_by_group(members), split, ["leader"], "left")
+    tiles = (
+        lookup(by_group(members), split, ["leader"], "left")
         .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("n_blocks", "other")
     )
-
-
-def _by_group(members: DataFrame) -> DataFrame:
-    return members.withColumn("leader", F.explode("groups")).drop("groups")
+    return tiles, twins
 
 
 def _split_groups(members: DataFrame, join: JaccardJoin) -> Measured:
     """The ``leader`` and ``n_blocks`` of each group that is too large for one block."""
     size, n_bytes = F.count("*"), F.sum(F.octet_length("text"))
     needed = F.ceil(F.greatest(size / join.block_texts, n_bytes / join.block_bytes))
-    groups = _by_group(members).groupBy("leader").agg(F.least(needed, size).alias("n_blocks"))
+    groups = by_group(members).groupBy("leader").agg(F.least(needed, size).alias("n_blocks"))
     return measured(groups.where("n_blocks > 1"))
 
 
-def _loners(members: DataFrame, crowded: Measured, join: JaccardJoin) -> DataFrame:
-    """Members of crowded groups with too many n-grams of their own to have any link.
-
-    A passage that many texts quote puts them all in one bucket. Counting n-grams clears such a
-    bucket in linear time, where its tiles would take quadratic time. All candidates are counted,
-    so a loner is certain to have no partner in any of its groups.
-    """
-    n = join.n
-
-    def distinct_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            ngrams = Ngrams(batch["text"], n)
-            held = {"row": row_numbers(ngrams.bounds), "gram": ngrams.hashes().astype(np.int64)}
-            row, gram = map(np.asarray, pa.table(held).group_by(list(held)).aggregate([]).columns)
-            share = 1 / np.bincount(row)[row]
-            yield pa.record_batch({"node": batch["node"].take(row), "gram": gram, "share": share})
-
-    in_crowd = lookup(_by_group(members.select("node", "groups")), crowded, ["leader"], "left_semi")
-    return (
-        members.select("node", "text")
-        .mapInArrow(distinct_ngrams, "node long, gram long, share double")
-        .groupBy("gram")
-        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("node", "share")))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.sum("share").alias("own"))
-        .where(F.col("own") > 1 - join.threshold + 1e-6)
-        .join(in_crowd, "node", "left_semi")
-    )
-
-
 def _verify(
     tiles: DataFrame, join: JaccardJoin, report: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
@@ -281,8 +258,10 @@ def _connect(links: DataFrame) -> DataFrame:
 
 def _classes(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per ``digest`` that has copies or links: its class, ``n_links``, and whether it ``leads``."""
-    tiles = _tiles(docs, nodes, join)
+    tiles, twins = _tiles(docs, nodes, join, merge_twins=True)
     links = stage(_verify(tiles, join, _link_summary, "node long, hub long, n_links long"))
+    if twins is not None:
+        links = stage(links.unionByName(twin_links(links, twins)))
     texts = stage(
         nodes.join(_connect(links), "node", "left")
         .selectExpr(

@@ -14,6 +14,8 @@ from heritor.llm.words import NOT_SPACE, split_words
 # The odd number nearest to 2**64 over the golden ratio, which scatters bits when multiplied by.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 MATRIX_CELLS = 1 << 22
+# So much text gives hashes that stay in the processor's cache through all the permutations.
+BATCH_BYTES = 1 << 20
 
 
 class Banding(NamedTuple):

@@ -6,6 +6,8 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from heritor.llm.crowds import thin_crowds
+from heritor.llm.frames import measured
 from heritor.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_pairs, similarity_classes
 from heritor.llm.ngrams import Banding, Ngrams, band_hashes, choose_banding
 from heritor.llm.queries import near_duplicate_classes
@@ -74,6 +76,10 @@ def test_tiles_of_hot_groups_count_every_link_once(spark, no_broadcast):
     base, passage = prose(120, 7), prose(150, 8)
     texts = [edited(base, 1 + seed % 3, seed) for seed in range(70)] + [base] * 40
     texts += [f"{passage} {prose(10 + 3 * seed, 100 + seed)}" for seed in range(40)]
+    # Twins that link to each other, and twins that link only through the text they all extend.
+    texts += [f"{base} order{number % 25}" for number in range(30)]
+    texts += [passage + "".join(f" own{number}-{i}" for i in range(30)) for number in range(20)]
+    texts += [passage]
     chain = prose(300, 9).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 8)]
     rows = list(enumerate(texts))
@@ -81,10 +87,21 @@ def test_tiles_of_hot_groups_count_every_link_once(spark, no_broadcast):
     assert rows_of(similarity_classes(documents(spark, rows), join)) == expected_classes(rows)
 
 
+def test_a_filled_in_template_is_verified_once(spark):
+    template = prose(60, 1)
+    rows = [(node, 2, [0], f"{template} order{node}") for node in range(500)]
+    rows += [(node, 1, [0], f"{template} {prose(60, node)}") for node in range(500, 600)]
+    members = spark.createDataFrame(rows, "node long, copies long, groups array<long>, text string")
+    crowded = measured(spark.range(1).toDF("leader"))
+    left, twins = thin_crowds(members, crowded, 5, 0.8, merge_twins=True)
+    assert rows_of(left.select("node", "copies")) == [(0, 1000)] and twins.count() == 500
+
+
 def test_pairs_are_between_different_texts_and_include_the_threshold(spark):
     words = prose(14, 1).split()
     texts = [" ".join(words), " ".join(words[:12]), " ".join(words[:11]), " ".join(words).upper()]
-    pairs = rows_of(similar_pairs(documents(spark, [*enumerate(texts), (9, texts[0])])))
+    docs = documents(spark, [*enumerate(texts), (9, texts[0])])
+    pairs = rows_of(similar_pairs(docs, JaccardJoin(block_texts=2, crowded_blocks=2)))
     assert pairs == list(all_links(texts))
     assert (0, 1, 0.8) in pairs
 
