@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heritor.functions.columns import constant
 from heritor.functions.paths import DATASET_SUFFIX, escape_name, unescape_name
-from heritor.operators.conversion import Lookup, convert_by_study, export_changes
+from heritor.operators.conversion import Lookup, convert_by_study, export_changes, study_sizes
 from heritor.operators.harmonising import harmonise
 from heritor.operators.measuring import Measured, collect_few, measure
 from heritor.operators.selection import studies_in
@@ -135,7 +135,7 @@ def _export(
     keep: bool = False,
 ) -> tuple[DataFrame, list[str]]:
     """Write the exports, and return their rows and the studies that have none."""
-    sizes = measure(gwas.groupBy("study_id").count())
+    sizes = study_sizes(gwas)
     exports = convert_by_study(gwas, lookup, sizes)
     if keep:
         exports = stage(exports.sortWithinPartitions("study_id"))

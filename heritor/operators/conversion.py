@@ -14,7 +14,7 @@ from heritor.functions.variants import (
     with_variant_key,
 )
 from heritor.operators.joins import attach, attach_distinct, hot_hashes
-from heritor.operators.measuring import Measured
+from heritor.operators.measuring import Measured, measure
 from heritor.scratch import stage
 
 # The export's columns, in order, and the column of a labelled study that each is taken from.
@@ -74,16 +74,22 @@ def convert(gwas: DataFrame, lookup: Lookup) -> DataFrame:
     return to_export_columns(attach_distinct(_keyed(gwas), lookup, "snpid"))
 
 
+def study_sizes(gwas: DataFrame) -> Measured:
+    """Each study's ``count`` of raw rows, with the ``largest`` among the figures."""
+    return measure(gwas.groupBy("study_id").count(), largest=F.zeroifnull(F.max("count")))
+
+
 def convert_by_study(
     gwas: DataFrame, lookup: Lookup, sizes: Measured, rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
-    """The rows of ``convert``, already grouped for writing, given each study's ``count`` of rows.
+    """The rows of ``convert``, already grouped for writing, given the ``study_sizes``.
 
     Each study is cut into parts by position. The copies of a row share their part, so the one
     shuffle that gathers a part also removes them. Only the copies at a hot site collapse earlier.
     """
     site = F.xxhash64("study_id", "chrom", "pos")
-    if hot := hot_hashes(gwas.where(has_variant_key()).select(site.alias("key_hash"))):
+    sites = gwas.where(has_variant_key()).select(site.alias("key_hash"))
+    if sizes.figures["largest"] > rows_per_part and (hot := hot_hashes(sites)):
         gwas = gwas.where(~site.isin(hot)).union(gwas.where(site.isin(hot)).distinct())
     parts = sizes.select("study_id", F.ceil(F.col("count") / rows_per_part).alias("n_parts"))
     return to_export_columns(

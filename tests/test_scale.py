@@ -14,7 +14,13 @@ from heritor import scratch
 from heritor.functions.variants import with_variant_key
 from heritor.operators import ordering, selection
 from heritor.operators.components import connected_components
-from heritor.operators.conversion import attach_rsid, convert, convert_by_study, rsid_lookup
+from heritor.operators.conversion import (
+    attach_rsid,
+    convert,
+    convert_by_study,
+    rsid_lookup,
+    study_sizes,
+)
 from heritor.operators.joins import attach
 from heritor.operators.measuring import (
     BROADCAST_LIMIT_SETTING,
@@ -164,8 +170,7 @@ def test_exports_take_one_shuffle_and_a_large_study_several_tasks(
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     gwas, index = read_tables(spark, sample.path, "gwas", "variant_index")
     gwas = gwas.withColumn("study_id", F.expr("if(pos % 100 = 0, 'small', 'large')"))
-    sizes = measure(gwas.groupBy("study_id").count())
-    exports = convert_by_study(gwas, rsid_lookup(index), sizes, rows_per_part=3000)
+    exports = convert_by_study(gwas, rsid_lookup(index), study_sizes(gwas), rows_per_part=3000)
     assert final_plan(exports, capsys).count("Exchange hashpartitioning") == 1
     assert_same_rows(exports, convert(gwas, rsid_lookup(index)).toArrow(), rtol=0)
     sinks.write_exports(exports, str(tmp_path), grouped=True)
@@ -173,6 +178,13 @@ def test_exports_take_one_shuffle_and_a_large_study_several_tasks(
     assert len(list(tmp_path.glob("small.sumstats/part-*"))) == 1
 
 
+def test_copies_at_a_hot_site_collapse_before_their_part_is_gathered(spark, odd, capsys):
+    gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
+    exports = convert_by_study(gwas, rsid_lookup(index), study_sizes(gwas), rows_per_part=50)
+    assert "Union" in final_plan(exports, capsys)
+    assert_same_rows(exports, convert(gwas, rsid_lookup(index)).toArrow(), rtol=0)
+
+
 def test_a_slice_scans_only_its_own_studies(spark, odd, monkeypatch, capsys):
     gwas = read_table(spark, odd.path, "gwas")
     listed = spark.createDataFrame([("007",), ("large",)], ["study_id"])
