@@ -114,7 +114,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
         .groupBy("digest")
         .agg(F.min_by("row", _precedence()).alias("row"))
     )
-    return lookup(first_copies, beaten, ["digest"], "left_anti", balanced=True).select("row.*")
+    # One row is left per digest, so the join needs no salt and shares the aggregate's shuffle.
+    return first_copies.join(beaten, "digest", "left_anti").select("row.*")
 
 
 def _precedence() -> Column:

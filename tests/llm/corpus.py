@@ -57,8 +57,12 @@ def assert_extras_intact(result: DataFrame, given: DataFrame) -> None:
     assert all(row[name] == "extra" for row in result.collect() for name in CLASHING)
 
 
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_no_python(table: DataFrame) -> None:
-    plan = table._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(table)
     assert not [word for word in ("Python", "Pandas", "InArrow") if word in plan]
 
 

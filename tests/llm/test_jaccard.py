@@ -11,7 +11,14 @@ from heritor.llm.frames import measured
 from heritor.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_pairs, similarity_classes
 from heritor.llm.ngrams import Banding, Ngrams, band_hashes, choose_banding
 from heritor.llm.queries import near_duplicate_classes
-from tests.llm.corpus import ODD_ROWS, assert_extras_intact, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_extras_intact,
+    documents,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import rows_of
 
 
@@ -119,6 +126,15 @@ def test_one_row_of_each_class_stays(spark):
     assert rows_of(kept.select(*expected.columns)) == rows_of(expected)
 
 
+def test_rows_are_shuffled_once_however_many_are_dropped(spark, no_broadcast):
+    text = prose(100, 1)
+    rows = [(1, text), (2, text), (3, f"{text} more"), (4, prose(100, 2))]
+    kept = drop_near_duplicates(documents(spark, rows))
+    # One exchange for the rows, and one for the digests of those that go.
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+    assert rows_of(kept.select("doc_id")) == [(1,), (4,)]
+
+
 def test_tables_without_rows_or_links(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
     assert rows_of(similarity_classes(documents(spark, [(1, "alone")]))) == [(1, 1, 1, 0)]
