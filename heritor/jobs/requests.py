@@ -24,6 +24,9 @@ from heritor.operators.selection import select_studies, studies_in
 from heritor.reporting import report_problem
 from heritor.scratch import checkpoint
 from heritor.sources.schemas import annotation_names
+from heritor.sources.sinks import set_aside
+
+OPTIONAL_FILES = (".cov", ".delete", ".part_delete", ".results")
 
 
 def run_requests(
@@ -39,6 +42,7 @@ def run_requests(
     Returns one summary row per request, with its study's SNP counts and its warnings. A refused
     request has its reason in ``status`` and one that cannot be fitted has null estimates; neither
     affects the others. Tables beside the files name every request that was refused or warned of.
+    All files of an earlier run of a request are superseded, also those that it no longer gets.
     """
     known = annotation_names(tables.ld_scores)
     varying = varying_annotations(tables.ld_scores, requested_annotations(requests, known))
@@ -53,6 +57,7 @@ def run_requests(
 
     rows = request_rows(runs.table, merged, panel)
     solutions = checkpoint(fit_requests(rows, panel))
+    set_aside(runs.table, output, "run_id", OPTIONAL_FILES)
     _write_jackknife_files(runs, solutions, output)
     _write_enrichment(runs, solutions, annotations, output)
 

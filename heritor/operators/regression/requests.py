@@ -5,6 +5,7 @@ rows, so a batch takes as many passes as a single request does.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from heritor.operators.regression.cross_products import model
 from heritor.operators.regression.jackknife import DEFAULT_BLOCKS
 from heritor.operators.regression.partitioned import condition_numbers, fit_models, moment_weighted
 from heritor.operators.regression.reweighting import FREE, HELD, reweight
+from heritor.operators.regression.tiles import TileRows, map_tiles
 from heritor.operators.regression.total import DEFAULT_CUTOFF, with_coefficient
 from heritor.operators.regression.weights import NULL_INTERCEPT
 from heritor.scratch import stage
 
 RUN = ("run_id",)
 SETTINGS = ("estimator", "n_annot", "held_intercept", "cutoff", "chisq_cap", "n_snp", "blocks")
+ROW_OPTIONS = ("estimator", "asked_intercept", "cutoff", "blocks")
 
 ESTIMATOR = """
     CASE WHEN size(annots) > 1 THEN 'partitioned'
@@ -97,24 +100,18 @@ def request_rows(settled: DataFrame, rows: FitRows, panel: Panel) -> FitRows:
     """
     names = constant(list(panel.annots), "array<string>")
     sizes = constant(panel.sizes(panel.annots), "array<double>")
-    options = ["estimator", "asked_intercept", "cutoff", "blocks"]
     runs = (
         settled.where("status = 'ok' AND n_snp >= 2")
         .withColumnRenamed("held_intercept", "asked_intercept")
-        .select("fit", "run_id", "annots", "chisq_cap", *options)
+        .select("fit", "run_id", "annots", "chisq_cap", *ROW_OPTIONS)
         .withColumn("positions", F.transform("annots", lambda a: F.array_position(names, a) - 1))
         .withColumn("sizes", F.transform("positions", lambda position: sizes[position]))
         .withColumn("m", array_sum("sizes"))
     )
-    own_ld = "aggregate(positions, 0D, (total, position) -> total + scores[position]) AS ld"
-
-    def narrow(table: DataFrame) -> DataFrame:
-        columns = ["fit", "site", "chisq", "n", "w_ld", own_ld, "m", *options]
-        return stage(filter_chisq(table).selectExpr(*columns), split_by=["estimator"])
-
-    scores = panel.sites.select("site", "scores")
-    scored = rows.transform(lambda table: attach(table, scores, ["site"], balanced=True))
-    return scored.vary(runs, RUN).transform(narrow)
+    capped = rows.vary(runs, RUN).transform(filter_chisq)
+    columns = ["fit", "site", "chisq", "n", "w_ld", "ld", "m", *ROW_OPTIONS]
+    narrow = _with_own_ld(capped, panel).select(*columns)
+    return replace(capped, table=stage(narrow, split_by=["estimator"]))
 
 
 def fit_requests(runs: FitRows, panel: Panel) -> DataFrame:
@@ -137,6 +134,25 @@ def request_conditioning(settled: DataFrame, rows: FitRows, panel: Panel) -> Dat
     return attach(accepted, verdicts, ["study_id", "annots"]).select(*RUN, "ill_conditioned")
 
 
+def _with_own_ld(runs: FitRows, panel: Panel) -> DataFrame:
+    """The rows, with ``ld`` summed over the scores at their request's ``positions``.
+
+    Scores that are too many to broadcast stay in their tiles, and the narrow rows go to them.
+    """
+    scores = panel.sites.select("site", "scores")
+    if scores.can_broadcast():
+        own_ld = F.expr("aggregate(positions, 0D, (total, position) -> total + scores[position])")
+        return attach(runs.table, scores, ["site"]).withColumn("ld", own_ld)
+
+    def summed(own: TileRows) -> dict[str, Sequence]:
+        ld = own.scores[own.settings["positions"]].sum(axis=0)
+        return {"site": own.site, "chisq": own.chisq, "n": own.n, "w_ld": own.w_ld, "ld": ld}
+
+    columns = "site bigint, chisq double, n double, w_ld double, ld double"
+    rows = map_tiles(runs, panel, runs.fits.table.select("fit", "positions"), summed, columns)
+    return attach(rows, runs.fits.select("fit", "m", *ROW_OPTIONS), FIT)
+
+
 def _fit_single(runs: FitRows) -> DataFrame:
     """A fit with a held intercept is a two-step fit that ignores its first step."""
     reweighted = reweight(runs, [FREE, HELD], F.col("cutoff"), F.col("asked_intercept"))

@@ -33,6 +33,7 @@ class TileRows:
     """
 
     settings: Mapping[str, Any]
+    site: np.ndarray
     snp: pa.ChunkedArray
     chisq: np.ndarray
     n: np.ndarray
@@ -92,9 +93,11 @@ def _split_by_fit(snps: pa.Table, context: pa.Table) -> Iterator[TileRows]:
     remaining = snps.sort_by([("fit", "ascending"), ("site", "ascending")])
     for settings in context.filter(context["fit"].is_valid()).sort_by("fit").to_pylist():
         own, remaining = remaining[: settings["n_in_tile"]], remaining[settings["n_in_tile"] :]
-        at = np.searchsorted(sites["site"].to_numpy(), own["site"].to_numpy())
+        site = own["site"].to_numpy()
+        at = np.searchsorted(sites["site"].to_numpy(), site)
         yield TileRows(
             settings,
+            site=site,
             snp=sites["snp"].take(at),
             chisq=own["chisq"].to_numpy(),
             n=own["n"].to_numpy(),

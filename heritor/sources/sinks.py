@@ -7,7 +7,7 @@ deleted: a replaced output is kept under ``<folder>/_superseded-*``.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -112,6 +112,17 @@ def write_results(
     _write_per_key(results.repartition(tasks, key), folder, key, suffix, tsv(), order, expected)
 
 
+def set_aside(keys: DataFrame, folder: str, key: str, suffixes: Sequence[str]) -> None:
+    """Supersede any ``<key value><suffix>`` of these keys, whether or not a new one will follow."""
+    target = Folder(keys.sparkSession, folder)
+    earlier = {name for name in target.names() if name.endswith(tuple(suffixes))}
+    if not earlier:
+        return
+    escaped = keys.select(escape_name(F.col(key).cast("string")))
+    stems = collect_few(escaped, MAX_OUTPUTS_PER_JOB, "outputs")
+    _supersede(target, earlier & {_visible(stem + end) for (stem,) in stems for end in suffixes})
+
+
 def append_rows(rows: DataFrame, folder: str, key: str) -> None:
     """Add rows to a Parquet table, as one new ``<key>=<value>/delivery=<id>`` per value.
 
@@ -236,8 +247,11 @@ def _visible(name: str) -> str:
 
 def _publish(staging: Folder, target: Folder, outputs: Mapping[str, str]) -> None:
     """Move staged entries to their final names, setting earlier versions aside."""
-    replaced = set(outputs.values()).intersection(target.names())
-    if replaced:
-        archive = target.make_own("_superseded")
-        target.move({name: archive.path_of(name) for name in replaced})
+    _supersede(target, set(outputs.values()).intersection(target.names()))
     staging.move({entry: target.path_of(name) for entry, name in outputs.items()})
+
+
+def _supersede(target: Folder, names: Collection[str]) -> None:
+    if names:
+        archive = target.make_own("_superseded")
+        target.move({name: archive.path_of(name) for name in names})

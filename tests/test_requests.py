@@ -5,8 +5,15 @@ import math
 import numpy as np
 import pandas as pd
 
+from heritor.operators import ordering
+from heritor.operators.measuring import BROADCAST_LIMIT_SETTING
+from heritor.operators.merging import merge_with_panel
+from heritor.operators.regression.requests import request_rows, settle_requests
 from heritor.plans import heritability
+from heritor.plans.common import varying_panel
 from heritor.plans.regression_inputs_sql import SNPS_PER_STAGE
+from heritor.scratch import checkpoint
+from heritor.sources.tables import read_tables
 from tests.support import dense
 from tests.support.compare import assert_same_rows, outputs_in, read_tsv
 
@@ -89,6 +96,9 @@ def test_the_report_accounts_for_every_request(spark, catalogue, tmp_path):
 
 def test_every_request_gets_its_estimates_and_just_its_own_files(spark, catalogue, tmp_path):
     runs = outcomes(catalogue)
+    earlier = {f"{run}{suffix}" for run in runs.run_id for suffix in (".cov", ".results")}
+    for name in earlier:
+        (tmp_path / name).mkdir()
     actual = heritability.estimate_h2_runs(spark, catalogue.path, str(tmp_path))
     assert_same_rows(
         actual, runs[["run_id", "study_id", "status", "estimator", "n_snp", *ESTIMATES]]
@@ -97,6 +107,7 @@ def test_every_request_gets_its_estimates_and_just_its_own_files(spark, catalogu
     def asking_for(option: str) -> set[str]:
         return {str(run) for run in runs.run_id[runs[option].eq(True) & (runs.n_snp >= 2)]}
 
+    assert {path.name for path in tmp_path.glob("_superseded-*/*")} == earlier
     assert outputs_in(tmp_path, ".summary") == set(map(str, runs.run_id))
     assert outputs_in(tmp_path, ".cov") == asking_for("print_cov")
     assert outputs_in(tmp_path, ".delete") == asking_for("print_delete_vals")
@@ -111,3 +122,20 @@ def test_every_request_gets_its_estimates_and_just_its_own_files(spark, catalogu
     scaled = summaries.query("h2_scale == 'liability' and h2 != ''")
     h2, factor, h2_scaled = (scaled[name].astype(float) for name in ("h2", "factor", "h2_scaled"))
     assert len(scaled) and (h2 * factor == h2_scaled).all()
+
+
+def test_a_panel_too_large_to_broadcast_gives_requests_the_same_rows(
+    spark, odd, configure, monkeypatch
+):
+    requests, sumstats = read_tables(spark, odd.path, "h2_runs", "sumstats")
+    panel = varying_panel(spark, odd.path)
+    merged = merge_with_panel(sumstats, panel)
+    settled = checkpoint(settle_requests(requests, merged, panel.annots, panel.annots))
+    joined = request_rows(settled, merged, panel)
+    expected = joined.named(joined.table).toArrow()
+    assert len(set(expected["estimator"].to_pylist())) == 3
+
+    configure({BROADCAST_LIMIT_SETTING: "-1"})
+    monkeypatch.setattr(ordering, "TILE_SIZE", 64)
+    tiled = request_rows(settled, merged, panel)
+    assert_same_rows(tiled.named(tiled.table), expected)
