@@ -21,7 +21,7 @@ BYTES_PER_ROW = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """A stored table of known size, with any further ``figures`` that were asked of it.
+    """A table of known size, with any further ``figures`` that were asked of it.
 
     ``column_bytes`` holds the total length of each column whose values vary in length.
     ``broadcast_limit`` can hold this table to fewer bytes than the session allows.
@@ -65,6 +65,20 @@ def measure_staged(table: DataFrame) -> Measured:
     return _store_and_measure(table, stage, {})
 
 
+def bounded(numbers: DataFrame, max_rows: int | None) -> Measured:
+    """A table of numbers that will be joined once, and is known to have at most ``max_rows``.
+
+    If that proves it small enough to broadcast, it is not stored but computed by the query that
+    joins it. This needs adaptive execution, without which a slow broadcast would time out.
+    """
+    is_adaptive = numbers.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    if max_rows is not None and is_adaptive:
+        unstored = Measured(numbers, max_rows, column_bytes={}, figures={})
+        if unstored.can_broadcast():
+            return unstored
+    return measure(numbers)
+
+
 def collect_few(table: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table of metadata, or raise if it turns out to have more than ``limit`` rows."""
     rows = table.take(limit + 1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heritor.operators.joins import attach
-from heritor.operators.measuring import Measured, measure, measure_staged
+from heritor.operators.measuring import Measured, bounded, measure_staged
 
 TILE_SIZE = 8192
 BRACKET_ACCURACY = 10000
@@ -91,22 +91,26 @@ def equal_run(n_runs: Column | int) -> Column:
     return F.call_function("div", (F.col("rank") + 1) * runs - 1, F.col("n_ranked")).cast("int")
 
 
-def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def describe(
+    rows: DataFrame, keys: Sequence[str], column: str, max_groups: int | None = None
+) -> DataFrame:
     """Per group, the ``count``, ``mean``, ``max`` and exact ``median`` of a column without nulls.
 
     Spark's own exact median holds a group's values in one task. Here a first pass brackets the
     middle with a quantile sketch, and a second keeps apart only the values inside the bracket.
-    ``rows`` is read twice, so it should be staged.
+    ``rows`` is read twice, so it should be staged. ``max_groups``, if known, saves storing the
+    brackets to learn their size.
     """
     value, margin = F.col(column), 3 / BRACKET_ACCURACY
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], BRACKET_ACCURACY)
     totals = {"count": F.count(value), "mean": F.avg(value), "max": F.max(value)}
-    overview = measure(
+    overview = bounded(
         rows.groupBy(*keys).agg(
             *(total.alias(name) for name, total in totals.items()),
             bracket[0].alias("low"),
             bracket[1].alias("high"),
-        )
+        ),
+        max_groups,
     )
     pooled = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf)
     tallies = (

@@ -27,12 +27,14 @@ QUANTILE_ACCURACY = 10000
 MAX_CHROMOSOMES = 10000
 
 
-def chisq_qc(rows: DataFrame, keys: Sequence[str] = STUDY) -> DataFrame:
+def chisq_qc(
+    rows: DataFrame, keys: Sequence[str] = STUDY, max_groups: int | None = None
+) -> DataFrame:
     """Signal and inflation of the ``chisq`` of each group of staged rows.
 
     ``lambda_gc`` is the exact median over the median expected without any association.
     """
-    return describe(rows, keys, "chisq").select(
+    return describe(rows, keys, "chisq", max_groups).select(
         *keys,
         F.col("count").alias("n_snps"),
         F.col("mean").alias("mean_chisq"),

@@ -2,7 +2,7 @@
 
 One solve of all fits is one scan of their rows: each fit's current line is attached to its rows,
 and five sums per fit come back. The *state*, one row per fit, carries everything from one solve
-to the next.
+to the next. While it is small enough to broadcast, only the last state is stored.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heritor.operators.fit_rows import FIT, FitRows
 from heritor.operators.joins import attach
-from heritor.operators.measuring import Measured, measure
+from heritor.operators.measuring import Measured, bounded, measure
 from heritor.operators.regression.jackknife import assign_blocks, leave_one_out
 from heritor.operators.regression.lines import LineSums
 from heritor.operators.regression.weights import (
@@ -120,18 +120,17 @@ def reweight(
     ``cutoff`` limits the free step to smaller chi-squares. The held step uses ``intercept`` where
     that is given, and otherwise the free step's.
     """
-    table = rows.table
-    state = starting_state(table, cutoff, intercept)
+    state = starting_state(rows.table, cutoff, intercept)
     if FREE in steps:
-        state = _iterate(table, state, FREE, FREE.sums.intercept(), FREE.sums.slope())
+        state = _iterate(rows, state, FREE, FREE.sums.intercept(), FREE.sums.slope())
     if HELD in steps:
         if FREE in steps:
-            state = with_sums(table, measure(state), FREE)
+            state = _solve(rows, state, FREE)
         held = F.col("held_intercept")
         h_start = moment_h2(F.col("mean_chisq"), F.col("mean_n_ld"), F.col("fit_m"), held)
         state = state.withColumn("held_intercept", _chosen_intercept(steps)).drop(*FREE.sums)
         state = state.withColumns(HELD.weighted_by(held, h_start))
-        state = _iterate(table, state, HELD, held, HELD.sums.slope_through("held_intercept"))
+        state = _iterate(rows, state, HELD, held, HELD.sums.slope_through("held_intercept"))
     return Reweighted(rows, steps, measure(state))
 
 
@@ -170,13 +169,17 @@ def with_sums(rows: DataFrame, state: Measured, step: Step) -> DataFrame:
     return _weigh(rows, state, [step]).groupBy("fit").agg(*_sums([step]), *_carried(numbers))
 
 
+def _solve(rows: FitRows, state: DataFrame, step: Step) -> DataFrame:
+    return with_sums(rows.table, bounded(state, rows.fits.n_rows), step)
+
+
 def _iterate(
-    rows: DataFrame, state: DataFrame, step: Step, intercept: Column, h2: Column
+    rows: FitRows, state: DataFrame, step: Step, intercept: Column, h2: Column
 ) -> DataFrame:
     """Do all solves of a step but the last, each weighted by the line that the one before gave."""
     update = step.weighted_by(intercept, h2)
     for _ in range(SOLVES_PER_STEP - 1):
-        state = with_sums(rows, measure(state), step).withColumns(update).drop(*step.sums)
+        state = _solve(rows, state, step).withColumns(update).drop(*step.sums)
     return state
 
 

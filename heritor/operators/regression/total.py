@@ -97,7 +97,8 @@ def h2_summary(solutions: DataFrame, rows: FitRows) -> DataFrame:
 
     ``ratio`` is the share of the inflation that the intercept puts down to confounding.
     """
-    inflation = rows.named(chisq_qc(rows.table, FIT).select("fit", "mean_chisq", "lambda_gc"))
+    signal = chisq_qc(rows.table, FIT, rows.fits.n_rows)
+    inflation = rows.named(signal.select("fit", "mean_chisq", "lambda_gc"))
     excess = "if(mean_chisq > 1 AND NOT held, mean_chisq - 1, NULL)"
     return (
         summarise(solutions, rows.keys)

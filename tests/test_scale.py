@@ -24,6 +24,7 @@ from heritor.operators.conversion import (
 from heritor.operators.joins import attach
 from heritor.operators.measuring import (
     BROADCAST_LIMIT_SETTING,
+    bounded,
     collect_few,
     measure,
     measure_staged,
@@ -272,3 +273,12 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.some.unset.dir")
     with pytest.raises(ValueError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def test_a_bounded_table_is_stored_unless_its_bound_allows_a_broadcast(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "1000"})
+    numbers = spark.range(10)
+    assert bounded(numbers, 20).table is numbers
+    for max_rows in (None, 1000):
+        stored = bounded(numbers, max_rows)
+        assert stored.table is not numbers and stored.n_rows == 10
