@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from heritor.operators.joins import attach
@@ -56,3 +56,13 @@ def lookup(
     """
     sized = measured(values) if isinstance(values, DataFrame) else values
     return attach(rows, sized, on, how, balanced)
+
+
+def evenly_grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows so that every task gets about the same number, give or take one group.
+
+    Hashing would now and then give one task several of the largest groups. Here the groups are put
+    in a random order, which is cut into equal runs. ``rows`` is read once more to find the cuts.
+    """
+    dealt = rows.withColumn("group_hash", F.xxhash64(*keys)).repartitionByRange("group_hash")
+    return dealt.groupBy("group_hash", *keys)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.llm.crowds import by_group, thin_crowds, twin_links
-from heritor.llm.frames import doc_id, lookup, measured, text_digest, whole_text
+from heritor.llm.frames import doc_id, evenly_grouped, lookup, measured, text_digest, whole_text
 from heritor.llm.ngrams import (
     BATCH_BYTES,
     Banding,
@@ -31,6 +31,8 @@ from heritor.operators.components import connected_components
 from heritor.operators.measuring import Measured
 from heritor.scratch import stage, stage_result
 
+TILE = ("leader", "low", "high")
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -210,7 +212,7 @@ def _verify(
 
     def verify_tile(rows: pa.Table) -> pa.Table:
         tile = rows.sort_by("node")
-        leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
+        leader, low, high = (tile[name][0].as_py() for name in TILE)
         left, right = (np.flatnonzero(tile["block"].to_numpy() == side) for side in (low, high))
         leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         together = leaders[left, None] == leaders[right]
@@ -224,7 +226,7 @@ def _verify(
         i, j = np.nonzero(owned & (score >= threshold))
         return report(tile, left[i], right[j], score[i, j])
 
-    return tiles.groupBy("leader", "low", "high").applyInArrow(verify_tile, schema)
+    return evenly_grouped(tiles, TILE).applyInArrow(verify_tile, schema)
 
 
 def _link_summary(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:

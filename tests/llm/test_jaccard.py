@@ -5,9 +5,10 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from heritor.llm.crowds import thin_crowds
-from heritor.llm.frames import measured
+from heritor.llm.frames import evenly_grouped, measured
 from heritor.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_pairs, similarity_classes
 from heritor.llm.ngrams import Banding, Ngrams, band_hashes, choose_banding
 from heritor.llm.queries import near_duplicate_classes
@@ -94,6 +95,15 @@ def test_tiles_of_hot_groups_count_every_link_once(spark, no_broadcast):
     assert rows_of(similarity_classes(documents(spark, rows), join)) == expected_classes(rows)
 
 
+def test_large_tiles_do_not_pile_up_in_one_task(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(14_000).selectExpr("if(id < 10000, id % 20, id) AS tile")
+    sizes = evenly_grouped(rows, ["tile"]).count()
+    assert plan_of(sizes).count("Exchange") == 1
+    loads = sizes.groupBy(F.spark_partition_id()).agg(F.sum("count").alias("n_rows")).collect()
+    assert sum(row.n_rows for row in loads) == 14_000 and max(row.n_rows for row in loads) < 1000
+
+
 def test_a_filled_in_template_is_verified_once(spark):
     template = prose(60, 1)
     rows = [(node, 2, [0], f"{template} order{node}") for node in range(500)]
