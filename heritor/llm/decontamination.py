@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heritor.llm.frames import lookup, text_digest, whole_text
+from heritor.llm.frames import text_digest, whole_text
 from heritor.llm.phrase_index import PhraseIndex
+from heritor.llm.screening import sparse_lookup
 from heritor.scratch import stage_result, temporary_path
 
 DOCUMENT = ["segment", "slot"]
@@ -81,4 +82,4 @@ def drop_contaminated(
 
     rows = docs.select(F.struct("*").alias("row"), text_digest())
     contaminated = stage_result(spark, find_contaminated)
-    return lookup(rows, contaminated, ["digest"], "left_anti").select("row.*")
+    return sparse_lookup(rows, contaminated, "left_anti").select("row.*")

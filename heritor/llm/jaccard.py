@@ -27,6 +27,7 @@ from heritor.llm.ngrams import (
     similarities,
 )
 from heritor.llm.ragged import byte_runs, matrix_rows
+from heritor.llm.screening import likely_among
 from heritor.operators.components import connected_components
 from heritor.operators.measuring import Measured
 from heritor.scratch import stage, stage_result
@@ -166,9 +167,8 @@ def _candidates(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFra
         .toDF("node", "leaders", "groups")
         .join(nodes.drop("bands"), "node")
     )
-    texts, wanted = docs.select(text_digest(), whole_text()), measured(members.select("digest"))
-    if wanted.can_broadcast():
-        texts = lookup(texts, wanted, ["digest"], "left_semi")
+    wanted = measured(members.select("digest"))
+    texts = likely_among(docs.select(text_digest(), whole_text()), wanted)
     return stage(texts.dropDuplicates(["digest"]).join(members, "digest").drop("digest"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from heritor.llm.frames import let, lookup, measured, text_digest, whole_text
 from heritor.llm.regex_spans import match_ends
+from heritor.llm.screening import likely_among
 from heritor.scratch import stage
 from heritor.sources.storage import Folder
 
@@ -110,9 +111,7 @@ def _scan_unseen(
     )
     if not unseen.n_rows:
         return
-    blobs = versions.select(text_digest(), whole_text())
-    if unseen.can_broadcast():
-        blobs = lookup(blobs, unseen.select("digest"), ["digest"], "left_semi")
+    blobs = likely_among(versions.select(text_digest(), whole_text()), unseen)
     findings = F.concat(*(_spans_if_due(rule) for rule in dict.fromkeys(rules)))
     scanned = blobs.dropDuplicates(["digest"]).join(unseen.table, "digest")
     entries = scanned.select("digest", "rules", findings.alias("findings"))

@@ -16,6 +16,7 @@ from heritor.llm.frames import let, lookup, measured, text_digest, whole_text
 from heritor.llm.lookalikes import proposal, written_like
 from heritor.llm.names import SCRIPTS, Script
 from heritor.llm.regex_spans import interleave, match_ends
+from heritor.llm.screening import sparse_lookup
 from heritor.scratch import stage, stage_result
 
 ENTITY = ["kind", "gender", "value"]
@@ -54,7 +55,7 @@ def replace_personal_data(
     outcome = F.when(F.isnull("edits"), untouched).otherwise(rewritten)
     updated = F.col("row").withField("text", F.col("text")).withField("surrogates", F.col("spans"))
     return (
-        lookup(rows, edits, ["digest"], "left")
+        sparse_lookup(rows, edits, "left")
         .select("row", F.inline(F.array(outcome)))
         .select(updated.alias("row"))
         .select("row.*")
