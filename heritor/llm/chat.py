@@ -49,6 +49,7 @@ AUDITED = (
 )
 TURN_ORDER = ["unnumbered", "turn", "role", "parts"]
 ROWS_PER_BATCH = 256
+CHARACTERS_PER_BATCH = 1 << 20
 
 
 def as_text_parts(messages: DataFrame) -> DataFrame:
@@ -63,12 +64,14 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     costs: AttachmentCosts = AttachmentCosts(),
     segment_turns: int = 1024,
+    segment_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Each conversation as ``formatted`` text, with the other columns of ``FORMATTED``.
 
     ``n_tokens`` counts the tokens of the text and those that the attachments expand to. A
-    conversation of more than ``segment_turns`` turns is built by several tasks and comes as
-    numbered segments of whole turns; positions count from the start of the segment.
+    conversation of more than ``segment_turns`` turns or ``segment_bytes`` bytes is built by several
+    tasks and comes as numbered segments within both limits; positions count from the start of the
+    segment. Turns are never cut, so one that is too large is a segment by itself.
 
     Turns are ordered by number with null last, then by role and content, and repeated rows are all
     kept. A null role, text or list of parts is empty, a part without a type is text, and one of an
@@ -90,15 +93,15 @@ def format_conversations(
         }
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(map(flatten, _rows_of(batches)), ROWS_PER_BATCH):
+        for rows in _by_length(map(flatten, _rows_of(batches))):
             texts = pa.array([PLACEHOLDER.split(row["formatted"]) for row in rows])
             _, bounds = tokenizer.encode(texts.flatten())
             for row, n_text in zip(rows, np.diff(bounds[bounds_of(texts.value_lengths())])):
                 row["n_tokens"] = n_text + sum(part["n_tokens"] for part in row["attachments"])
-            yield pa.RecordBatch.from_pylist(list(rows), schema)
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     return (
-        _in_segments(_turns(messages), segment_turns)
+        _in_segments(_turns(messages), segment_turns, segment_bytes)
         .groupBy("conv_id", "segment", "n_segments")
         .agg(F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"))
         .mapInArrow(render, FORMATTED)
@@ -146,21 +149,47 @@ def _turns(messages: DataFrame) -> DataFrame:
     ).withColumn("key", null_safe("conv_id"))
 
 
-def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+def _in_segments(turns: DataFrame, segment_turns: int, segment_bytes: int) -> DataFrame:
     """Add ``segment`` and ``n_segments``. Only the turns of long conversations are ranked."""
     alone = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
-    long_ones = measured(turns.groupBy("key").count().where(F.col("count") > segment_turns))
+    long_ones = measured(_long_conversations(turns, segment_turns, segment_bytes))
     if not long_ones.n_rows:
         return turns.withColumns(alone)
-    numbered = number_sites(lookup(turns, long_ones, ["key"], "left_semi"), ["key", *TURN_ORDER])
+    numbered = number_sites(lookup(turns, long_ones, ["key"]), ["key", *TURN_ORDER])
     split = with_rank(numbered.table, ["key"]).select(
         *turns.columns,
-        F.floor(F.col("rank") / segment_turns).alias("segment"),
-        F.ceil(F.col("n_ranked") / segment_turns).alias("n_segments"),
+        F.floor(F.col("rank") / F.col("per_segment")).alias("segment"),
+        F.ceil(F.col("n_ranked") / F.col("per_segment")).alias("n_segments"),
     )
     return lookup(turns, long_ones, ["key"], "left_anti").withColumns(alone).unionByName(split)
 
 
+def _long_conversations(turns: DataFrame, segment_turns: int, segment_bytes: int) -> DataFrame:
+    """The ``key`` of each conversation that needs splitting, and its turns ``per_segment``."""
+    size = F.octet_length(F.concat_ws("", "role", "parts.text", "parts.uri"))
+    sure_to_fit = F.greatest(F.floor(F.try_divide(F.lit(segment_bytes), F.max(size))), F.lit(1))
+    per_segment = F.least(F.when(F.sum(size) > segment_bytes, sure_to_fit), F.lit(segment_turns))
+    return (
+        turns.groupBy("key")
+        .agg(per_segment.alias("per_segment"), F.count("*").alias("n_turns"))
+        .where("n_turns > per_segment")
+        .drop("n_turns")
+    )
+
+
+def _by_length(segments: Iterable[dict]) -> Iterator[list[dict]]:
+    """Runs of formatted segments, each passing ``CHARACTERS_PER_BATCH`` by its last one at most."""
+    run, length = [], 0
+    for segment in segments:
+        run.append(segment)
+        length += len(segment["formatted"])
+        if length >= CHARACTERS_PER_BATCH:
+            yield run
+            run, length = [], 0
+    if run:
+        yield run
+
+
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for first in range(0, len(batch), ROWS_PER_BATCH):

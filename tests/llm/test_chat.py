@@ -101,6 +101,17 @@ def test_odd_rows_and_a_hot_conversation(spark, no_broadcast, segment_turns):
         assert audit[1:5] == (len(turns), sha256(whole), len(trained), sha256(trained))
 
 
+def test_a_few_large_turns_are_split_by_their_bytes(spark):
+    sizes = {1: [300] * 10, 2: [5, 5000, 5], 3: [900, 5, 5], 4: [5000]}
+    rows = [(c, turn, "user", "x" * n) for c in sizes for turn, n in enumerate(sizes[c])]
+    messages = as_text_parts(spark.createDataFrame([*rows, (5, 0, None, None)], PLAIN))
+    segments = formatted(messages, segment_bytes=1000)
+    turns = segments.orderBy("segment").toPandas().groupby("conv_id").n_turns.agg(list)
+    assert turns.to_dict() == {1: [3, 3, 3, 1], 2: [1, 1, 1], 3: [3], 4: [1], 5: [1]}
+    split, whole = (audit_conversations(each).collect() for each in (segments, formatted(messages)))
+    assert sorted(split) == sorted(whole)
+
+
 def test_a_turn_without_parts_and_an_empty_table(spark):
     (row,) = formatted(spark.createDataFrame([(1, 0, "user", None)], TYPED)).collect()
     assert row.formatted == "### user: </turn>\n"
