@@ -7,7 +7,7 @@ from heritor.llm import screening
 from heritor.llm.frames import measured, text_digest
 from heritor.llm.screening import likely_among, sparse_lookup
 from heritor.operators.measuring import BROADCAST_LIMIT_SETTING
-from tests.llm.corpus import assert_no_python
+from tests.llm.corpus import assert_no_python, plan_of
 from tests.support.compare import rows_of
 
 N_ROWS, STEP = 30_000, 20
@@ -29,7 +29,7 @@ def test_every_match_passes_with_few_others_and_no_shuffle(spark):
     passed = {row.id for row in likely.collect()}
     assert passed >= set(range(0, N_ROWS, STEP))
     assert len(passed) < N_ROWS / STEP + 0.02 * N_ROWS
-    assert "hashpartitioning" not in likely._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan_of(likely)
     assert_no_python(likely)
 
 
