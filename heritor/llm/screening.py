@@ -35,6 +35,21 @@ def sparse_lookup(rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
     return joined if others is None else joined.unionByName(others, allowMissingColumns=True)
 
 
+def screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like ``likely_among``, but always by the filter, so ``digest`` may be text of any length."""
+    likely, _ = _screen(rows, measured(wanted))
+    return likely
+
+
+def sparse_distinct(rows: DataFrame) -> DataFrame:
+    """Exactly the distinct rows, shuffling a hash of each and only those rows that may repeat."""
+    hashed = rows.withColumn("digest", F.xxhash64(*rows.columns))
+    repeated = hashed.groupBy("digest").count().where("count > 1").select("digest")
+    likely, others = _screen(hashed, measured(repeated))
+    distinct = likely.drop("digest").distinct()
+    return distinct if others is None else distinct.union(others.drop("digest"))
+
+
 def _screen(rows: DataFrame, wanted: Measured) -> tuple[DataFrame, DataFrame | None]:
     """The rows that may be in ``wanted``, and those that cannot, if a filter is able to tell."""
     if wanted.n_rows > MAX_LOAD * MAX_WORDS:
