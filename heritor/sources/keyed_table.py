@@ -3,19 +3,17 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heritor.functions.paths import escape_name
 from heritor.operators.ordering import first_per_key
-from heritor.sources.storage import Folder
+from heritor.sources.storage import Folder, in_parallel
 
-COMPLETE_MARKER = "_SUCCESS"
-MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-VERSION_NAME = re.compile(
-    r"version=(?P<number>\d+)-(update|merge(?P<level>\d+))(-(?P<batch>\d+))?"
-)
+# An empty table, from which the columns are known even while no study has rows.
+COLUMNS = "columns"
+VERSION_NAME = re.compile(r"version=(?P<number>\d+)-(?P<kind>update|rewrite)(-(?P<batch>\d+))?")
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -27,73 +25,102 @@ def keep_first(keys: Sequence[str], precedence: Sequence[Column] = ()) -> Merge:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each update is a new numbered subfolder, and ``merge`` makes one row per key when reading.
+    """Updates are appended to their studies' folders; ``merge`` makes one row per key on reading.
 
-    An update therefore costs only its own rows, and one that stops halfway lacks Spark's success
-    marker and is never read. Every ``compact_after`` updates are merged into one version, and every
-    so many of those into one of the next level, so old rows are hardly ever written again. There
-    must be one writer at a time.
+    The keys must include ``split_by``, the text column that names the study. Rows are written out
+    of sight and renamed into place, so a study gets all of an update or nothing. A study that has
+    had ``compact_after`` updates is rewritten, and the others are left alone. There must be one
+    writer at a time.
     """
 
     spark: SparkSession
     path: str
     merge: Merge
     compact_after: int = 16
+    split_by: str = "study_id"
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert rows with new keys and merge the others with the stored ones.
 
         Under ``keep_first``, applying rows twice changes nothing. A merge that adds rows up needs
-        the stream's ``batch_id``, by which a repeat of the last batch is recognised and skipped.
+        the stream's ``batch_id``, by which a study that already has the batch skips its repeat.
         """
-        live = self._live_versions()
-        if live and live[0]["batch"] == str(batch_id):
-            return
-        self._append(rows, "update", batch_id)
-        for level in count():
-            alike = [version for version in self._live_versions() if _level(version) == level]
-            if len(alike) < max(2, self.compact_after):
-                return
-            merged = self.merge(self._scan(alike)).drop("version")
-            self._append(merged, f"merge{level + 1}", batch_id)
+        touched = self._append(rows, "update", batch_id)
+        due = []
+        for versions in in_parallel(self._since_rewrite, touched):
+            updates = sum("-update" in path.rpartition("/")[2] for path in versions)
+            due += versions if updates >= self.compact_after else []
+        if due:
+            self._append(self.merge(self._scan(due)).drop("version"), "rewrite", batch_id)
 
     def exists(self) -> bool:
         """Whether any update has completed."""
-        return bool(self._live_versions())
+        return COLUMNS in self._entries()
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys is pushed down to the files."""
         return self.merge(self.candidates()).drop("version")
 
     def candidates(self) -> DataFrame:
-        """The rows before the merge, each with the ``version`` that brought it."""
-        live = self._live_versions()
-        if not live:
+        """The rows before the merge, each with the ``version`` of its study that brought it."""
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been stored at {self.path} yet")
-        return self._scan(live)
-
-    def _scan(self, versions: Sequence[re.Match]) -> DataFrame:
-        folders = [f"{self.path}/{version.string}" for version in versions]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
-
-    def _append(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        name = f"version={number:010d}-{kind}" + ("" if batch_id is None else f"-{batch_id}")
-        rows.write.option(MARKER_OPTION, True).parquet(f"{self.path}/{name}")
-
-    def _live_versions(self) -> list[re.Match]:
-        """The complete versions, newest first, less those that a higher level has merged."""
-        folder, live = Folder(self.spark, self.path), []
-        for version in reversed(self._versions()):
-            is_merged = bool(live) and _level(version) < _level(live[-1])
-            if not is_merged and folder.holds(f"{version.string}/{COMPLETE_MARKER}"):
-                live.append(version)
-        return live
-
-    def _versions(self) -> list[re.Match]:
-        names = Folder(self.spark, self.path).names()
+        by_study = in_parallel(self._since_rewrite, _studies(self._entries()))
+        return self._scan([path for versions in by_study for path in versions])
+
+    def _scan(self, versions: Sequence[str]) -> DataFrame:
+        empty = self.spark.read.parquet(f"{self.path}/{COLUMNS}")
+        if not versions:
+            return empty.withColumn("version", F.lit(""))
+        schema = empty.withColumns({"study": F.lit(""), "version": F.lit("")}).schema
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*versions).drop("study")
+
+    def _append(self, rows: DataFrame, kind: str, batch_id: int | None) -> list[str]:
+        """Give each study of the rows a new version, and return those studies' folder names."""
+        table, is_new = Folder(self.spark, self.path), not self.exists()
+        # Spark would escape these two signs once more, which could make the name too long.
+        escaped = F.translate(escape_name(F.col(self.split_by)), "%*", "+~")
+        spread = rows.withColumn("study", escaped).hint("rebalance", "study")
+        label = kind if batch_id is None else f"{kind}-{batch_id}"
+        staging = table.make_own("_staging")
+
+        def publish(study: str) -> None:
+            versions, folder = self._versions(study), Folder(self.spark, table.path_of(study))
+            if not versions:
+                folder.create()
+            elif kind == "update" and versions[-1]["batch"] == str(batch_id):
+                return
+            number = int(versions[-1]["number"]) + 1 if versions else 1
+            staging.move({study: folder.path_of(f"version={number:010d}-{label}")})
+
+        try:
+            spread.write.mode("append").partitionBy("study").parquet(staging.path)
+            studies = _studies(staging.names())
+            in_parallel(publish, studies)
+            if is_new:
+                rows.limit(0).write.parquet(staging.path_of(COLUMNS))
+                staging.move({COLUMNS: table.path_of(COLUMNS)})
+        finally:
+            staging.remove()
+        return studies
+
+    def _since_rewrite(self, study: str) -> list[str]:
+        """The paths of a study's last rewrite, if any, and of its later updates."""
+        versions = self._versions(study)
+        start = max((i for i, v in enumerate(versions) if v["kind"] == "rewrite"), default=0)
+        return [f"{self.path}/{study}/{version.string}" for version in versions[start:]]
+
+    def _versions(self, study: str) -> list[re.Match]:
+        names = Folder(self.spark, f"{self.path}/{study}").names()
         return [version for name in names if (version := VERSION_NAME.fullmatch(name))]
 
+    def _entries(self) -> list[str]:
+        names = Folder(self.spark, self.path).names()
+        if any(name.startswith("version=") for name in names):
+            raise ValueError(f"The table at {self.path} is not split by study; use a new output")
+        return names
+
 
-def _level(version: re.Match) -> int:
-    return int(version["level"] or 0)
+def _studies(names: Sequence[str]) -> list[str]:
+    return [name for name in names if name.startswith("study=")]

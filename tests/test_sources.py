@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from heritor.sources import panel_files, sinks
 from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.manifest import dataset_paths, manifest_entries, read_manifest, slice_manifest
+from heritor.sources.storage import Folder
 from heritor.sources.studies import read_gwas, read_snp_list, read_studies, write_study_folders
 from heritor.sources.sumstats import read_exports, read_sumstats
 from heritor.sources.tables import read_table
@@ -206,9 +207,8 @@ def test_panel_files_are_checked(spark, tmp_path):
 
 
 def test_keyed_table_ignores_repeats_and_unfinished_updates(spark, tmp_path):
-    table = KeyedTable(
-        spark, str(tmp_path), keep_first(["key"], [F.desc("release")]), compact_after=2
-    )
+    latest = keep_first(["key"], [F.desc("release")])
+    table = KeyedTable(spark, str(tmp_path), latest, compact_after=2, split_by="key")
 
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, release int, value string")
@@ -220,30 +220,64 @@ def test_keyed_table_ignores_repeats_and_unfinished_updates(spark, tmp_path):
     current = [("a", 2, "new"), ("b", 2, None)]
     assert rows_of(table.read()) == current
 
-    unfinished = tmp_path / "version=0000000003-update"
-    unfinished.mkdir()
+    unfinished = tmp_path / "_staging-stopped" / "study=a"
+    unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"cut short")
     assert rows_of(table.read()) == current
     table.upsert(late)
-    assert list(tmp_path.glob("*-merge1")) and rows_of(table.read()) == current
+    assert list(tmp_path.glob("*/*-rewrite")) and rows_of(table.read()) == current
     table.upsert(batch(("c", 1, "first")))
     assert rows_of(table.read()) == [*current, ("c", 1, "first")]
 
 
-def test_keyed_table_merges_only_its_recent_versions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), keep_first(["id"]), compact_after=3)
-    for key in range(7):
-        table.upsert(spark.range(key, key + 1, numPartitions=1))
-    merges = sorted(tmp_path.glob("*-merge1"))
-    assert [sorted(pq.read_table(m)["id"].to_pylist()) for m in merges] == [[0, 1, 2], [3, 4, 5]]
+def test_keyed_table_rewrites_only_the_touched_studies(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), keep_first(["study_id", "id"]), compact_after=3)
+    for key, study in enumerate(["quiet", *["busy"] * 6]):
+        table.upsert(spark.range(key, key + 1, 1, 1).withColumn("study_id", F.lit(study)))
+    rewrites = [pq.read_table(path) for path in sorted(tmp_path.glob("*/*-rewrite"))]
+    assert [sorted(rows["id"].to_pylist()) for rows in rewrites] == [[1, 2, 3], [1, 2, 3, 4, 5, 6]]
+    assert len(list(tmp_path.glob("study=quiet/*"))) == 1
     assert rows_of(table.candidates().select("id")) == [(key,) for key in range(7)]
 
 
+def test_keyed_table_keeps_odd_study_names_and_empty_batches(spark, tmp_path):
+    names = [None, "", "007", "7", "a/b*[c]", "a b", "a+b", "50%", "ñ" * 300]
+    rows = spark.createDataFrame(list(enumerate(names)), "id long, study_id string")
+    table = KeyedTable(spark, str(tmp_path), keep_first(["study_id"]))
+    table.upsert(rows.limit(0))
+    assert table.read().columns == rows.columns and table.read().isEmpty()
+    rows = rows.union(spark.sql("VALUES (20L, 'a*'), (21L, 'ab')"))
+    table.upsert(rows)
+    assert rows_of(table.candidates().drop("version")) == rows_of(rows)
+
+
+def test_keyed_table_finishes_a_batch_that_reached_some_studies(spark, tmp_path, monkeypatch):
+    def stop_at_b(folder, destinations, move=Folder.move):
+        if "study=b" in destinations:
+            raise OSError("cut short")
+        move(folder, destinations)
+
+    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("study_id").count())
+    rows = spark.sql("VALUES ('a'), ('b') AS batch(study_id)")
+    table.upsert(rows, 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut short"):
+        patch.setattr(Folder, "move", stop_at_b)
+        table.upsert(rows, 1)
+    table.upsert(rows, 1)
+    assert rows_of(table.read()) == [("a", 2), ("b", 2)]
+
+
+def test_keyed_table_refuses_versions_that_are_not_split_by_study(spark, tmp_path):
+    (tmp_path / "version=0000000001-update").mkdir()
+    with pytest.raises(ValueError, match="not split by study"):
+        KeyedTable(spark, str(tmp_path), keep_first(["study_id"])).exists()
+
+
 def test_keyed_table_that_adds_up_skips_a_repeated_batch(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = KeyedTable(spark, str(tmp_path), add_up, compact_after=1)
+    table = KeyedTable(spark, str(tmp_path), add_up, compact_after=1, split_by="key")
     for batch_id in (0, 0, 1, 1, 2):
         table.upsert(spark.range(1, numPartitions=1).selectExpr("'a' AS key", "1L AS n"), batch_id)
     assert rows_of(table.read()) == [("a", 3)]
