@@ -17,6 +17,12 @@ def allele_key(ref: Column | str, alt: Column | str) -> Column:
     return F.when(F.isnotnull(ref) & F.isnotnull(alt), F.concat_ws("_", *_in_order(ref, alt)))
 
 
+def loose_allele_key(ref: Column | str, alt: Column | str) -> Column:
+    """An ``allele_key`` that is the same on either strand: all pairs of single bases share one."""
+    are_single = (F.length(F.upper(ref)) == 1) & (F.length(F.upper(alt)) == 1)
+    return F.when(are_single, "").otherwise(allele_key(ref, alt))
+
+
 def variant_key(
     chrom: Column | str = "chrom",
     pos: Column | str = "pos",

@@ -7,13 +7,15 @@ from heritor.functions.numeric import without_nans
 from heritor.functions.variants import (
     INDEX_VARIANT,
     STUDY_VARIANT,
+    allele_key,
     complement,
     has_variant_key,
+    loose_allele_key,
     plain_chromosome,
     variant_key,
     with_variant_key,
 )
-from heritor.operators.joins import attach, attach_distinct, hot_hashes
+from heritor.operators.joins import attach, attach_distinct, hot_hashes, lean_join
 from heritor.operators.measuring import Measured, measure
 from heritor.scratch import stage
 
@@ -160,42 +162,37 @@ def conversion_accounting(gwas: DataFrame, index: DataFrame, snp_list: DataFrame
 def unmatched_variants(gwas: DataFrame, index: DataFrame) -> DataFrame:
     """Each study's variants that the index lacks, with the first repair that would find them.
 
-    All repairs are looked up in one join, and only for the rows that did not match.
+    One join brings each row the index's spellings that it or a repair of it could match. Only the
+    rows that did not match are shuffled again, to be counted and compared with the index's sites.
     """
     variant = ["study_id", *STUDY_VARIANT]
-    indexed = with_variant_key(index, INDEX_VARIANT).select("snpid").distinct()
-    keyed = gwas.select(*variant, variant_key().alias("snpid"))
+    rows = gwas.select(*variant)
+    loose_key = _loose_key("pos", "ref", "alt")
+    near = lean_join(rows.where(has_variant_key()), _spellings(index), "key", loose_key, "left")
+
+    as_written = _spelt("chrom", "ref", "alt")
+    renamed = _spelt(plain_chromosome("chrom"), "ref", "alt")
+    flipped = _spelt("chrom", complement(F.upper("ref")), complement(F.upper("alt")))
+    repair = (
+        F.when(F.array_contains("current", renamed), "chrom_name")
+        .when(F.array_contains("current", flipped), "other_strand")
+        .when(F.array_contains("build_37", as_written), "old_build")
+    )
     unmatched = stage(
-        attach(keyed, indexed, ["snpid"], "left_anti")
-        .groupBy(*variant)
-        .agg(F.count("*").alias("n_rows"))
+        near.where(~F.array_contains("current", as_written).eqNullSafe(True))
+        .select(*variant, repair.alias("reason"))
+        .union(rows.where(~has_variant_key()).withColumn("reason", F.lit("null_key")))
     )
 
-    repaired = unmatched.withColumns(
-        {
-            "plain_chrom": plain_chromosome("chrom"),
-            "other_ref": complement(F.upper("ref")),
-            "other_alt": complement(F.upper("alt")),
-        }
-    )
-    # What to look for among the index's spellings to test each reason, in order of precedence.
-    repairs = {
-        "chrom_name": _spelt("current", variant_key(chrom="plain_chrom")),
-        "other_strand": _spelt("current", variant_key(ref="other_ref", alt="other_alt")),
-        "old_build": _spelt("build_37", variant_key()),
-        "other_alleles": _spelt("site", F.concat("chrom", F.lit("_"), "pos")),
-    }
-    attempts = repaired.select("*", F.posexplode(F.array(*repairs.values())).alias("repair", "to"))
-    reason = F.coalesce(
-        F.when(~has_variant_key(), "null_key"),
-        F.get(F.lit(list(repairs)), "first_success"),
-        F.lit("unknown_site"),
-    )
+    sites = index.select(_site("chr_id", "position").alias("site")).dropna().distinct()
+    known = sites.withColumn("is_known", F.lit(True))
+    by_site = F.when(F.col("is_known"), "other_alleles").otherwise("unknown_site")
     return (
-        attach(attempts.select("*", "to.*"), _spellings(index), ["spelling", "key"], "left")
-        .groupBy(*variant, "n_rows")
-        .agg(F.expr("min(repair) FILTER (WHERE found) AS first_success"))
-        .select(*variant, reason.alias("reason"), "n_rows")
+        lean_join(unmatched, known, "site", _site("chrom", "pos"), "left")
+        .withColumn("reason", F.coalesce("reason", by_site))
+        .groupBy("site", *variant, "reason")
+        .agg(F.count("*").alias("n_rows"))
+        .drop("site")
     )
 
 
@@ -209,14 +206,34 @@ def _listed_rsids(snp_list: DataFrame) -> DataFrame:
 
 
 def _spellings(index: DataFrame) -> DataFrame:
-    """Every ``key`` under which a repaired variant may be found, by kind of ``spelling``."""
-    spellings = F.array(
-        _spelt("current", variant_key(*INDEX_VARIANT)),
-        _spelt("build_37", variant_key(*BUILD_37_SITE, "ref_allele", "alt_allele")),
-        _spelt("site", F.concat("chr_id", F.lit("_"), "position")),
+    """Per loose ``key``, the index's spellings on the ``current`` build and on ``build_37``."""
+    alleles = "ref_allele", "alt_allele"
+    builds = {"current": ("chr_id", "position"), "build_37": BUILD_37_SITE}
+    entries = (
+        F.struct(
+            F.lit(build).alias("build"),
+            _loose_key(pos, *alleles).alias("key"),
+            _spelt(chrom, *alleles).alias("spelling"),
+        )
+        for build, (chrom, pos) in builds.items()
     )
-    return index.select(F.inline(spellings)).dropna().distinct().withColumn("found", F.lit(True))
+    on_build = "collect_set(spelling) FILTER (WHERE build = '{0}') AS {0}"
+    return (
+        index.select(F.inline(F.array(*entries)))
+        .dropna()
+        .groupBy("key")
+        .agg(*(F.expr(on_build.format(build)) for build in builds))
+    )
+
+
+def _loose_key(pos: str, ref: str, alt: str) -> Column:
+    """A key that no repair changes. Together with what is ``_spelt`` it identifies a variant."""
+    return F.concat(pos, F.lit("_"), loose_allele_key(ref, alt))
+
+
+def _spelt(chrom: Column | str, ref: Column | str, alt: Column | str) -> Column:
+    return F.concat(chrom, F.lit("_"), allele_key(ref, alt))
 
 
-def _spelt(spelling: str, key: Column) -> Column:
-    return F.struct(F.lit(spelling).alias("spelling"), key.alias("key"))
+def _site(chrom: str, pos: str) -> Column:
+    return F.concat(chrom, F.lit("_"), pos)

@@ -53,6 +53,32 @@ def attach_distinct(rows: DataFrame, values: DataFrame | Measured, key: str) ->
     return joined.distinct().drop("key_hash", key)
 
 
+def lean_join(
+    rows: DataFrame,
+    values: DataFrame,
+    on: str,
+    key: Column,
+    how: str = "inner",
+    n_tasks: int | None = None,
+) -> DataFrame:
+    """A shuffle join of the values' column ``on`` with a ``key`` computed from each row.
+
+    A key and its hash can outweigh a narrow row, so the rows travel without them and get ``on``
+    once they have arrived. Hot keys are salted. If there are none, the result can be grouped by
+    ``on`` and further columns without another shuffle. ``n_tasks`` is by default left to Spark.
+    """
+    left = rows.withColumn("key_hash", F.xxhash64(key))
+    right, salt = values.withColumn("key_hash", F.xxhash64(on)), []
+    if hot := hot_hashes(left):
+        (left, right), salt = _salted(left, right, F.col("key_hash").isin(hot)), ["salt"]
+    left, right = left.drop("key_hash"), right.drop("key_hash")
+    if n_tasks is None:
+        left = left.repartition(key, *salt)
+    else:
+        left, right = left.repartition(n_tasks, key, *salt), right.repartition(n_tasks, on, *salt)
+    return left.withColumn(on, key).join(right, [on, *salt], how).drop(*salt)
+
+
 def _measured(values: DataFrame | Measured) -> Measured:
     return measure_staged(values) if isinstance(values, DataFrame) else values
 

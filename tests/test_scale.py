@@ -2,6 +2,7 @@
 
 import re
 import threading
+import uuid
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -20,8 +21,9 @@ from heritor.operators.conversion import (
     convert_by_study,
     rsid_lookup,
     study_sizes,
+    unmatched_variants,
 )
-from heritor.operators.joins import attach
+from heritor.operators.joins import attach, lean_join
 from heritor.operators.measuring import (
     BROADCAST_LIMIT_SETTING,
     bounded,
@@ -54,6 +56,44 @@ def final_plan(table, capsys) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+def n_shuffled_by(spark, job) -> int:
+    """The number of rows that Spark writes to shuffles while a job runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {stage for one in jobs for stage in one.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def studies_and_index(spark, n_studies: int = 20, n_variants: int = 1000):
+    """Studies that all test the same variants, and an index that lacks every tenth of them."""
+    gwas = spark.range(n_studies * n_variants).selectExpr(
+        f"concat('s', id div {n_variants}) AS study_id",
+        "'1' AS chrom",
+        f"1000 * (id % {n_variants}) AS pos",
+        "'A' AS ref",
+        "'G' AS alt",
+        *(f"1D / (id + 1) AS {name}" for name in ("beta", "se", "pval", "eaf")),
+        *(f"1000L AS {name}" for name in ("n_total", "n_cases")),
+    )
+    known = spark.range(n_variants).where("id % 10 > 0")
+    return gwas, known.selectExpr(
+        "'1' AS chr_id",
+        "1000 * id AS position",
+        "'G' AS ref_allele",
+        "'A' AS alt_allele",
+        "concat('rs', id) AS rs_id",
+        "'1' AS chr_id_b37",
+        "1000 * id + 7 AS position_b37",
+    )
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -109,6 +149,28 @@ def test_values_too_large_to_broadcast_are_salted(spark, configure, capsys, how)
     assert max(loads) < sum(loads) / 5
 
 
+@pytest.mark.parametrize("n_tasks", [None, 8])
+def test_a_lean_join_spreads_hot_and_null_keys(spark, configure, n_tasks):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(8000).selectExpr("id", "array('HOT', 'Hot', 'cold', NULL)[id % 4] AS name")
+    values = spark.createDataFrame([("hot", 1), (None, 2)], "key string, value int")
+    joined = lean_join(rows, values, "key", F.lower("name"), "left", n_tasks)
+    expected = rows.withColumn("key", F.lower("name")).join(values, "key", "left")
+    assert rows_of(joined) == rows_of(expected)
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 5
+
+
+def test_repairs_of_unmatched_variants_add_no_rows_to_the_shuffle(spark, configure):
+    configure(NO_BROADCASTS)
+    gwas, index = studies_and_index(spark)
+    found = []
+    n_rows = n_shuffled_by(spark, lambda: found.extend(unmatched_variants(gwas, index).collect()))
+    assert [(row.reason, row.n_rows) for row in found] == [("unknown_site", 1)] * 2000
+    # Each raw row, each unmatched row again, three keys per index row, and a few sketches.
+    assert 20_000 < n_rows < 20_000 + 2000 + 3 * 900 + 100
+
+
 def test_exact_copies_of_a_row_are_salted_too(spark, configure):
     configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     copies = spark.range(8000, numPartitions=200).selectExpr("string(id > 7990) AS key")
