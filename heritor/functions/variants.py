@@ -47,9 +47,13 @@ def with_variant_key(rows: DataFrame, parts: Sequence[str] = STUDY_VARIANT) -> D
 
     A filter on the parts reaches the scan, whereas one on the key would build every key twice.
     """
+    return rows.where(has_variant_key(parts)).withColumn("snpid", complete_variant_key(parts))
+
+
+def complete_variant_key(parts: Sequence[str] = STUDY_VARIANT) -> Column:
+    """The ``variant_key`` of rows that are known to have one. Joins need not test it for null."""
     chrom, pos, ref, alt = parts
-    key = F.concat_ws("_", chrom, pos, *_in_order(ref, alt))
-    return rows.where(has_variant_key(parts)).withColumn("snpid", key)
+    return F.concat_ws("_", chrom, pos, *_in_order(ref, alt))
 
 
 def plain_chromosome(chrom: Column | str) -> Column:

@@ -9,13 +9,21 @@ from heritor.functions.variants import (
     STUDY_VARIANT,
     allele_key,
     complement,
+    complete_variant_key,
     has_variant_key,
     loose_allele_key,
     plain_chromosome,
     variant_key,
     with_variant_key,
 )
-from heritor.operators.joins import attach, attach_distinct, hot_hashes, lean_join
+from heritor.operators.joins import (
+    as_measured,
+    attach,
+    attach_computed,
+    attach_distinct,
+    hot_hashes,
+    lean_join,
+)
 from heritor.operators.measuring import Measured, measure
 from heritor.scratch import stage
 
@@ -33,6 +41,8 @@ EXPORT_SOURCES = {
 }
 BUILD_37_SITE = ("chr_id_b37", "position_b37")
 ROWS_PER_PART = 1_000_000
+# A task writes a file for each of its studies. Beyond this many, the files would be too small.
+MAX_STUDIES_PER_TASK = 256
 
 Lookup = DataFrame | Measured
 
@@ -81,6 +91,11 @@ def study_sizes(gwas: DataFrame) -> Measured:
     return measure(gwas.groupBy("study_id").count(), largest=F.zeroifnull(F.max("count")))
 
 
+def can_share_tasks(studies: Measured) -> bool:
+    """Whether the studies, one per row, are few enough for every task to write a file of each."""
+    return studies.n_rows <= MAX_STUDIES_PER_TASK
+
+
 def convert_by_study(
     gwas: DataFrame, lookup: Lookup, sizes: Measured, rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
@@ -88,7 +103,16 @@ def convert_by_study(
 
     Each study is cut into parts by position. The copies of a row share their part, so the one
     shuffle that gathers a part also removes them. Only the copies at a hot site collapse earlier.
+
+    A lookup too large to broadcast makes the rows move by variant, which brings copies together as
+    well. Those tasks then serve as the parts, unless there are too many studies to share them.
     """
+    lookup = as_measured(lookup)
+    if not lookup.can_broadcast():
+        rows, key = _keyed(gwas).drop("snpid"), complete_variant_key()
+        labelled = attach_computed(rows, lookup, "snpid", key, rows_per_task=rows_per_part)
+        exports = to_export_columns(labelled.distinct())
+        return exports if can_share_tasks(sizes) else exports.hint("rebalance", "study_id")
     site = F.xxhash64("study_id", "chrom", "pos")
     sites = gwas.where(has_variant_key()).select(site.alias("key_hash"))
     if sizes.figures["largest"] > rows_per_part and (hot := hot_hashes(sites)):

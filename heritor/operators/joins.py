@@ -3,6 +3,7 @@
 Every broadcast that this package asks for is made here, after a check of the table's size.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from heritor.operators.measuring import Measured, measure_staged
 HOT_SHARE_OF_TASK = 0.25
 MAX_HOT_KEYS = 1000
 SALTS = 1024
+# What one task of a hash join is given: bytes of values to hold, and rows to pass by them.
+VALUE_BYTES_PER_TASK = 32 * 1024 * 1024
+ROWS_PER_TASK = 1_000_000
 
 
 def attach(
@@ -32,7 +36,7 @@ def attach(
     be none, as with one row per study and SNP. Values that are not yet measured are staged first.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    values = _measured(values)
+    values = as_measured(values)
     if values.can_broadcast():
         return rows.join(F.broadcast(values.table), list(on), how)
     return _shuffle_join(rows, values.table, on, how, balanced).drop("key_hash", "salt")
@@ -44,7 +48,7 @@ def attach_distinct(rows: DataFrame, values: DataFrame | Measured, key: str) ->
     A shuffle join brings the copies of a row together, so unless a key had to be salted they
     collapse without a second shuffle.
     """
-    values = _measured(values)
+    values = as_measured(values)
     if values.can_broadcast():
         return attach(rows, values, [key]).drop(key).distinct()
     joined = _shuffle_join(rows, values.table, [key], "inner", balanced=False)
@@ -53,6 +57,29 @@ def attach_distinct(rows: DataFrame, values: DataFrame | Measured, key: str) ->
     return joined.distinct().drop("key_hash", key)
 
 
+def attach_computed(
+    rows: DataFrame,
+    values: Measured,
+    on: str,
+    key: Column,
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Like ``attach``, for rows that get their column ``on`` by computing ``key``.
+
+    Values too large to broadcast are cut into shares that a task can hold as a hash table. The rows
+    stream past them in a ``lean_join``, so they are neither sorted nor spilled.
+    """
+    if values.can_broadcast():
+        return attach(rows.withColumn(on, key), values, [on], how)
+    n_tasks = max(
+        rows.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(values.n_bytes / VALUE_BYTES_PER_TASK),
+        math.ceil(rows.count() / rows_per_task),
+    )
+    return lean_join(rows, values.table.hint("shuffle_hash"), on, key, how, n_tasks)
+
+
 def lean_join(
     rows: DataFrame,
     values: DataFrame,
@@ -79,7 +106,8 @@ def lean_join(
     return left.withColumn(on, key).join(right, [on, *salt], how).drop(*salt)
 
 
-def _measured(values: DataFrame | Measured) -> Measured:
+def as_measured(values: DataFrame | Measured) -> Measured:
+    """Values of known size, which are staged to learn it if need be."""
     return measure_staged(values) if isinstance(values, DataFrame) else values
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heritor import scratch
 from heritor.functions.variants import with_variant_key
-from heritor.operators import ordering, selection
+from heritor.operators import conversion, ordering, selection
 from heritor.operators.components import connected_components
 from heritor.operators.conversion import (
     attach_rsid,
@@ -241,6 +241,29 @@ def test_exports_take_one_shuffle_and_a_large_study_several_tasks(
     assert len(list(tmp_path.glob("small.sumstats/part-*"))) == 1
 
 
+@pytest.mark.parametrize(("max_studies", "n_shuffles"), [(20, 2), (19, 3)])
+def test_exports_with_a_large_lookup_are_regrouped_only_for_many_studies(
+    spark, configure, monkeypatch, capsys, max_studies, n_shuffles
+):
+    gwas, index = studies_and_index(spark)
+    gwas = scratch.stage(gwas.union(gwas))
+    expected = convert(gwas, rsid_lookup(index)).toArrow()
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(conversion, "MAX_STUDIES_PER_TASK", max_studies)
+    exports = convert_by_study(gwas, rsid_lookup(index), study_sizes(gwas))
+    plan = final_plan(exports, capsys)
+    assert plan.count("Exchange hashpartitioning") == n_shuffles and "Sort" not in plan
+    assert_same_rows(exports, expected, rtol=0)
+
+
+def test_salted_copies_collapse_in_exports_with_a_large_lookup(spark, odd, configure):
+    gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
+    gwas, lookup = scratch.stage(gwas.repartition(8)), rsid_lookup(index, keep_b37=True)
+    expected = convert(gwas, lookup).toArrow()
+    configure(NO_BROADCASTS)
+    assert_same_rows(convert_by_study(gwas, lookup, study_sizes(gwas)), expected, rtol=0)
+
+
 def test_copies_at_a_hot_site_collapse_before_their_part_is_gathered(spark, odd, capsys):
     gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
     exports = convert_by_study(gwas, rsid_lookup(index), study_sizes(gwas), rows_per_part=50)
