@@ -1,5 +1,6 @@
 """A Parquet table with one current row per key, for jobs that update results batch by batch."""
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,13 +15,27 @@ from heritor.sources.storage import Folder, in_parallel
 # An empty table, from which the columns are known even while no study has rows.
 COLUMNS = "columns"
 VERSION_NAME = re.compile(r"version=(?P<number>\d+)-(?P<kind>update|rewrite)(-(?P<batch>\d+))?")
+ROWS_PER_SORT = 500_000
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
 def keep_first(keys: Sequence[str], precedence: Sequence[Column] = ()) -> Merge:
-    """The merge in which a key's first row by ``precedence`` wins, and among equals the newest."""
-    return lambda candidates: first_per_key(candidates, keys, [*precedence, F.desc("version")])
+    """The merge in which a key's first row by ``precedence`` wins, and among equals the newest.
+
+    An update should hold a key once, so a key has only a few candidates. Sorting a large table's
+    file splits, of millions of rows each, would then discard little. Its rows are instead dealt by
+    key to as many tasks as keep each sort near ``ROWS_PER_SORT``.
+    """
+
+    def merge(candidates: DataFrame) -> DataFrame:
+        n_sorts = math.ceil(candidates.count() / ROWS_PER_SORT)
+        if n_sorts > 1:
+            n_cores = candidates.sparkSession.sparkContext.defaultParallelism
+            candidates = candidates.repartition(max(n_sorts, n_cores), *keys)
+        return first_per_key(candidates, keys, [*precedence, F.desc("version")])
+
+    return merge
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from heritor.sources import panel_files, sinks
+from heritor.sources import keyed_table, panel_files, sinks
 from heritor.sources.keyed_table import KeyedTable, keep_first
 from heritor.sources.manifest import dataset_paths, manifest_entries, read_manifest, slice_manifest
 from heritor.sources.storage import Folder
@@ -240,6 +240,19 @@ def test_keyed_table_rewrites_only_the_touched_studies(spark, tmp_path):
     assert rows_of(table.candidates().select("id")) == [(key,) for key in range(7)]
 
 
+def test_a_large_keyed_table_is_sorted_in_bounded_shares(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_SORT", 200)
+    table = KeyedTable(spark, str(tmp_path), keep_first(["study_id", "id"]))
+    for release in (1, 2):
+        table.upsert(spark.range(2000).selectExpr("id", "'s' AS study_id", f"{release} AS release"))
+    current = table.read()
+    assert rows_of(current) == [(key, "s", 2) for key in range(2000)]
+    current.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("Sort [") == 1
+    loads = [row["count"] for row in current.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 20 and max(loads) < 150
+
+
 def test_keyed_table_keeps_odd_study_names_and_empty_batches(spark, tmp_path):
     names = [None, "", "007", "7", "a/b*[c]", "a b", "a+b", "50%", "ñ" * 300]
     rows = spark.createDataFrame(list(enumerate(names)), "id long, study_id string")
