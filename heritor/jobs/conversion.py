@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from heritor.functions.columns import constant
 from heritor.functions.paths import DATASET_SUFFIX, escape_name, unescape_name
-from heritor.operators.conversion import Lookup, convert_by_study, export_changes, study_sizes
-from heritor.operators.harmonising import harmonise
+from heritor.operators.conversion import (
+    Lookup,
+    can_share_tasks,
+    convert_by_study,
+    export_changes,
+    study_sizes,
+)
+from heritor.operators.harmonising import harmonise, site_candidates
 from heritor.operators.measuring import Measured, collect_few, measure
 from heritor.operators.selection import studies_in
 from heritor.reporting import log, report_problem
@@ -67,10 +73,17 @@ def harmonise_studies(gwas: DataFrame, index: DataFrame, output: str) -> DataFra
     """Write each study's harmonised rows as a ``<study>.parquet`` that conversion can read.
 
     The rows that match nothing go to ``unmatched/quarantine.parquet``. Returns all rows.
+
+    Rows that had to be shuffled to meet a large index are evenly spread already. They are written
+    where they lie, unless there are too many studies to share the tasks.
     """
-    rows = harmonise(gwas, index)
+    candidates, studies = site_candidates(index), measure(studies_in(gwas))
+    rows = harmonise(gwas, candidates)
+    in_place = not candidates.can_broadcast() and can_share_tasks(studies)
     matched = rows.where("action != 'unmatched'").drop("build", "action")
-    sinks.write_rows(matched, output, "study_id", DATASET_SUFFIX, sinks.parquet, studies_in(gwas))
+    sinks.write_rows(
+        matched, output, "study_id", DATASET_SUFFIX, sinks.parquet, studies.table, grouped=in_place
+    )
     sinks.write_table(rows.where("action = 'unmatched'"), f"{output}/unmatched", "quarantine")
     return rows
 

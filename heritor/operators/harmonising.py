@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritor.functions.numeric import without_nans
-from heritor.functions.variants import STUDY_VARIANT, allele_key, complement, plain_chromosome
+from heritor.functions.variants import STUDY_VARIANT, complement, loose_allele_key, plain_chromosome
 from heritor.operators.fit_rows import STUDY
-from heritor.operators.joins import attach
-from heritor.operators.measuring import measure
+from heritor.operators.joins import attach, attach_computed
+from heritor.operators.measuring import Measured, measure, measure_staged
 from heritor.scratch import stage
 
 # The columns of the index that give a variant's site on each genome build.
@@ -16,7 +16,7 @@ BUILDS = {"current": ("chr_id", "position"), "b37": ("chr_id_b37", "position_b37
 ACTIONS = ("same", "swapped", "strand", "strand_swapped")
 
 
-def harmonise(gwas: DataFrame, index: DataFrame) -> DataFrame:
+def harmonise(gwas: DataFrame, index: DataFrame | Measured) -> DataFrame:
     """Every raw row, with its study's ``build`` and the ``action`` that matched it to the index.
 
     A study is on build ``b37`` if more of its rows match there than on the ``current`` one. A
@@ -25,13 +25,13 @@ def harmonise(gwas: DataFrame, index: DataFrame) -> DataFrame:
     that is ``unmatched`` stays as it is. NaN becomes null.
 
     One join finds all candidates on both builds, under a key that ignores order and strand.
+    The index's ``site_candidates`` can stand in for it.
     """
     ref, alt = F.upper("ref"), F.upper("alt")
-    keyed = without_nans(gwas).withColumn(
-        "site_key", _site_key(plain_chromosome("chrom"), F.col("pos"), ref, alt)
-    )
+    candidates = index if isinstance(index, Measured) else site_candidates(index)
+    key = _site_key(plain_chromosome("chrom"), "pos", "ref", "alt")
     matched = stage(
-        attach(keyed, _candidates(index), ["site_key"], "left")
+        attach_computed(without_nans(gwas), candidates, "site_key", key, "left")
         .withColumns({f"on_{build}": _best_match(build, ref, alt) for build in BUILDS})
         .drop("site_key", "candidates")
     )
@@ -50,19 +50,13 @@ def harmonise(gwas: DataFrame, index: DataFrame) -> DataFrame:
     return located.withColumns(restated).drop("on_current", "on_b37")
 
 
-def _site_key(chrom: Column, pos: Column, ref: Column, alt: Column) -> Column:
-    """A key that a variant has whatever the order and the strand of its upper-case alleles."""
-    pair = F.least(allele_key(ref, alt), allele_key(complement(ref), complement(alt)))
-    return F.concat(chrom, F.lit("_"), pos, F.lit("_"), pair)
-
-
-def _candidates(index: DataFrame) -> DataFrame:
+def site_candidates(index: DataFrame) -> Measured:
     """Per ``site_key``, the ``candidates``: one for each build and spelling of the alleles."""
     ref, alt = F.upper("ref_allele").alias("ref"), F.upper("alt_allele").alias("alt")
-    keys = F.array(*(_site_key(*map(F.col, site), ref, alt) for site in BUILDS.values()))
+    keys = F.array(*(_site_key(*site, "ref_allele", "alt_allele") for site in BUILDS.values()))
     by_build = F.explode(F.map_from_arrays(F.lit(list(BUILDS)), keys)).alias("build", "site_key")
     current_site = F.struct(F.col("chr_id").alias("chrom"), F.col("position").alias("pos"))
-    return (
+    return measure_staged(
         index.dropna(subset=BUILDS["current"])
         .select(by_build, current_site.alias("site"), ref, alt)
         .where("site_key IS NOT NULL")
@@ -73,6 +67,11 @@ def _candidates(index: DataFrame) -> DataFrame:
     )
 
 
+def _site_key(chrom: Column | str, pos: str, ref: str, alt: str) -> Column:
+    """A key that a variant has whatever the order, the case and the strand of its alleles."""
+    return F.concat(chrom, F.lit("_"), pos, F.lit("_"), loose_allele_key(ref, alt))
+
+
 def _best_match(build: str, ref: Column, alt: Column) -> Column:
     """Of a row's candidates on one build, the first by ``action`` number and then by variant."""
     other_ref, other_alt = complement(ref), complement(alt)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from heritor import scratch
 from heritor.functions.variants import with_variant_key
+from heritor.jobs.conversion import harmonise_studies
 from heritor.operators import conversion, ordering, selection
 from heritor.operators.components import connected_components
 from heritor.operators.conversion import (
@@ -23,6 +24,7 @@ from heritor.operators.conversion import (
     study_sizes,
     unmatched_variants,
 )
+from heritor.operators.harmonising import harmonise
 from heritor.operators.joins import attach, lean_join
 from heritor.operators.measuring import (
     BROADCAST_LIMIT_SETTING,
@@ -271,6 +273,24 @@ def test_copies_at_a_hot_site_collapse_before_their_part_is_gathered(spark, odd,
     assert_same_rows(exports, convert(gwas, rsid_lookup(index)).toArrow(), rtol=0)
 
 
+@pytest.mark.parametrize("limit", ["1000000", "10000"], ids=["small index", "large index"])
+def test_harmonising_shuffles_its_rows_once(spark, configure, tmp_path, limit):
+    configure({**NO_BROADCASTS, BROADCAST_LIMIT_SETTING: limit})
+    gwas, index = studies_and_index(spark)
+    n_rows = n_shuffled_by(spark, lambda: harmonise_studies(gwas, index, str(tmp_path)))
+    # Each raw row, the index's sites on two builds three times, and each task's study counts.
+    assert 18_000 < n_rows <= 20_000 + 3 * 1800 + 200
+    written = spark.read.parquet(str(tmp_path / "s7.parquet")).select("pos", "ref", "alt")
+    assert rows_of(written) == rows_of(index.select("position", "ref_allele", "alt_allele"))
+
+
+def test_harmonising_gives_the_same_rows_with_a_large_index(spark, odd, configure):
+    gwas, index = read_tables(spark, odd.path, "gwas", "variant_index")
+    expected = harmonise(gwas, index).toArrow()
+    configure(NO_BROADCASTS)
+    assert_same_rows(harmonise(gwas, index), expected, rtol=0)
+
+
 def test_a_slice_scans_only_its_own_studies(spark, odd, monkeypatch, capsys):
     gwas = read_table(spark, odd.path, "gwas")
     listed = spark.createDataFrame([("007",), ("large",)], ["study_id"])
